@@ -50,3 +50,10 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], plac
     last_place = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = ranges.select(*keys, "_range", (last_place - F.col("_last_row")).alias("_shift"))
     return ranged.join(shifts, [*keys, "_range"]).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(place))
+
+
+def median(rows: DataFrame, name: str) -> DataFrame:
+    """One row with the exact median of a column. Spark's own median would gather all distinct values in one task."""
+    values = numbered(rows.select(name).dropna(), [], [F.asc(name)], "_place")
+    middle = (values.count() + 1) / 2
+    return values.where(F.abs(F.col("_place") - middle) < 1).agg(F.avg(name).alias(name))

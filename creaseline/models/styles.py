@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creaseline.concurrency import in_parallel
 from creaseline.functions.numbers import or_zero
+from creaseline.functions.ranking import median
 from creaseline.models.features import batting_style_features
 from creaseline.scorebook import Scorebook
 from creaseline.sources.scratch import cached, materialize
@@ -39,9 +40,7 @@ def batting_style_centres(book: Scorebook, *, min_innings: int = 50) -> DataFram
 
 
 def _centres(styles: DataFrame) -> DataFrame:
-    medians = {
-        f"median_{name}": styles.agg(F.percentile_approx(name, 0.5)).scalar() for name in ("avg_runs", "strike_rate")
-    }
+    medians = {f"median_{name}": median(styles, name).scalar() for name in ("avg_runs", "strike_rate")}
     means = [F.avg(or_zero(name)).alias(name) for name in STYLE_FEATURES]
     return styles.groupBy("cluster").agg(F.count("*").alias("batsmen"), *means).withColumns(medians)
 

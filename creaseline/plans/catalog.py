@@ -38,12 +38,13 @@ class Analysis:
 
     `order` lists the columns to sort by for display, with '-' before the descending ones. It is kept apart from the
     function so that jobs which only write a table do not pay for a sort. `needs` names an optional ball column
-    without which the analysis cannot run.
+    without which the analysis cannot run. `matrix` names the row, column and value of a result that is drawn as one.
     """
 
     build: Callable[..., DataFrame]
     order: str
     needs: str | None = None
+    matrix: str | None = None
 
     @property
     def name(self) -> str:
@@ -58,6 +59,11 @@ class Analysis:
         keys = [F.desc(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in self.order.split()]
         return rows.orderBy(*keys)
 
+    def as_matrix(self, rows: DataFrame) -> DataFrame:
+        """The analysis' rows in wide form. Spark refuses more columns than spark.sql.pivotMaxValues."""
+        row, column, value = self.matrix.split()
+        return rows.groupBy(row).pivot(column).agg(F.max(value)).orderBy(row)
+
 
 TOPICS = {
     "batting": (
@@ -75,7 +81,7 @@ TOPICS = {
         Analysis(batting.career_trajectory, "batsman season"),
         Analysis(batting.experience_curve, "career_year"),
         Analysis(batting.innings_run_histogram, "batsman bin_start"),
-        Analysis(matchups.top_matchup_strike_rate, "batsman bowler"),
+        Analysis(matchups.top_matchup_strike_rate, "batsman bowler", matrix="batsman bowler strike_rate"),
         Analysis(matchups.batsman_head_to_head, "-matches player_a player_b"),
         Analysis(matchups.batsman_duel, "player_a"),
         Analysis(player_cards.batting_summary, "-runs batsman"),
@@ -92,18 +98,18 @@ TOPICS = {
         Analysis(dot_streaks.dots_before_wicket, "-avg_dots_before_wicket bowler"),
         Analysis(bowling.bowling_discipline, "discipline_score bowler"),
         Analysis(bowling.wicket_timing, "bowler over_number"),
-        Analysis(bowling.wicket_timing_matrix, "bowler over_number"),
+        Analysis(bowling.wicket_timing_matrix, "bowler over_number", matrix="bowler over_number wickets"),
         Analysis(bowling.expensive_overs, "-runs_conceded match_id inning over_number bowler"),
         Analysis(bowling.powerplay_vs_death, "death_economy bowler"),
         Analysis(bowling.wicket_kinds, "bowler -wickets dismissal_kind"),
         Analysis(bowling.wicket_type_shares, "-total_wickets bowler"),
-        Analysis(matchups.top_matchup_economy, "batsman bowler"),
+        Analysis(matchups.top_matchup_economy, "batsman bowler", matrix="batsman bowler economy"),
         Analysis(player_cards.bowling_summary, "-wickets bowler"),
         Analysis(player_cards.bowler_profile, "bowler season"),
     ),
     "team": (
         Analysis(toss.toss_role_win_rate, "team venue_type batting_role"),
-        Analysis(toss.toss_decision_win_rate, "team toss_decision"),
+        Analysis(toss.toss_decision_win_rate, "team toss_decision", matrix="team toss_decision win_rate"),
         Analysis(toss.toss_field_trend, "season"),
         Analysis(scoring_patterns.powerplay_by_outcome, "season outcome"),
         Analysis(scoring_patterns.run_rate_by_over, "over_number outcome"),
@@ -121,7 +127,7 @@ TOPICS = {
         Analysis(teams.home_away_by_venue, "team venue_type"),
         Analysis(teams.team_best_venue, "team"),
         Analysis(ratings.team_strength_ratings, "-strength team"),
-        Analysis(rivalries.head_to_head, "team_a team_b"),
+        Analysis(rivalries.head_to_head, "team_a team_b", matrix="team_a team_b team_a_win_pct"),
         Analysis(rivalries.team_vs_all, "team opponent"),
         Analysis(rivalries.one_team_vs_all, "opponent"),
         Analysis(rivalries.rivalry_summary, "-matches team_a team_b"),

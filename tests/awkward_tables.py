@@ -16,8 +16,8 @@ VENUES = ["Oval", "Park, Town", "oval", 'The "Kiln"']
 SEASONS = ["2014/15", "2015", "2016", "2017", "2021/22", "2023", "20x4"]
 KINDS = ["caught", "bowled", "caught and bowled", "LBW", "run out", "Run Out", "run out ", "stumped", "retired hurt"]
 NUMBERS = ["0", "1", "1", "2", " 4 ", "6.0", "-1", "007", "4.5", "+1", "1e1", "x", "", "1234567890", "\t1", "٣"]
-TYPED_TEAMS = ["Owls", " OWLS", "old  owls", "Old Owls\t", "foxes", "Yaks XI", "ÉLANS", " "]
-TYPED_PLAYERS = ["AB de Wet", "a.b. o'neil", " éda\tšmit-øst ", "CY  LONG", "x2y", "123", "Ash ", "de wet", " "]
+TYPED_TEAMS = ["Owls", " OWLS", "old  owls", "Old\u00a0Owls\t", "foxes", "Yaks\u2003XI", "ÉLANS", " "]
+TYPED_PLAYERS = ["AB de Wet", "a.b. o'neil", " éda\tšmit-øst ", "CY  LONG", "x2y", "123", "Ash\u00a0", "de wet", " "]
 ALIASES = {"owls": "Owls", "old owls": "Owls", "élans": "Élans"}
 START = datetime(2025, 4, 1, 22, 30, tzinfo=timezone.utc)
 

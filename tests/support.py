@@ -1,11 +1,14 @@
 """Building small tables, and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from creaseline import Scorebook
 from creaseline.sources.schemas import SCHEMAS
@@ -90,6 +93,37 @@ def match(match_id, **changes):
     return {"match_id": match_id, "season": "2024", "team1": "Owls", "team2": "Foxes", "winner": "Owls", **changes}
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stop_before_writing(table):
+    """Make the job in the block stop at the moment it would write the named table."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer, path):
+        if path.endswith(f"/{table}.parquet"):
+            raise Stopped
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        yield
+
+
 def run_sql(folder, statement):
     """The result of DuckDB SQL over the folder's tables, as an Arrow table."""
     with duckdb.connect() as database:
