@@ -14,8 +14,7 @@ MISSING_CELLS = ("", "NA")
 
 _CELL_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
 _QUOTED_CELL = r'(?s)^"(.*)"([^"]*)\z'
-_FIRST_LINE = r"^(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = r"^\x{FEFF}"
+_FIRST_LINE = r"^\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
 def record_lines(text: Column) -> Column:
@@ -25,24 +24,23 @@ def record_lines(text: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a line, still in their quotes. Most lines have no quote and take the cheaper plain split."""
+    """The cells of a line. Most lines have no quote and take the cheaper plain split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquoted(cell: Column) -> Column:
-    """A cell's text without its enclosing quotes, with doubled quotes made single."""
+def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.regexp_replace(cell, _QUOTED_CELL, "$1$2"), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
 def header_cells(text: Column) -> Column:
-    """The cells of the first non-empty line; null if the text has none."""
-    line = F.nullif(F.regexp_extract(text, _FIRST_LINE, 1), F.lit(""))
-    return F.transform(split_cells(F.regexp_replace(line, _BYTE_ORDER_MARK, "")), unquoted)
+    """The cells of the first non-empty line, without a byte order mark; null if the text has no such line."""
+    line = F.regexp_extract(text, _FIRST_LINE, 1)
+    return F.when(line != "", split_cells(line))
 
 
 def cell_value(cells: Column, position: Column) -> Column:
-    """The value at a position counted from 1; null for position 0, a short line or a missing value."""
-    text = unquoted(F.get(cells, position.cast("int") - 1))
+    """The value at a position counted from 1; null for a null position, a short line or a missing value."""
+    text = F.get(cells, position.cast("int") - 1)
     return F.when(~text.isin(*MISSING_CELLS), text)

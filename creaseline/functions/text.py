@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _WHITE_SPACE = r"\p{IsWhite_Space}+"
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
+_CAPITAL_AND_PLAIN_SPACES = r"^[A-Z][ -~\x{A1}-\x{167F}]*+\z"
 _DECIMAL_NUMBER = r"^ *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -21,15 +22,16 @@ def column_name(text: Column) -> Column:
     return F.translate(F.lower(tidy(text)), " ", "_")
 
 
-def capitalised(name: Column) -> Column:
-    """Give capitals to a tidy name typed wholly in lower case: "a.b. o'neil" becomes "A.B. O'Neil".
+def player_name(text: Column) -> Column:
+    """Tidy a name, and give it capitals if it was typed wholly in lower case: "a.b. o'neil" becomes "A.B. O'Neil".
 
-    A name with any capital is taken to be deliberate, like "AB de Wet". `initcap` starts a word only after a space,
-    so a break is put before each word and taken out again; its tab cannot occur in a tidy name.
+    A name with any capital is taken to be deliberate, like "AB de Wet". Most names need nothing done to them, and
+    pass on one quick check.
     """
-    word_break = "\t "
-    titled = F.replace(F.initcap(F.regexp_replace(name, _WORD_START, word_break)), F.lit(word_break))
-    return F.when(name == F.lower(name), titled).otherwise(name)
+    name = tidy(text)
+    capitalised = F.array_join(F.transform(F.split(name, _WORD_START), F.initcap), "")
+    well_typed = text.rlike(_CAPITAL_AND_PLAIN_SPACES) & ~text.contains("  ") & ~text.endswith(" ")
+    return F.when(text.isNull() | well_typed, text).when(name == F.lower(name), capitalised).otherwise(name)
 
 
 def _integer(text: Column, digits: int, data_type: str) -> Column:

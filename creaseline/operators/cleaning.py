@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from creaseline.functions.cricket import NO_RESULT
 from creaseline.functions.numbers import or_zero
 from creaseline.functions.ranking import first_per_group
-from creaseline.functions.text import capitalised, iso_date, tidy, whole_number
+from creaseline.functions.text import iso_date, player_name, tidy, whole_number
 from creaseline.sources.schemas import (
     BALL_TEAM_COLUMNS,
     BATSMAN_HAND,
@@ -61,8 +61,7 @@ def with_standard_teams(rows: DataFrame, aliases: DataFrame, columns: Sequence[s
 
 def with_standard_players(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Tidy player names, and give capitals to those typed wholly in lower case."""
-    tidied = rows.withColumns({name: tidy(F.col(name)) for name in columns})
-    return tidied.withColumns({name: capitalised(F.col(name)) for name in columns})
+    return rows.withColumns({name: player_name(F.col(name)) for name in columns})
 
 
 def _with_absent_as_null(lines: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -6,7 +6,7 @@ picks its cells by those positions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,41 +16,25 @@ from creaseline.functions.csv_text import cell_value, header_cells, record_lines
 from creaseline.functions.numbers import first_match, or_zero
 from creaseline.functions.text import column_name, identifier, is_number, iso_date, whole_number
 from creaseline.operators.cleaning import count_or_zero, with_standard_players, with_standard_teams
-from creaseline.sources.schemas import BALL_SYNONYMS, MATCH_SYNONYMS
+from creaseline.sources.schemas import BALL_SYNONYMS, ID_SYNONYMS, MATCH_SYNONYMS
 
 MATCH_FILES = "matches"
 BALL_FILES = "deliveries"
 ACCEPTED = "ok"
 
 
-def _renamed(header: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:
-    """The header with each missing standard name given to the first column under its most preferred synonym."""
+def with_header(files: DataFrame) -> DataFrame:
+    """Add `header`, the file's own column names in plain form, and `status`: 'ok', 'empty' or 'no_match_id'."""
+    names = F.transform(header_cells(F.col("csv_text")), column_name)
+    status = F.when(F.isnull("header"), "empty").when(_position("match_id", {}) > 0, ACCEPTED).otherwise("no_match_id")
+    # Exploding a one-element array keeps Spark from copying the parsing into each filter on the header.
+    return files.withColumn("header", F.explode(F.array(names))).withColumn("status", status)
 
-    def rename(name: Column, index: Column) -> Column:
-        cases = [
-            ((name == other) & ~F.arrays_overlap(header, F.lit([standard, *others[:rank]])), standard)
-            for standard, others in synonyms.items()
-            for rank, other in enumerate(others)
-        ]
-        return F.when(F.array_position(header, name) == index + 1, first_match(cases, name)).otherwise(name)
 
-    return F.transform(header, rename)
-
-
-def with_header(files: DataFrame) -> DataFrame:
-    """Add `header`, the file's column names in standard form, and `status`: 'ok', 'empty' or 'no_match_id'."""
-    kind, header = F.col("file_kind"), F.col("header")
-    standard = (
-        F.when(kind == MATCH_FILES, _renamed(header, MATCH_SYNONYMS))
-        .when(kind == BALL_FILES, _renamed(header, BALL_SYNONYMS))
-        .otherwise(_renamed(header, {"match_id": MATCH_SYNONYMS["match_id"]}))
-    )
-    status = F.when(header.isNull(), "empty").when(F.array_contains(header, "match_id"), ACCEPTED)
-    return (
-        files.withColumn("header", F.transform(header_cells(F.col("csv_text")), column_name))
-        .withColumn("header", standard)
-        .withColumn("status", status.otherwise("no_match_id"))
-    )
+def _position(name: str, synonyms: Mapping[str, Sequence[str]]) -> Column:
+    """Where the header has a standard column, counted from 1, under the best of its names; null if it has none."""
+    names = (name, *(ID_SYNONYMS | synonyms).get(name, ()))
+    return first_match((F.array_contains("header", other), F.array_position("header", other)) for other in names)
 
 
 def record_count() -> Column:
@@ -58,34 +42,35 @@ def record_count() -> Column:
     return or_zero(F.array_size(record_lines(F.col("csv_text")))).cast("bigint")
 
 
-def check_file_headers(files: DataFrame) -> DataFrame:
-    """Give each file's status, its standard column names and its number of records.
+def _renamed(synonyms: Mapping[str, Sequence[str]], otherwise: Callable[[Column], Column] = lambda name: name) -> Column:
+    """The header with the standard names in the places of their synonyms."""
+
+    def rename(name: Column, index: Column) -> Column:
+        return first_match(((_position(standard, synonyms) == index + 1, standard) for standard in synonyms), otherwise(name))
 
-    In a ball file without extra_runs, extras_type is taken for those runs if it holds nothing but numbers.
-    """
-    header = F.col("header")
+    return F.transform("header", rename)
+
+
+def _settle_extras(name: Column) -> Column:
+    """In a ball file without extra_runs, extras_type is taken for those runs if it holds nothing but numbers."""
 
     def no_text(line: Column) -> Column:
-        value = cell_value(split_cells(line), F.array_position(header, "extras_type"))
+        value = cell_value(split_cells(line), F.array_position("header", "extras_type"))
         return F.coalesce(is_number(value), F.lit(True))
 
-    ambiguous = (
-        (F.col("file_kind") == BALL_FILES)
-        & F.array_contains(header, "extras_type")
-        & ~F.array_contains(header, "extra_runs")
-    )
     meaning = F.when(F.forall(record_lines(F.col("csv_text")), no_text), "extra_runs").otherwise("extra_type")
-    names = F.transform(header, lambda name: F.when(name == "extras_type", F.col("extras")).otherwise(name))
-    return (
-        with_header(files)
-        .withColumn("extras", F.when(ambiguous, meaning).otherwise("extras_type"))
-        .select(
-            "file_id",
-            "file_kind",
-            "status",
-            F.array_join(names, ",").alias("column_names"),
-            record_count().alias("records"),
-        )
+    return F.when((name == "extras_type") & ~F.array_contains("header", "extra_runs"), meaning).otherwise(name)
+
+
+def check_file_headers(files: DataFrame) -> DataFrame:
+    """Give each file's status, its column names in standard form and its number of records."""
+    names = (
+        F.when(F.col("file_kind") == MATCH_FILES, _renamed(MATCH_SYNONYMS))
+        .when(F.col("file_kind") == BALL_FILES, _renamed(BALL_SYNONYMS, _settle_extras))
+        .otherwise(_renamed(ID_SYNONYMS))
+    )
+    return with_header(files).select(
+        "file_id", "file_kind", "status", F.array_join(names, ",").alias("column_names"), record_count().alias("records")
     )
 
 
@@ -96,8 +81,9 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
-    """One row per record of the accepted files, with each column's text and its position `<column>_at`, 0 if absent."""
-    positions = {f"{name}_at": F.array_position("header", name) for name in columns}
+    """One row per record of the accepted files, with each column's text and its position `<column>_at`."""
+    synonyms = MATCH_SYNONYMS if kind == MATCH_FILES else BALL_SYNONYMS
+    positions = {f"{name}_at": _position(name, synonyms) for name in columns}
     return (
         with_header(files.where(F.col("file_kind") == kind))
         .where(F.col("status") == ACCEPTED)
@@ -109,7 +95,7 @@ def _records(files: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
 
 
 def _given_or(name: str, given: Column, default: Column | int) -> Column:
-    return F.when(F.col(f"{name}_at") > 0, given).otherwise(default).alias(name)
+    return F.when(F.isnotnull(f"{name}_at"), given).otherwise(default).alias(name)
 
 
 def match_records(files: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -43,13 +43,14 @@ BALL_TEAM_COLUMNS = ("batting_team", "bowling_team")
 PLAYER_COLUMNS = ("batsman", "non_striker", "bowler", "player_dismissed", "fielder")
 
 # The standard header names of scorers' files, each with the other names it goes by, in order of preference.
+ID_SYNONYMS = {"match_id": ("id",)}
 MATCH_SYNONYMS = {
-    "match_id": ("id",),
+    **ID_SYNONYMS,
     "date": ("start_date",),
     "season": ("season_year", "year"),
 }
 BALL_SYNONYMS = {
-    "match_id": ("id",),
+    **ID_SYNONYMS,
     "batsman": ("batter", "striker"),
     "ball": ("ball_number",),
     "batsman_runs": ("runs_off_bat",),
