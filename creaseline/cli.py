@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.functions.cricket import ALL_SEASONS
@@ -22,7 +23,10 @@ JOBS = (
     store.build_store_if_missing,
     store.load_matches,
     store.load_deliveries,
+    store.compact_store,
+    store.write_default_lookups,
     merge.merge_drop,
+    merge.merge_scorer_files,
     merge.upsert_matches,
     merge.merge_deliveries,
     ingest.ingest_match_files,
@@ -35,9 +39,11 @@ JOBS = (
     dashboard.dashboard_tables,
     dashboard.look_up,
     export.export_named_query,
+    export.query_store,
     release.full_refresh,
     training.train_win_model,
     training.train_score_model,
+    training.find_batting_styles,
     training.score_fixtures,
     live.stream_ball_upsert,
     live.stream_live_scoreboard,
@@ -70,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.local)
     try:
         result = _analyse(spark, options) if options.command == "run" else _call(options.function, spark, options)
-    except (FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         print(f"creaseline: {problem}", file=sys.stderr)
         return 1
     result.show(options.rows, truncate=False)
@@ -87,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         command = _add_command(analyses, analysis.build)
         command.add_argument("store")
         command.add_argument("--season", default=ALL_SEASONS, help="use only this season's matches and balls")
+        command.add_argument("--about", nargs="+", default=(), metavar="NAME", help="only these players or teams")
         command.add_argument("--lookups", help="the folder with the home cities, if it is not the store")
         if analysis.matrix:
             command.add_argument("--wide", action="store_true", help="lay the result out as a matrix")
@@ -119,12 +126,14 @@ def _parameters(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
 
 
-def _call(function: Callable[..., DataFrame], first: SparkSession | Scorebook, options: argparse.Namespace) -> DataFrame:
+def _call(
+    function: Callable[..., DataFrame], first: SparkSession | Scorebook, options: argparse.Namespace
+) -> DataFrame:
     return function(first, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(function)})
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     analysis = ANALYSES[options.analysis]
     book = Scorebook.open(spark, options.store, options.lookups).in_season(options.season)
-    rows = _call(analysis.build, book, options)
+    rows = dashboard.rows_about(_call(analysis.build, book, options), options.about)
     return analysis.as_matrix(rows) if options.wide else analysis.in_order(rows)

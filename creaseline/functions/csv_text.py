@@ -14,12 +14,18 @@ MISSING_CELLS = ("", "NA")
 
 _CELL_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
 _QUOTED_CELL = r'(?s)^"(.*)"([^"]*)\z'
-_FIRST_LINE = r"^\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def _from_header_on(text: Column) -> Column:
+    """The text from its first non-empty line on, with LF for CRLF."""
+    plain = F.replace(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), F.lit("\r\n"), F.lit("\n"))
+    return F.ltrim(plain, F.lit("\n"))
 
 
 def record_lines(text: Column) -> Column:
     """The non-empty lines after the header; lines end in LF or CRLF."""
-    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    lines = F.array_remove(F.split(_from_header_on(text), "\n"), "")
     return F.slice(lines, 2, F.octet_length(text))
 
 
@@ -36,11 +42,11 @@ def _unquoted(cell: Column) -> Column:
 
 def header_cells(text: Column) -> Column:
     """The cells of the first non-empty line, without a byte order mark; null if the text has no such line."""
-    line = F.regexp_extract(text, _FIRST_LINE, 1)
+    line = F.substring_index(_from_header_on(text), "\n", 1)
     return F.when(line != "", split_cells(line))
 
 
 def cell_value(cells: Column, position: Column) -> Column:
     """The value at a position counted from 1; null for a null position, a short line or a missing value."""
-    text = F.get(cells, position.cast("int") - 1)
+    text = F.get(cells, position - 1)
     return F.when(~text.isin(*MISSING_CELLS), text)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from creaseline.sources.scratch import materialize
 
+# The most values that Spark's own exact median is asked to gather in one task.
+MEDIAN_VALUES_PER_TASK = 1_000_000
+
 
 def highest(metric: str, *tie_breaks: str) -> list[Column]:
     """A sort order: greatest metric first, then the tie-breaks ascending with nulls last."""
@@ -34,6 +37,13 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def with_first_marked(rows: DataFrame, key: str, order: Sequence[Column], count: int, mark: str) -> DataFrame:
+    """Add the column `mark`, true for the first `count` rows. Ties go by the key, which is unique and not null."""
+    rows = materialize(rows)
+    first = rows.orderBy(*order, key).limit(count).select(key, F.lit(True).alias(mark))
+    return rows.join(first, key, "left").fillna({mark: False})
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], place: str) -> DataFrame:
     """Number all rows of each group from 1, without sending a group to a single task as a window would.
 
@@ -52,8 +62,14 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], plac
     return ranged.join(shifts, [*keys, "_range"]).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(place))
 
 
-def median(rows: DataFrame, name: str) -> DataFrame:
-    """One row with the exact median of a column. Spark's own median would gather all distinct values in one task."""
-    values = numbered(rows.select(name).dropna(), [], [F.asc(name)], "_place")
-    middle = (values.count() + 1) / 2
-    return values.where(F.abs(F.col("_place") - middle) < 1).agg(F.avg(name).alias(name))
+def medians(rows: DataFrame, names: Sequence[str]) -> list[float | None]:
+    """The exact median of each column. Too many values for one task are numbered across tasks instead."""
+    if rows.count() <= MEDIAN_VALUES_PER_TASK:
+        return list(rows.agg(*map(F.median, names)).first())
+    return [_middle_value(rows.select(name).dropna(), name) for name in names]
+
+
+def _middle_value(values: DataFrame, name: str) -> float | None:
+    places = numbered(values, [], [F.asc(name)], "_place")
+    middle = (places.count() + 1) / 2
+    return places.where(F.abs(F.col("_place") - middle) < 1).agg(F.avg(name)).first()[0]

@@ -1,4 +1,7 @@
-"""Turning hand-typed text into names, numbers and dates. Unreadable text gives null, never an error."""
+"""Turning hand-typed text into names, numbers and dates. Unreadable text gives null, never an error.
+
+Nearly all cells are typed well, so each function first tries a quick check that lets such a cell pass.
+"""
 
 from __future__ import annotations
 
@@ -6,37 +9,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHITE_SPACE = r"\p{IsWhite_Space}+"
+# Words of characters from the ranges that hold no white space, with single spaces between them.
+_PLAIN_WORDS = r"^[!-~\x{A1}-\x{167F}]++(?: [!-~\x{A1}-\x{167F}]++){0,9}+\z"
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
-_CAPITAL_AND_PLAIN_SPACES = r"^[A-Z][ -~\x{A1}-\x{167F}]*+\z"
 _DECIMAL_NUMBER = r"^ *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def _squeezed(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, _WHITE_SPACE, " "))
+
+
 def tidy(text: Column) -> Column:
     """Trim the text and make each run of Unicode white space one space."""
-    return F.trim(F.regexp_replace(text, _WHITE_SPACE, " "))
+    return F.when(text.rlike(_PLAIN_WORDS), text).otherwise(_squeezed(text))
 
 
 def column_name(text: Column) -> Column:
     """A header cell as a column name: trimmed, in lower case, with underscores for white space."""
-    return F.translate(F.lower(tidy(text)), " ", "_")
+    return F.translate(F.lower(_squeezed(text)), " ", "_")
 
 
 def player_name(text: Column) -> Column:
     """Tidy a name, and give it capitals if it was typed wholly in lower case: "a.b. o'neil" becomes "A.B. O'Neil".
 
-    A name with any capital is taken to be deliberate, like "AB de Wet". Most names need nothing done to them, and
-    pass on one quick check.
+    A name with any capital is taken to be deliberate, like "AB de Wet".
     """
-    name = tidy(text)
+    name = _squeezed(text)
     capitalised = F.array_join(F.transform(F.split(name, _WORD_START), F.initcap), "")
-    well_typed = text.rlike(_CAPITAL_AND_PLAIN_SPACES) & ~text.contains("  ") & ~text.endswith(" ")
+    well_typed = text.between("A", "Z") & text.rlike(_PLAIN_WORDS)
     return F.when(text.isNull() | well_typed, text).when(name == F.lower(name), capitalised).otherwise(name)
 
 
 def _integer(text: Column, digits: int, data_type: str) -> Column:
-    readable = text.rlike(rf"^ *-?[0-9]{{1,{digits}}}(\.0)? *\z")
-    return F.when(readable, F.substring_index(text, ".", 1).try_cast(data_type))
+    one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    readable = text.rlike(rf"^ *-?[0-9]{{1,{digits}}}(?:\.0)? *\z")
+    return F.when(one_digit, text).when(readable, F.substring_index(text, ".", 1)).try_cast(data_type)
 
 
 def whole_number(text: Column) -> Column:

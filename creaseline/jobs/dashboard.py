@@ -14,10 +14,10 @@ from creaseline.plans.reports import DASHBOARD_PAGES
 from creaseline.scorebook import Scorebook
 from creaseline.sources.tables import read_table
 
-# The columns that say which season, player or team a row of a page table is about.
+# The columns that say which season, player or team a row of a result is about.
 SEASON_COLUMNS = ("season",)
-PLAYER_COLUMNS = ("batsman", "bowler", "player_a", "player_b")
-TEAM_COLUMNS = ("team", "team_a", "team_b", "champion")
+PLAYER_COLUMNS = ("batsman", "bowler", "player", "player_a", "player_b", "batter1", "batter2")
+TEAM_COLUMNS = ("team", "team_a", "team_b", "team1", "team2", "batting_team", "opposition", "champion")
 
 
 def dashboard_tables(spark: SparkSession, store: str, output: str, *, lookups: str | None = None) -> DataFrame:
@@ -41,9 +41,17 @@ def look_up(
     rows = read_table(spark, folder, table)
     seasons = () if season is None else (season,)
     for names, candidates in ((seasons, SEASON_COLUMNS), (players, PLAYER_COLUMNS), (teams, TEAM_COLUMNS)):
-        columns = [column for column in candidates if column in rows.columns]
-        if names and not columns:
-            raise ValueError(f"{table} has none of the columns {', '.join(candidates)}")
-        for name in names:
-            rows = rows.where(reduce(operator.or_, (F.col(column) == name for column in columns)))
+        rows = rows_about(rows, names, candidates)
+    return rows
+
+
+def rows_about(
+    rows: DataFrame, names: Sequence[str], candidates: Sequence[str] = (*PLAYER_COLUMNS, *TEAM_COLUMNS)
+) -> DataFrame:
+    """The rows that have each of the names in one of the candidate columns."""
+    columns = [column for column in candidates if column in rows.columns]
+    if names and not columns:
+        raise ValueError(f"the table has none of the columns {', '.join(candidates)}")
+    for name in names:
+        rows = rows.where(reduce(operator.or_, (F.col(column) == name for column in columns)))
     return rows

@@ -1,4 +1,4 @@
-"""Exporting an analysis as CSV."""
+"""Getting answers out of the store: an analysis as CSV, or a question of one's own in SQL."""
 
 from __future__ import annotations
 
@@ -21,14 +21,22 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "nullValue": "\0", "lineSep": "\n"}
 
 
-def export_named_query(spark: SparkSession, store: str, output: str, name: str) -> DataFrame:
+def export_named_query(
+    spark: SparkSession, store: str, output: str, name: str, *, lookups: str | None = None
+) -> DataFrame:
     """Publish the whole result of an analysis as `<name>.csv`, in display order, and return it as read back.
 
     The export is a folder of parts, each with the header; a small result has a single part.
     """
     analysis = find_analysis(name)
-    rows = analysis.in_order(analysis.build(Scorebook.open(spark, store)))
+    rows = analysis.in_order(analysis.build(Scorebook.open(spark, store, lookups)))
     with new_version(spark, output) as version:
         path = files.join(version, f"{name}.csv")
         rows.write.options(**CSV_OPTIONS).csv(path)
     return spark.read.schema(rows.schema).options(**CSV_READ_OPTIONS).csv(path)
+
+
+def query_store(spark: SparkSession, store: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the store's views `matches`, `deliveries` and `balls`."""
+    Scorebook.open(spark, store).create_views()
+    return spark.sql(statement)

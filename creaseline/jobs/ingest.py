@@ -7,25 +7,29 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creaseline.functions.cricket import INNINGS
 from creaseline.operators.scorer_files import BALL_FILES, MATCH_FILES, delivery_records, match_records, rejected_files
 from creaseline.sources.raw import read_lookup
 from creaseline.sources.schemas import SOURCE_FILES, TEAM_ALIASES
-from creaseline.sources.tables import read_table, write_table
+from creaseline.sources.tables import read_table, spread_out, write_table
 from creaseline.sources.versions import new_version
 
 log = logging.getLogger(__name__)
 
+MATCH_COLUMNS = ("match_id", "season", "match_date", "team1", "team2", "winner", "venue", "neutral_venue")
+BALL_COLUMNS = (*INNINGS, "over_number", "ball", "batsman", "bowler", "batsman_runs", "total_runs", "is_wicket")
+
 
 def ingest_match_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Read match files of differing layouts into the table `ingested_matches`; rejects go to `rejected_matches`."""
-    files = read_table(spark, source, SOURCE_FILES)
-    return _publish(match_records(files, read_lookup(spark, source, TEAM_ALIASES)), files, MATCH_FILES, output)
+    files, aliases = read_table(spark, source, SOURCE_FILES), read_lookup(spark, source, TEAM_ALIASES)
+    return _publish(match_records(files, aliases, MATCH_COLUMNS), files, MATCH_FILES, output)
 
 
 def ingest_delivery_files(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Read ball files of differing layouts into the table `ingested_deliveries`; rejects go to `rejected_deliveries`."""
+    """Read ball files of differing layouts into `ingested_deliveries`; rejects go to `rejected_deliveries`."""
     files = read_table(spark, source, SOURCE_FILES)
-    return _publish(delivery_records(files), files, BALL_FILES, output)
+    return _publish(delivery_records(spread_out(files, "file_id"), BALL_COLUMNS), files, BALL_FILES, output)
 
 
 def _publish(records: DataFrame, files: DataFrame, kind: str, output: str) -> DataFrame:
@@ -33,4 +37,4 @@ def _publish(records: DataFrame, files: DataFrame, kind: str, output: str) -> Da
         rejected = write_table(rejected_files(files.where(F.col("file_kind") == kind)), version, f"rejected_{kind}")
         for reason, count in rejected.groupBy("reason").count().collect():
             log.warning("%d files of %s were rejected as %s; see the table rejected_%s", count, kind, reason, kind)
-        return write_table(records, version, f"ingested_{kind}")
+        return write_table(records.drop("received_at"), version, f"ingested_{kind}")

@@ -1,71 +1,126 @@
 """Merging a new drop into a store without rebuilding it.
 
-The merged table is published as a new version of `output`, by default of the store itself. The stored files are only
-read, so a stopped merge loses nothing, and merging the same drop again gives the same table.
+The merged table is published as a new version of `output`, by default of the store itself. Of the ball table, only
+the files that hold a changed match are written again. The stored files are only read, so a stopped merge loses
+nothing, and merging the same drop again gives the same table.
+
+The drop's matches and match ids are written to scratch space first. Spark then knows their size, and if they fit a
+broadcast, no stored ball is shuffled.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creaseline.concurrency import in_parallel
 from creaseline.functions.cricket import INNINGS
-from creaseline.operators.cleaning import clean_deliveries, clean_matches, enrich_deliveries
-from creaseline.operators.merging import merge_actions, replace_matches, with_merge_action
+from creaseline.functions.ranking import first_per_group
+from creaseline.operators import scorer_files
+from creaseline.operators.cleaning import clean_deliveries, clean_matches, enrich_deliveries, with_standard_teams
+from creaseline.operators.merging import match_ids, merge_actions, with_added, with_corrected_context, without_matches
+from creaseline.scorebook import Scorebook
 from creaseline.sources.raw import read_lookup, read_raw_deliveries, read_raw_matches
-from creaseline.sources.schemas import DELIVERIES, MATCHES, TEAM_ALIASES
+from creaseline.sources.schemas import BALL_TEAM_COLUMNS, DELIVERIES, MATCHES, SOURCE_FILES, TEAM_ALIASES, column_names
 from creaseline.sources.scratch import materialize
-from creaseline.sources.tables import read_table, write_table
+from creaseline.sources.tables import files_holding, read_table, spread_out, write_table
 from creaseline.sources.versions import new_version
 
 
+@dataclass(frozen=True)
+class Drop:
+    """Cleaned input: one row per match, the balls, and the ids of the matches that the balls belong to."""
+
+    matches: DataFrame
+    balls: DataFrame
+    rescored: DataFrame
+
+
 def upsert_matches(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
     """Add the drop's new matches and replace its corrected ones; list each match as inserted, updated or kept."""
+    stored = read_table(spark, store, MATCHES)
+    drop = materialize(clean_matches(read_raw_matches(spark, source), read_lookup(spark, source, TEAM_ALIASES)))
     with new_version(spark, output or store) as version:
-        return _merge_matches(spark, source, store, version)
+        merged = write_table(_merged_matches(stored, drop), version, MATCHES)
+    return merged.join(merge_actions(stored, drop, if_both="updated"), "match_id").select(
+        "match_id", "merge_action", "season", "match_date", "team1", "team2", "winner", "venue"
+    )
 
 
 def merge_deliveries(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
     """Replace all balls of each match in the drop; total each innings and list it as inserted, replaced or kept."""
+    book, drop = Scorebook.open(spark, store), _raw_drop(spark, source)
     with new_version(spark, output or store) as version:
-        return _merge_balls(spark, source, store, version)
+        affected, carried = files_holding(book.deliveries, drop.rescored)
+        merged = write_table(_merged_balls(affected, book.matches, drop), version, DELIVERIES, carried=carried)
+    innings = merged.groupBy(*INNINGS).agg(
+        F.count("*").alias("delivery_rows"),
+        F.sum("total_runs").alias("runs"),
+        F.count_if(F.col("is_wicket") == 1).alias("wickets"),
+    )
+    actions = merge_actions(book.deliveries, drop.rescored, if_both="replaced")
+    return innings.join(actions, "match_id").select(*INNINGS, "merge_action", "delivery_rows", "runs", "wickets")
 
 
 def merge_drop(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
-    """Merge a drop's matches and balls and publish both tables together; count the matches by table and action."""
-    with new_version(spark, output or store) as version:
-        matches = _merge_matches(spark, source, store, version).withColumn("table_name", F.lit(MATCHES))
-        innings = _merge_balls(spark, source, store, version).withColumn("table_name", F.lit(DELIVERIES))
-    both = matches.unionByName(innings, allowMissingColumns=True)
-    return both.groupBy("table_name", "merge_action").agg(F.count_distinct("match_id").alias("matches"))
+    """Merge a drop's matches and balls and publish both tables together; count the matches by table and action.
 
+    Stored balls of a match that is corrected but not scored afresh take its new season, venue and winner.
+    """
+    return _merge_both(spark, _raw_drop(spark, source), store, output or store)
 
-def _dropped_matches(spark: SparkSession, source: str) -> DataFrame:
-    return clean_matches(read_raw_matches(spark, source), read_lookup(spark, source, TEAM_ALIASES))
 
+def merge_scorer_files(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
+    """Merge scorers' CSV files into the store as one drop; count the matches by table and action.
 
-def _merge_matches(spark: SparkSession, source: str, store: str, version: str) -> DataFrame:
-    stored, drop = read_table(spark, store, MATCHES), materialize(_dropped_matches(spark, source))
-    merged = write_table(replace_matches(stored, drop, changed=drop), version, MATCHES)
-    return with_merge_action(merged, merge_actions(stored, drop, if_stored="updated")).select(
-        "match_id", "merge_action", "season", "match_date", "team1", "team2", "winner", "venue"
-    )
+    A resent file replaces its earlier version. If a match is in several files, the one received last counts.
+    """
+    return _merge_both(spark, _scorers_drop(spark, source), store, output or store)
 
 
-def _merge_balls(spark: SparkSession, source: str, store: str, version: str) -> DataFrame:
-    stored, lines = read_table(spark, store, DELIVERIES), read_raw_deliveries(spark, source)
-    # Written down, the drop's match ids have a known size. If they fit a broadcast, no stored ball is shuffled.
-    actions = materialize(merge_actions(stored, lines.where(F.isnotnull("match_id")), if_stored="replaced"))
-    drop_matches = materialize(_dropped_matches(spark, source))
-    stored_matches = read_table(spark, store, MATCHES).join(actions, "match_id", "left_semi")
-    drop = enrich_deliveries(
-        clean_deliveries(lines, read_lookup(spark, source, TEAM_ALIASES)),
-        replace_matches(stored_matches, drop_matches, changed=drop_matches),
-    )
-    merged = write_table(replace_matches(stored, drop, changed=actions), version, DELIVERIES)
-    innings = merged.groupBy(*INNINGS).agg(
-        F.count("*").alias("delivery_rows"),
-        F.sum("total_runs").alias("runs"),
-        F.count_if(F.col("is_wicket") == 1).alias("wickets"),
-    )
-    return with_merge_action(innings, actions).select(*INNINGS, "merge_action", "delivery_rows", "runs", "wickets")
+def _raw_drop(spark: SparkSession, source: str) -> Drop:
+    lines, aliases = read_raw_deliveries(spark, source), read_lookup(spark, source, TEAM_ALIASES)
+    matches = clean_matches(read_raw_matches(spark, source), aliases)
+    matches, rescored = in_parallel(spark, materialize, [matches, match_ids(lines)])
+    return Drop(matches, clean_deliveries(lines, aliases), rescored)
+
+
+def _scorers_drop(spark: SparkSession, source: str) -> Drop:
+    received, aliases = read_table(spark, source, SOURCE_FILES), read_lookup(spark, source, TEAM_ALIASES)
+    current = materialize(scorer_files.current_file_ids(received))
+    files = spread_out(received, "file_id").join(current, "file_id", "left_semi")
+    matches = scorer_files.match_records(files, aliases, column_names(MATCHES))
+    balls = scorer_files.delivery_records(files, column_names(DELIVERIES))
+    balls = with_standard_teams(balls, aliases, BALL_TEAM_COLUMNS)
+
+    latest_first = scorer_files.latest_first()
+    matches = first_per_group(matches.dropna(subset="match_id"), ["match_id"], [*latest_first, F.desc("record_no")])
+    matches, balls = in_parallel(spark, materialize, [matches, balls.dropna(subset="match_id")])
+    candidates = balls.select("match_id", "received_at", "file_id").distinct()
+    chosen = materialize(first_per_group(candidates, ["match_id"], latest_first))
+    return Drop(matches, balls.join(chosen, ["match_id", "file_id"], "left_semi"), chosen.select("match_id"))
+
+
+def _merged_matches(stored: DataFrame, drop: DataFrame) -> DataFrame:
+    return with_added(without_matches(stored, drop), drop)
+
+
+def _merged_balls(stored: DataFrame, stored_matches: DataFrame, drop: Drop) -> DataFrame:
+    """New balls take their season, venue and winner from the drop's match, or else from the stored one."""
+    their_matches = _merged_matches(stored_matches.join(drop.rescored, "match_id", "left_semi"), drop.matches)
+    return with_added(without_matches(stored, drop.rescored), enrich_deliveries(drop.balls, their_matches))
+
+
+def _merge_both(spark: SparkSession, drop: Drop, store: str, output: str) -> DataFrame:
+    book = Scorebook.open(spark, store)
+    with new_version(spark, output) as version:
+        write_table(_merged_matches(book.matches, drop.matches), version, MATCHES)
+        affected, carried = files_holding(book.deliveries, drop.rescored.union(drop.matches.select("match_id")))
+        balls = _merged_balls(with_corrected_context(affected, drop.matches), book.matches, drop)
+        write_table(balls, version, DELIVERIES, carried=carried)
+    of_matches = merge_actions(book.matches, drop.matches, if_both="updated").withColumn("table_name", F.lit(MATCHES))
+    of_balls = merge_actions(book.deliveries, drop.rescored, if_both="replaced")
+    actions = of_matches.unionByName(of_balls.withColumn("table_name", F.lit(DELIVERIES)))
+    return actions.groupBy("table_name", "merge_action").agg(F.count("*").alias("matches"))

@@ -8,8 +8,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.concurrency import in_parallel
-from creaseline.models.score import SCORE_MODEL, fit_score_model
-from creaseline.models.win import WIN_MODEL, fit_win_model
 from creaseline.plans import reports
 from creaseline.plans.catalog import Analysis, find_analysis
 from creaseline.scorebook import Scorebook
@@ -20,9 +18,6 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
 
-# The analyses whose fitted model is kept beside their result: its table, and the fit that it comes from.
-KEPT_MODELS = {"win_probability_model": (WIN_MODEL, fit_win_model), "score_predictor": (SCORE_MODEL, fit_score_model)}
-
 
 def publish_analyses(
     spark: SparkSession, book: Scorebook, names: Iterable[str], output: str, *, preview: int = 0
@@ -36,9 +31,8 @@ def publish_analyses(
 
         def write(analysis: Analysis) -> tuple[str, int]:
             written = write_table(analysis.build(book), version, analysis.name)
-            if analysis.name in KEPT_MODELS:
-                table, fit = KEPT_MODELS[analysis.name]
-                book.once(fit).model.save(spark, version, table)
+            if analysis.keep:
+                analysis.keep(book, version)
             if preview:
                 leading = analysis.in_order(written).limit(preview).toPandas()
                 print(f"== {analysis.name} ==\n{leading.to_string(index=False)}\n\n", end="")

@@ -1,4 +1,4 @@
-"""Building the store from raw input."""
+"""Building the store from raw input, and keeping it in good order."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creaseline.concurrency import in_parallel
+from creaseline.functions.cricket import INNINGS
 from creaseline.functions.numbers import totals
 from creaseline.operators.cleaning import clean_deliveries, clean_matches, enrich_deliveries
 from creaseline.operators.quality import data_quality_report
 from creaseline.scorebook import Scorebook
+from creaseline.sources.lookups import FRANCHISE_CITIES, FRANCHISE_NAMES
 from creaseline.sources.raw import read_lookup, read_raw_deliveries, read_raw_matches
-from creaseline.sources.schemas import DELIVERIES, MATCHES, TEAM_ALIASES
-from creaseline.sources.tables import find_table, replace_table, write_table
+from creaseline.sources.schemas import DELIVERIES, HOME_CITIES, MATCHES, SCHEMAS, TEAM_ALIASES
+from creaseline.sources.tables import find_table, read_table, replace_table, small_table, write_table
 from creaseline.sources.versions import new_version
 
 log = logging.getLogger(__name__)
@@ -21,6 +24,22 @@ log = logging.getLogger(__name__)
 QUALITY_REPORT = "data_quality_report"
 CLEAN_DELIVERIES = "clean_deliveries"
 
+# The order in which each table's rows are best kept.
+STORE_ORDER = {MATCHES: ("match_id",), DELIVERIES: (*INNINGS, "over_number", "ball")}
+
+
+def write_default_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the team aliases and home cities of the Indian league, for input that comes without lookups."""
+    tables = {
+        TEAM_ALIASES: [(name.lower(), team) for team, others in FRANCHISE_NAMES.items() for name in (team, *others)],
+        HOME_CITIES: [(team, city) for team, cities in FRANCHISE_CITIES.items() for city in cities],
+    }
+    with new_version(spark, folder) as version:
+        for name, rows in tables.items():
+            write_table(small_table(spark, rows, SCHEMAS[name]).coalesce(1), version, name)
+    counts = [(name, len(rows)) for name, rows in tables.items()]
+    return small_table(spark, counts, "table_name STRING, row_count BIGINT")
+
 
 def load_matches(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean the raw match lines into the match table, replacing an earlier one."""
@@ -91,3 +110,22 @@ def build_store_if_missing(spark: SparkSession, source: str, store: str) -> Data
     matches = book.matches.selectExpr("season", "1 AS match_rows", "0 AS delivery_rows", "0 AS total_runs")
     balls = book.deliveries.selectExpr("season", "0 AS match_rows", "1 AS delivery_rows", "total_runs")
     return totals(matches.unionByName(balls), ["season"], "match_rows", "delivery_rows", "total_runs")
+
+
+def compact_store(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
+    """Write both tables afresh in playing order, and count their rows and matches.
+
+    Afterwards a match lies in few files, so a merge rewrites few, and the store needs no file of an earlier version.
+    """
+    with new_version(spark, output or store) as version:
+
+        def rewrite(name: str) -> DataFrame:
+            # Ordered by their place in the old files as well, countless copies of a ball still spread over tasks.
+            place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+            rows = read_table(spark, store, name).withColumn("_place", place)
+            written = write_table(rows.orderBy(*STORE_ORDER[name], "_place").drop("_place"), version, name)
+            counts = F.count("*").alias("row_count"), F.count_distinct("match_id").alias("matches")
+            return written.agg(F.lit(name).alias("table_name"), *counts)
+
+        matches, balls = in_parallel(spark, rewrite, STORE_ORDER)
+    return matches.union(balls)

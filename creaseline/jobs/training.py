@@ -4,28 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.models import score, win
-from creaseline.models.linear import LinearModel
+from creaseline.models import score, styles, win
+from creaseline.models.linear import SEED, TEST_SHARE, LinearModel
 from creaseline.scorebook import Scorebook
 from creaseline.sources.schemas import FIXTURES
 from creaseline.sources.tables import read_table
 from creaseline.sources.versions import new_version
 
 
-def train_win_model(spark: SparkSession, store: str, models: str) -> DataFrame:
-    """Fit the win model, publish it in the models folder, and score every innings."""
-    book = Scorebook.open(spark, store)
+def train_win_model(
+    spark: SparkSession, store: str, models: str, *, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Fit the win model, publish it with its test accuracy and ROC area, and score every innings."""
+    fit = win.fit_win_model(Scorebook.open(spark, store), test_share=test_share, seed=seed)
+    with new_version(spark, models) as version:
+        fit.save(version, win.WIN_MODEL)
+    return win.predict_wins(fit.examples, fit.model)
+
+
+def train_score_model(
+    spark: SparkSession, store: str, models: str, *, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Fit the score predictor, publish it with its test R squared, and predict every innings."""
+    fit = score.fit_score_model(Scorebook.open(spark, store), test_share=test_share, seed=seed)
     with new_version(spark, models) as version:
-        book.once(win.fit_win_model).model.save(spark, version, win.WIN_MODEL)
-    return win.win_probability_model(book)
+        fit.save(version, score.SCORE_MODEL)
+    return score.predict_scores(fit)
 
 
-def train_score_model(spark: SparkSession, store: str, models: str) -> DataFrame:
-    """Fit the score predictor, publish it in the models folder, and predict every innings."""
+def find_batting_styles(spark: SparkSession, store: str, models: str) -> DataFrame:
+    """Sort long-serving batsmen into anchors and aggressors, and publish both centres with the overall medians."""
     book = Scorebook.open(spark, store)
     with new_version(spark, models) as version:
-        book.once(score.fit_score_model).model.save(spark, version, score.SCORE_MODEL)
-    return score.score_predictor(book)
+        styles.keep_centres(book, version)
+    return styles.batting_style_clusters(book)
 
 
 def score_fixtures(spark: SparkSession, source: str, store: str, *, models: str | None = None) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import INNINGS, strike_rate
-from creaseline.functions.numbers import or_zero, percent, sum_where
+from creaseline.functions.joins import join_summary
+from creaseline.functions.numbers import or_zero, percent, sum_where, sums
 from creaseline.operators.batting import career_totals, named_batsmen
-from creaseline.operators.scoring_patterns import powerplays, team_powerplay_averages
-from creaseline.operators.venues import venue_averages
+from creaseline.operators.scoring_patterns import powerplay_position, usual_powerplays
+from creaseline.operators.venues import averages_by_venue
 from creaseline.scorebook import Scorebook
+from creaseline.sources.scratch import materialize
 
 EXAMPLE_KEYS = (*INNINGS, "batting_team")
 HALFWAY_OVER = 10
@@ -20,16 +22,37 @@ def _flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def _innings(book: Scorebook) -> DataFrame:
+    """How each innings went. It is written down, so that all features come from one pass over the balls."""
+    first_half = F.col("over_number") <= HALFWAY_OVER
+    return materialize(
+        book.overs.groupBy(*EXAMPLE_KEYS).agg(
+            *powerplay_position(),
+            sum_where(first_half, "total_runs").alias("runs_at_over10"),
+            sum_where(first_half, "all_wickets").alias("wickets_at_over10"),
+            *sums("total_runs"),
+        )
+    )
+
+
+def _innings_with(book: Scorebook, feature: str) -> DataFrame:
+    return book.once(_innings).where(F.isnotnull("batting_team") & F.isnotnull(feature))
+
+
+def _venues(book: Scorebook) -> DataFrame:
+    return averages_by_venue(book.matches, book.once(_innings))
+
+
 def _at_known_venues(book: Scorebook) -> DataFrame:
     """The matches whose venue has a mean first-innings score. That mean includes the match itself."""
-    return book.matches.join(venue_averages(book).where(F.isnotnull("venue_avg_score")), "venue")
+    return join_summary(book.matches, _venues(book).where(F.isnotnull("venue_avg_score")), ["venue"])
 
 
 def win_model_features(book: Scorebook) -> DataFrame:
     """Build the win model's examples: each innings' powerplay, toss, batting order and venue, and whether it won."""
     team = F.col("batting_team")
     return (
-        powerplays(book)
+        _innings_with(book, "powerplay_score")
         .join(_at_known_venues(book), "match_id")
         .select(
             *EXAMPLE_KEYS,
@@ -45,18 +68,17 @@ def win_model_features(book: Scorebook) -> DataFrame:
 
 def score_model_features(book: Scorebook) -> DataFrame:
     """Build the score predictor's examples: each innings' position after ten overs, its venue and its final score."""
-    first_half = F.col("over_number") <= HALFWAY_OVER
-    venues = _at_known_venues(book).select("match_id", "venue", F.col("venue_avg_score").alias("venue_avg"))
     return (
-        book.overs.where(F.isnotnull("batting_team"))
-        .groupBy(*EXAMPLE_KEYS)
-        .agg(
-            sum_where(first_half, "total_runs").alias("runs_at_over10"),
-            sum_where(first_half, "all_wickets").alias("wickets_at_over10"),
-            F.sum("total_runs").alias("final_score"),
+        _innings_with(book, "runs_at_over10")
+        .join(_at_known_venues(book), "match_id")
+        .select(
+            *EXAMPLE_KEYS,
+            "runs_at_over10",
+            "wickets_at_over10",
+            F.col("total_runs").alias("final_score"),
+            "venue",
+            F.col("venue_avg_score").alias("venue_avg"),
         )
-        .where(F.isnotnull("runs_at_over10"))
-        .join(venues, "match_id")
     )
 
 
@@ -81,19 +103,16 @@ def fixture_features(fixtures: DataFrame, book: Scorebook) -> DataFrame:
 
     A venue without history gets the mean of all venues. Any toss decision other than 'bat' is taken as fielding.
     """
-    venues = venue_averages(book)
-    usual_powerplay = team_powerplay_averages(book).withColumnRenamed("team", "team_a")
+    venues = _venues(book)
+    usual = usual_powerplays(_innings_with(book, "powerplay_score")).withColumnRenamed("team", "team_a")
     won_toss, lost_toss = (F.col("toss_winner") == F.col(team) for team in ("team_a", "team_b"))
-    return (
-        fixtures.join(usual_powerplay, "team_a", "left")
-        .join(venues, "venue", "left")
-        .select(
-            "fixture_id",
-            "powerplay_score",
-            "pp_wickets_lost",
-            _flag(won_toss).alias("toss_won"),
-            _flag(F.when(F.col("toss_decision") == "bat", won_toss).otherwise(lost_toss)).alias("batting_first"),
-            F.coalesce("venue_avg_score", venues.agg(F.avg("venue_avg_score")).scalar()).alias("venue_avg_score"),
-            or_zero("venue_matches").alias("venue_matches"),
-        )
+    with_powerplay = join_summary(fixtures, usual, ["team_a"], "left")
+    return join_summary(with_powerplay, venues, ["venue"], "left").select(
+        "fixture_id",
+        "powerplay_score",
+        "pp_wickets_lost",
+        _flag(won_toss).alias("toss_won"),
+        _flag(F.when(F.col("toss_decision") == "bat", won_toss).otherwise(lost_toss)).alias("batting_first"),
+        F.coalesce("venue_avg_score", venues.agg(F.avg("venue_avg_score")).scalar()).alias("venue_avg_score"),
+        or_zero("venue_matches").alias("venue_matches"),
     )

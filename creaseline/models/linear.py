@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, field
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from creaseline.models.features import EXAMPLE_KEYS
 from creaseline.sources.tables import read_table, small_table, write_table
 
 TRAIN, TEST = "train", "test"
+TEST_SHARE = 0.25
+SEED = 42
 
 _SPLIT_STEPS = 10_000
 _MODEL_SCHEMA = """
@@ -38,10 +41,6 @@ class LinearModel:
         terms = (F.col(name) * F.lit(weight).cast("double") for name, weight in sorted(self.weights.items()))
         return sum(terms, F.lit(self.intercept).cast("double"))
 
-    def save(self, spark: SparkSession, version: str, name: str) -> None:
-        """Write the model as a one-row table into a version that is being made."""
-        write_table(small_table(spark, [astuple(self)], _MODEL_SCHEMA), version, name)
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> LinearModel:
         """Read the model that was last published under this name."""
@@ -55,6 +54,10 @@ class Fit:
     model: LinearModel
     examples: DataFrame
 
+    def save(self, version: str, name: str) -> None:
+        """Write the model as a one-row table into a version that is being made."""
+        write_table(small_table(self.examples.sparkSession, [astuple(self.model)], _MODEL_SCHEMA), version, name)
+
 
 def with_split(examples: DataFrame, test_share: float, seed: int) -> DataFrame:
     """Add `split`, drawn from a hash of each innings' key.
@@ -71,7 +74,7 @@ def in_split(name: str) -> Column:
     return F.col("split") == name
 
 
-def fit_linear(estimator, examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+def fit_linear(estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit a linear Spark ML estimator on the train rows."""
     train = examples.where(in_split(TRAIN)).select(*features, F.col(label).cast("double").alias("label"))
     if train.isEmpty():

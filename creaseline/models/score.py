@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.numbers import ratio, variance
 from creaseline.functions.ranking import top
 from creaseline.models.features import EXAMPLE_KEYS, score_model_features
-from creaseline.models.linear import TEST, Fit, fit_linear, in_split, with_split
+from creaseline.models.linear import SEED, TEST, TEST_SHARE, Fit, fit_linear, in_split, with_split
 from creaseline.scorebook import Scorebook
 from creaseline.sources.scratch import materialize
 
@@ -20,9 +20,10 @@ log = logging.getLogger(__name__)
 
 SCORE_MODEL = "score_model"
 SCORE_FEATURES = ("runs_at_over10", "wickets_at_over10", "venue_avg")
+NAMED_VENUES = 8
 
 
-def fit_score_model(book: Scorebook, *, test_share: float = 0.25, seed: int = 42) -> Fit:
+def fit_score_model(book: Scorebook, *, test_share: float = TEST_SHARE, seed: int = SEED) -> Fit:
     """Fit least squares on the train rows, in one pass over them, and measure R² on the test rows."""
     examples = materialize(with_split(score_model_features(book), test_share, seed))
     # The tolerance only matters if features are collinear, when Spark solves the normal equations by iteration.
@@ -33,9 +34,18 @@ def fit_score_model(book: Scorebook, *, test_share: float = 0.25, seed: int = 42
     return Fit(replace(model, metrics={"r2": r2}), examples)
 
 
-def score_predictor(book: Scorebook, *, named_venues: int = 8) -> DataFrame:
+def keep_score_model(book: Scorebook, version: str) -> None:
+    """Write the scorebook's score predictor into a version that is being made."""
+    book.once(fit_score_model).save(version, SCORE_MODEL)
+
+
+def score_predictor(book: Scorebook, *, named_venues: int = NAMED_VENUES) -> DataFrame:
     """Train the score predictor and predict every innings. Venues with few test rows are grouped as 'Other'."""
-    fit = book.once(fit_score_model)
+    return predict_scores(book.once(fit_score_model), named_venues)
+
+
+def predict_scores(fit: Fit, named_venues: int = NAMED_VENUES) -> DataFrame:
+    """The fit's examples with their predicted score, and with their venue if it is among the busiest."""
     test_rows = fit.examples.where(in_split(TEST)).groupBy("venue").count()
     busiest = top(test_rows, named_venues, "count", "venue").select("venue", F.col("venue").alias("venue_group"))
     return fit.examples.join(busiest, "venue", "left").select(

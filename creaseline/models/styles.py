@@ -12,37 +12,58 @@ from pyspark.sql import functions as F
 
 from creaseline.concurrency import in_parallel
 from creaseline.functions.numbers import or_zero
-from creaseline.functions.ranking import median
+from creaseline.functions.ranking import medians, with_first_marked
 from creaseline.models.features import batting_style_features
+from creaseline.models.linear import SEED
 from creaseline.scorebook import Scorebook
 from creaseline.sources.scratch import cached, materialize
+from creaseline.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+STYLE_MODEL = "style_model"
 STYLE_FEATURES = ("avg_runs", "strike_rate", "dot_ball_pct", "boundary_pct")
+CHART_AXES = ("avg_runs", "strike_rate")
 BATSMEN_PER_TASK = 100_000
 
 
-def batting_style_clusters(book: Scorebook, *, min_innings: int = 50, restarts: int = 10, seed: int = 42) -> DataFrame:
+def batting_style_clusters(
+    book: Scorebook, *, min_innings: int = 50, restarts: int = 10, seed: int = SEED
+) -> DataFrame:
     """Sort long-serving batsmen into two clusters; the one with the higher strike rate are the aggressors."""
-    batsmen = materialize(batting_style_features(book, min_innings=min_innings))
-    cluster = F.when(_is_aggressor(batsmen, restarts, seed), "Aggressor").otherwise("Anchor")
-    styles = batsmen.select("batsman", cluster.alias("cluster"), "innings", *STYLE_FEATURES)
-    if log.isEnabledFor(logging.INFO):
-        for centre in _centres(styles).collect():
-            log.info("batting style: %s", centre.asDict())
-    return styles
+    return book.once(_clustered, min_innings, restarts, seed)
 
 
 def batting_style_centres(book: Scorebook, *, min_innings: int = 50) -> DataFrame:
     """Give the centre of each batting style on the original scale, beside the medians of all clustered batsmen."""
-    return _centres(batting_style_clusters(book, min_innings=min_innings))
+    styles = batting_style_clusters(book, min_innings=min_innings)
+    means = [F.avg(or_zero(name)).alias(name) for name in STYLE_FEATURES]
+    return styles.groupBy("cluster").agg(F.count("*").alias("batsmen"), *means).withColumns(_median_lines(styles))
 
 
-def _centres(styles: DataFrame) -> DataFrame:
-    medians = {f"median_{name}": median(styles, name).scalar() for name in ("avg_runs", "strike_rate")}
-    means = [F.avg(or_zero(name)).alias(name) for name in STYLE_FEATURES]
-    return styles.groupBy("cluster").agg(F.count("*").alias("batsmen"), *means).withColumns(medians)
+def batting_style_scatter(book: Scorebook, *, min_innings: int = 50, labels: int = 15) -> DataFrame:
+    """Plot both batting styles by mean score and strike rate, with the medians, and label the highest scorers."""
+    styles = batting_style_clusters(book, min_innings=min_innings)
+    runs = F.round(F.col("avg_runs") * F.col("innings")).cast("bigint")
+    points = styles.select("batsman", "cluster", "innings", runs.alias("runs"), *CHART_AXES)
+    return with_first_marked(points, "batsman", [F.desc("runs")], labels, "labelled").withColumns(_median_lines(styles))
+
+
+def keep_centres(book: Scorebook, version: str) -> None:
+    """Write the two centres and the medians into a version that is being made, and log them."""
+    for centre in write_table(batting_style_centres(book), version, STYLE_MODEL).collect():
+        log.info("batting style: %s", centre.asDict())
+
+
+def _median_lines(styles: DataFrame) -> dict[str, Column]:
+    found = zip(CHART_AXES, medians(styles, CHART_AXES))
+    return {f"median_{name}": F.lit(value).cast("double") for name, value in found}
+
+
+def _clustered(book: Scorebook, min_innings: int, restarts: int, seed: int) -> DataFrame:
+    batsmen = materialize(batting_style_features(book, min_innings=min_innings))
+    cluster = F.when(_is_aggressor(batsmen, restarts, seed), "Aggressor").otherwise("Anchor")
+    return batsmen.select("batsman", cluster.alias("cluster"), "innings", *STYLE_FEATURES)
 
 
 def _standardised(batsmen: DataFrame) -> tuple[int, dict[str, Column]]:

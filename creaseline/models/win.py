@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.models.features import fixture_features, win_model_features
-from creaseline.models.linear import TEST, TRAIN, Fit, LinearModel, fit_linear, in_split, with_split
+from creaseline.models.linear import SEED, TEST, TEST_SHARE, TRAIN, Fit, LinearModel, fit_linear, in_split, with_split
 from creaseline.scorebook import Scorebook
 from creaseline.sources.scratch import materialize
 from creaseline.sources.tables import small_table
@@ -22,7 +22,7 @@ WIN_MODEL = "win_model"
 WIN_FEATURES = ("powerplay_score", "pp_wickets_lost", "toss_won", "batting_first", "venue_avg_score")
 
 
-def fit_win_model(book: Scorebook, *, test_share: float = 0.25, seed: int = 42) -> Fit:
+def fit_win_model(book: Scorebook, *, test_share: float = TEST_SHARE, seed: int = SEED) -> Fit:
     """Fit a logistic regression on the train rows, and measure it on the test rows.
 
     The loss is the summed log loss plus half the sum of the squared coefficients, on features standardised by their
@@ -38,6 +38,11 @@ def fit_win_model(book: Scorebook, *, test_share: float = 0.25, seed: int = 42)
     return Fit(model, examples)
 
 
+def keep_win_model(book: Scorebook, version: str) -> None:
+    """Write the scorebook's win model into a version that is being made."""
+    book.once(fit_win_model).save(version, WIN_MODEL)
+
+
 def win_probability(model: LinearModel) -> Column:
     """The chance of a win for a row that has the feature columns."""
     return 1 / (1 + F.exp(-model.score()))
@@ -86,8 +91,20 @@ def win_factors(book: Scorebook) -> DataFrame:
     return small_table(fit.examples.sparkSession, rows, schema)
 
 
+def win_model_calibration(book: Scorebook, *, bands: int = 10) -> DataFrame:
+    """Show whether the win model's chances can be trusted: predicted against actual wins on held-out innings."""
+    band = F.least(F.floor(F.col("predicted_prob") * bands), F.lit(bands - 1))
+    return (
+        win_probability_model(book)
+        .where(in_split(TEST) & F.isnotnull("predicted_prob"))
+        .groupBy((band / bands).alias("band_start"))
+        .agg(F.count("*").alias("innings"), F.avg("predicted_prob").alias("predicted"), F.avg("win").alias("actual"))
+    )
+
+
 def score_fixtures(fixtures: DataFrame, book: Scorebook, model: LinearModel | None = None) -> DataFrame:
     """Give team_a's chance in each coming match, by a saved model or else by one fitted on the scorebook."""
     model = model or book.once(fit_win_model).model
-    log.info("scoring with test accuracy %s; strongest factors: %s", model.metrics["accuracy"], ranked_factors(model)[:3])
+    strongest = ranked_factors(model)[:3]
+    log.info("scoring with test accuracy %s; strongest factors: %s", model.metrics["accuracy"], strongest)
     return fixture_features(fixtures, book).withColumn("win_probability", win_probability(model))

@@ -53,11 +53,14 @@ def with_outs(batsmen: DataFrame, book: Scorebook, by: Sequence[str] = ()) -> Da
     return batsmen.join(outs, ["batsman", *by], "left").withColumn("outs", or_zero("outs"))
 
 
-def with_main_team(batsmen: DataFrame, batting: DataFrame) -> DataFrame:
-    """Add `batting_team`: the team for which the batsman scored most runs."""
-    by_team = totals(batting, [F.col("batsman").alias("_batsman"), "batting_team"], "batsman_runs")
-    main = first_per_group(by_team, ["_batsman"], highest("batsman_runs", "batting_team")).drop("batsman_runs")
-    return batsmen.join(main, F.col("batsman").eqNullSafe(F.col("_batsman")), "left").drop("_batsman")
+def runs_and_main_team(batting: DataFrame) -> DataFrame:
+    """One row per batsman, as `player`, with the `total` runs and the `team` for which most of them were scored."""
+    best = F.min(F.struct(-F.col("batsman_runs"), F.isnull("batting_team"), "batting_team"))
+    return (
+        totals(batting, ["batsman", "batting_team"], "batsman_runs")
+        .groupBy(F.col("batsman").alias("player"))
+        .agg(F.sum("batsman_runs").alias("total"), best["batting_team"].alias("team"))
+    )
 
 
 def phase_strike_rates(balls: str) -> list[Column]:
@@ -68,7 +71,8 @@ def phase_strike_rates(balls: str) -> list[Column]:
 def batting_consistency(book: Scorebook, *, min_innings: int = 50) -> DataFrame:
     """Show which long-serving batsmen score highly with little variation: mean score over its deviation."""
     regulars = career_totals(book.batting, "balls_faced").where(F.col("innings") >= min_innings)
-    return with_main_team(regulars, book.batting.where(F.isnotnull("batting_team"))).select(
+    teams = runs_and_main_team(book.batting.where(F.isnotnull("batting_team")))
+    return regulars.join(teams, F.col("batsman").eqNullSafe(F.col("player")), "left").select(
         "batsman",
         "innings",
         "avg_runs",
@@ -76,7 +80,7 @@ def batting_consistency(book: Scorebook, *, min_innings: int = 50) -> DataFrame:
         ratio("avg_runs", "population_deviation").alias("consistency_index"),
         ratio("avg_runs", "sample_deviation").alias("sample_consistency_index"),
         strike_rate("batsman_runs", "balls_faced").alias("strike_rate"),
-        F.col("batting_team").alias("primary_team"),
+        F.col("team").alias("primary_team"),
     )
 
 

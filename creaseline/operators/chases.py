@@ -89,15 +89,16 @@ def clutch_chases(book: Scorebook, *, from_over: int = 16, min_rate: float = 10)
     )
 
 
-def chase_by_target(book: Scorebook) -> DataFrame:
+def chase_by_target(book: Scorebook, *, unknown_as_lost: bool = False) -> DataFrame:
     """Show how the size of the target bears on the success of a chase.
 
     If an innings is recorded under several teams, each first-innings total counts once per second-innings total.
+    Chases in matches that the match table lacks are left out, unless they are to count as lost.
     """
     match = Window.partitionBy("match_id")
     targets = (
         totals(book.overs.where(F.col("inning").isin(1, 2)), [*INNINGS, "batting_team"], "total_runs")
-        .join(book.matches.select("match_id", "winner"), "match_id")
+        .join(book.matches.select("match_id", "winner"), "match_id", "left" if unknown_as_lost else "inner")
         .select(
             "inning",
             (F.col("total_runs") + 1).alias("target"),

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from creaseline.functions.cricket import NO_RESULT
 from creaseline.functions.numbers import or_zero
@@ -18,8 +17,9 @@ from creaseline.sources.schemas import (
     MATCH_TEAM_COLUMNS,
     MATCHES,
     PLAYER_COLUMNS,
-    SCHEMAS,
+    column_names,
 )
+from creaseline.sources.tables import spread_out
 
 # The types of extra and the columns that hold their runs.
 EXTRA_COLUMNS = {
@@ -74,7 +74,7 @@ def clean_matches(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 
     A layout without a season takes the year of the date, and one without a neutral flag has no neutral venues.
     """
-    columns = StructType.fromDDL(SCHEMAS[MATCHES]).names
+    columns = column_names(MATCHES)
     match_date = iso_date(F.col("match_date"))
     typed = {
         "match_date": match_date,
@@ -90,15 +90,16 @@ def clean_matches(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 def _with_typed_runs(lines: DataFrame) -> DataFrame:
     """Read the run columns. A layout without extra_runs gets the total less the runs off the bat."""
     runs = ["batsman_runs", "total_runs", "extra_runs", *EXTRA_COLUMNS.values()]
-    typed = lines.withColumns({name: count_or_zero(F.col(name)) if name in lines.columns else F.lit(0) for name in runs})
-    if "extra_runs" in lines.columns:
+    given = set(lines.columns)
+    typed = lines.withColumns({name: count_or_zero(F.col(name)) if name in given else F.lit(0) for name in runs})
+    if "extra_runs" in given:
         return typed
     return typed.withColumn("extra_runs", F.col("total_runs") - F.col("batsman_runs"))
 
 
 def _extras_by_type() -> dict[str, Column]:
-    extra_type = F.lower(F.trim("extra_type"))
-    return {column: F.when(extra_type == name, F.col("extra_runs")).otherwise(0) for name, column in EXTRA_COLUMNS.items()}
+    extra_type, runs = F.lower(F.trim("extra_type")), F.col("extra_runs")
+    return {column: F.when(extra_type == name, runs).otherwise(0) for name, column in EXTRA_COLUMNS.items()}
 
 
 def split_extras(lines: DataFrame) -> DataFrame:
@@ -123,7 +124,8 @@ def _counted_from_one(lines: DataFrame, columns: Sequence[str]) -> dict[str, Col
     The extra pass for the least values reads just these columns, and parses only their few distinct spellings.
     """
     counters = {name: count_or_zero(F.col(name)) for name in columns}
-    least = lines.select(*columns).distinct().agg(*(F.min(value).alias(name) for name, value in counters.items())).first()
+    spellings = lines.select(*columns).distinct()
+    least = spellings.agg(*(F.min(value).alias(name) for name, value in counters.items())).first()
     return {name: value + int(least[name] == 0) for name, value in counters.items()}
 
 
@@ -134,11 +136,12 @@ def clean_deliveries(lines: DataFrame, aliases: DataFrame, *, derive_extras: boo
     `derive_extras` fills the missing columns from that type instead.
     """
     given = set(lines.columns)
-    balls = _with_absent_as_null(_with_typed_runs(lines.where(F.isnotnull("match_id"))), CLEAN_BALL_COLUMNS)
+    lines, counters = lines.where(F.isnotnull("match_id")), ["over_number", "ball"]
+    balls = _with_absent_as_null(_with_typed_runs(spread_out(lines, "match_id")), CLEAN_BALL_COLUMNS)
     someone_out = F.isnotnull("player_dismissed").cast("int")
     typed = {
         "inning": count_or_zero(F.col("inning")),
-        **_counted_from_one(balls, ["over_number", "ball"]),
+        **_counted_from_one(_with_absent_as_null(lines, counters), counters),
         "is_wicket": count_or_zero(F.col("is_wicket")) if "is_wicket" in given else someone_out,
     }
     if derive_extras:
@@ -147,9 +150,14 @@ def clean_deliveries(lines: DataFrame, aliases: DataFrame, *, derive_extras: boo
     return with_standard_players(with_standard_teams(balls, aliases, BALL_TEAM_COLUMNS), PLAYER_COLUMNS)
 
 
+def match_context(matches: DataFrame) -> DataFrame:
+    """Each match's id, and the columns that its balls carry a copy of."""
+    return matches.select("match_id", *MATCH_CONTEXT, F.col("winner").alias("match_winner"))
+
+
 def enrich_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Attach its match's season, venue, teams, toss and winner to every ball. `matches` has one row per match."""
-    context = matches.select("match_id", *MATCH_CONTEXT, F.col("winner").alias("match_winner"))
+    context = match_context(matches)
     added = context.columns[1:]
     own = balls.drop(*added)
     return own.join(context, "match_id", "left").select(*own.columns, *added).fillna({"match_winner": NO_RESULT})

@@ -1,8 +1,8 @@
 """What follows a run of dot balls: the analyses that depend on the order of balls.
 
-A store can hold any number of copies of one ball. Equal balls are therefore folded into one row with a count before
-they reach a window, and the windows reckon with that count. A window then holds a player's distinct balls of one
-innings, a few dozen rows, however often they were loaded.
+Each works through a player's balls of one innings, a few dozen rows, after a single shuffle. But a store can hold
+any number of copies of one ball. In a match with far too many rows, equal balls are therefore folded into one row
+with a count before they reach a window, and the windows reckon with that count.
 """
 
 from __future__ import annotations
@@ -14,10 +14,25 @@ from creaseline.functions.cricket import INNINGS
 from creaseline.functions.numbers import or_zero, percent, ratio, sum_where
 from creaseline.scorebook import Scorebook
 
+# A real match has some 250 rows. If more matches are crowded than can be listed in a filter, all are folded.
+CROWDED_MATCH_ROWS = 20_000
+MAX_LISTED_MATCHES = 1_000
+
+
+def _crowded_matches(book: Scorebook) -> list[int]:
+    crowded = book.deliveries.groupBy("match_id").count().where(F.col("count") > CROWDED_MATCH_ROWS)
+    return [row.match_id for row in crowded.take(MAX_LISTED_MATCHES + 1)]
+
 
 def _folded_legal_balls(book: Scorebook, player: str, *outcome: Column | str) -> DataFrame:
     legal = book.balls.where((F.col("wide_runs") == 0) & (F.col("noball_runs") == 0))
-    return legal.groupBy(*INNINGS, player, "over_number", "ball", *outcome).agg(F.count("*").alias("copies"))
+    balls = legal.select(*INNINGS, player, "over_number", "ball", *outcome)
+    folded = balls.groupBy(*balls.columns).agg(F.count("*").alias("copies"))
+    crowded = book.once(_crowded_matches)
+    if len(crowded) > MAX_LISTED_MATCHES:
+        return folded
+    is_crowded = F.col("match_id").isin(crowded)
+    return balls.where(~is_crowded).withColumn("copies", F.lit(1)).union(folded.where(is_crowded))
 
 
 def _in_playing_order(player: str, *tie_breaks: str) -> WindowSpec:

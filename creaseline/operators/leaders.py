@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.cricket import PHASES, phase_economy, strike_rate
 from creaseline.functions.numbers import or_zero, totals
 from creaseline.functions.ranking import first_per_group, highest, top
-from creaseline.operators.batting import named_batsmen, with_main_team
+from creaseline.operators.batting import named_batsmen, runs_and_main_team
 from creaseline.scorebook import Scorebook
 
 
@@ -26,12 +26,9 @@ def season_top_wicket_taker(book: Scorebook) -> DataFrame:
 
 def all_time_leaders(book: Scorebook, *, top_n: int = 15) -> DataFrame:
     """List the highest run scorers, with the team they scored most for, and the highest wicket takers."""
-    batsmen = top(totals(book.batting, ["batsman"], "batsman_runs"), top_n, "batsman_runs", "batsman")
-    bowlers = top(totals(book.overs, ["bowler"], "bowler_wickets"), top_n, "bowler_wickets", "bowler")
-    runs = with_main_team(batsmen, book.batting).selectExpr(
-        "'runs' AS board", "batsman AS player", "batsman_runs AS total", "batting_team AS team"
-    )
-    wickets = bowlers.selectExpr("'wickets' AS board", "bowler AS player", "bowler_wickets AS total")
+    bowlers = totals(book.overs, ["bowler"], "bowler_wickets").toDF("player", "total")
+    runs = top(runs_and_main_team(book.batting), top_n, "total", "player").withColumn("board", F.lit("runs"))
+    wickets = top(bowlers, top_n, "total", "player").withColumn("board", F.lit("wickets"))
     place = F.row_number().over(Window.partitionBy("board").orderBy(*highest("total", "player")))
     boards = runs.unionByName(wickets, allowMissingColumns=True)
     return boards.select("board", place.alias("place"), "player", "total", "team")

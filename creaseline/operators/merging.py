@@ -5,25 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.operators.cleaning import match_context
+
 
 def match_ids(rows: DataFrame) -> DataFrame:
     """The distinct matches that the rows belong to."""
-    return rows.select("match_id").distinct()
+    return rows.select("match_id").dropna().distinct()
+
+
+def merge_actions(stored: DataFrame, drop: DataFrame, *, if_both: str) -> DataFrame:
+    """One row per match of either side, with `merge_action`: 'kept', 'inserted' or else `if_both`."""
+    seen = stored.selectExpr("match_id", "false AS dropped").union(drop.selectExpr("match_id", "true"))
+    action = F.when(F.bool_and("dropped"), "inserted").when(F.bool_or("dropped"), if_both).otherwise("kept")
+    return seen.groupBy("match_id").agg(action.alias("merge_action"))
 
 
-def merge_actions(stored: DataFrame, drop: DataFrame, *, if_stored: str) -> DataFrame:
-    """One row per match in the drop, with `merge_action` set to `if_stored` or else to 'inserted'."""
-    known = match_ids(stored).withColumn("merge_action", F.lit(if_stored))
-    return match_ids(drop).join(known, "match_id", "left").fillna({"merge_action": "inserted"})
+def without_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows that belong to none of the matches."""
+    return rows.join(matches, "match_id", "left_anti").select(*rows.columns)
 
 
-def replace_matches(stored: DataFrame, drop: DataFrame, changed: DataFrame) -> DataFrame:
-    """The stored rows of the matches not in `changed`, and the drop's rows, in the columns of the stored table."""
+def with_added(stored: DataFrame, drop: DataFrame) -> DataFrame:
+    """The rows of both, in the columns of the stored table. Those that the drop lacks are null."""
     incoming = drop.select(*(name for name in stored.columns if name in drop.columns))
-    kept = stored.join(changed, "match_id", "left_anti").select(*stored.columns)
-    return kept.unionByName(incoming, allowMissingColumns=True)
+    return stored.unionByName(incoming, allowMissingColumns=True)
 
 
-def with_merge_action(rows: DataFrame, actions: DataFrame) -> DataFrame:
-    """Add what the merge did to each row's match; 'kept' if it was not in the drop."""
-    return rows.join(actions, "match_id", "left").fillna({"merge_action": "kept"})
+def with_corrected_context(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """Give the balls of these matches the season, venue and winner that the matches now have. Others keep theirs."""
+    context = match_context(matches)
+    copied = [name for name in context.columns[1:] if name in balls.columns]
+    corrections = context.select("match_id", F.struct(*copied).alias("_now"))
+    corrected = {name: F.when(F.isnull("_now"), F.col(name)).otherwise(F.col("_now")[name]) for name in copied}
+    return balls.join(corrections, "match_id", "left").withColumns(corrected).select(*balls.columns)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import PHASES, in_phase, per_over, season_and_all, strike_rate
 from creaseline.functions.measures import by_phase
 from creaseline.functions.numbers import or_zero, percent, ratio, sum_where, sums
+from creaseline.functions.ranking import top
 from creaseline.operators.batting import career_totals, named_batsmen, phase_strike_rates, with_outs
 from creaseline.operators.bowling import economy, overs_bowled
 from creaseline.scorebook import Scorebook
@@ -63,18 +66,36 @@ def batsman_profile(book: Scorebook) -> DataFrame:
     )
 
 
-def batting_radar(book: Scorebook, *, min_innings: int = 30) -> DataFrame:
-    """Scale six batting measures so that the regular batsmen span 0 to 100. Others can fall outside that range."""
-    cards = materialize(batting_summary(book).select("batsman", "innings", *RADAR_AXES.values()))
-    ranges = [F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in RADAR_AXES.values()]
+def _cards_with_scores(book: Scorebook, min_innings: int) -> DataFrame:
+    """The batting cards with a score for each axis. They are written down, as the scale needs a pass of its own."""
+    measures = RADAR_AXES.values()
+    cards = materialize(batting_summary(book).select("batsman", "innings", "runs", *measures))
+    ranges = [F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in measures]
     regular_range = cards.where(F.col("innings") >= min_innings).agg(F.struct(*ranges)).scalar()
 
     def scaled(name: str) -> Column:
         low, high = F.col(f"regular_range.{name}.low"), F.col(f"regular_range.{name}.high")
         return or_zero(percent(F.col(name) - low, high - low))
 
-    scores = [scaled(name).alias(axis) for axis, name in RADAR_AXES.items()]
-    return cards.withColumn("regular_range", regular_range).select("batsman", "innings", *scores)
+    scores = {axis: scaled(name) for axis, name in RADAR_AXES.items()}
+    return cards.withColumn("regular_range", regular_range).withColumns(scores)
+
+
+def batting_radar(book: Scorebook, *, min_innings: int = 30) -> DataFrame:
+    """Scale six batting measures so that the regular batsmen span 0 to 100. Others can fall outside that range."""
+    return _cards_with_scores(book, min_innings).select("batsman", "innings", *RADAR_AXES)
+
+
+def radar_comparison(book: Scorebook, *, players: Sequence[str] = (), min_innings: int = 30) -> DataFrame:
+    """Compare batsmen axis by axis, by measure and radar score; by default the two regulars with most runs."""
+    cards = _cards_with_scores(book, min_innings)
+    regulars = cards.where(F.col("innings") >= min_innings)
+    chosen = cards.where(F.col("batsman").isin(*players)) if players else top(regulars, 2, "runs", "batsman")
+    axes = [
+        F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"), F.col(axis).alias("score"))
+        for axis, name in RADAR_AXES.items()
+    ]
+    return chosen.select("batsman", F.inline(F.array(*axes)))
 
 
 def bowling_summary(book: Scorebook) -> DataFrame:

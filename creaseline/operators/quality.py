@@ -12,7 +12,7 @@ from creaseline.sources.schemas import DELIVERIES, MATCH_TEAM_COLUMNS, MATCHES,
 
 
 def data_quality_report(book: Scorebook, *, worst_columns: int = 10) -> DataFrame:
-    """Profile the stored tables: their shape, date range, distinct teams and players, and the columns with most nulls."""
+    """Profile the stored tables: their shape, date range, distinct teams and players, and the emptiest columns."""
     matches, deliveries = book.matches, book.deliveries
     dates = [_fact("first_date", date=F.min("match_date")), _fact("last_date", date=F.max("match_date"))]
     return (
@@ -35,7 +35,9 @@ def _fact(metric: str, count: Column | int | None = None, date: Column | None =
 def _profile(table: DataFrame, name: str, worst_columns: int, more_facts: Sequence[Column] = ()) -> DataFrame:
     """The shape and the null counts of a table, from a single pass."""
     rows = F.count("*")
-    by_filled = [F.struct(F.count(F.col(f"`{column}`")).alias("filled"), F.lit(column).alias("name")) for column in table.columns]
+    by_filled = [
+        F.struct(F.count(F.col(f"`{column}`")).alias("filled"), F.lit(column).alias("name")) for column in table.columns
+    ]
     emptiest = F.slice(F.sort_array(F.array(*by_filled)), 1, worst_columns)
     nulls = F.transform(emptiest, lambda column: _fact("nulls", rows - column["filled"], column=column["name"]))
     shape = F.array(_fact("rows", rows), _fact("columns", len(table.columns)), *more_facts)

@@ -1,40 +1,55 @@
 """Whole CSV files from scorers, one per row and each with a layout of its own.
 
 A file's header is read once, into the positions of the wanted columns. Its lines then become rows, and each row
-picks its cells by those positions.
+picks its cells by those positions. Everything about a file is settled within its row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import NO_RESULT
 from creaseline.functions.csv_text import cell_value, header_cells, record_lines, split_cells
 from creaseline.functions.numbers import first_match, or_zero
+from creaseline.functions.ranking import first_per_group
 from creaseline.functions.text import column_name, identifier, is_number, iso_date, whole_number
 from creaseline.operators.cleaning import count_or_zero, with_standard_players, with_standard_teams
-from creaseline.sources.schemas import BALL_SYNONYMS, ID_SYNONYMS, MATCH_SYNONYMS
+from creaseline.sources.schemas import (
+    BALL_STORE_NAMES,
+    BALL_SYNONYMS,
+    DELIVERIES,
+    ID_SYNONYMS,
+    MATCH_STORE_NAMES,
+    MATCH_SYNONYMS,
+    MATCH_TEAM_COLUMNS,
+    PLAYER_COLUMNS,
+    column_names,
+)
 
 MATCH_FILES = "matches"
 BALL_FILES = "deliveries"
 ACCEPTED = "ok"
 
+_EXTRAS_TYPE = "extras_type"
+_HEADER_NAMES = {MATCH_FILES: MATCH_SYNONYMS | MATCH_STORE_NAMES, BALL_FILES: BALL_SYNONYMS | BALL_STORE_NAMES}
+
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add `header`, the file's own column names in plain form, and `status`: 'ok', 'empty' or 'no_match_id'."""
     names = F.transform(header_cells(F.col("csv_text")), column_name)
-    status = F.when(F.isnull("header"), "empty").when(_position("match_id", {}) > 0, ACCEPTED).otherwise("no_match_id")
+    has_match_id = F.isnotnull(_position("match_id", ID_SYNONYMS))
+    status = F.when(F.isnull("header"), "empty").when(has_match_id, ACCEPTED).otherwise("no_match_id")
     # Exploding a one-element array keeps Spark from copying the parsing into each filter on the header.
     return files.withColumn("header", F.explode(F.array(names))).withColumn("status", status)
 
 
 def _position(name: str, synonyms: Mapping[str, Sequence[str]]) -> Column:
-    """Where the header has a standard column, counted from 1, under the best of its names; null if it has none."""
-    names = (name, *(ID_SYNONYMS | synonyms).get(name, ()))
-    return first_match((F.array_contains("header", other), F.array_position("header", other)) for other in names)
+    """Where the header has a column, counted from 1, under the best of its names; null if it has none."""
+    places = (f"nullif(array_position(header, '{other}'), 0)" for other in (name, *synonyms.get(name, ())))
+    return F.expr(f"int(coalesce({', '.join(places)}))")
 
 
 def record_count() -> Column:
@@ -42,35 +57,50 @@ def record_count() -> Column:
     return or_zero(F.array_size(record_lines(F.col("csv_text")))).cast("bigint")
 
 
-def _renamed(synonyms: Mapping[str, Sequence[str]], otherwise: Callable[[Column], Column] = lambda name: name) -> Column:
-    """The header with the standard names in the places of their synonyms."""
+def _grid() -> Column:
+    """A file's records, each as an array of cells."""
+    return F.transform(record_lines(F.col("csv_text")), split_cells)
 
-    def rename(name: Column, index: Column) -> Column:
-        return first_match(((_position(standard, synonyms) == index + 1, standard) for standard in synonyms), otherwise(name))
 
-    return F.transform("header", rename)
+def _values_at(grid: Column, position: Column) -> Column:
+    """The distinct values in one column of a file, null included."""
+    return F.array_distinct(F.transform(grid, lambda cells: cell_value(cells, position)))
 
 
-def _settle_extras(name: Column) -> Column:
-    """In a ball file without extra_runs, extras_type is taken for those runs if it holds nothing but numbers."""
+def _holds_only_numbers(grid: Column, position: Column) -> Column:
+    return F.forall(_values_at(grid, position), lambda value: value.isNull() | is_number(value))
+
 
-    def no_text(line: Column) -> Column:
-        value = cell_value(split_cells(line), F.array_position("header", "extras_type"))
-        return F.coalesce(is_number(value), F.lit(True))
+def _renamed(synonyms: Mapping[str, Sequence[str]], *more: tuple[Column, Column]) -> Column:
+    """The header with the standard names in the places of their synonyms, and with any more (position, name)."""
+    changes = [*((_position(standard, synonyms), standard) for standard in synonyms), *more]
+    return F.transform("header", lambda name, index: first_match(((at == index + 1, new) for at, new in changes), name))
 
-    meaning = F.when(F.forall(record_lines(F.col("csv_text")), no_text), "extra_runs").otherwise("extra_type")
-    return F.when((name == "extras_type") & ~F.array_contains("header", "extra_runs"), meaning).otherwise(name)
+
+def _extras_renaming() -> tuple[Column, Column]:
+    """In a ball file without extra_runs, extras_type is taken for those runs if it holds nothing but numbers."""
+    position = F.col("extras_at")
+    meaning = (
+        F.when(F.array_contains("header", "extra_runs"), _EXTRAS_TYPE)
+        .when(_holds_only_numbers(_grid(), position), "extra_runs")
+        .when(F.array_contains("header", "extra_type"), _EXTRAS_TYPE)
+        .otherwise("extra_type")
+    )
+    return position, meaning
 
 
 def check_file_headers(files: DataFrame) -> DataFrame:
     """Give each file's status, its column names in standard form and its number of records."""
     names = (
         F.when(F.col("file_kind") == MATCH_FILES, _renamed(MATCH_SYNONYMS))
-        .when(F.col("file_kind") == BALL_FILES, _renamed(BALL_SYNONYMS, _settle_extras))
+        .when(F.col("file_kind") == BALL_FILES, _renamed(BALL_SYNONYMS, _extras_renaming()))
         .otherwise(_renamed(ID_SYNONYMS))
     )
-    return with_header(files).select(
-        "file_id", "file_kind", "status", F.array_join(names, ",").alias("column_names"), record_count().alias("records")
+    return (
+        with_header(files)
+        .withColumn("extras_at", _position(_EXTRAS_TYPE, {}))
+        .withColumns({"column_names": F.array_join(names, ","), "records": record_count()})
+        .select("file_id", "file_kind", "status", "column_names", "records")
     )
 
 
@@ -80,63 +110,79 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return checked.select(*files.columns, F.col("status").alias("reason"))
 
 
-def _records(files: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
-    """One row per record of the accepted files, with each column's text and its position `<column>_at`."""
-    synonyms = MATCH_SYNONYMS if kind == MATCH_FILES else BALL_SYNONYMS
-    positions = {f"{name}_at": _position(name, synonyms) for name in columns}
-    return (
-        with_header(files.where(F.col("file_kind") == kind))
-        .where(F.col("status") == ACCEPTED)
-        .withColumns(positions)
-        .select("file_id", *positions, F.posexplode(record_lines(F.col("csv_text"))).alias("index", "line"))
-        .withColumns({"record_no": F.col("index") + 1, "cells": split_cells(F.col("line"))})
-        .withColumns({name: cell_value(F.col("cells"), F.col(f"{name}_at")) for name in columns})
-    )
+def latest_first() -> list[Column]:
+    """A sort order in which a file comes before the ones that it supersedes."""
+    return [F.desc("received_at"), F.desc("file_id")]
+
+
+def current_file_ids(files: DataFrame) -> DataFrame:
+    """The `file_id` of the last usable file received under each name."""
+    usable = with_header(files).where(F.col("status") == ACCEPTED)
+    return first_per_group(usable, ["file_name"], latest_first()).select("file_id")
+
+
+def _opened(files: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
+    """The accepted files of a kind, with their `grid` of cells and the position `<name>_at` of each column."""
+    positions = [_position(name, _HEADER_NAMES[kind]).alias(f"{name}_at") for name in names]
+    accepted = with_header(files.where(F.col("file_kind") == kind)).where(F.col("status") == ACCEPTED)
+    return accepted.select("file_id", "received_at", _grid().alias("grid"), *positions)
+
+
+def _records(opened: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per record, with its `record_no` and the text of each column."""
+    texts = {name: cell_value(F.col("cells"), F.col(f"{name}_at")) for name in names}
+    # For an inner explode, Spark would cut up each file a second time just to see whether it has any record.
+    rows = opened.select("*", F.posexplode_outer("grid").alias("index", "cells")).where(F.isnotnull("index"))
+    return rows.withColumns({"record_no": F.col("index") + 1, **texts})
 
 
 def _given_or(name: str, given: Column, default: Column | int) -> Column:
-    return F.when(F.isnotnull(f"{name}_at"), given).otherwise(default).alias(name)
-
-
-def match_records(files: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The records of all usable match files, typed. A layout without a season takes the year of the date."""
-    teams = ["team1", "team2", "winner"]
-    match_date = iso_date(F.col("date"))
-    records = _records(files, MATCH_FILES, ["match_id", "season", "date", *teams, "venue", "neutral_venue"]).select(
-        "file_id",
-        "record_no",
-        identifier(F.col("match_id")).alias("match_id"),
-        _given_or("season", F.col("season"), F.year(match_date).cast("string")),
-        match_date.alias("match_date"),
-        *teams,
-        "venue",
-        _given_or("neutral_venue", whole_number(F.col("neutral_venue")), 0),
-    )
-    return with_standard_teams(records, aliases, teams).fillna({"winner": NO_RESULT})
-
-
-def delivery_records(files: DataFrame) -> DataFrame:
-    """The records of all usable ball files, typed. A file that counts overs or balls from 0 is made to count from 1."""
-    counts = ["inning", "over", "ball", "batsman_runs", "total_runs", "is_wicket"]
-    players = ["batsman", "bowler"]
-
-    def from_one(name: str) -> Column:
-        return F.col(name) + (F.min(name).over(Window.partitionBy("file_id")) == 0).cast("int")
-
-    records = (
-        _records(files, BALL_FILES, ["match_id", *counts, *players, "player_dismissed"])
-        .withColumns({name: count_or_zero(F.col(name)) for name in counts})
-        .select(
-            "file_id",
-            "record_no",
-            identifier(F.col("match_id")).alias("match_id"),
-            "inning",
-            from_one("over").alias("over_number"),
-            from_one("ball").alias("ball"),
-            *players,
-            "batsman_runs",
-            "total_runs",
-            _given_or("is_wicket", F.col("is_wicket"), F.isnotnull("player_dismissed").cast("int")),
-        )
-    )
-    return with_standard_players(records, players)
+    return F.when(F.isnotnull(f"{name}_at"), given).otherwise(default)
+
+
+def match_records(files: DataFrame, aliases: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of all usable match files, with the chosen columns of the match table, typed.
+
+    A layout without a season takes the year of the date, and one without a neutral flag has no neutral venues.
+    """
+    match_date = iso_date(F.col("match_date"))
+    typed = {
+        "match_id": identifier(F.col("match_id")),
+        "season": _given_or("season", F.col("season"), F.year(match_date).cast("string")),
+        "match_date": match_date,
+        "result_margin": whole_number(F.col("result_margin")),
+        "neutral_venue": _given_or("neutral_venue", whole_number(F.col("neutral_venue")), 0),
+    }
+    names = list(dict.fromkeys([*columns, *typed, "winner"]))
+    records = _records(_opened(files, MATCH_FILES, names), names).withColumns(typed)
+    records = with_standard_teams(records, aliases, [name for name in MATCH_TEAM_COLUMNS if name in columns])
+    return records.fillna({"winner": NO_RESULT}).select("file_id", "received_at", "record_no", *columns)
+
+
+def delivery_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of all usable ball files, with the chosen columns of the ball table, typed. Teams stay as typed.
+
+    A file that counts overs or balls from 0 is made to count from 1. A layout without a wicket flag has a wicket
+    wherever a player is dismissed, and one without extra runs gets the total less the runs off the bat.
+    """
+    counters, grid = ["over_number", "ball"], F.col("grid")
+    needed = ["match_id", *counters, "batsman_runs", "total_runs", "extra_runs", "is_wicket", "player_dismissed"]
+    names = list(dict.fromkeys([*columns, *needed]))
+
+    def counts_from_zero(name: str) -> Column:
+        return F.array_min(F.transform(_values_at(grid, F.col(f"{name}_at")), count_or_zero)) == 0
+
+    extras_at = F.col(f"{_EXTRAS_TYPE}_at")
+    per_file = {f"{name}_shift": counts_from_zero(name).cast("int") for name in counters}
+    per_file["extra_runs_at"] = F.coalesce("extra_runs_at", F.when(_holds_only_numbers(grid, extras_at), extras_at))
+    numbers = {name: count_or_zero(F.col(name)) for name in column_names(DELIVERIES, "INT") if name in names}
+    derived = {
+        "match_id": identifier(F.col("match_id")),
+        **{name: F.col(name) + F.col(f"{name}_shift") for name in counters},
+        "extra_runs": _given_or("extra_runs", F.col("extra_runs"), F.col("total_runs") - F.col("batsman_runs")),
+        "is_wicket": _given_or("is_wicket", F.col("is_wicket"), F.isnotnull("player_dismissed").cast("int")),
+    }
+    opened = _opened(files, BALL_FILES, [*names, _EXTRAS_TYPE]).withColumns(per_file)
+    records = _records(opened, names).withColumns(numbers).withColumns(derived)
+    records = records.select("file_id", "received_at", "record_no", *columns)
+    return with_standard_players(records, [name for name in PLAYER_COLUMNS if name in columns])

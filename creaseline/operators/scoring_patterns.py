@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import INNINGS, in_phase, side_won
-from creaseline.functions.numbers import variance
+from creaseline.functions.numbers import sum_where, variance
 from creaseline.scorebook import Scorebook
 
 
@@ -33,32 +33,44 @@ def powerplay_by_outcome(book: Scorebook) -> DataFrame:
     )
 
 
+def _mean_over(overs: DataFrame) -> DataFrame:
+    means = F.avg("runs").alias("avg_runs_per_over"), F.count("*").alias("overs")
+    return overs.groupBy("over_number", "outcome").agg(*means)
+
+
 def run_rate_by_over(book: Scorebook) -> DataFrame:
     """Compare the runs of winning and losing sides in each over. A super over adds to its side's first over."""
-    return (
-        runs_and_outcome(book.overs, ["match_id", "season", "over_number"])
-        .groupBy("over_number", "outcome")
-        .agg(F.avg("runs").alias("avg_runs_per_over"), F.count("*").alias("overs"))
+    return _mean_over(runs_and_outcome(book.overs, ["match_id", "season", "over_number"]))
+
+
+def run_rate_by_result(book: Scorebook) -> DataFrame:
+    """Compare named sides' runs in each over by the match table's winner, not by the copy that the balls carry."""
+    outcome = F.when(F.col("batting_team") == F.col("winner"), "win").otherwise("loss")
+    return _mean_over(
+        book.overs.where(F.isnotnull("batting_team"))
+        .groupBy("match_id", "over_number", "batting_team")
+        .agg(F.sum("total_runs").alias("runs"))
+        .join(book.matches.select("match_id", "winner"), "match_id", "left")
+        .withColumn("outcome", outcome)
     )
 
 
-def powerplays(book: Scorebook) -> DataFrame:
-    """The runs scored and wickets lost in the powerplay, per innings and named batting team."""
-    return (
-        book.overs.where(in_phase("powerplay") & F.isnotnull("batting_team"))
-        .groupBy(*INNINGS, "batting_team")
-        .agg(F.sum("total_runs").alias("powerplay_score"), F.sum("all_wickets").alias("pp_wickets_lost"))
+def powerplay_position() -> list[Column]:
+    """Aggregates: the runs scored and wickets lost in the powerplay; null if the group has no ball there."""
+    names = {"total_runs": "powerplay_score", "all_wickets": "pp_wickets_lost"}
+    return [sum_where(in_phase("powerplay"), measure).alias(name) for measure, name in names.items()]
+
+
+def usual_powerplays(powerplays: DataFrame) -> DataFrame:
+    """Each team's mean powerplay position, from one row per innings in which it had one."""
+    return powerplays.groupBy(F.col("batting_team").alias("team")).agg(
+        F.count("*").alias("innings"),
+        F.avg("powerplay_score").alias("powerplay_score"),
+        F.avg("pp_wickets_lost").alias("pp_wickets_lost"),
     )
 
 
 def team_powerplay_averages(book: Scorebook) -> DataFrame:
     """Give each team's usual powerplay: its mean score and the mean number of wickets it loses."""
-    return (
-        powerplays(book)
-        .groupBy(F.col("batting_team").alias("team"))
-        .agg(
-            F.count("*").alias("innings"),
-            F.avg("powerplay_score").alias("powerplay_score"),
-            F.avg("pp_wickets_lost").alias("pp_wickets_lost"),
-        )
-    )
+    overs = book.overs.where(in_phase("powerplay") & F.isnotnull("batting_team"))
+    return usual_powerplays(overs.groupBy(*INNINGS, "batting_team").agg(*powerplay_position()))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import NO_RESULT, per_over, side_batting_first
+from creaseline.functions.joins import join_summary
 from creaseline.functions.numbers import percent, ratio, totals
 from creaseline.functions.ranking import first_per_group, highest, numbered
 from creaseline.scorebook import Scorebook
@@ -53,7 +54,7 @@ def upsets(book: Scorebook) -> DataFrame:
     decided = book.matches.where(F.col("winner") != NO_RESULT)
     for side in ("team1", "team2"):
         record = records.select(F.col("team").alias(side), "season", F.col("win_pct").alias(f"{side}_pct"))
-        decided = decided.join(record, [side, "season"])
+        decided = join_summary(decided, record, [side, "season"])
     team1_won = F.col("winner") == F.col("team1")
     winner_pct = F.when(team1_won, F.col("team1_pct")).otherwise(F.col("team2_pct"))
     loser_pct = F.when(team1_won, F.col("team2_pct")).otherwise(F.col("team1_pct"))

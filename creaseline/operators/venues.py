@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +13,38 @@ from creaseline.functions.numbers import or_zero, percent, ratio, sum_where, tot
 from creaseline.scorebook import Scorebook
 
 
-def venue_averages(book: Scorebook) -> DataFrame:
-    """Give every named venue's number of matches and mean first-innings total, which is null if no ball is stored."""
-    first_innings = totals(book.overs.where(F.col("inning") == 1), ["match_id"], "total_runs")
+def averages_by_venue(matches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each named venue's matches and mean first-innings total, from any subtotals of `total_runs` within innings."""
+    first_innings = totals(runs.where(F.col("inning") == 1), ["match_id"], "total_runs")
     return (
-        book.matches.where(F.isnotnull("venue"))
+        matches.where(F.isnotnull("venue"))
         .join(first_innings, "match_id", "left")
         .groupBy("venue")
         .agg(F.count("*").alias("venue_matches"), F.avg("total_runs").alias("venue_avg_score"))
     )
 
 
+def venue_averages(book: Scorebook) -> DataFrame:
+    """Give every named venue's number of matches and mean first-innings total, which is null if no ball is stored."""
+    return averages_by_venue(book.matches, book.overs)
+
+
 def venue_analysis(book: Scorebook, *, min_matches: int = 10) -> DataFrame:
     """Show which venues favour high first-innings scores and successful chases.
 
     As published, a match counts once per combination of its first-innings, winner's and second-innings totals, so a
-    super-over win counts twice. The combinations are not listed; their number is used as the match's weight.
+    super-over win counts twice.
     """
+    return _venue_figures(book, ["first", "winning", "second"]).where(F.col("matches") >= min_matches)
+
+
+def venue_chase_rates(book: Scorebook, *, min_matches: int = 10) -> DataFrame:
+    """Set each venue's mean first-innings score against its share of won chases. A super-over win counts once."""
+    return _venue_figures(book, ["first", "second"]).where(F.col("matches") >= min_matches).drop("avg_winning_score")
+
+
+def _venue_figures(book: Scorebook, combined: Sequence[str]) -> DataFrame:
+    """A match counts once per combination of its totals of these kinds. Their number is used as its weight."""
     by_winner = F.col("batting_team") == F.col("winner")
     kinds = {"first": F.col("inning") == 1, "winning": by_winner, "second": F.col("inning") == 2}
     per_match = (
@@ -38,7 +56,7 @@ def venue_analysis(book: Scorebook, *, min_matches: int = 10) -> DataFrame:
             F.avg(F.when(by_winner, F.col("total_runs"))).alias("winning_score"),
             F.count_if(kinds["second"] & by_winner).alias("chases_won"),
         )
-        .withColumn("weight", F.col("first_totals") * F.col("winning_totals") * F.col("second_totals"))
+        .withColumn("weight", math.prod(F.col(f"{kind}_totals") for kind in combined))
     )
     weight = F.col("weight")
     means = [
@@ -46,8 +64,6 @@ def venue_analysis(book: Scorebook, *, min_matches: int = 10) -> DataFrame:
         for score in ("first_innings_score", "winning_score")
     ]
     chased_down = or_zero(F.sum(weight * F.col("chases_won") / F.col("second_totals")))
-    return (
-        per_match.groupBy("venue")
-        .agg(F.sum(weight).alias("matches"), *means, percent(chased_down, F.sum(weight)).alias("chasing_success_rate"))
-        .where(F.col("matches") >= min_matches)
+    return per_match.groupBy("venue").agg(
+        F.sum(weight).alias("matches"), *means, percent(chased_down, F.sum(weight)).alias("chasing_success_rate")
     )

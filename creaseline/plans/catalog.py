@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from creaseline.models import features, score, styles, win
 from creaseline.operators import (
+    audit,
     batting,
     bowling,
+    charts,
     chases,
     dot_streaks,
     estimates,
@@ -29,6 +31,7 @@ from creaseline.operators import (
     toss,
     venues,
 )
+from creaseline.scorebook import Scorebook
 from creaseline.sources.schemas import BATSMAN_HAND
 
 
@@ -38,13 +41,16 @@ class Analysis:
 
     `order` lists the columns to sort by for display, with '-' before the descending ones. It is kept apart from the
     function so that jobs which only write a table do not pay for a sort. `needs` names an optional ball column
-    without which the analysis cannot run. `matrix` names the row, column and value of a result that is drawn as one.
+    without which the analysis cannot run. `matrix` names the row, column and value of a result that is drawn as one,
+    and `blank` is what its empty cells show. `keep` writes the fitted model behind a result into the same version.
     """
 
     build: Callable[..., DataFrame]
     order: str
     needs: str | None = None
     matrix: str | None = None
+    blank: int | None = None
+    keep: Callable[[Scorebook, str], None] | None = None
 
     @property
     def name(self) -> str:
@@ -62,7 +68,8 @@ class Analysis:
     def as_matrix(self, rows: DataFrame) -> DataFrame:
         """The analysis' rows in wide form. Spark refuses more columns than spark.sql.pivotMaxValues."""
         row, column, value = self.matrix.split()
-        return rows.groupBy(row).pivot(column).agg(F.max(value)).orderBy(row)
+        wide = rows.groupBy(row).pivot(column).agg(F.max(value)).orderBy(row)
+        return wide if self.blank is None else wide.fillna(self.blank)
 
 
 TOPICS = {
@@ -87,6 +94,8 @@ TOPICS = {
         Analysis(player_cards.batting_summary, "-runs batsman"),
         Analysis(player_cards.batsman_profile, "-runs batsman"),
         Analysis(player_cards.batting_radar, "-innings batsman"),
+        Analysis(player_cards.radar_comparison, "measure batsman", matrix="measure batsman score"),
+        Analysis(charts.consistency_scatter, "-consistency batsman"),
     ),
     "bowling": (
         Analysis(leaders.season_top_wicket_taker, "season"),
@@ -106,15 +115,18 @@ TOPICS = {
         Analysis(matchups.top_matchup_economy, "batsman bowler", matrix="batsman bowler economy"),
         Analysis(player_cards.bowling_summary, "-wickets bowler"),
         Analysis(player_cards.bowler_profile, "bowler season"),
+        Analysis(charts.death_bowling_bubbles, "economy -wickets bowler"),
     ),
     "team": (
         Analysis(toss.toss_role_win_rate, "team venue_type batting_role"),
-        Analysis(toss.toss_decision_win_rate, "team toss_decision", matrix="team toss_decision win_rate"),
+        Analysis(toss.toss_decision_win_rate, "team toss_decision", matrix="team toss_decision win_rate", blank=0),
         Analysis(toss.toss_field_trend, "season"),
         Analysis(scoring_patterns.powerplay_by_outcome, "season outcome"),
         Analysis(scoring_patterns.run_rate_by_over, "over_number outcome"),
+        Analysis(scoring_patterns.run_rate_by_result, "over_number outcome"),
         Analysis(scoring_patterns.team_powerplay_averages, "-powerplay_score team"),
         Analysis(venues.venue_analysis, "-avg_first_innings_score venue"),
+        Analysis(venues.venue_chase_rates, "-avg_first_innings_score venue"),
         Analysis(venues.venue_averages, "-venue_avg_score venue"),
         Analysis(partnerships.top_partnerships, "-runs batter1 batter2"),
         Analysis(chases.win_rate_by_required_rate, "-win_rate rr_bucket"),
@@ -136,11 +148,12 @@ TOPICS = {
     ),
     "overview": (
         Analysis(seasons.season_overview, "season"),
-        Analysis(seasons.season_champions, "season champion"),
+        Analysis(seasons.season_champions, "season champion", matrix="season champion titles", blank=0),
         Analysis(seasons.selector_lists, "list_name place"),
         Analysis(leaders.all_time_leaders, "board place"),
         Analysis(leaders.phase_heatmaps, "metric -balls player"),
         Analysis(quality.data_quality_report, "table_name metric -count_value column_name"),
+        Analysis(audit.store_audit, "table_name -faulty_rows fault"),
         Analysis(estimates.approx_distinct_players, "season"),
         Analysis(estimates.approx_score_percentiles, "season"),
     ),
@@ -153,13 +166,15 @@ TOPICS = {
     ),
     "models": (
         Analysis(features.win_model_features, "match_id inning batting_team"),
-        Analysis(win.win_probability_model, "match_id inning batting_team"),
+        Analysis(win.win_probability_model, "match_id inning batting_team", keep=win.keep_win_model),
         Analysis(win.win_factors, "importance"),
+        Analysis(win.win_model_calibration, "band_start"),
         Analysis(features.score_model_features, "match_id inning batting_team"),
-        Analysis(score.score_predictor, "match_id inning batting_team"),
+        Analysis(score.score_predictor, "match_id inning batting_team", keep=score.keep_score_model),
         Analysis(features.batting_style_features, "batsman"),
-        Analysis(styles.batting_style_clusters, "cluster -innings batsman"),
+        Analysis(styles.batting_style_clusters, "cluster -innings batsman", keep=styles.keep_centres),
         Analysis(styles.batting_style_centres, "cluster"),
+        Analysis(styles.batting_style_scatter, "-runs batsman"),
     ),
 }
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models import features, styles, win
 from creaseline.operators import (
+    audit,
     batting,
     bowling,
+    charts,
     chases,
     dot_streaks,
     estimates,
@@ -29,316 +31,430 @@ from creaseline.scorebook import Scorebook
 
 
 def season_top_scorer(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each season's leading run scorer."""
     return leaders.season_top_scorer(Scorebook.open(spark, folder))
 
 
 def batting_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which long-serving batsmen score highly with little variation: mean score over its deviation."""
     return batting.batting_consistency(Scorebook.open(spark, folder))
 
 
 def strike_rate_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each batsman's scoring speed in the powerplay, the middle overs and the death overs."""
     return batting.strike_rate_by_phase(Scorebook.open(spark, folder))
 
 
 def boundary_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much of each named batsman's scoring comes from fours and sixes."""
     return batting.boundary_analysis(Scorebook.open(spark, folder))
 
 
 def batsman_vs_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each batsman's mean score and strike rate against each opposing team."""
     return batting.batsman_vs_team(Scorebook.open(spark, folder))
 
 
 def opening_partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate regular opening pairs by their runs before the first wicket and by how often they reach fifty."""
     return partnerships.opening_partnerships(Scorebook.open(spark, folder))
 
 
 def first_wicket_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how the over of the first wicket bears on the final score, under two published bucket schemes."""
     return partnerships.first_wicket_impact(Scorebook.open(spark, folder))
 
 
 def runs_after_dot_streak(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how batsmen break out after two dots: the runs of the scoring ball and of the two that follow."""
     return dot_streaks.runs_after_dot_streak(Scorebook.open(spark, folder))
 
 
 def score_brackets(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the share of each regular batsman's innings in five score brackets; the last takes all other scores."""
     return batting.score_brackets(Scorebook.open(spark, folder))
 
 
 def dismissal_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how the highest run scorers get out. 'caught and bowled' counts as bowled."""
     return batting.dismissal_breakdown(Scorebook.open(spark, folder))
 
 
 def season_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the runs of every batsman in every season, unknown ones included, so that they add up to all runs."""
     return batting.season_runs(Scorebook.open(spark, folder))
 
 
 def career_trajectory(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each named batsman's runs, average and strike rate season by season."""
     return batting.career_trajectory(Scorebook.open(spark, folder))
 
 
 def experience_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how batting changes with the number of seasons played. A missed season leaves no gap in the count."""
     return batting.experience_curve(Scorebook.open(spark, folder))
 
 
 def innings_run_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the distribution of each named batsman's scores. Empty bins have no row."""
     return batting.innings_run_histogram(Scorebook.open(spark, folder))
 
 
 def top_matchup_strike_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the strike rates of the leading batsmen against the leading bowlers they have faced."""
     return matchups.top_matchup_strike_rate(Scorebook.open(spark, folder))
 
 
 def batsman_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two named players who batted in the same match, count how often each outscored the other."""
     return matchups.batsman_head_to_head(Scorebook.open(spark, folder))
 
 
 def batting_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Build each named batsman's career card for comparing players. Only legal balls count as balls."""
     return player_cards.batting_summary(Scorebook.open(spark, folder))
 
 
 def batsman_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the batting page's figures. Unlike the card, it counts no-balls as faced and shows a missing rate as 0."""
     return player_cards.batsman_profile(Scorebook.open(spark, folder))
 
 
 def batting_radar(spark: SparkSession, folder: str) -> DataFrame:
+    """Scale six batting measures so that the regular batsmen span 0 to 100. Others can fall outside that range."""
     return player_cards.batting_radar(Scorebook.open(spark, folder))
 
 
+def radar_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare batsmen axis by axis, by measure and radar score; by default the two regulars with most runs."""
+    return player_cards.radar_comparison(Scorebook.open(spark, folder))
+
+
+def consistency_scatter(spark: SparkSession, folder: str) -> DataFrame:
+    """Plot named batsmen's mean score against that mean over its sample deviation, and label the steadiest."""
+    return charts.consistency_scatter(Scorebook.open(spark, folder))
+
+
 def season_top_wicket_taker(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each season's leading wicket taker."""
     return leaders.season_top_wicket_taker(Scorebook.open(spark, folder))
 
 
 def economy_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each bowler's runs conceded per over in the powerplay, the middle overs and the death overs."""
     return bowling.economy_by_phase(Scorebook.open(spark, folder))
 
 
 def dot_ball_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate bowlers by dot balls, by economy, and by the economy scaled down by their share of dots."""
     return bowling.dot_ball_pressure(Scorebook.open(spark, folder))
 
 
 def death_specialists(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate the bowlers who regularly bowl the last five overs. `all_wickets` also counts run outs and the like."""
     return bowling.death_specialists(Scorebook.open(spark, folder))
 
 
 def bowler_vs_hand(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each bowler's record against left-handers and right-handers. Needs the batsman_hand column."""
     return bowling.bowler_vs_hand(Scorebook.open(spark, folder))
 
 
 def dot_group_before_wicket(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the published pressure figure: the mean size of the dot group that holds the ball before a wicket."""
     return dot_streaks.dot_group_before_wicket(Scorebook.open(spark, folder))
 
 
 def dots_before_wicket(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how many dots in a row each named bowler bowls directly before a wicket, across overs."""
     return dot_streaks.dots_before_wicket(Scorebook.open(spark, folder))
 
 
 def bowling_discipline(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how often each bowler bowls wides and no-balls. `established` marks named bowlers with a long record."""
     return bowling.bowling_discipline(Scorebook.open(spark, folder))
 
 
 def wicket_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each bowler's wickets by over of the innings."""
     return bowling.wicket_timing(Scorebook.open(spark, folder))
 
 
 def wicket_timing_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the leading bowlers' wickets by over, with zeros filled in for every over in which one of them struck."""
     return bowling.wicket_timing_matrix(Scorebook.open(spark, folder))
 
 
 def expensive_overs(spark: SparkSession, folder: str) -> DataFrame:
+    """List the most expensive overs, each with the batsman who scored most in it if the bowler is known."""
     return bowling.expensive_overs(Scorebook.open(spark, folder))
 
 
 def powerplay_vs_death(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare economy and wickets in the powerplay and at the death, for bowlers who regularly bowl in both."""
     return bowling.powerplay_vs_death(Scorebook.open(spark, folder))
 
 
 def wicket_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the dismissals that fall while each bowler bowls, by kind as recorded."""
     return bowling.wicket_kinds(Scorebook.open(spark, folder))
 
 
 def wicket_type_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Show by which means wickets fall for the named bowlers with most wickets of any kind."""
     return bowling.wicket_type_shares(Scorebook.open(spark, folder))
 
 
 def top_matchup_economy(spark: SparkSession, folder: str) -> DataFrame:
+    """Give balls, runs off the bat, dismissals and economy for the leading batsmen against the leading bowlers."""
     return matchups.top_matchup_economy(Scorebook.open(spark, folder))
 
 
 def bowling_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Build each named bowler's career card for comparing players."""
     return player_cards.bowling_summary(Scorebook.open(spark, folder))
 
 
 def bowler_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the bowling page's figures, by season and for 'All'. Unlike the card, it counts every dismissal."""
     return player_cards.bowler_profile(Scorebook.open(spark, folder))
 
 
+def death_bowling_bubbles(spark: SparkSession, folder: str) -> DataFrame:
+    """Plot named death bowlers' economy against all wickets in their overs, and label the most economical."""
+    return charts.death_bowling_bubbles(Scorebook.open(spark, folder))
+
+
 def toss_role_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each team's win rate batting first and chasing, at neutral venues and at all others ('home')."""
     return toss.toss_role_win_rate(Scorebook.open(spark, folder))
 
 
 def toss_decision_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how often each team wins the match after winning the toss, by its decision as recorded."""
     return toss.toss_decision_win_rate(Scorebook.open(spark, folder))
 
 
 def toss_field_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Track how often toss winners choose to field in each season, and mark the season with the sharpest rise."""
     return toss.toss_field_trend(Scorebook.open(spark, folder))
 
 
 def powerplay_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the powerplay scores of winning and losing sides in each season: mean, range and spread."""
     return scoring_patterns.powerplay_by_outcome(Scorebook.open(spark, folder))
 
 
 def run_rate_by_over(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the runs of winning and losing sides in each over. A super over adds to its side's first over."""
     return scoring_patterns.run_rate_by_over(Scorebook.open(spark, folder))
 
 
+def run_rate_by_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare named sides' runs in each over by the match table's winner, not by the copy that the balls carry."""
+    return scoring_patterns.run_rate_by_result(Scorebook.open(spark, folder))
+
+
 def team_powerplay_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each team's usual powerplay: its mean score and the mean number of wickets it loses."""
     return scoring_patterns.team_powerplay_averages(Scorebook.open(spark, folder))
 
 
 def venue_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which venues favour high first-innings scores and successful chases."""
     return venues.venue_analysis(Scorebook.open(spark, folder))
 
 
+def venue_chase_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Set each venue's mean first-innings score against its share of won chases. A super-over win counts once."""
+    return venues.venue_chase_rates(Scorebook.open(spark, folder))
+
+
 def venue_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every named venue's number of matches and mean first-innings total, which is null if no ball is stored."""
     return venues.venue_averages(Scorebook.open(spark, folder))
 
 
 def top_partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    """List the batting pairs with the most runs off the bat together."""
     return partnerships.top_partnerships(Scorebook.open(spark, folder))
 
 
 def win_rate_by_required_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how often a chase is won, by the run rate still required after each over."""
     return chases.win_rate_by_required_rate(Scorebook.open(spark, folder))
 
 
 def chase_by_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how the size of the target bears on the success of a chase."""
     return chases.chase_by_target(Scorebook.open(spark, folder))
 
 
 def clutch_chases(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how teams do late in a chase when they need more than ten an over. `win_rate` runs from 0 to 1."""
     return chases.clutch_chases(Scorebook.open(spark, folder))
 
 
 def team_season_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Track each team's win rate, scoring rate and wicket taking, and their change since its previous season."""
     return teams.team_season_change(Scorebook.open(spark, folder))
 
 
 def upsets(spark: SparkSession, folder: str) -> DataFrame:
+    """List the matches won by the side with the worse record over that whole season, later matches included."""
     return teams.upsets(Scorebook.open(spark, folder))
 
 
 def rolling_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Track each team's win percentage over its last few matches through each season."""
     return teams.rolling_form(Scorebook.open(spark, folder))
 
 
 def home_away_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each team's win rate in its listed home cities and elsewhere."""
     return teams.home_away_by_city(Scorebook.open(spark, folder))
 
 
 def home_away_by_venue(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each team's win rate at its most used venue, away and on neutral ground."""
     return teams.home_away_by_venue(Scorebook.open(spark, folder))
 
 
 def team_best_venue(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the venue at which each team has its best win rate, among those where it played often enough."""
     return teams.team_best_venue(Scorebook.open(spark, folder))
 
 
 def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank teams across leagues by a Bradley-Terry strength fitted to their decided matches."""
     return ratings.team_strength_ratings(Scorebook.open(spark, folder))
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every team's all-time record against each opponent it has met; each rivalry appears both ways round."""
     return rivalries.head_to_head(Scorebook.open(spark, folder))
 
 
 def team_vs_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the full grid of win rates of every team against every team, with zero where they never met."""
     return rivalries.team_vs_all(Scorebook.open(spark, folder))
 
 
 def rivalry_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum up every rivalry: wins, first-innings scores, the worth of the toss and the biggest wins of both sides."""
     return rivalries.rivalry_summary(Scorebook.open(spark, folder))
 
 
 def rivalry_venues(spark: SparkSession, folder: str) -> DataFrame:
+    """Break every rivalry's results down by named venue. 'No Result' counts as a winner of its own."""
     return rivalries.rivalry_venues(Scorebook.open(spark, folder))
 
 
 def rivalry_recent_meetings(spark: SparkSession, folder: str) -> DataFrame:
+    """List every rivalry's last meetings and the current streak within them. An undated match counts as latest."""
     return rivalries.rivalry_recent_meetings(Scorebook.open(spark, folder))
 
 
 def season_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the headline totals and scoring trends of each season, and of all rows together under 'All'."""
     return seasons.season_overview(Scorebook.open(spark, folder))
 
 
 def season_champions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each team's titles, by season and in all. If no match at all is marked a final, a season's last one is."""
     return seasons.season_champions(Scorebook.open(spark, folder))
 
 
 def selector_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """List the seasons, teams, venues, batsmen and bowlers that a user can choose from, each numbered by name."""
     return seasons.selector_lists(Scorebook.open(spark, folder))
 
 
 def all_time_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """List the highest run scorers, with the team they scored most for, and the highest wicket takers."""
     return leaders.all_time_leaders(Scorebook.open(spark, folder))
 
 
 def phase_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Give strike rate by phase for the busiest batsmen and economy by phase for the busiest bowlers, 0 if none."""
     return leaders.phase_heatmaps(Scorebook.open(spark, folder))
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the stored tables: their shape, date range, distinct teams and players, and the emptiest columns."""
     return quality.data_quality_report(Scorebook.open(spark, folder))
 
 
+def store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the stored rows that repeat a ball, contradict themselves or their match, or lack their counterpart."""
+    return audit.store_audit(Scorebook.open(spark, folder))
+
+
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the distinct players and batsman-bowler matchups of each season and of 'All', in one pass."""
     return estimates.approx_distinct_players(Scorebook.open(spark, folder))
 
 
 def approx_score_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the median and upper percentiles of each season's scores, to within 1 / accuracy in rank."""
     return estimates.approx_score_percentiles(Scorebook.open(spark, folder))
 
 
 def headline_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh three headlines: fielding first in recent years, winners' powerplay lead, the most one-sided rivalry."""
     return insights.headline_insights(Scorebook.open(spark, folder))
 
 
 def tenure_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much more the scores of long-serving batsmen vary than those of the others."""
     return insights.tenure_variance(Scorebook.open(spark, folder))
 
 
 def death_economy_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much more often sides win when they concede less than `cut` runs an over at the death."""
     return insights.death_economy_effect(Scorebook.open(spark, folder))
 
 
 def highest_scoring_venue(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the regularly used venue with the highest mean first-innings score."""
     return insights.highest_scoring_venue(Scorebook.open(spark, folder))
 
 
 def biggest_upset(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the match whose winner had the worst season record compared with the loser's."""
     return insights.biggest_upset(Scorebook.open(spark, folder))
 
 
 def win_model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the win model's examples: each innings' powerplay, toss, batting order and venue, and whether it won."""
     return features.win_model_features(Scorebook.open(spark, folder))
 
 
 def win_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what wins matches: the win model's standardised coefficients, and its quality on held-out innings."""
     return win.win_factors(Scorebook.open(spark, folder))
 
 
+def win_model_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Show whether the win model's chances can be trusted: predicted against actual wins on held-out innings."""
+    return win.win_model_calibration(Scorebook.open(spark, folder))
+
+
 def score_model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the score predictor's examples: each innings' position after ten overs, its venue and its final score."""
     return features.score_model_features(Scorebook.open(spark, folder))
 
 
 def batting_style_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe each long-serving batsman by mean score, strike rate, share of dot balls and share of boundaries."""
     return features.batting_style_features(Scorebook.open(spark, folder))
 
 
-def batting_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return styles.batting_style_clusters(Scorebook.open(spark, folder))
-
-
 def batting_style_centres(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the centre of each batting style on the original scale, beside the medians of all clustered batsmen."""
     return styles.batting_style_centres(Scorebook.open(spark, folder))
+
+
+def batting_style_scatter(spark: SparkSession, folder: str) -> DataFrame:
+    """Plot both batting styles by mean score and strike rate, with the medians, and label the highest scorers."""
+    return styles.batting_style_scatter(Scorebook.open(spark, folder))

@@ -8,123 +8,168 @@ from creaseline.jobs import dashboard, export, ingest, live, merge, release, rep
 from creaseline.operators import cleaning, scorer_files
 from creaseline.sources.raw import read_lookup, read_raw_deliveries, read_raw_matches
 from creaseline.sources.schemas import SOURCE_FILES, TEAM_ALIASES
-from creaseline.sources.scratch import scratch_folder
+from creaseline.sources.scratch import materialize, scratch_folder
 from creaseline.sources.tables import read_table
 
 
 def load_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw match lines into one typed row per match, with standard team names."""
     return store.load_matches(spark, folder, scratch_folder(spark))
 
 
 def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw ball lines into typed rows, with standard names and with overs counted from 1."""
     return store.load_deliveries(spark, folder, scratch_folder(spark))
 
 
 def enrich_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the season, venue, teams, toss and winner that each raw ball gets from its match."""
     matches = cleaning.clean_matches(read_raw_matches(spark, folder), read_lookup(spark, folder, TEAM_ALIASES))
-    lines = read_raw_deliveries(spark, folder).select("line_id", "match_id").dropna(subset="match_id")
-    return cleaning.enrich_deliveries(lines, matches)
+    lines = read_raw_deliveries(spark, folder).select("line_id", "match_id").where("match_id IS NOT NULL")
+    # Written down, the matches have a known size. If they fit a broadcast, no ball is shuffled.
+    return cleaning.enrich_deliveries(lines, materialize(matches))
 
 
 def split_extras(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover wides, no-balls, byes, leg byes and penalties from raw balls that only name the type of extra."""
     return cleaning.split_extras(read_raw_deliveries(spark, folder))
 
 
 def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Build both store tables and their quality report from the raw input, and sum up the load."""
     return store.rebuild_store(spark, folder, scratch_folder(spark))
 
 
 def build_store_if_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Make sure that a complete store exists, and count its matches, balls and runs by season."""
     return store.build_store_if_missing(spark, folder, scratch_folder(spark))
 
 
 def check_file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each scorer's file whether it is usable, and what its columns are called in standard form."""
     return scorer_files.check_file_headers(read_table(spark, folder, SOURCE_FILES))
 
 
 def ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read scorers' match files, whatever their layouts, into one typed table."""
     return ingest.ingest_match_files(spark, folder, scratch_folder(spark))
 
 
 def ingest_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read scorers' ball files, whatever their layouts, into one typed table."""
     return ingest.ingest_delivery_files(spark, folder, scratch_folder(spark))
 
 
 def upsert_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the raw matches into the stored ones, and list each match as inserted, updated or kept."""
     return merge.upsert_matches(spark, folder, folder, scratch_folder(spark))
 
 
 def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the raw balls into the stored ones, match by match, and total each innings of the result."""
     return merge.merge_deliveries(spark, folder, folder, scratch_folder(spark))
 
 
 def merge_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the raw matches and balls into the store together, and count the matches by table and action."""
     return merge.merge_drop(spark, folder, folder, scratch_folder(spark))
 
 
+def merge_scorer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the scorers' current files into the store, and count the matches by table and action."""
+    return merge.merge_scorer_files(spark, folder, folder, scratch_folder(spark))
+
+
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the store afresh in playing order, so that later merges touch few files, and count what was written."""
+    return store.compact_store(spark, folder, scratch_folder(spark))
+
+
 def batting_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every batting analysis as a table, and count the rows of each."""
     return reports.batting_report(spark, folder, scratch_folder(spark))
 
 
 def bowling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every bowling analysis that the stored columns allow, and count the rows of each."""
     return reports.bowling_report(spark, folder, scratch_folder(spark))
 
 
 def team_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every toss, venue, chase and team analysis as a table, and count the rows of each."""
     return reports.team_report(spark, folder, scratch_folder(spark))
 
 
 def advanced_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the models, write them with the deeper analyses, and count the rows of each table."""
     return reports.advanced_report(spark, folder, scratch_folder(spark))
 
 
 def chart_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the data behind the charts, and count the rows of each table."""
     return reports.chart_tables(spark, folder, scratch_folder(spark))
 
 
 def dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write what the dashboard pages show for every choice, and count the rows of each table."""
     return dashboard.dashboard_tables(spark, folder, scratch_folder(spark))
 
 
 def export_named_query(spark: SparkSession, folder: str, name: str = "boundary_analysis") -> DataFrame:
+    """Export an analysis as CSV, and return it as read back."""
     return export.export_named_query(spark, folder, scratch_folder(spark), name)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Make a whole release from the raw input, the store and all its reports, and describe its stages."""
     return release.full_refresh(spark, folder, scratch_folder(spark))
 
 
 def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and keep the win model, and give every innings its chance of winning."""
     return training.train_win_model(spark, folder, scratch_folder(spark))
 
 
 def score_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and keep the score predictor, and predict the final score of every innings."""
     return training.train_score_model(spark, folder, scratch_folder(spark))
 
 
+def batting_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sort long-serving batsmen into anchors and aggressors, and keep the centres of both styles."""
+    return training.find_batting_styles(spark, folder, scratch_folder(spark))
+
+
 def score_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the win model, and give team_a's chance in each coming match."""
     return training.score_fixtures(spark, folder, folder)
 
 
 def stream_ball_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the live feed into a ball table, applying corrections and withdrawals."""
     return live.stream_ball_upsert(spark, folder, scratch_folder(spark))
 
 
 def stream_live_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the live feed into the score, wickets, run rate and powerplay position of every innings."""
     return live.stream_live_scoreboard(spark, folder, scratch_folder(spark))
 
 
 def stream_required_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the live feed into the target, the runs so far and the required rate after each over of a chase."""
     return live.stream_required_rate(spark, folder, scratch_folder(spark))
 
 
 def stream_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the live feed into its repeats, withdrawals, late events and missing values per hour of play."""
     return live.stream_feed_quality(spark, folder, scratch_folder(spark))
 
 
 def stream_season_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored balls into each season's leading run scorer and wicket taker."""
     return live.stream_season_leaders(spark, folder, scratch_folder(spark))
 
 
 def stream_file_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream scorers' files into a register of each name's current file, setting unusable ones aside."""
     return live.stream_file_intake(spark, folder, scratch_folder(spark))

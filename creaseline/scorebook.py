@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from functools import cached_property
 from typing import Any, TypeVar
 
@@ -60,8 +60,8 @@ class Scorebook:
     def __init__(self, open_table: Callable[[str], DataFrame], *, rollups: bool = False):
         self._open_table = open_table
         self._rollups = rollups
-        self._results: dict[Callable, Any] = {}
-        self._locks: dict[Callable, threading.Lock] = {}
+        self._results: dict[Hashable, Any] = {}
+        self._locks: dict[Hashable, threading.Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, store: str, lookups: str | None = None) -> Scorebook:
@@ -90,12 +90,23 @@ class Scorebook:
         """The same scorebook, with `batting` and `overs` summed once and shared by all analyses."""
         return self if self._rollups else Scorebook(self._open_table, rollups=True)
 
-    def once(self, compute: Callable[[Scorebook], Result]) -> Result:
-        """`compute(self)`, worked out a single time even if several threads ask, such as a model's fit."""
-        with self._locks.setdefault(compute, threading.Lock()):
-            if compute not in self._results:
-                self._results[compute] = compute(self)
-            return self._results[compute]
+    def once(self, compute: Callable[..., Result], *arguments: Hashable) -> Result:
+        """`compute(self, *arguments)`, worked out a single time even if several threads ask, such as a model's fit."""
+        call = compute, arguments
+        with self._locks.setdefault(call, threading.Lock()):
+            if call not in self._results:
+                self._results[call] = compute(self, *arguments)
+            return self._results[call]
+
+    def create_views(self) -> None:
+        """Offer the tables to Spark SQL as the views `matches`, `deliveries` and `balls`, which adds the measures.
+
+        The date, the result and the over can also be asked for by their names in scorers' files.
+        """
+        matches = self.matches.selectExpr("*", "match_date AS date", "result_type AS result")
+        matches.createOrReplaceTempView("matches")
+        for name, rows in (("deliveries", self.deliveries), ("balls", self.balls)):
+            rows.withColumn("over", F.col("over_number")).createOrReplaceTempView(name)
 
     @cached_property
     def matches(self) -> DataFrame:

@@ -14,16 +14,27 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A ball takes about five bytes in Parquet, so even a small file holds enough rows for several tasks.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # The analyses of a report share much of their generated code, as do the batches of a stream. With one class
+    # loader and room for all of it, each piece is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a longer method than this, so Spark had better split such a stage up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression takes longer than planning most analyses.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # Batch work gains more from throughput than from short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session: on `local_cores` threads of this machine, or else wherever spark-submit says."""
     options = dict(SETTINGS)
     if local_cores:
-        options["spark.master"] = f"local[{local_cores}]"
-        options["spark.sql.shuffle.partitions"] = str(local_cores)
-        options["spark.ui.showConsoleProgress"] = "false"
+        options |= LOCAL_SETTINGS
+        options |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("creaseline").config(map={**options, **(settings or {})}).getOrCreate()

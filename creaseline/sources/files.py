@@ -43,6 +43,12 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file is rewritten, or when the files in the folder change in number or size."""
     file_system, location = _locate(spark, path)

@@ -10,15 +10,19 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from creaseline.functions.text import identifier, is_number
 from creaseline.sources import versions
-from creaseline.sources.schemas import BALL_SYNONYMS, MATCH_SYNONYMS, RAW_DELIVERIES, RAW_MATCHES, SCHEMAS
+from creaseline.sources.schemas import (
+    BALL_STORE_NAMES,
+    BALL_SYNONYMS,
+    MATCH_STORE_NAMES,
+    MATCH_SYNONYMS,
+    RAW_DELIVERIES,
+    RAW_MATCHES,
+    column_names,
+)
 
 # The customary file names of the two inputs, accepted beside `<table>.parquet` and `<table>.csv`.
 CUSTOMARY_FILES = {RAW_MATCHES: ("matches.csv",), RAW_DELIVERIES: ("deliveries.csv",)}
 
-# The store's column names, where they differ from the header names of scorers' files.
-MATCH_STORE_NAMES = {"match_date": ("date",), "result_type": ("result",), "match_type": ("stage",)}
-BALL_STORE_NAMES = {"over_number": ("over",), "bowling_team": ("fielding_team",), "extra_type": ("extras_type",)}
-
 
 def input_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where an input lies in the folder. Raises FileNotFoundError, with the names tried, if it is missing."""
@@ -33,7 +37,7 @@ def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the team aliases or the home cities."""
     path = input_path(spark, folder, name)
     rows = _read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-    return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return rows.select(*column_names(name))
 
 
 def read_raw_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +62,8 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read all cells as text, so that no pass is spent on guessing types. Files with another header are an error."""
     options = {"header": True, "escape": '"', "nullValue": "NA", "enforceSchema": False}
     names = spark.read.options(**options).csv(path).columns
-    return spark.read.options(**options).schema(StructType([StructField(name, StringType()) for name in names])).csv(path)
+    all_text = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.options(**options).schema(all_text).csv(path)
 
 
 def _in_file_order(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The names and columns of the tables that the library reads."""
 
+from __future__ import annotations
+
 MATCHES = "cricket_matches"
 DELIVERIES = "deliveries"
 RAW_MATCHES = "raw_matches"
@@ -57,3 +59,13 @@ BALL_SYNONYMS = {
     "player_dismissed": ("wicket_player_dismissed",),
     "dismissal_kind": ("wicket_type",),
 }
+
+# The store's column names, where they differ from the header names.
+MATCH_STORE_NAMES = {"match_date": ("date", "start_date"), "result_type": ("result",), "match_type": ("stage",)}
+BALL_STORE_NAMES = {"over_number": ("over",), "bowling_team": ("fielding_team",), "extra_type": ("extras_type",)}
+
+
+def column_names(table: str, of_type: str | None = None) -> list[str]:
+    """A table's columns in order: all of them, or those of one type."""
+    columns = (column.split() for column in SCHEMAS[table].split(","))
+    return [name for name, data_type in columns if of_type in (None, data_type)]

@@ -6,10 +6,17 @@ import pytest
 from creaseline import build_session
 from tests.awkward_tables import write_awkward_tables
 
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    # No query here runs long enough to repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(os.cpu_count(), {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8"})
+    session = build_session(os.cpu_count(), SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -115,7 +116,7 @@ def stop_before_writing(table):
     write = DataFrameWriter.parquet
 
     def write_or_stop(writer, path):
-        if path.endswith(f"/{table}.parquet"):
+        if f"{table}.parquet" in Path(path).parts:
             raise Stopped
         write(writer, path)
 
@@ -135,15 +136,16 @@ def run_sql(folder, statement):
         return database.sql(statement).to_arrow_table()
 
 
-def _without_time_zones(table):
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+def _as_arrow(result):
+    """A DataFrame or Arrow table as an Arrow table in which every column is nullable and times are naive UTC."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
 def tuples(result):
-    """The rows of a DataFrame or Arrow table; timestamps come as naive UTC."""
-    table = _without_time_zones(result if isinstance(result, pa.Table) else result.toArrow())
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    """The rows of a DataFrame or Arrow table."""
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def _sort_key(row):
@@ -166,7 +168,22 @@ def assert_rows(result, expected):
 
 
 def assert_same_table(result, expected):
-    """The DataFrame has the column names, types and rows of the Arrow table."""
-    found, wanted = _without_time_zones(result.toArrow()), _without_time_zones(expected)
+    """The result has the column names, types and rows of the expected one, in any order of rows."""
+    found, wanted = _as_arrow(result), _as_arrow(expected)
     assert found.schema == wanted.schema, (found.schema, wanted.schema)
-    assert_rows(found, tuples(wanted))
+    order = [(name, "ascending") for name in wanted.column_names]
+    if not found.sort_by(order).equals(wanted.sort_by(order)):
+        assert_rows(found, tuples(wanted))
+
+
+@contextmanager
+def in_background(request, compute):
+    """Futures of `compute(name)` for the `name` parameters of the selected tests that use the calling fixture.
+
+    A query on small tables keeps one core busy, so working out several at once shortens the run a good deal.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compute, name) for name in names}
+        pool.shutdown(cancel_futures=True)

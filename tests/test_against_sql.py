@@ -6,7 +6,7 @@ from creaseline import Scorebook
 from creaseline.plans.catalog import ANALYSES
 from creaseline.plans.statements import sql_statements
 from creaseline.queries import analyses, jobs
-from tests.support import TABLES, assert_same_table, run_sql, write_tables
+from tests.support import TABLES, assert_same_table, in_background, run_sql, write_tables
 
 STATEMENTS = sql_statements()
 
@@ -16,21 +16,35 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
 
 
+@pytest.fixture(scope="module", params=["league", "awkward", "empty"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    def run(name):
+        query = getattr(analyses, name, None) or getattr(jobs, name)
+        return query(spark, folder).toArrow()
+
+    with in_background(request, run) as futures:
+        yield futures
+
+
 @pytest.fixture(scope="module")
-def rolled_up(spark, awkward):
-    return Scorebook.open(spark, awkward).with_rollups()
+def results_from_rollups(spark, awkward, request):
+    book = Scorebook.open(spark, awkward).with_rollups()
+    with in_background(request, lambda name: ANALYSES[name].build(book).toArrow()) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("tables", ["league", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_equals_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    query = getattr(analyses, name, None) or getattr(jobs, name)
+def test_result_equals_its_statement(results, folder, empty, name):
     expected = run_sql(folder, STATEMENTS[name])
-    assert expected.num_rows or tables == "empty"
-    assert_same_table(query(spark, folder), expected)
+    assert expected.num_rows or folder == empty
+    assert_same_table(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS.keys() & ANALYSES.keys()))
-def test_rollups_do_not_change_a_result(rolled_up, awkward, name):
-    assert_same_table(ANALYSES[name].build(rolled_up), run_sql(awkward, STATEMENTS[name]))
+def test_rollups_do_not_change_a_result(results_from_rollups, awkward, name):
+    assert_same_table(results_from_rollups[name].result(), run_sql(awkward, STATEMENTS[name]))

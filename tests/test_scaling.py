@@ -15,7 +15,7 @@ from creaseline.plans.catalog import ANALYSES
 from creaseline.plans.statements import sql_statements
 from creaseline.queries import analyses
 from creaseline.sources.scratch import materialize, shared_folder
-from tests.support import assert_rows, assert_same_table, run_sql, session_settings
+from tests.support import assert_rows, assert_same_table, in_background, run_sql, session_settings
 
 STATEMENTS = sql_statements()
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -28,11 +28,16 @@ def plan_of(rows):
     return printed.getvalue()
 
 
-@pytest.mark.parametrize("name", [name for name in ANALYSES if hasattr(analyses, name)])
-def test_no_plan_depends_on_a_broadcast_a_cross_join_or_python_workers(spark, tiny, name):
+@pytest.fixture(scope="module")
+def plans_without_broadcasts(spark, tiny, request):
     with session_settings(spark, NOTHING_FITS_A_BROADCAST):
-        plan = plan_of(getattr(analyses, name)(spark, tiny))
-    assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas|InArrow", plan)
+        with in_background(request, lambda name: getattr(analyses, name)(spark, tiny)) as futures:
+            return {name: plan_of(future.result()) for name, future in futures.items()}
+
+
+@pytest.mark.parametrize("name", [name for name in ANALYSES if hasattr(analyses, name)])
+def test_no_plan_depends_on_a_broadcast_a_cross_join_or_python_workers(plans_without_broadcasts, name):
+    assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas|InArrow", plans_without_broadcasts[name])
 
 
 @pytest.mark.parametrize(
