@@ -49,9 +49,11 @@ def upsert_matches(spark: SparkSession, source: str, store: str, output: str | N
     )
 
 
-def merge_deliveries(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
+def merge_deliveries(
+    spark: SparkSession, source: str, store: str, output: str | None = None, *, derive_extras: bool = False
+) -> DataFrame:
     """Replace all balls of each match in the drop; total each innings and list it as inserted, replaced or kept."""
-    book, drop = Scorebook.open(spark, store), _raw_drop(spark, source)
+    book, drop = Scorebook.open(spark, store), _raw_drop(spark, source, derive_extras)
     with new_version(spark, output or store) as version:
         affected, carried = files_holding(book.deliveries, drop.rescored)
         merged = write_table(_merged_balls(affected, book.matches, drop), version, DELIVERIES, carried=carried)
@@ -64,12 +66,14 @@ def merge_deliveries(spark: SparkSession, source: str, store: str, output: str |
     return innings.join(actions, "match_id").select(*INNINGS, "merge_action", "delivery_rows", "runs", "wickets")
 
 
-def merge_drop(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
+def merge_drop(
+    spark: SparkSession, source: str, store: str, output: str | None = None, *, derive_extras: bool = False
+) -> DataFrame:
     """Merge a drop's matches and balls and publish both tables together; count the matches by table and action.
 
     Stored balls of a match that is corrected but not scored afresh take its new season, venue and winner.
     """
-    return _merge_both(spark, _raw_drop(spark, source), store, output or store)
+    return _merge_both(spark, _raw_drop(spark, source, derive_extras), store, output or store)
 
 
 def merge_scorer_files(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
@@ -80,11 +84,11 @@ def merge_scorer_files(spark: SparkSession, source: str, store: str, output: str
     return _merge_both(spark, _scorers_drop(spark, source), store, output or store)
 
 
-def _raw_drop(spark: SparkSession, source: str) -> Drop:
+def _raw_drop(spark: SparkSession, source: str, derive_extras: bool) -> Drop:
     lines, aliases = read_raw_deliveries(spark, source), read_lookup(spark, source, TEAM_ALIASES)
     matches = clean_matches(read_raw_matches(spark, source), aliases)
     matches, rescored = in_parallel(spark, materialize, [matches, match_ids(lines)])
-    return Drop(matches, clean_deliveries(lines, aliases), rescored)
+    return Drop(matches, clean_deliveries(lines, aliases, derive_extras=derive_extras), rescored)
 
 
 def _scorers_drop(spark: SparkSession, source: str) -> Drop:

@@ -98,14 +98,14 @@ def is_complete(spark: SparkSession, store: str) -> bool:
     return all(find_table(spark, store, name) for name in (MATCHES, DELIVERIES))
 
 
-def build_store_if_missing(spark: SparkSession, source: str, store: str) -> DataFrame:
+def build_store_if_missing(spark: SparkSession, source: str, store: str, *, derive_extras: bool = False) -> DataFrame:
     """Build the store unless it is complete, and count its matches, balls and runs by season.
 
     A complete store is left as it is, and the raw input is then not even opened.
     """
     if not is_complete(spark, store):
         log.info("%s holds no complete store; building it from %s", store, source)
-        rebuild_store(spark, source, store)
+        rebuild_store(spark, source, store, derive_extras=derive_extras)
     book = Scorebook.open(spark, store)
     matches = book.matches.selectExpr("season", "1 AS match_rows", "0 AS delivery_rows", "0 AS total_runs")
     balls = book.deliveries.selectExpr("season", "0 AS match_rows", "1 AS delivery_rows", "total_runs")

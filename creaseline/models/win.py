@@ -31,7 +31,8 @@ def fit_win_model(book: Scorebook, *, test_share: float = TEST_SHARE, seed: int
     """
     examples = materialize(with_split(win_model_features(book), test_share, seed))
     rows, *deviations = examples.where(in_split(TRAIN)).agg(F.count("*"), *map(F.stddev_pop, WIN_FEATURES)).first()
-    regression = LogisticRegression(family="binomial", regParam=(rows - 1) / rows**2 if rows else 0.0)
+    # One freak innings barely moves the mean loss, so the usual tolerance can stop before its chance has settled.
+    regression = LogisticRegression(family="binomial", regParam=(rows - 1) / rows**2 if rows else 0.0, tol=1e-9)
     model = fit_linear(regression, examples, WIN_FEATURES, "win")
     model = replace(model, deviations=dict(zip(WIN_FEATURES, deviations)), metrics=_test_metrics(examples, model))
     log.info("win model: test accuracy %(accuracy)s, ROC area %(roc_auc)s", model.metrics)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.cricket import INNINGS, PHASES, dismissal_shares, strike_rate
 from creaseline.functions.measures import by_phase
 from creaseline.functions.numbers import or_zero, percent, percent_where, ratio, sums, totals, variance
-from creaseline.functions.ranking import first_per_group, highest, top
+from creaseline.functions.ranking import top
 from creaseline.scorebook import Scorebook
 
 # The published score brackets with their least and greatest score; the fourth starts at 51 despite its name.
@@ -48,8 +48,7 @@ def career_totals(batting: DataFrame, *measures: str, by: Sequence[str] = ()) ->
 
 def with_outs(batsmen: DataFrame, book: Scorebook, by: Sequence[str] = ()) -> DataFrame:
     """Add `outs`: the balls that name the batsman as dismissed, at whichever end of the pitch."""
-    dismissed = book.deliveries.where(F.isnotnull("player_dismissed"))
-    outs = dismissed.groupBy(F.col("player_dismissed").alias("batsman"), *by).agg(F.count("*").alias("outs"))
+    outs = book.outs.groupBy(F.col("player_dismissed").alias("batsman"), *by).agg(F.count("*").alias("outs"))
     return batsmen.join(outs, ["batsman", *by], "left").withColumn("outs", or_zero("outs"))
 
 
@@ -148,8 +147,7 @@ def dismissal_breakdown(book: Scorebook, *, top_n: int = 30) -> DataFrame:
     """Show how the highest run scorers get out. 'caught and bowled' counts as bowled."""
     leaders = top(totals(book.batting, ["batsman"], "batsman_runs"), top_n, "batsman_runs", "batsman")
     return (
-        book.deliveries.where(F.isnotnull("player_dismissed"))
-        .select(F.col("player_dismissed").alias("batsman"), "dismissal_kind")
+        book.outs.select(F.col("player_dismissed").alias("batsman"), "dismissal_kind")
         .join(leaders, "batsman", "left_semi")
         .groupBy("batsman")
         .agg(*dismissal_shares(["bowled", "caught", "lbw", "run out", "stumped"]), F.count("*").alias("dismissals"))

@@ -47,6 +47,16 @@ OVER_MEASURES = (
     "bowler_wickets",
     "bowler_wickets_any_case",
 )
+DISMISSAL_COLUMNS = (
+    "season",
+    "over_number",
+    "bowler",
+    "player_dismissed",
+    "dismissal_kind",
+    "is_wicket",
+    "bowler_wickets",
+    "bowler_wickets_any_case",
+)
 
 
 class Scorebook:
@@ -54,7 +64,8 @@ class Scorebook:
 
     `batting` and `overs` hold key columns and additive measures, and analyses only ever sum them. For a single
     analysis they are plain views of the ball table, so Spark reads just the columns needed. A job that runs many
-    analyses asks for `with_rollups()`, and then each is summed once into a table a fraction of the size.
+    analyses asks for `with_rollups()`, and then each is summed once into a table a fraction of the size. The few
+    balls with a dismissal are then set aside once too.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame], *, rollups: bool = False):
@@ -87,7 +98,7 @@ class Scorebook:
         return self if season == ALL_SEASONS else Scorebook(open_table, rollups=self._rollups)
 
     def with_rollups(self) -> Scorebook:
-        """The same scorebook, with `batting` and `overs` summed once and shared by all analyses."""
+        """The same scorebook, with `batting`, `overs` and the dismissals worked out once for all analyses."""
         return self if self._rollups else Scorebook(self._open_table, rollups=True)
 
     def once(self, compute: Callable[..., Result], *arguments: Hashable) -> Result:
@@ -130,8 +141,16 @@ class Scorebook:
 
     @property
     def wickets(self) -> DataFrame:
-        """The balls on which a wicket fell."""
-        return self.balls.where(F.col("is_wicket") == 1)
+        """DISMISSAL_COLUMNS of the balls that are flagged as a wicket."""
+        return self._dismissals().where(F.col("is_wicket") == 1)
+
+    @property
+    def outs(self) -> DataFrame:
+        """DISMISSAL_COLUMNS of the balls that name a dismissed player, whatever their flag says."""
+        return self._dismissals().where(F.isnotnull("player_dismissed"))
+
+    def _dismissals(self) -> DataFrame:
+        return self.once(_dismissal_table) if self._rollups else self.balls.selectExpr(*DISMISSAL_COLUMNS)
 
     @property
     def batting(self) -> DataFrame:
@@ -162,3 +181,7 @@ def _batting_rollup(book: Scorebook) -> DataFrame:
 
 def _over_rollup(book: Scorebook) -> DataFrame:
     return materialize(totals(book.balls, OVER_KEYS, *OVER_MEASURES))
+
+
+def _dismissal_table(book: Scorebook) -> DataFrame:
+    return materialize(book.balls.where("is_wicket = 1 OR player_dismissed IS NOT NULL").selectExpr(*DISMISSAL_COLUMNS))

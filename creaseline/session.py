@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets a longer method than this, so Spark had better split such a stage up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM's own case rules are quicker than ICU's, which also take seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression takes longer than planning most analyses.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -35,3 +35,14 @@ def test_a_matrix_is_laid_out_wide(awkward, capsys):
 def test_a_missing_table_is_a_plain_error(tmp_path, capsys):
     assert main(["run", "upsets", str(tmp_path)]) == 1
     assert "has no table cricket_matches" in capsys.readouterr().err
+
+
+def test_a_result_is_narrowed_to_a_rivalry(awkward, capsys):
+    assert main(["run", "rivalry_summary", awkward, "--about", "Owls", "Foxes"]) == 0
+    rows = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")][1:]
+    assert [[cell.strip() for cell in row.split("|")[1:3]] for row in rows] == [["Foxes", "Owls"]]
+
+
+def test_faulty_sql_is_a_plain_error(awkward, capsys):
+    assert main(["query_store", awkward, "SELECT nothing FROM matches"]) == 1
+    assert "`nothing` cannot be resolved" in capsys.readouterr().err

@@ -11,6 +11,7 @@ from creaseline.models import score, styles, win
 from creaseline.models.features import batting_style_features
 from creaseline.models.linear import LinearModel
 from creaseline.plans.statements import sql_statements
+from creaseline.sources.tables import read_table
 from tests.support import assert_rows, assert_same_table, ball, match, read_rows, run_sql, scorebook, tuples
 
 
@@ -197,14 +198,33 @@ def test_equal_batsmen_are_all_anchors(spark):
     assert {row.cluster for row in styles.batting_style_clusters(book, min_innings=1).collect()} == {"Anchor"}
 
 
-def test_style_centres_and_medians_are_reported(spark, league, caplog):
-    book = Scorebook.open(spark, league)
+def test_style_centres_and_medians_are_reported(spark, league, tmp_path, caplog):
     with caplog.at_level(logging.INFO, logger="creaseline"):
-        batsmen = styles.batting_style_clusters(book).toPandas()
+        batsmen = training.find_batting_styles(spark, league, str(tmp_path)).toPandas()
     assert "Aggressor" in caplog.text and "median_strike_rate" in caplog.text
     medians = batsmen.avg_runs.median(), batsmen.strike_rate.median()
     expected = [
         (cluster, len(members), *members[list(styles.STYLE_FEATURES)].mean(), *medians)
         for cluster, members in batsmen.groupby("cluster")
     ]
-    assert_rows(styles.batting_style_centres(book), expected)
+    assert_rows(read_table(spark, str(tmp_path), styles.STYLE_MODEL), expected)
+    assert_rows(styles.batting_style_centres(Scorebook.open(spark, league)), expected)
+
+
+def test_the_style_chart_labels_the_highest_scorers(book, folder):
+    runs = dict(tuples(run_sql(folder, "SELECT batsman, sum(batsman_runs)::BIGINT FROM deliveries GROUP BY ALL")))
+    batsmen = styles.batting_style_clusters(book, min_innings=5).toPandas()
+    labelled = sorted(batsmen.batsman, key=lambda name: (-runs[name], name))[:3]
+    medians = batsmen.avg_runs.median(), batsmen.strike_rate.median()
+    expected = [
+        (name, cluster, innings, runs[name], avg_runs, strike_rate, name in labelled, *medians)
+        for name, cluster, innings, avg_runs, strike_rate, *_ in batsmen.itertuples(index=False)
+    ]
+    assert_rows(styles.batting_style_scatter(book, min_innings=5, labels=3), expected)
+
+
+def test_calibration_compares_chances_with_results_on_held_out_innings(book):
+    test = win.win_probability_model(book).toPandas().query("split == 'test'")
+    bands = test.groupby(np.floor(test.predicted_prob * 4) / 4)
+    expected = [(start, len(band), band.predicted_prob.mean(), band.win.mean()) for start, band in bands]
+    assert_rows(win.win_model_calibration(book, bands=4), expected)

@@ -116,6 +116,20 @@ def test_the_last_over_has_no_required_rate(spark):
     assert chases.clutch_chases(book, min_rate=11).isEmpty()
 
 
+def test_a_chase_in_an_unknown_match_can_count_as_lost(spark):
+    balls = [ball(runs=139, inning=inning, match_id=match_id) for inning in (1, 2) for match_id in (1, 2)]
+    book = scorebook(spark, cricket_matches=[match(1)], deliveries=balls)
+    assert_rows(chases.chase_by_target(book), [("140-150", 2, 1, 100.0)])
+    assert_rows(chases.chase_by_target(book, unknown_as_lost=True), [("140-150", 2, 2, 50.0)])
+
+
+def test_any_batsmen_can_be_compared_on_the_regulars_scale(spark):
+    scores = {"Ash": [1, 1], "Bo": [2, 2], "Cy": [3]}
+    balls = [ball(runs=runs, batsman=name, match_id=at) for name in scores for at, runs in enumerate(scores[name])]
+    radar = player_cards.radar_comparison(scorebook(spark, deliveries=balls), players=["Ash", "Cy"], min_innings=2)
+    assert_rows(radar.where("measure = 'strike_rate'").drop("measure"), [("Ash", 100.0, 0.0), ("Cy", 300.0, 200.0)])
+
+
 def test_without_any_final_the_last_match_of_a_season_decides(spark):
     matches = [
         match(1, match_date=date(2024, 5, 2), winner="Foxes"),

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from creaseline.jobs import dashboard, release, reports
-from creaseline.jobs.export import export_named_query
+from creaseline.jobs.export import export_named_query, query_store
 from creaseline.models.linear import LinearModel
 from creaseline.plans.statements import sql_statements
 from creaseline.sources import versions
@@ -128,6 +128,15 @@ def test_an_unknown_analysis_is_not_exported(spark, awkward, tmp_path):
     assert not (tmp_path / "export").exists()
 
 
+def test_the_store_answers_sql_under_stored_and_customary_names(spark, awkward):
+    question = "SELECT {}, {}, {}, count(*) FROM {} JOIN {} USING (match_id) WHERE {} GROUP BY ALL"
+    stored_names = "match_date", "result_type", "over_number", "cricket_matches", "deliveries"
+    expected = tuples(run_sql(awkward, question.format(*stored_names, "batsman_runs = 6")))
+    for view, six in (("deliveries", "batsman_runs = 6"), ("balls", "sixes = 1")):
+        statement = question.format("date", "result", "over", "matches", view, six)
+        assert_rows(query_store(spark, awkward, statement), expected)
+
+
 def test_a_release_appears_whole_and_a_stopped_one_is_completed(spark, tiny, tmp_path):
     source, releases = tmp_path / "raw", str(tmp_path / "releases")
     lines = read_rows(tiny, "raw_deliveries")

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from creaseline import Scorebook
-from creaseline.functions.ranking import median, numbered
-from creaseline.operators import matchups, teams
+from creaseline.functions import ranking
+from creaseline.jobs.ingest import BALL_COLUMNS
+from creaseline.operators import cleaning, dot_streaks, matchups, scorer_files, teams
 from creaseline.plans.catalog import ANALYSES
 from creaseline.plans.statements import sql_statements
 from creaseline.queries import analyses
+from creaseline.sources.raw import read_lookup, read_raw_deliveries
 from creaseline.sources.scratch import materialize, shared_folder
+from creaseline.sources.tables import read_table
 from tests.support import assert_rows, assert_same_table, in_background, run_sql, session_settings
 
 STATEMENTS = sql_statements()
@@ -22,9 +25,9 @@ NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -68,13 +71,53 @@ def test_a_hot_group_is_numbered_across_tasks(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 'hot', concat('cold ', id % 7)) AS name", "-id AS value")
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY name ORDER BY value)").collect()
     with session_settings(spark, MANY_SMALL_TASKS):
-        assert_rows(numbered(rows, ["name"], [F.asc("value")], "place"), expected)
+        assert_rows(ranking.numbered(rows, ["name"], [F.asc("value")], "place"), expected)
 
 
 @pytest.mark.parametrize(("count", "expected"), [(0, None), (1, 0.0), (100, 49.5), (101, 50.0)])
-def test_the_median_is_exact_across_tasks(spark, count, expected):
+@pytest.mark.parametrize("per_task", [-1, 1000])
+def test_the_median_is_exact_in_one_task_and_across_tasks(spark, monkeypatch, count, expected, per_task):
+    monkeypatch.setattr(ranking, "MEDIAN_VALUES_PER_TASK", per_task)
     with session_settings(spark, MANY_SMALL_TASKS):
-        assert_rows(median(spark.range(count), "id"), [(expected,)])
+        assert ranking.medians(spark.range(count), ["id"]) == [expected]
+
+
+@pytest.mark.parametrize("name", ["runs_after_dot_streak", "dot_group_before_wicket", "dots_before_wicket"])
+@pytest.mark.parametrize("listed", [1000, 2], ids=["crowded matches folded", "all matches folded"])
+def test_dot_streaks_are_the_same_when_copies_are_folded(spark, awkward, monkeypatch, name, listed):
+    monkeypatch.setattr(dot_streaks, "CROWDED_MATCH_ROWS", 200)
+    monkeypatch.setattr(dot_streaks, "MAX_LISTED_MATCHES", listed)
+    result = getattr(analyses, name)(spark, awkward)
+    assert ("Union" in plan_of(result)) == (listed == 1000)
+    assert_same_table(result, run_sql(awkward, STATEMENTS[name]))
+
+
+def test_a_hot_team_is_split_across_tasks_when_nothing_is_broadcast(spark):
+    team = "if(id % 3 = 0, 'Owls', concat('Team ', id % 997))"
+    details = (f"'{name}' AS {name}" for name in ("season", "venue", "toss_winner", "toss_decision", "result_margin"))
+    matches = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "id AS match_id", f"{team} AS team1", "concat('Team ', id % 991) AS team2", f"{team} AS winner", *details
+    )
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, NOTHING_FITS_A_BROADCAST | small_limits):
+        upsets = teams.upsets(Scorebook.of(cricket_matches=materialize(matches)))
+        assert upsets.collect()
+        assert "skew=true" in plan_of(upsets)
+
+
+def test_the_loads_generate_no_method_too_long_for_the_jvm_to_compile(spark, tiny):
+    balls = cleaning.clean_deliveries(read_raw_deliveries(spark, tiny), read_lookup(spark, tiny, "team_aliases"))
+    loads = [
+        cleaning.enrich_deliveries(balls, read_table(spark, tiny, "cricket_matches")),
+        scorer_files.delivery_records(read_table(spark, tiny, "source_files"), BALL_COLUMNS),
+    ]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for load in loads:
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(load, "codegen")))) < 8000
 
 
 @pytest.mark.parametrize(("stretch", "window"), [(1, 1), (2, 5), (4, 3), (7, 5)])

@@ -148,9 +148,14 @@ def test_rejected_files_are_reported_and_kept(spark, awkward, tmp_path, caplog,
         (" \nid\n", "no_match_id", "", 1),
         ("id,,\n \n", "ok", "match_id,,", 1),
         ("id,extras_type\n1\n1,NA\n1,\n", "ok", "match_id,extra_runs", 3),
+        ("id,extra_type,extras_type\n1,byes,byes", "ok", "match_id,extra_type,extras_type", 1),
+        ("id,extras_type,extras_type\n1,1,byes", "ok", "match_id,extra_runs,extras_type", 1),
         ('id,note,extras_type\n1,"' + "long, " * 20_000 + '",wides', "ok", "match_id,note,extra_type", 1),
     ],
-    ids=["byte order mark", "quotes", "name twice", "blank header", "empty names", "no extras", "long cell"],
+    ids=[
+        *("byte order mark", "quotes", "name twice", "blank header", "empty names"),
+        *("no extras", "type already there", "extras twice", "long cell"),
+    ],
 )
 def test_unusual_headers(spark, text, status, names, records):
     files = frame(spark, "source_files", [{"file_id": 1, "file_kind": "deliveries", "csv_text": text}])

@@ -1,41 +1,16 @@
-"""Building the store and merging into it. The badly typed input is made up for the tests."""
+"""Building the store. The badly typed input is made up for the tests."""
 
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from creaseline.jobs import merge, store
+from creaseline import Scorebook
+from creaseline.jobs import store
+from creaseline.operators.teams import home_away_by_city
 from creaseline.sources.tables import read_table
-from tests.support import assert_rows, frame, match, session_settings, stop_before_writing, tuples
-
-MATCHES_CSV = '''\
- ID ,Date,Team1,Team2,Winner,Venue,Result,Stage
-1,2023-04-01,owls,Foxes,Foxes,Oval,runs,League
-2,2024-05-02, OLD  OWLS ,Foxes,NA,"Park, ""North""",no result,Final
-x,2024-05-03,Owls,Foxes,Owls,Oval,runs,League
-1,2023-04-09,owls,Foxes,old owls,Oval,wickets,League
-'''
-DELIVERIES_CSV = """\
-Match Id,Inning,Over,Ball,Batting Team,Fielding Team,Batter,Bowler,Batsman Runs,Total Runs,Extras Type,Player Dismissed
-1,1,0,1,old owls,Foxes,a.b. o'neil,Zed,4.0,4,,NA
-1,1,19,2,Owls,Foxes,A.B.  O'Neil,Zed,0,1,wides,a.b. o'neil
-3,2,5,1,Foxes,Owls,AB de Wet,Zed,four, 2 ,byes,
-,2,5,1,Foxes,Owls,Bo,Zed,1,1,,
-"""
-
-
-def csv_input(folder, matches=MATCHES_CSV, deliveries=DELIVERIES_CSV):
-    folder.mkdir()
-    texts = {"matches": matches, "deliveries": deliveries, "team_aliases": "alias_name,team\nowls,Owls\nold owls,Owls\n"}
-    for name, text in texts.items():
-        if text is not None:
-            (folder / f"{name}.csv").write_text(text, encoding="utf-8")
-    return str(folder)
-
-
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+from tests.csv_input import csv_input
+from tests.support import assert_rows, files_in, frame, match, session_settings, stop_before_writing, tuples
 
 
 def test_a_store_is_built_from_csv_files(spark, tmp_path):
@@ -137,32 +112,10 @@ def test_start_up_builds_again_after_a_stop_and_then_leaves_the_store_alone(spar
     assert files_in(target) == before
 
 
-def test_merging_a_drop_again_changes_nothing_even_after_a_stop(spark, awkward, tmp_path):
-    before, target = files_in(awkward), str(tmp_path / "store")
-    merge.merge_drop(spark, awkward, awkward, target)
-    merged = {name: tuples(read_table(spark, target, name)) for name in ("cricket_matches", "deliveries")}
-
-    with stop_before_writing("deliveries"):
-        merge.merge_drop(spark, awkward, target)
-    assert "inserted" not in {row.merge_action for row in merge.upsert_matches(spark, awkward, target).collect()}
-    assert "inserted" not in {row.merge_action for row in merge.merge_deliveries(spark, awkward, target).collect()}
-    for name, rows in merged.items():
-        assert read_table(spark, target, name).dtypes == read_table(spark, awkward, name).dtypes
-        assert_rows(read_table(spark, target, name), rows)
-    assert files_in(awkward) == before
-
-
-def test_new_balls_take_their_match_from_the_drop_or_else_from_the_store(spark, tmp_path):
-    target = str(tmp_path / "store")
-    store.rebuild_store(spark, csv_input(tmp_path / "first"), target)
-    drop = csv_input(tmp_path / "drop", "id,season,venue,winner\n2,2025,,Foxes\n", "id,total_runs\n1,6\n2,6\n4,6\n")
-    merge.merge_deliveries(spark, drop, target)
-    assert_rows(
-        read_table(spark, target, "deliveries").select("match_id", "total_runs", "season", "venue", "match_winner"),
-        [
-            (1, 6, "2023", "Oval", "Owls"),
-            (2, 6, "2025", None, "Foxes"),
-            (3, 2, None, None, "No Result"),
-            (4, 6, None, None, "No Result"),
-        ],
-    )
+def test_the_default_lookups_know_former_names_and_home_cities(spark, tmp_path):
+    matches = "id,team1,team2,winner,city\n1,KINGS XI PUNJAB,delhi  daredevils,Kings XI Punjab,Mohali\n"
+    source, target = csv_input(tmp_path / "raw", matches), str(tmp_path / "store")
+    assert_rows(store.write_default_lookups(spark, source), [("team_aliases", 21), ("team_home_cities", 13)])
+    store.rebuild_store(spark, source, target)
+    records = home_away_by_city(Scorebook.open(spark, target, lookups=source))
+    assert_rows(records, [("Punjab Kings", "home", 1, 1, 100.0), ("Delhi Capitals", "away", 1, 0, 0.0)])
