@@ -22,7 +22,8 @@ TEAM_COLUMNS = ("team", "team_a", "team_b", "team1", "team2", "batting_team", "o
 
 def dashboard_tables(spark: SparkSession, store: str, output: str, *, lookups: str | None = None) -> DataFrame:
     """Publish the tables of all dashboard pages. Home cities come from `lookups` or the store."""
-    return sectioned_report(spark, Scorebook.open(spark, store, lookups), DASHBOARD_PAGES, output, "page")
+    book, searched = Scorebook.open(spark, store, lookups), (*SEASON_COLUMNS, *PLAYER_COLUMNS, *TEAM_COLUMNS)
+    return sectioned_report(spark, book, DASHBOARD_PAGES, output, "page", searched)
 
 
 def look_up(

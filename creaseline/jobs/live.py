@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.sources.schemas import BALL_FEED, DELIVERIES, SOURCE_FILES
 from creaseline.sources.tables import find_table, small_table
 from creaseline.streaming.feed_quality import ARRIVALS, FEED_QUALITY, follow_feed_quality
-from creaseline.streaming.file_intake import FILE_REGISTER, REJECTED_FILES, follow_file_intake
+from creaseline.streaming.file_intake import ACCEPTED_FILES, FILE_REGISTER, REJECTED_FILES, follow_file_intake
 from creaseline.streaming.live_scores import CHASES, LIVE_BALLS, SCOREBOARD, follow_live_scores
 from creaseline.streaming.running import stream_table, wait_for
 from creaseline.streaming.season_leaders import PLAYER_TOTALS, SEASON_LEADERS, follow_season_leaders
@@ -25,6 +25,7 @@ LIVE_TABLES = (
     PLAYER_TOTALS,
     SEASON_LEADERS,
     FILE_REGISTER,
+    ACCEPTED_FILES,
     REJECTED_FILES,
 )
 

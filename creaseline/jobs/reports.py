@@ -20,17 +20,26 @@ PREVIEW_ROWS = 10
 
 
 def publish_analyses(
-    spark: SparkSession, book: Scorebook, names: Iterable[str], output: str, *, preview: int = 0
+    spark: SparkSession,
+    book: Scorebook,
+    names: Iterable[str],
+    output: str,
+    *,
+    preview: int = 0,
+    lookup_columns: Sequence[str] = (),
 ) -> dict[str, int]:
     """Write the named analyses side by side, publish them together, and return the rows read back from each.
 
-    `preview` is the number of leading rows to print of each result.
+    `preview` is the number of leading rows to print of each result. Each file is sorted by those `lookup_columns`
+    that its table has, so that a search for one name can skip most of it.
     """
     analyses = [analysis for analysis in map(find_analysis, names) if _can_run(analysis, book)]
     with new_version(spark, output) as version:
 
         def write(analysis: Analysis) -> tuple[str, int]:
-            written = write_table(analysis.build(book), version, analysis.name)
+            rows = analysis.build(book)
+            order = [name for name in rows.columns if name in lookup_columns]
+            written = write_table(rows.sortWithinPartitions(*order) if order else rows, version, analysis.name)
             if analysis.keep:
                 analysis.keep(book, version)
             if preview:
@@ -54,11 +63,16 @@ def _report(spark: SparkSession, book: Scorebook, names: Sequence[str], output:
 
 
 def sectioned_report(
-    spark: SparkSession, book: Scorebook, sections: Mapping[str, Sequence[str]], output: str, heading: str
+    spark: SparkSession,
+    book: Scorebook,
+    sections: Mapping[str, Sequence[str]],
+    output: str,
+    heading: str,
+    lookup_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the analyses of several sections together, and list each table under its section."""
     names = dict.fromkeys(name for section in sections.values() for name in section)
-    counts = publish_analyses(spark, book.with_rollups(), names, output)
+    counts = publish_analyses(spark, book.with_rollups(), names, output, lookup_columns=lookup_columns)
     rows = [(title, name, counts[name]) for title, section in sections.items() for name in section]
     return small_table(spark, rows, f"{heading} STRING, report STRING, row_count BIGINT")
 

@@ -13,6 +13,7 @@ from creaseline.functions.numbers import totals
 from creaseline.operators.cleaning import clean_deliveries, clean_matches, enrich_deliveries
 from creaseline.operators.quality import data_quality_report
 from creaseline.scorebook import Scorebook
+from creaseline.sources import files
 from creaseline.sources.lookups import FRANCHISE_CITIES, FRANCHISE_NAMES
 from creaseline.sources.raw import read_lookup, read_raw_deliveries, read_raw_matches
 from creaseline.sources.schemas import DELIVERIES, HOME_CITIES, MATCHES, SCHEMAS, TEAM_ALIASES
@@ -94,8 +95,9 @@ def _load_summary(report: DataFrame, lines_read: int) -> DataFrame:
 
 
 def is_complete(spark: SparkSession, store: str) -> bool:
-    """Whether the store has both its tables. What a stopped build left behind does not count."""
-    return all(find_table(spark, store, name) for name in (MATCHES, DELIVERIES))
+    """Whether the store has both its tables. An unpublished version or a half-written folder does not count."""
+    paths = [find_table(spark, store, name) for name in (MATCHES, DELIVERIES)]
+    return all(path and not files.exists(spark, files.join(path, "_temporary")) for path in paths)
 
 
 def build_store_if_missing(spark: SparkSession, source: str, store: str, *, derive_extras: bool = False) -> DataFrame:

@@ -26,7 +26,7 @@ def _innings(book: Scorebook) -> DataFrame:
     """How each innings went. It is written down, so that all features come from one pass over the balls."""
     first_half = F.col("over_number") <= HALFWAY_OVER
     return materialize(
-        book.overs.groupBy(*EXAMPLE_KEYS).agg(
+        book.balls.groupBy(*EXAMPLE_KEYS).agg(
             *powerplay_position(),
             sum_where(first_half, "total_runs").alias("runs_at_over10"),
             sum_where(first_half, "all_wickets").alias("wickets_at_over10"),

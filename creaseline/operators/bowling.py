@@ -38,7 +38,7 @@ def phase_economies() -> list[Column]:
 def economy_by_phase(book: Scorebook, *, min_balls: int = 200) -> DataFrame:
     """Compare each bowler's runs conceded per over in the powerplay, the middle overs and the death overs."""
     return (
-        book.overs.groupBy("bowler")
+        book.bowling.groupBy("bowler")
         .agg(*phase_economies(), F.sum("legal_balls").alias("balls"))
         .where(F.col("balls") >= min_balls)
     )
@@ -48,7 +48,7 @@ def dot_ball_pressure(book: Scorebook, *, min_balls: int = 200) -> DataFrame:
     """Rate bowlers by dot balls, by economy, and by the economy scaled down by their share of dots."""
     dot_ball_pct = percent("scoreless_balls", "legal_balls")
     return (
-        totals(book.overs, ["bowler"], "legal_balls", "scoreless_balls", "runs_conceded", "bowler_wickets")
+        totals(book.bowling, ["bowler"], "legal_balls", "scoreless_balls", "runs_conceded", "bowler_wickets")
         .where(F.col("legal_balls") >= min_balls)
         .select(
             "bowler",
@@ -63,7 +63,7 @@ def dot_ball_pressure(book: Scorebook, *, min_balls: int = 200) -> DataFrame:
 
 def death_specialists(book: Scorebook, *, min_overs: int = 20) -> DataFrame:
     """Rate the bowlers who regularly bowl the last five overs. `all_wickets` also counts run outs and the like."""
-    death = book.overs.where(in_phase("death"))
+    death = book.bowling.where(in_phase("death"))
     return (
         totals(death, ["bowler"], "legal_balls", "scoreless_balls", "runs_conceded", "bowler_wickets", "all_wickets")
         .where(overs_bowled() >= min_overs)
@@ -82,7 +82,7 @@ def powerplay_vs_death(book: Scorebook, *, min_overs: int = 20) -> DataFrame:
     """Compare economy and wickets in the powerplay and at the death, for bowlers who regularly bowl in both."""
     phases = ("powerplay", "death")
     return (
-        book.overs.where(in_phase("powerplay") | in_phase("death"))
+        book.bowling.where(in_phase("powerplay") | in_phase("death"))
         .groupBy("bowler")
         .agg(
             *(phase_economy(phase).alias(f"{phase}_economy") for phase in phases),
@@ -113,7 +113,7 @@ def bowling_discipline(book: Scorebook, *, min_balls: int = 200, established_bal
     """Show how often each bowler bowls wides and no-balls. `established` marks named bowlers with a long record."""
     bowled = F.col("recorded_balls")
     return (
-        totals(book.overs, ["bowler"], "wide_balls", "noballs", "recorded_balls")
+        totals(book.bowling, ["bowler"], "wide_balls", "noballs", "recorded_balls")
         .where(bowled >= min_balls)
         .select(
             "bowler",
@@ -132,7 +132,7 @@ def expensive_overs(book: Scorebook, *, top_n: int = 30) -> DataFrame:
     The overs are picked first, so batsmen are only ranked within these few.
     """
     over = [*INNINGS, "over_number"]
-    dearest = top(totals(book.overs, [*over, "bowler"], "runs_conceded"), top_n, "runs_conceded", *over, "bowler")
+    dearest = top(totals(book.balls, [*over, "bowler"], "runs_conceded"), top_n, "runs_conceded", *over, "bowler")
     balls = book.deliveries.select(*over, F.col("bowler").alias("bowled_by"), "batsman", "batsman_runs")
     scorers = totals(
         balls.join(dearest, over).where(F.col("bowler").eqNullSafe(F.col("bowled_by"))),

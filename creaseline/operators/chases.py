@@ -33,12 +33,16 @@ def _chasing() -> Column:
     return F.col("inning") == 2
 
 
+def _first_total_and_second_overs(book: Scorebook) -> DataFrame:
+    """The first innings only matters as a total, so its overs and teams are blanked and fall into one row."""
+    chase_keys = [F.when(_chasing(), F.col(name)).alias(name) for name in ("over_number", "batting_team")]
+    return totals(book.balls.where(F.col("inning").isin(1, 2)), [*INNINGS, *chase_keys], "total_runs", "all_wickets")
+
+
 def _chase_overs(book: Scorebook) -> DataFrame:
     """One row per over and batting team of each chase, with the `target` and the runs and wickets of the over."""
-    # The first innings only matters as a total, so its overs and teams are blanked and fall into one row.
-    chase_keys = [F.when(_chasing(), F.col(name)).alias(name) for name in ("over_number", "batting_team")]
-    overs = totals(book.overs.where(F.col("inning").isin(1, 2)), [*INNINGS, *chase_keys], "total_runs", "all_wickets")
     target = sum_where(~_chasing(), "total_runs").over(Window.partitionBy("match_id")) + 1
+    overs = book.shared(_first_total_and_second_overs)
     return overs.withColumn("target", target).where(_chasing() & F.isnotnull("target"))
 
 
@@ -97,7 +101,7 @@ def chase_by_target(book: Scorebook, *, unknown_as_lost: bool = False) -> DataFr
     """
     match = Window.partitionBy("match_id")
     targets = (
-        totals(book.overs.where(F.col("inning").isin(1, 2)), [*INNINGS, "batting_team"], "total_runs")
+        totals(book.innings.where(F.col("inning").isin(1, 2)), [*INNINGS, "batting_team"], "total_runs")
         .join(book.matches.select("match_id", "winner"), "match_id", "left" if unknown_as_lost else "inner")
         .select(
             "inning",

@@ -17,6 +17,7 @@ from creaseline.sources.schemas import (
     MATCH_TEAM_COLUMNS,
     MATCHES,
     PLAYER_COLUMNS,
+    RAW_DELIVERIES,
     column_names,
 )
 from creaseline.sources.tables import spread_out
@@ -30,12 +31,7 @@ EXTRA_COLUMNS = {
     "penalty": "penalty_runs",
 }
 
-CLEAN_BALL_COLUMNS = (
-    *("line_id", "match_id", "inning", "over_number", "ball"),
-    *("batting_team", "bowling_team", "batsman", "non_striker", "bowler"),
-    *("batsman_runs", "extra_runs", "total_runs", *EXTRA_COLUMNS.values(), "extra_type"),
-    *("is_wicket", "dismissal_kind", "player_dismissed", "fielder"),
-)
+CLEAN_BALL_COLUMNS = [name for name in column_names(RAW_DELIVERIES) if name != BATSMAN_HAND]
 
 # What each ball is told about its match, beside the winner.
 MATCH_CONTEXT = ("season", "venue", "team1", "team2", "toss_winner", "toss_decision")
@@ -137,7 +133,9 @@ def clean_deliveries(lines: DataFrame, aliases: DataFrame, *, derive_extras: boo
     """
     given = set(lines.columns)
     lines, counters = lines.where(F.isnotnull("match_id")), ["over_number", "ball"]
-    balls = _with_absent_as_null(_with_typed_runs(spread_out(lines, "match_id")), CLEAN_BALL_COLUMNS)
+    # Neighbouring lines stay together, which keeps the stored table small and quick to sum.
+    balls = spread_out(lines, F.expr("line_id div 1024"))
+    balls = _with_absent_as_null(_with_typed_runs(balls), CLEAN_BALL_COLUMNS)
     someone_out = F.isnotnull("player_dismissed").cast("int")
     typed = {
         "inning": count_or_zero(F.col("inning")),

@@ -13,22 +13,29 @@ from creaseline.operators.batting import innings_scores, named_batsmen
 from creaseline.scorebook import Scorebook
 from creaseline.sources.schemas import PLAYER_COLUMNS
 
+MERGE_LANES = 256
 PERCENTILES = {"p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
 
 
 def approx_distinct_players(book: Scorebook, *, precision: int = 14) -> DataFrame:
     """Estimate the distinct players and batsman-bowler matchups of each season and of 'All', in one pass.
 
-    Each sketch has 2 ** precision buckets; 14 gives a standard error of 0.8%. Only sketches are shuffled, and 'All'
-    is the union of those of the seasons.
+    Each sketch has 2 ** precision buckets; 14 gives a standard error of 0.8%. Only sketches are shuffled. They are
+    merged in two steps, so that no task takes in those of all the others, and 'All' is the union of the seasons.
     """
 
     def sketch(*names: str) -> Column:
         known = reduce(operator.and_, map(F.isnotnull, names))
         return F.hll_sketch_agg(F.when(known, F.xxhash64(*names)), precision)
 
+    def estimate(name: str) -> Column:
+        # Until a sketch has been merged with another, its estimate depends on the order in which it saw the rows.
+        return F.hll_sketch_estimate(F.hll_union(name, name)).alias(name)
+
+    counted = ("players", "matchups")
     return (
-        book.deliveries.groupBy("season")
+        book.deliveries.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("season", "lane")
         .agg(
             F.count("*").alias("delivery_rows"),
             reduce(F.hll_union, map(sketch, PLAYER_COLUMNS)).alias("players"),
@@ -36,10 +43,8 @@ def approx_distinct_players(book: Scorebook, *, precision: int = 14) -> DataFram
         )
         .withColumn("season", season_and_all())
         .groupBy("season")
-        .agg(
-            F.sum("delivery_rows").alias("delivery_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("players", "matchups")),
-        )
+        .agg(F.sum("delivery_rows").alias("delivery_rows"), *(F.hll_union_agg(name).alias(name) for name in counted))
+        .select("season", "delivery_rows", *map(estimate, counted))
     )
 
 

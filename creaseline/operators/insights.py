@@ -43,7 +43,7 @@ def death_economy_effect(book: Scorebook, *, cut: float = 9.29) -> DataFrame:
     """Show how much more often sides win when they concede less than `cut` runs an over at the death."""
     below, above = "below", "at_or_above"
     efforts = (
-        book.overs.where(in_phase("death") & F.isnotnull("bowling_team"))
+        book.innings.where(in_phase("death") & F.isnotnull("bowling_team"))
         .groupBy("match_id", "bowling_team")
         .agg(*sums("runs_conceded", "legal_balls"), side_won("bowling_team").alias("won"))
         .where(F.col("legal_balls") > 0)
@@ -64,7 +64,7 @@ def headline_insights(book: Scorebook, *, after_year: int = 2016, min_meetings:
     field_first = book.matches.where(recent).agg(percent_where(chose_to("field")))
 
     winners, others = (F.avg(F.when(F.col("outcome") == outcome, F.col("runs"))) for outcome in ("win", "loss"))
-    powerplay_gap = runs_and_outcome(book.overs.where(in_phase("powerplay")), INNINGS).agg(winners - others)
+    powerplay_gap = runs_and_outcome(book.innings.where(in_phase("powerplay")), INNINGS).agg(winners - others)
 
     lopsided = (
         head_to_head(book)

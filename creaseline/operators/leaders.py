@@ -20,13 +20,13 @@ def season_top_scorer(book: Scorebook) -> DataFrame:
 
 def season_top_wicket_taker(book: Scorebook) -> DataFrame:
     """Find each season's leading wicket taker."""
-    bowlers = book.overs.groupBy("season", "bowler").agg(F.sum("bowler_wickets").alias("wickets"))
+    bowlers = book.bowling.groupBy("season", "bowler").agg(F.sum("bowler_wickets").alias("wickets"))
     return first_per_group(bowlers, ["season"], highest("wickets", "bowler"))
 
 
 def all_time_leaders(book: Scorebook, *, top_n: int = 15) -> DataFrame:
     """List the highest run scorers, with the team they scored most for, and the highest wicket takers."""
-    bowlers = totals(book.overs, ["bowler"], "bowler_wickets").toDF("player", "total")
+    bowlers = totals(book.bowling, ["bowler"], "bowler_wickets").toDF("player", "total")
     runs = top(runs_and_main_team(book.batting), top_n, "total", "player").withColumn("board", F.lit("runs"))
     wickets = top(bowlers, top_n, "total", "player").withColumn("board", F.lit("wickets"))
     place = F.row_number().over(Window.partitionBy("board").orderBy(*highest("total", "player")))
@@ -48,7 +48,7 @@ def phase_heatmaps(book: Scorebook, *, top_n: int = 20) -> DataFrame:
         )
     )
     bowlers = (
-        book.overs.where(F.isnotnull("bowler"))
+        book.bowling.where(F.isnotnull("bowler"))
         .groupBy(F.lit("economy").alias("metric"), F.col("bowler").alias("player"))
         .agg(F.sum("legal_balls").alias("balls"), *(or_zero(phase_economy(phase)).alias(phase) for phase in PHASES))
     )

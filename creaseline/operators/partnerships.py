@@ -74,7 +74,7 @@ def first_wicket_impact(book: Scorebook) -> DataFrame:
     """
     wicket_over = F.col("wicket_over")
     innings = (
-        book.overs.groupBy(*INNINGS, "batting_team")
+        book.balls.groupBy(*INNINGS, "batting_team")
         .agg(
             F.sum("total_runs").alias("runs"),
             F.min(F.when(F.col("all_wickets") > 0, F.col("over_number"))).alias("wicket_over"),

@@ -27,10 +27,14 @@ RADAR_AXES = {
 }
 
 
+def _careers(book: Scorebook) -> DataFrame:
+    measures = ["balls_faced", "legal_balls", "boundary_runs", *by_phase("batsman_runs", "balls_faced", "legal_balls")]
+    return with_outs(career_totals(named_batsmen(book), *measures), book)
+
+
 def batting_summary(book: Scorebook) -> DataFrame:
     """Build each named batsman's career card for comparing players. Only legal balls count as balls."""
-    measures = ["legal_balls", "boundary_runs", *by_phase("batsman_runs", "legal_balls")]
-    return with_outs(career_totals(named_batsmen(book), *measures), book).select(
+    return book.shared(_careers).select(
         "batsman",
         "matches",
         F.col("batsman_runs").alias("runs"),
@@ -52,8 +56,7 @@ def batting_summary(book: Scorebook) -> DataFrame:
 
 def batsman_profile(book: Scorebook) -> DataFrame:
     """Give the batting page's figures. Unlike the card, it counts no-balls as faced and shows a missing rate as 0."""
-    measures = ["balls_faced", *by_phase("batsman_runs", "balls_faced")]
-    return with_outs(career_totals(named_batsmen(book), *measures), book).select(
+    return book.shared(_careers).select(
         "batsman",
         "matches",
         F.col("batsman_runs").alias("runs"),
@@ -101,7 +104,7 @@ def radar_comparison(book: Scorebook, *, players: Sequence[str] = (), min_inning
 def bowling_summary(book: Scorebook) -> DataFrame:
     """Build each named bowler's career card for comparing players."""
     return (
-        book.overs.where(F.isnotnull("bowler"))
+        book.balls.where(F.isnotnull("bowler"))
         .groupBy("bowler")
         .agg(
             F.count_distinct("match_id").alias("matches"),
@@ -129,7 +132,7 @@ def bowler_profile(book: Scorebook) -> DataFrame:
         for name in ("runs_conceded", "legal_balls")
     }
     by_match = (
-        book.overs.where(F.isnotnull("bowler"))
+        book.balls.where(F.isnotnull("bowler"))
         .groupBy("bowler", "season", "match_id")
         .agg(*sums(*overall), *(total.alias(name) for name, total in phase_totals.items()))
     )

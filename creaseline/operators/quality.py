@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.scorebook import Scorebook
@@ -14,7 +14,7 @@ from creaseline.sources.schemas import DELIVERIES, MATCH_TEAM_COLUMNS, MATCHES,
 def data_quality_report(book: Scorebook, *, worst_columns: int = 10) -> DataFrame:
     """Profile the stored tables: their shape, date range, distinct teams and players, and the emptiest columns."""
     matches, deliveries = book.matches, book.deliveries
-    dates = [_fact("first_date", date=F.min("match_date")), _fact("last_date", date=F.max("match_date"))]
+    dates = [_fact("first_date", date="min(match_date)"), _fact("last_date", date="max(match_date)")]
     return (
         _profile(matches, MATCHES, worst_columns, dates)
         .union(_distinct_names(matches, MATCHES, "teams", MATCH_TEAM_COLUMNS))
@@ -23,27 +23,26 @@ def data_quality_report(book: Scorebook, *, worst_columns: int = 10) -> DataFram
     )
 
 
-def _fact(metric: str, count: Column | int | None = None, date: Column | None = None, column: str = "") -> Column:
-    return F.struct(
-        F.lit(metric).alias("metric"),
-        F.lit(column).alias("column_name"),
-        F.lit(count).cast("bigint").alias("count_value"),
-        F.lit(date).cast("date").alias("date_value"),
-    )
+def _fact(metric: str, count: str = "NULL", date: str = "NULL", column: str = "''") -> str:
+    """A row of the report as a struct, from the SQL expressions of its values."""
+    values = f"bigint({count}) AS count_value, date({date}) AS date_value"
+    return f"struct('{metric}' AS metric, {column} AS column_name, {values})"
 
 
-def _profile(table: DataFrame, name: str, worst_columns: int, more_facts: Sequence[Column] = ()) -> DataFrame:
+def _profile(table: DataFrame, name: str, worst_columns: int, more_facts: Sequence[str] = ()) -> DataFrame:
     """The shape and the null counts of a table, from a single pass."""
-    rows = F.count("*")
-    by_filled = [
-        F.struct(F.count(F.col(f"`{column}`")).alias("filled"), F.lit(column).alias("name")) for column in table.columns
-    ]
-    emptiest = F.slice(F.sort_array(F.array(*by_filled)), 1, worst_columns)
-    nulls = F.transform(emptiest, lambda column: _fact("nulls", rows - column["filled"], column=column["name"]))
-    shape = F.array(_fact("rows", rows), _fact("columns", len(table.columns)), *more_facts)
-    return table.agg(F.concat(shape, nulls).alias("facts")).select(F.lit(name).alias("table_name"), F.inline("facts"))
+    shape = [_fact("rows", "count(*)"), _fact("columns", str(len(table.columns))), *more_facts]
+    counted = table.agg(
+        F.expr(f"array({', '.join(shape)}) AS shape"),
+        F.expr(f"array({', '.join(f'count(`{column}`)' for column in table.columns)}) AS filled"),
+        F.lit(table.columns).alias("name"),
+        F.count("*").alias("row_count"),
+    )
+    emptiest = f"slice(sort_array(arrays_zip(filled, name)), 1, {worst_columns})"
+    nulls = f"transform({emptiest}, it -> {_fact('nulls', 'row_count - it.filled', column='it.name')})"
+    return counted.selectExpr(f"'{name}' AS table_name", f"inline(shape || {nulls})")
 
 
 def _distinct_names(table: DataFrame, name: str, metric: str, columns: Sequence[str]) -> DataFrame:
     names = table.select(F.explode(F.array(*columns)).alias("name"))
-    return names.agg(_fact(metric, F.count_distinct("name")).alias("fact")).select(F.lit(name), "fact.*")
+    return names.selectExpr(f"{_fact(metric, 'count(DISTINCT name)')} AS fact").select(F.lit(name), "fact.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.scorebook import Scorebook
@@ -17,8 +17,8 @@ def team_strength_ratings(book: Scorebook, *, iterations: int = 20) -> DataFrame
     This is the minorise-maximise update of Hunter (2004). Every team is also given one win and one loss against a
     side of strength 1, which keeps the strengths of unbeaten and winless teams finite and positive.
 
-    The iterations never touch the matches, only one row per team and opponent. Each row carries the strengths of
-    both, so an iteration is a single shuffle with no join.
+    The iterations never touch the matches, only one row per team and opponent, however often the two met. Each row
+    carries the opponent's strength, so an iteration is a single shuffle with no join.
     """
     if iterations < 0:
         raise ValueError("iterations must not be negative")
@@ -39,15 +39,8 @@ def team_strength_ratings(book: Scorebook, *, iterations: int = 20) -> DataFrame
 
 def _refine(pairings: DataFrame) -> DataFrame:
     """Work out each team's new strength, and hand it to its opponents by turning its rows around."""
-    team = Window.partitionBy("team")
-    own = F.col("strength")
-    known = pairings.withColumn("strength", F.max(F.when(F.col("matches") > 0, F.col("opponent_strength"))).over(team))
-    exposure = 2 / (own + 1) + F.sum(F.col("met") / (own + F.col("opponent_strength"))).over(team)
-    return known.select(
-        F.col("opponent").alias("team"),
-        F.col("team").alias("opponent"),
-        "met",
-        "matches",
-        "wins",
-        ((F.sum("wins").over(team) + 1) / exposure).alias("opponent_strength"),
-    )
+    by_team = "OVER (PARTITION BY team)"
+    known = pairings.selectExpr("*", f"max(if(matches > 0, opponent_strength, NULL)) {by_team} AS strength")
+    exposure = f"2 / (strength + 1) + sum(met / (strength + opponent_strength)) {by_team}"
+    refined = f"(sum(wins) {by_team} + 1) / ({exposure}) AS opponent_strength"
+    return known.selectExpr("opponent AS team", "team AS opponent", "met", "matches", "wins", refined)

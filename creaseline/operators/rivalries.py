@@ -80,7 +80,7 @@ def rivalry_summary(book: Scorebook) -> DataFrame:
     def first_innings(team: Column) -> Column:
         return F.sum(F.when(F.col("batting_team") == team, F.col("total_runs")))
 
-    first_totals = totals(book.overs.where(F.col("inning") == 1), ["match_id", "batting_team"], "total_runs")
+    first_totals = totals(book.innings.where(F.col("inning") == 1), ["match_id", "batting_team"], "total_runs")
     return (
         _meetings(book)
         .join(first_totals, "match_id", "left")

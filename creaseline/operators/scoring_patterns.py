@@ -12,16 +12,16 @@ from creaseline.functions.numbers import sum_where, variance
 from creaseline.scorebook import Scorebook
 
 
-def runs_and_outcome(overs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def runs_and_outcome(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `runs` per batting team and key, with `outcome` 'win' if that team won the match and else 'loss'."""
     outcome = F.when(side_won("batting_team"), "win").otherwise("loss")
-    return overs.groupBy(*keys, "batting_team").agg(F.sum("total_runs").alias("runs"), outcome.alias("outcome"))
+    return rows.groupBy(*keys, "batting_team").agg(F.sum("total_runs").alias("runs"), outcome.alias("outcome"))
 
 
 def powerplay_by_outcome(book: Scorebook) -> DataFrame:
     """Compare the powerplay scores of winning and losing sides in each season: mean, range and spread."""
     return (
-        runs_and_outcome(book.overs.where(in_phase("powerplay")), [*INNINGS, "season"])
+        runs_and_outcome(book.innings.where(in_phase("powerplay")), [*INNINGS, "season"])
         .groupBy("season", "outcome")
         .agg(
             F.avg("runs").alias("avg_powerplay_runs"),
@@ -40,14 +40,14 @@ def _mean_over(overs: DataFrame) -> DataFrame:
 
 def run_rate_by_over(book: Scorebook) -> DataFrame:
     """Compare the runs of winning and losing sides in each over. A super over adds to its side's first over."""
-    return _mean_over(runs_and_outcome(book.overs, ["match_id", "season", "over_number"]))
+    return _mean_over(runs_and_outcome(book.balls, ["match_id", "season", "over_number"]))
 
 
 def run_rate_by_result(book: Scorebook) -> DataFrame:
     """Compare named sides' runs in each over by the match table's winner, not by the copy that the balls carry."""
     outcome = F.when(F.col("batting_team") == F.col("winner"), "win").otherwise("loss")
     return _mean_over(
-        book.overs.where(F.isnotnull("batting_team"))
+        book.balls.where(F.isnotnull("batting_team"))
         .groupBy("match_id", "over_number", "batting_team")
         .agg(F.sum("total_runs").alias("runs"))
         .join(book.matches.select("match_id", "winner"), "match_id", "left")
@@ -72,5 +72,5 @@ def usual_powerplays(powerplays: DataFrame) -> DataFrame:
 
 def team_powerplay_averages(book: Scorebook) -> DataFrame:
     """Give each team's usual powerplay: its mean score and the mean number of wickets it loses."""
-    overs = book.overs.where(in_phase("powerplay") & F.isnotnull("batting_team"))
-    return usual_powerplays(overs.groupBy(*INNINGS, "batting_team").agg(*powerplay_position()))
+    early = book.innings.where(in_phase("powerplay") & F.isnotnull("batting_team"))
+    return usual_powerplays(early.groupBy(*INNINGS, "batting_team").agg(*powerplay_position()))

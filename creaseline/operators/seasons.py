@@ -16,7 +16,7 @@ def season_overview(book: Scorebook) -> DataFrame:
     measures = ("total_runs", "sixes", "boundary_runs", "all_wickets")
     side = ["season", *INNINGS, "batting_team"]
     play = (
-        totals(totals(book.overs, side, *measures).withColumn("season", season_and_all()), side, *measures)
+        totals(totals(book.innings, side, *measures).withColumn("season", season_and_all()), side, *measures)
         .groupBy("season")
         .agg(
             *sums(*measures),
@@ -54,6 +54,6 @@ def selector_lists(book: Scorebook) -> DataFrame:
         "stack(4, 'season', season, 'team', team1, 'team', team2, 'venue', venue) AS (list_name, entry)"
     )
     batsmen = book.batting.select("batsman").distinct().select(F.lit("batsman"), "batsman")
-    bowlers = book.overs.select("bowler").distinct().select(F.lit("bowler"), "bowler")
+    bowlers = book.deliveries.select("bowler").distinct().select(F.lit("bowler"), "bowler")
     entries = from_matches.distinct().union(batsmen).union(bowlers).where(F.isnotnull("entry"))
     return numbered(entries, ["list_name"], [F.asc("entry")], "place")

@@ -11,7 +11,9 @@ WITH legal AS (
 ), streaks AS (
     SELECT *, n - 1 - coalesce(max(n) FILTER (total_runs <> 0) OVER earlier, 0) AS streak
     FROM counted
-    WINDOW earlier AS (PARTITION BY match_id, inning, bowler ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY match_id, inning, bowler ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT bowler, avg(streak) FILTER (credited) AS avg_dots_before_wicket, count(*) FILTER (credited) AS wickets,
     100 * count(*) FILTER (total_runs = 0) / count(*) AS dot_ball_pct, count(*) AS balls

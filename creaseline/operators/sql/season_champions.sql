@@ -6,7 +6,8 @@ WITH finals AS (
         row_number() OVER (PARTITION BY season ORDER BY match_date DESC NULLS FIRST, match_id DESC) = 1
     )
 )
-SELECT season, winner AS champion, count(*) AS titles, (sum(count(*)) OVER (PARTITION BY winner))::BIGINT AS total_titles
+SELECT season, winner AS champion, count(*) AS titles,
+    (sum(count(*)) OVER (PARTITION BY winner))::BIGINT AS total_titles
 FROM finals
 WHERE season IS NOT NULL
 GROUP BY season, winner

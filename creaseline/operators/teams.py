@@ -30,7 +30,7 @@ def _named_sides(book: Scorebook) -> DataFrame:
 def team_season_change(book: Scorebook) -> DataFrame:
     """Track each team's win rate, scoring rate and wicket taking, and their change since its previous season."""
     measures = ("total_runs", "legal_balls", "bowler_wickets")
-    fixtures = totals(book.overs, ["season", "batting_team", "bowling_team"], *measures)
+    fixtures = totals(book.innings, ["season", "batting_team", "bowling_team"], *measures)
     to_each_side = """stack(2,
         batting_team, total_runs, legal_balls, NULL,
         bowling_team, NULL, NULL, bowler_wickets

@@ -26,7 +26,7 @@ def averages_by_venue(matches: DataFrame, runs: DataFrame) -> DataFrame:
 
 def venue_averages(book: Scorebook) -> DataFrame:
     """Give every named venue's number of matches and mean first-innings total, which is null if no ball is stored."""
-    return averages_by_venue(book.matches, book.overs)
+    return averages_by_venue(book.matches, book.innings)
 
 
 def venue_analysis(book: Scorebook, *, min_matches: int = 10) -> DataFrame:
@@ -48,7 +48,7 @@ def _venue_figures(book: Scorebook, combined: Sequence[str]) -> DataFrame:
     by_winner = F.col("batting_team") == F.col("winner")
     kinds = {"first": F.col("inning") == 1, "winning": by_winner, "second": F.col("inning") == 2}
     per_match = (
-        book.matches.join(totals(book.overs, [*INNINGS, "batting_team"], "total_runs"), "match_id", "left")
+        book.matches.join(totals(book.innings, [*INNINGS, "batting_team"], "total_runs"), "match_id", "left")
         .groupBy("match_id", "venue")
         .agg(
             *(F.greatest(F.count_if(of_kind), F.lit(1)).alias(f"{kind}_totals") for kind, of_kind in kinds.items()),

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from functools import cached_property
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.functions.cricket import ALL_SEASONS, INNINGS
+from creaseline.functions.cricket import ALL_SEASONS, INNINGS, PHASES, in_phase
 from creaseline.functions.measures import by_phase, with_measures
-from creaseline.functions.numbers import totals
+from creaseline.functions.numbers import first_match, totals
 from creaseline.sources.raw import read_lookup
 from creaseline.sources.schemas import DELIVERIES, HOME_CITIES, MATCHES
 from creaseline.sources.scratch import materialize
@@ -31,21 +31,26 @@ BATTING_MEASURES = (
     "boundary_runs",
     *by_phase("batsman_runs", "balls_faced", "legal_balls"),
 )
-OVER_KEYS = (*INNINGS, "over_number", "bowler", "season", "batting_team", "bowling_team", "match_winner")
-OVER_MEASURES = (
+BOWLING_KEYS = ("bowler", "season", "over_number")
+BOWLING_MEASURES = (
     "recorded_balls",
     "legal_balls",
     "wide_balls",
     "noballs",
     "scoreless_balls",
-    "dot_balls",
+    "runs_conceded",
+    "all_wickets",
+    "bowler_wickets",
+)
+INNINGS_KEYS = (*INNINGS, "over_number", "season", "batting_team", "bowling_team", "match_winner")
+INNINGS_MEASURES = (
+    "legal_balls",
     "total_runs",
     "runs_conceded",
     "sixes",
     "boundary_runs",
     "all_wickets",
     "bowler_wickets",
-    "bowler_wickets_any_case",
 )
 DISMISSAL_COLUMNS = (
     "season",
@@ -58,14 +63,18 @@ DISMISSAL_COLUMNS = (
     "bowler_wickets_any_case",
 )
 
+_FLAGGED = "is_wicket = 1"
+_SOMEONE_OUT = "player_dismissed IS NOT NULL"
+
 
 class Scorebook:
     """The input of every analysis. Tables are opened when an analysis first asks for them.
 
-    `batting` and `overs` hold key columns and additive measures, and analyses only ever sum them. For a single
-    analysis they are plain views of the ball table, so Spark reads just the columns needed. A job that runs many
-    analyses asks for `with_rollups()`, and then each is summed once into a table a fraction of the size. The few
-    balls with a dismissal are then set aside once too.
+    `batting`, `bowling` and `innings` hold key columns and additive measures. Analyses only ever sum them, and use
+    their over_number only to tell the phase. For a single analysis they are plain views of the ball table, so Spark
+    reads just the columns needed. A job that runs many analyses asks for `with_rollups()`, and then each is summed
+    once into a table with a small fraction of the rows. A rollup by single overs would cost more than it saves, so
+    the analyses that go by overs read `balls`.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame], *, rollups: bool = False):
@@ -98,7 +107,7 @@ class Scorebook:
         return self if season == ALL_SEASONS else Scorebook(open_table, rollups=self._rollups)
 
     def with_rollups(self) -> Scorebook:
-        """The same scorebook, with `batting`, `overs` and the dismissals worked out once for all analyses."""
+        """The same scorebook, with its subtotals and all else that is `shared` written down once for all analyses."""
         return self if self._rollups else Scorebook(self._open_table, rollups=True)
 
     def once(self, compute: Callable[..., Result], *arguments: Hashable) -> Result:
@@ -109,6 +118,10 @@ class Scorebook:
                 self._results[call] = compute(self, *arguments)
             return self._results[call]
 
+    def shared(self, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        """`build(self, *arguments)`, for rows that several analyses start from. With rollups they are written down."""
+        return self.once(_written_down, build, *arguments) if self._rollups else build(self, *arguments)
+
     def create_views(self) -> None:
         """Offer the tables to Spark SQL as the views `matches`, `deliveries` and `balls`, which adds the measures.
 
@@ -142,25 +155,34 @@ class Scorebook:
     @property
     def wickets(self) -> DataFrame:
         """DISMISSAL_COLUMNS of the balls that are flagged as a wicket."""
-        return self._dismissals().where(F.col("is_wicket") == 1)
+        return self._dismissals_where(_FLAGGED)
 
     @property
     def outs(self) -> DataFrame:
         """DISMISSAL_COLUMNS of the balls that name a dismissed player, whatever their flag says."""
-        return self._dismissals().where(F.isnotnull("player_dismissed"))
-
-    def _dismissals(self) -> DataFrame:
-        return self.once(_dismissal_table) if self._rollups else self.balls.selectExpr(*DISMISSAL_COLUMNS)
+        return self._dismissals_where(_SOMEONE_OUT)
 
     @property
     def batting(self) -> DataFrame:
         """BATTING_MEASURES, to be summed by any of BATTING_KEYS."""
-        return self.once(_batting_rollup) if self._rollups else self.balls.selectExpr(*BATTING_KEYS, *BATTING_MEASURES)
+        return self._subtotals(BATTING_KEYS, BATTING_MEASURES)
+
+    @property
+    def bowling(self) -> DataFrame:
+        """BOWLING_MEASURES, to be summed by any of BOWLING_KEYS."""
+        return self._subtotals(BOWLING_KEYS, BOWLING_MEASURES)
 
     @property
-    def overs(self) -> DataFrame:
-        """OVER_MEASURES, to be summed by any of OVER_KEYS."""
-        return self.once(_over_rollup) if self._rollups else self.balls.selectExpr(*OVER_KEYS, *OVER_MEASURES)
+    def innings(self) -> DataFrame:
+        """INNINGS_MEASURES, to be summed by any of INNINGS_KEYS."""
+        return self._subtotals(INNINGS_KEYS, INNINGS_MEASURES)
+
+    def _dismissals_where(self, condition: str) -> DataFrame:
+        rows = self.shared(_dismissals) if self._rollups else self.balls.selectExpr(*DISMISSAL_COLUMNS)
+        return rows.where(condition)
+
+    def _subtotals(self, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
+        return self.shared(_rollup, keys, measures) if self._rollups else self.balls.selectExpr(*keys, *measures)
 
     @property
     def sides(self) -> DataFrame:
@@ -175,13 +197,15 @@ class Scorebook:
         return self.matches.selectExpr("*", both_sides).selectExpr("*", "coalesce(team = winner, false) AS won")
 
 
-def _batting_rollup(book: Scorebook) -> DataFrame:
-    return materialize(totals(book.balls, BATTING_KEYS, *BATTING_MEASURES))
+def _written_down(book: Scorebook, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+    return materialize(build(book, *arguments))
 
 
-def _over_rollup(book: Scorebook) -> DataFrame:
-    return materialize(totals(book.balls, OVER_KEYS, *OVER_MEASURES))
+def _rollup(book: Scorebook, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The sums by the keys, with all overs of a phase under the number of its first."""
+    phase_start = first_match((in_phase(phase), first) for phase, (first, _) in PHASES.items())
+    return totals(book.balls.withColumn("over_number", phase_start), keys, *measures)
 
 
-def _dismissal_table(book: Scorebook) -> DataFrame:
-    return materialize(book.balls.where("is_wicket = 1 OR player_dismissed IS NOT NULL").selectExpr(*DISMISSAL_COLUMNS))
+def _dismissals(book: Scorebook) -> DataFrame:
+    return book.balls.where(f"{_FLAGGED} OR {_SOMEONE_OUT}").selectExpr(*DISMISSAL_COLUMNS)

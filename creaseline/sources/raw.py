@@ -18,6 +18,7 @@ from creaseline.sources.schemas import (
     RAW_DELIVERIES,
     RAW_MATCHES,
     column_names,
+    column_types,
 )
 
 # The customary file names of the two inputs, accepted beside `<table>.parquet` and `<table>.csv`.
@@ -44,7 +45,7 @@ def read_raw_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The match lines: `line_id` and `match_id` as BIGINT, and all else as text under the store's column names."""
     path = input_path(spark, folder, RAW_MATCHES)
     lines = _in_file_order(_read_csv(spark, path)) if path.endswith(".csv") else spark.read.parquet(path)
-    return _typed(_renamed(lines, MATCH_SYNONYMS | MATCH_STORE_NAMES, path))
+    return _in_schema(_renamed(lines, MATCH_SYNONYMS | MATCH_STORE_NAMES, path), RAW_MATCHES)
 
 
 def read_raw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +56,7 @@ def read_raw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     lines = _renamed(lines, BALL_SYNONYMS | BALL_STORE_NAMES, path)
     if _extra_type_holds_runs(lines, is_csv):
         lines = lines.withColumnRenamed("extra_type", "extra_runs")
-    return _typed(lines)
+    return _in_schema(lines, RAW_DELIVERIES)
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -93,10 +94,12 @@ def _extra_type_holds_runs(lines: DataFrame, is_csv: bool) -> bool:
     return filled.where(~is_number(F.col("extra_type"))).isEmpty() and not filled.isEmpty()
 
 
-def _typed(lines: DataFrame) -> DataFrame:
-    match_id = F.col("match_id")
+def _in_schema(lines: DataFrame, table: str) -> DataFrame:
+    """Those columns of the stated schema that the input has, in their stated types. Unnumbered lines are numbered."""
     if not isinstance(lines.schema["match_id"].dataType, IntegralType):
-        match_id = identifier(match_id.cast("string"))
-    line_id = F.col("line_id") if "line_id" in lines.columns else F.monotonically_increasing_id()
-    text = {name: F.col(f"`{name}`").cast("string") for name, data_type in lines.dtypes if data_type != "string"}
-    return lines.withColumns({**text, "line_id": line_id.cast("bigint"), "match_id": match_id.cast("bigint")})
+        lines = lines.withColumn("match_id", identifier(F.col("match_id").cast("string")))
+    if "line_id" not in lines.columns:
+        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    given = set(lines.columns)
+    stated = column_types(table).items()
+    return lines.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in stated if name in given))

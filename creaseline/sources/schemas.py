@@ -25,6 +25,20 @@ SCHEMAS = {
         is_wicket INT, dismissal_kind STRING, player_dismissed STRING, fielder STRING,
         season STRING, venue STRING, match_winner STRING, batsman_hand STRING
     """,
+    # The raw lines under the store's column names. An input needs a match id, and may lack any other column.
+    RAW_MATCHES: """
+        line_id BIGINT, match_id BIGINT, season STRING, match_date STRING, team1 STRING, team2 STRING, venue STRING,
+        city STRING, toss_winner STRING, toss_decision STRING, winner STRING, result_type STRING, result_margin STRING,
+        player_of_match STRING, umpire1 STRING, umpire2 STRING, neutral_venue STRING, match_type STRING
+    """,
+    RAW_DELIVERIES: """
+        line_id BIGINT, match_id BIGINT, inning STRING, over_number STRING, ball STRING,
+        batting_team STRING, bowling_team STRING, batsman STRING, non_striker STRING, bowler STRING,
+        batsman_runs STRING, extra_runs STRING, total_runs STRING,
+        wide_runs STRING, noball_runs STRING, bye_runs STRING, legbye_runs STRING, penalty_runs STRING,
+        extra_type STRING, is_wicket STRING, dismissal_kind STRING, player_dismissed STRING, fielder STRING,
+        batsman_hand STRING
+    """,
     SOURCE_FILES: "file_id BIGINT, file_name STRING, file_kind STRING, received_at TIMESTAMP, csv_text STRING",
     BALL_FEED: """
         event_id BIGINT, match_id BIGINT, inning INT, over_number INT, ball INT, voided BOOLEAN,
@@ -65,7 +79,11 @@ MATCH_STORE_NAMES = {"match_date": ("date", "start_date"), "result_type": ("resu
 BALL_STORE_NAMES = {"over_number": ("over",), "bowling_team": ("fielding_team",), "extra_type": ("extras_type",)}
 
 
+def column_types(table: str) -> dict[str, str]:
+    """A table's columns in order, each with its type."""
+    return dict(column.split() for column in SCHEMAS[table].split(","))
+
+
 def column_names(table: str, of_type: str | None = None) -> list[str]:
     """A table's columns in order: all of them, or those of one type."""
-    columns = (column.split() for column in SCHEMAS[table].split(","))
-    return [name for name, data_type in columns if of_type in (None, data_type)]
+    return [name for name, data_type in column_types(table).items() if of_type in (None, data_type)]

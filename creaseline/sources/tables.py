@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,7 +84,7 @@ def files_holding(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[st
     return reader.schema(table.schema).parquet(*holding) if holding else table.limit(0), others
 
 
-def spread_out(rows: DataFrame, key: str) -> DataFrame:
+def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
     """Deal the rows of a small input over the cores ahead of costly work. Larger inputs are split by the scan."""
     spark, paths = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism

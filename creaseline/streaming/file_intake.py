@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,15 +16,16 @@ FILE_REGISTER = KeyedTable(
     "file_name STRING, files_received BIGINT, files_rejected BIGINT, current_file_id BIGINT, records BIGINT",
     keys=("file_name",),
 )
+ACCEPTED_FILES = KeyedTable("accepted_files", SCHEMAS[SOURCE_FILES], keys=("file_id",))
 REJECTED_FILES = KeyedTable("rejected_files", f"{SCHEMAS[SOURCE_FILES]}, reason STRING", keys=("file_id",))
 
 
 def follow_file_intake(
     files: DataFrame, folder: str, *, every: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep each name's current file in FILE_REGISTER, and set unusable files aside in REJECTED_FILES.
+    """Sort arriving files into ACCEPTED_FILES and REJECTED_FILES, and name each current one in FILE_REGISTER.
 
-    The current file is the accepted one that was received last. Spark's state holds a few numbers per name; no
+    A name's current file is the accepted one that was received last. Spark's state holds a few numbers per name; no
     file's text enters it.
     """
     accepted = F.col("status") == ACCEPTED
@@ -41,7 +42,20 @@ def follow_file_intake(
         )
     )
 
-    def keep(rows: DataFrame, table: KeyedTable) -> StreamingQuery:
-        return start_batches(rows, folder, table.name, lambda batch, number: table.upsert(batch, folder, number), every)
+    def update_register(changed: DataFrame, batch_id: int) -> None:
+        FILE_REGISTER.upsert(changed, folder, revision=batch_id)
 
-    return keep(register, FILE_REGISTER), keep(rejected_files(files), REJECTED_FILES)
+    def sort_files(batch: DataFrame, batch_id: int) -> None:
+        ACCEPTED_FILES.upsert(with_header(batch).where(accepted), folder, revision=batch_id)
+        REJECTED_FILES.upsert(rejected_files(batch), folder, revision=batch_id)
+
+    return (
+        start_batches(register, folder, FILE_REGISTER.name, update_register, every),
+        start_batches(files, folder, ACCEPTED_FILES.name, sort_files, every),
+    )
+
+
+def current_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each name's current file, whole, ready for `creaseline.operators.scorer_files`."""
+    current = FILE_REGISTER.read(spark, folder).select(F.col("current_file_id").alias("file_id"))
+    return ACCEPTED_FILES.read(spark, folder).join(current, "file_id", "left_semi")

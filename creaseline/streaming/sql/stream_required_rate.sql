@@ -6,7 +6,8 @@ WITH standing AS (
 ), targets AS (
     SELECT match_id, (sum(runs) + 1)::BIGINT AS target FROM standing WHERE inning = 1 GROUP BY match_id
 ), progress AS (
-    SELECT match_id, over_number, (sum(sum(runs)) OVER (PARTITION BY match_id ORDER BY over_number))::BIGINT AS runs_scored
+    SELECT match_id, over_number,
+        (sum(sum(runs)) OVER (PARTITION BY match_id ORDER BY over_number))::BIGINT AS runs_scored
     FROM standing
     WHERE inning = 2
     GROUP BY match_id, over_number

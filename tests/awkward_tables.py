@@ -15,10 +15,12 @@ PLAYERS = ["Ash", "Bo", "Cy O'Neil", "Éda", "ash", ' Dee, "Jr" ', ""]
 VENUES = ["Oval", "Park, Town", "oval", 'The "Kiln"']
 SEASONS = ["2014/15", "2015", "2016", "2017", "2021/22", "2023", "20x4"]
 KINDS = ["caught", "bowled", "caught and bowled", "LBW", "run out", "Run Out", "run out ", "stumped", "retired hurt"]
+EXTRAS = ["wide_runs", "noball_runs", "bye_runs", "legbye_runs", "penalty_runs"]
 NUMBERS = ["0", "1", "1", "2", " 4 ", "6.0", "-1", "007", "4.5", "+1", "1e1", "x", "", "1234567890", "\t1", "٣"]
 TYPED_TEAMS = ["Owls", " OWLS", "old  owls", "Old\u00a0Owls\t", "foxes", "Yaks\u2003XI", "ÉLANS", " "]
 TYPED_PLAYERS = ["AB de Wet", "a.b. o'neil", " éda\tšmit-øst ", "CY  LONG", "x2y", "123", "Ash\u00a0", "de wet", " "]
 ALIASES = {"owls": "Owls", "old owls": "Owls", "élans": "Élans"}
+HOMES = [("Owls", "Aton"), ("Owls", "Beeton"), ("Foxes", "Aton")]
 START = datetime(2025, 4, 1, 22, 30, tzinfo=timezone.utc)
 
 
@@ -61,7 +63,7 @@ def _balls(dice, match):
             bowler, pair = dice.maybe(PLAYERS[:3]), dice.sample(PLAYERS[:2] if over < 3 else PLAYERS, 2)
             for number in dice.choices(range(9), k=4):
                 runs, wicket = dice.choice([0, 0, 0, 0, 1, 1, 2, 4, 6, -1]), dice.maybe([0] * 7 + [1, 2], 0.02)
-                extras = {f"{kind}_runs": dice.mostly(0, [1, 4]) for kind in ("wide", "noball", "bye", "legbye", "penalty")}
+                extras = {name: dice.mostly(0, [1, 4]) for name in EXTRAS}
                 yield {
                     "match_id": match["match_id"],
                     "inning": inning,
@@ -143,14 +145,16 @@ def _csv_text(dice, kind):
         cells |= dict.fromkeys(["season", "season year", "year"], SEASONS)
         cells |= dict.fromkeys(["team1", "team2", "winner"], TYPED_TEAMS)
     else:
-        cells = dict.fromkeys(["inning", "batsman runs", "runs off bat", "total runs", "is wicket", "extra runs"], NUMBERS)
+        counts = ["inning", "batsman runs", "runs off bat", "total runs", "is wicket", "extra runs"]
+        cells = dict.fromkeys(counts, NUMBERS)
         cells |= dict.fromkeys(["over", "ball", "ball number"], ["0", "1", "2", "3", "4", "5", "-1"])
         cells |= dict.fromkeys(["batsman", "batter", "striker", "bowler"], TYPED_PLAYERS + PLAYERS)
         cells |= dict.fromkeys(["player dismissed", "wicket player dismissed", "wicket type"], ["Ash", "", "NA"])
         cells["extras type"] = dice.choice([["0", " 1 ", "2.5"], ["wides", "1"]])
     cells |= ids
     names = dice.sample(sorted(cells), dice.randrange(2, len(cells)))
-    header = [dice.choice([name.replace(" ", "_"), name.title(), f" {name.upper().replace(' ', '  ')} "]) for name in names]
+    spellings = ([name.replace(" ", "_"), name.title(), f" {name.upper().replace(' ', '  ')} "] for name in names)
+    header = list(map(dice.choice, spellings))
     records = [[dice.mostly(dice.choice(cells[name]), ["", "NA"]) for name in names] for _ in range(dice.randrange(6))]
     ragged = [dice.choice([record] * 5 + [record[:2], [*record, "spare"], []]) for record in records]
     text, line_end = io.StringIO(), dice.choice(["\n", "\r\n"])
@@ -195,5 +199,5 @@ def write_awkward_tables(folder, seed):
         ball_feed=dice.with_copies(_event(dice, event_id) for event_id in range(400)),
         upcoming_fixtures=[_fixture(dice, fixture_id) for fixture_id in range(80)],
         team_aliases=[{"alias_name": alias, "team": team} for alias, team in ALIASES.items()],
-        team_home_cities=[{"team": team, "city": city} for team, city in [("Owls", "Aton"), ("Owls", "Beeton"), ("Foxes", "Aton")]],
+        team_home_cities=[{"team": team, "city": city} for team, city in HOMES],
     )

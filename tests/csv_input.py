@@ -14,11 +14,12 @@ Match Id,Inning,Over,Ball,Batting Team,Fielding Team,Batter,Bowler,Batsman Runs,
 3,2,5,1,Foxes,Owls,AB de Wet,Zed,four, 2 ,byes,
 ,2,5,1,Foxes,Owls,Bo,Zed,1,1,,
 """
+ALIASES_CSV = "alias_name,team\nowls,Owls\nold owls,Owls\n"
 
 
 def csv_input(folder, matches=MATCHES_CSV, deliveries=DELIVERIES_CSV):
     folder.mkdir()
-    texts = {"matches": matches, "deliveries": deliveries, "team_aliases": "alias_name,team\nowls,Owls\nold owls,Owls\n"}
+    texts = {"matches": matches, "deliveries": deliveries, "team_aliases": ALIASES_CSV}
     for name, text in texts.items():
         if text is not None:
             (folder / f"{name}.csv").write_text(text, encoding="utf-8")

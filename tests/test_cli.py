@@ -29,7 +29,8 @@ def test_an_analysis_runs_on_a_freshly_built_store(awkward, tmp_path, capsys):
 def test_a_matrix_is_laid_out_wide(awkward, capsys):
     assert main(["run", "head_to_head", awkward, "--wide"]) == 0
     header = capsys.readouterr().out.splitlines()[1]
-    assert [name.strip() for name in header.strip("|").split("|")] == ["team_a", "Foxes", "Owls", "Yaks XI", "owls", "Élans"]
+    columns = [name.strip() for name in header.strip("|").split("|")]
+    assert columns == ["team_a", "Foxes", "Owls", "Yaks XI", "owls", "Élans"]
 
 
 def test_a_missing_table_is_a_plain_error(tmp_path, capsys):

@@ -5,8 +5,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from creaseline import Scorebook
+from creaseline.operators.estimates import approx_distinct_players
 from creaseline.queries import analyses
-from tests.support import read_rows
+from tests.support import assert_same_table, read_rows
+
+ROLES = ("batsman", "non_striker", "bowler", "player_dismissed", "fielder")
 
 
 @pytest.fixture(params=["league", "awkward"])
@@ -19,7 +23,7 @@ def test_distinct_counts_are_close(spark, folder):
     for ball in read_rows(folder, "deliveries"):
         for season in {ball["season"], "All"} - {None}:
             rows[season] += 1
-            players[season] |= {ball[role] for role in ("batsman", "non_striker", "bowler", "player_dismissed", "fielder")}
+            players[season] |= {ball[role] for role in ROLES}
             matchups[season].add((ball["batsman"], ball["bowler"]))
     estimates = analyses.approx_distinct_players(spark, folder).collect()
     assert {row.season: row.delivery_rows for row in estimates} == rows
@@ -28,6 +32,14 @@ def test_distinct_counts_are_close(spark, folder):
         assert row.matchups == pytest.approx(sum(None not in pair for pair in matchups[row.season]), rel=0.03)
 
 
+def test_repeats_order_and_partitioning_do_not_change_an_estimate(spark):
+    names = (f"concat('{role} ', id) AS {role}" for role in ROLES)
+    balls = spark.range(0, 30_000, numPartitions=1).selectExpr("'2024' AS season", *names)
+    jumbled = balls.union(balls.limit(500)).repartition(5, "bowler").sortWithinPartitions("batsman")
+    estimates = [approx_distinct_players(Scorebook.of(deliveries=rows)) for rows in (balls, jumbled)]
+    assert_same_table(*(rows.drop("delivery_rows") for rows in estimates))
+
+
 def test_percentiles_are_scores_of_nearly_the_right_rank(spark, folder):
     innings = defaultdict(Counter)
     for ball in read_rows(folder, "deliveries"):
@@ -40,4 +52,5 @@ def test_percentiles_are_scores_of_nearly_the_right_rank(spark, folder):
         assert row.p50 <= row.p75 <= row.p90 <= row.p99
         for share, estimate in zip((0.5, 0.75, 0.9, 0.99), row[2:]):
             assert estimate in scores
-            assert bisect_left(scores, estimate) + 1 - slack <= share * row.innings <= bisect_right(scores, estimate) + slack
+            first, last = bisect_left(scores, estimate) + 1, bisect_right(scores, estimate)
+            assert first - slack <= share * row.innings <= last + slack

@@ -107,7 +107,8 @@ def test_a_constant_feature_does_not_upset_the_regressions(spark):
     ]
     matches = [match(match_id, venue="Oval", winner=["Owls", "Foxes"][match_id % 7 < 3]) for match_id in range(60)]
     book = scorebook(spark, deliveries=balls, cricket_matches=matches)
-    assert all(row.predicted_score == pytest.approx(row.final_score, abs=1e-3) for row in score.score_predictor(book).collect())
+    scored = score.score_predictor(book).collect()
+    assert all(row.predicted_score == pytest.approx(row.final_score, abs=1e-3) for row in scored)
     coefficients = dict(tuples(win.win_factors(book).select("feature", "coefficient")))
     assert coefficients["venue_avg_score"] == 0 and coefficients["powerplay_score"] > 1
 
@@ -133,7 +134,8 @@ def test_fixture_scores(spark, folder, book):
 
     expected = []
     for fixture in read_rows(folder, "upcoming_fixtures"):
-        toss = {side: int(fixture[side] is not None and fixture[side] == fixture["toss_winner"]) for side in ("team_a", "team_b")}
+        toss_winner = fixture["toss_winner"]
+        toss = {side: int(toss_winner is not None and fixture[side] == toss_winner) for side in ("team_a", "team_b")}
         played, mean = venues.get(fixture["venue"], (0, None))
         features = [
             *usual.get(fixture["team_a"], (None, None)),
@@ -156,7 +158,8 @@ def test_kept_models_score_like_the_fit_they_came_from(spark, tiny, tmp_path):
     assert scores.where(scores.predicted_score != kept_score.score()).isEmpty()
 
     def chances(**options):
-        return dict(tuples(training.score_fixtures(spark, tiny, tiny, **options).select("fixture_id", "win_probability")))
+        scored = training.score_fixtures(spark, tiny, tiny, **options)
+        return dict(tuples(scored.select("fixture_id", "win_probability")))
 
     assert chances(models=models) == pytest.approx(chances(), abs=1e-6)
 

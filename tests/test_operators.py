@@ -58,7 +58,8 @@ def test_the_seventh_ball_of_an_over_shares_its_place_with_the_first_of_the_next
 
 
 def test_an_expensive_over_of_an_unknown_bowler_names_no_batsman(spark):
-    balls = [ball(1, 1, 6, bowler=None), ball(2, 1, 2), ball(2, 2, 3, batsman=None), ball(3, 1, 0, total_runs=9, bye_runs=9)]
+    byes = ball(3, 1, 0, total_runs=9, bye_runs=9)
+    balls = [ball(1, 1, 6, bowler=None), ball(2, 1, 2), ball(2, 2, 3, batsman=None), byes]
     overs = bowling.expensive_overs(scorebook(spark, deliveries=balls), top_n=2)
     assert_rows(overs, [(1, 1, 1, None, None, 6), (1, 1, 2, "Zed", None, 5)])
 
@@ -81,7 +82,8 @@ def test_dot_streaks_equal_a_walk_through_every_copy_of_every_ball(spark):
     for player, spell in spells.items():
         spell.sort()
         runs = [outcome[2] for outcome in spell]
-        after_dots = [sum(runs[at : at + 3]) for at in range(2, len(runs)) if runs[at] > 0 and runs[at - 2 : at] == [0, 0]]
+        starts = [at for at in range(2, len(runs)) if runs[at] > 0 and runs[at - 2 : at] == [0, 0]]
+        after_dots = [sum(runs[at : at + 3]) for at in starts]
         marks = "".join("." if scored == 0 else "r" for scored in runs)
         before_wickets = [at - len(marks[:at].rstrip(".")) for at, outcome in enumerate(spell) if outcome[3]]
         breakouts += [(player, len(after_dots), float(mean(after_dots)))] if after_dots else []
@@ -151,7 +153,8 @@ def test_a_streak_ends_with_the_listed_meetings(spark):
 
 def test_the_death_economy_cut_belongs_to_the_upper_band(spark):
     book = scorebook(spark, deliveries=[ball(16, runs=1, bowling_team="Owls"), ball(16, runs=2)])
-    assert_rows(insights.death_economy_effect(book, cut=12), [("below", 1, 100.0, 100.0), ("at_or_above", 1, 0.0, -100.0)])
+    bands = insights.death_economy_effect(book, cut=12)
+    assert_rows(bands, [("below", 1, 100.0, 100.0), ("at_or_above", 1, 0.0, -100.0)])
     assert_rows(insights.death_economy_effect(book, cut=6), [("at_or_above", 2, 50.0, None)])
 
 
@@ -169,7 +172,8 @@ def test_one_pair_or_team_gives_its_part_of_the_full_table(spark, awkward):
     everyone = matchups.batsman_head_to_head(book).where("player_a = 'Ash' AND player_b = 'Bo'")
     assert_rows(matchups.batsman_duel(book, player_a="Ash", player_b="Bo"), tuples(everyone))
     assert matchups.batsman_duel(book, player_a="Ash", player_b="Nobody").isEmpty()
-    assert_rows(rivalries.one_team_vs_all(book, team="Owls"), tuples(rivalries.team_vs_all(book).where("team = 'Owls'")))
+    grid_row = rivalries.team_vs_all(book).where("team = 'Owls'")
+    assert_rows(rivalries.one_team_vs_all(book, team="Owls"), tuples(grid_row))
 
 
 def test_a_scorebook_can_be_narrowed_to_a_season(spark, awkward):

@@ -111,7 +111,8 @@ def test_an_export_reads_back_unchanged(spark, awkward, tmp_path, name):
 
 def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path):
     # Names made up to trip a CSV writer.
-    names = ['a, "b"', " padded ", "two\nlines", "back\\slash", "#hash", "Šárka\u00a0Ø", "", "NA", "null", '""', "a\r\nb"]
+    names = ['a, "b"', " padded ", "two\nlines", "back\\slash", "#hash", "Šárka\u00a0Ø"]
+    names += ["", "NA", "null", '""', "a\r\nb"]
     output = str(tmp_path / "export")
     export_named_query(spark, write_tables(tmp_path / "old", deliveries=[ball()]), output, "season_runs")
     store = write_tables(tmp_path / "new", deliveries=[ball(runs=1, batsman=name, season=None) for name in names])

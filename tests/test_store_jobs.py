@@ -10,7 +10,7 @@ from creaseline.jobs import store
 from creaseline.operators.teams import home_away_by_city
 from creaseline.sources.tables import read_table
 from tests.csv_input import csv_input
-from tests.support import assert_rows, files_in, frame, match, session_settings, stop_before_writing, tuples
+from tests.support import assert_rows, ball, files_in, frame, match, session_settings, stop_before_writing, tuples
 
 
 def test_a_store_is_built_from_csv_files(spark, tmp_path):
@@ -112,6 +112,14 @@ def test_start_up_builds_again_after_a_stop_and_then_leaves_the_store_alone(spar
     assert files_in(target) == before
 
 
+def test_tables_that_spark_has_not_finished_writing_are_no_complete_store(spark, tmp_path):
+    for name, row in (("cricket_matches", match(1)), ("deliveries", ball())):
+        frame(spark, name, [row]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert store.is_complete(spark, str(tmp_path))
+    (tmp_path / "deliveries.parquet" / "_temporary").mkdir()
+    assert not store.is_complete(spark, str(tmp_path))
+
+
 def test_the_default_lookups_know_former_names_and_home_cities(spark, tmp_path):
     matches = "id,team1,team2,winner,city\n1,KINGS XI PUNJAB,delhi  daredevils,Kings XI Punjab,Mohali\n"
     source, target = csv_input(tmp_path / "raw", matches), str(tmp_path / "store")

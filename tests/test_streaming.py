@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from creaseline.jobs import live
-from creaseline.streaming.file_intake import REJECTED_FILES
+from creaseline.streaming.file_intake import REJECTED_FILES, current_files
 from creaseline.streaming.keyed_table import KeyedTable
 from creaseline.streaming.live_scores import CHASES, LIVE_BALLS, SCOREBOARD, follow_live_scores
 from creaseline.streaming.running import stream_table, wait_for
@@ -39,7 +39,8 @@ class Inbox:
 
 def event(event_id, inning=1, over_number=1, runs=0, **changes):
     place = {"match_id": 1, "inning": inning, "over_number": over_number, "ball": 1}
-    return {"event_id": event_id, **place, "voided": False, "bowled_at": NOON, "sent_at": NOON, "total_runs": runs, **changes}
+    times = {"bowled_at": NOON, "sent_at": NOON}
+    return {"event_id": event_id, **place, "voided": False, **times, "total_runs": runs, **changes}
 
 
 @pytest.mark.parametrize(("job", "table"), JOBS, ids=[job.__name__ for job, _ in JOBS])
@@ -68,6 +69,13 @@ def test_an_interrupted_run_in_shuffled_parts_equals_one_batch(spark, awkward, t
     assert_rows(job(spark, inbox.folder, output), expected)
 
 
+def test_a_missing_source_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
+    output = str(tmp_path / "live")
+    with pytest.raises(FileNotFoundError, match="ball_feed.parquet"):
+        live.stream_ball_upsert(spark, str(tmp_path / "inbox"), output)
+    assert live.stream_ball_upsert(spark, Inbox(tmp_path / "inbox", "ball_feed").folder, output).isEmpty()
+
+
 def test_corrections_and_withdrawals_reach_all_tables_while_the_stream_runs(spark, tmp_path):
     inbox, output = Inbox(tmp_path / "inbox", "ball_feed"), str(tmp_path / "live")
     query = follow_live_scores(stream_table(spark, inbox.folder, "ball_feed"), output, every="100 milliseconds")
@@ -127,3 +135,4 @@ def test_a_rejected_file_is_set_aside_and_displaces_nothing(spark, tmp_path):
     assert_rows(live.stream_file_intake(spark, inbox.folder, output), [("day1.csv", 4, 2, 1, 2)])
     rejected = REJECTED_FILES.read(spark, output).select("file_id", "csv_text", "reason")
     assert_rows(rejected, [(2, "game\n1", "no_match_id"), (3, None, "empty")])
+    assert_rows(current_files(spark, output).select("file_name", "csv_text"), [("day1.csv", "id\n1\n2")])
