@@ -45,6 +45,7 @@ JOBS = (
     training.train_score_model,
     training.find_batting_styles,
     training.score_fixtures,
+    live.stream_live_scores,
     live.stream_ball_upsert,
     live.stream_live_scoreboard,
     live.stream_required_rate,
@@ -76,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.local)
     try:
         result = _analyse(spark, options) if options.command == "run" else _call(options.function, spark, options)
-    except (AnalysisException, FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, OSError, ValueError) as problem:
         print(f"creaseline: {problem}", file=sys.stderr)
         return 1
     result.show(options.rows, truncate=False)

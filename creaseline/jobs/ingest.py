@@ -11,7 +11,7 @@ from creaseline.functions.cricket import INNINGS
 from creaseline.operators.scorer_files import BALL_FILES, MATCH_FILES, delivery_records, match_records, rejected_files
 from creaseline.sources.raw import read_lookup
 from creaseline.sources.schemas import SOURCE_FILES, TEAM_ALIASES
-from creaseline.sources.tables import read_table, spread_out, write_table
+from creaseline.sources.tables import read_table, write_table
 from creaseline.sources.versions import new_version
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def ingest_match_files(spark: SparkSession, source: str, output: str) -> DataFra
 def ingest_delivery_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Read ball files of differing layouts into `ingested_deliveries`; rejects go to `rejected_deliveries`."""
     files = read_table(spark, source, SOURCE_FILES)
-    return _publish(delivery_records(spread_out(files, "file_id"), BALL_COLUMNS), files, BALL_FILES, output)
+    return _publish(delivery_records(files, BALL_COLUMNS), files, BALL_FILES, output)
 
 
 def _publish(records: DataFrame, files: DataFrame, kind: str, output: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The streaming jobs, from folder to folder.
 
 Each works through what has arrived in the source folder since its last run, and returns its table. With `every`,
-such as '10 seconds', it keeps running instead.
+such as '10 seconds', it keeps running instead. Every job needs an output folder of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ LIVE_TABLES = (
 )
 
 
+def stream_live_scores(spark: SparkSession, source: str, output: str, *, every: str | None = None) -> DataFrame:
+    """Keep the ball table, the scoreboard and the chases from one pass over the live feed; give the scoreboard."""
+    wait_for(follow_live_scores(stream_table(spark, source, BALL_FEED), output, every=every))
+    return SCOREBOARD.read(spark, output)
+
+
 def stream_ball_upsert(spark: SparkSession, source: str, output: str, *, every: str | None = None) -> DataFrame:
     """Keep a ball table up to date from the live feed, applying corrections and withdrawals."""
     wait_for(follow_live_scores(stream_table(spark, source, BALL_FEED), output, summaries=[], every=every))

@@ -25,8 +25,8 @@ from creaseline.scorebook import Scorebook
 from creaseline.sources.raw import read_lookup, read_raw_deliveries, read_raw_matches
 from creaseline.sources.schemas import BALL_TEAM_COLUMNS, DELIVERIES, MATCHES, SOURCE_FILES, TEAM_ALIASES, column_names
 from creaseline.sources.scratch import materialize
-from creaseline.sources.tables import files_holding, read_table, spread_out, write_table
-from creaseline.sources.versions import new_version
+from creaseline.sources.tables import files_holding, read_table, write_table
+from creaseline.sources.versions import revised_version
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,14 @@ class Drop:
     rescored: DataFrame
 
 
-def upsert_matches(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
+def upsert_matches(
+    spark: SparkSession, source: str, store: str, output: str | None = None, *, date_format: str | None = None
+) -> DataFrame:
     """Add the drop's new matches and replace its corrected ones; list each match as inserted, updated or kept."""
-    stored = read_table(spark, store, MATCHES)
-    drop = materialize(clean_matches(read_raw_matches(spark, source), read_lookup(spark, source, TEAM_ALIASES)))
-    with new_version(spark, output or store) as version:
+    lines, aliases = read_raw_matches(spark, source), read_lookup(spark, source, TEAM_ALIASES)
+    drop = materialize(clean_matches(lines, aliases, date_format=date_format))
+    with revised_version(spark, output or store) as version:
+        stored = read_table(spark, store, MATCHES)
         merged = write_table(_merged_matches(stored, drop), version, MATCHES)
     return merged.join(merge_actions(stored, drop, if_both="updated"), "match_id").select(
         "match_id", "merge_action", "season", "match_date", "team1", "team2", "winner", "venue"
@@ -50,11 +53,18 @@ def upsert_matches(spark: SparkSession, source: str, store: str, output: str | N
 
 
 def merge_deliveries(
-    spark: SparkSession, source: str, store: str, output: str | None = None, *, derive_extras: bool = False
+    spark: SparkSession,
+    source: str,
+    store: str,
+    output: str | None = None,
+    *,
+    date_format: str | None = None,
+    derive_extras: bool = False,
 ) -> DataFrame:
     """Replace all balls of each match in the drop; total each innings and list it as inserted, replaced or kept."""
-    book, drop = Scorebook.open(spark, store), _raw_drop(spark, source, derive_extras)
-    with new_version(spark, output or store) as version:
+    drop = _raw_drop(spark, source, date_format, derive_extras)
+    with revised_version(spark, output or store) as version:
+        book = Scorebook.open(spark, store)
         affected, carried = files_holding(book.deliveries, drop.rescored)
         merged = write_table(_merged_balls(affected, book.matches, drop), version, DELIVERIES, carried=carried)
     innings = merged.groupBy(*INNINGS).agg(
@@ -67,13 +77,19 @@ def merge_deliveries(
 
 
 def merge_drop(
-    spark: SparkSession, source: str, store: str, output: str | None = None, *, derive_extras: bool = False
+    spark: SparkSession,
+    source: str,
+    store: str,
+    output: str | None = None,
+    *,
+    date_format: str | None = None,
+    derive_extras: bool = False,
 ) -> DataFrame:
     """Merge a drop's matches and balls and publish both tables together; count the matches by table and action.
 
     Stored balls of a match that is corrected but not scored afresh take its new season, venue and winner.
     """
-    return _merge_both(spark, _raw_drop(spark, source, derive_extras), store, output or store)
+    return _merge_both(spark, _raw_drop(spark, source, date_format, derive_extras), store, output or store)
 
 
 def merge_scorer_files(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
@@ -84,9 +100,9 @@ def merge_scorer_files(spark: SparkSession, source: str, store: str, output: str
     return _merge_both(spark, _scorers_drop(spark, source), store, output or store)
 
 
-def _raw_drop(spark: SparkSession, source: str, derive_extras: bool) -> Drop:
+def _raw_drop(spark: SparkSession, source: str, date_format: str | None, derive_extras: bool) -> Drop:
     lines, aliases = read_raw_deliveries(spark, source), read_lookup(spark, source, TEAM_ALIASES)
-    matches = clean_matches(read_raw_matches(spark, source), aliases)
+    matches = clean_matches(read_raw_matches(spark, source), aliases, date_format=date_format)
     matches, rescored = in_parallel(spark, materialize, [matches, match_ids(lines)])
     return Drop(matches, clean_deliveries(lines, aliases, derive_extras=derive_extras), rescored)
 
@@ -94,7 +110,7 @@ def _raw_drop(spark: SparkSession, source: str, derive_extras: bool) -> Drop:
 def _scorers_drop(spark: SparkSession, source: str) -> Drop:
     received, aliases = read_table(spark, source, SOURCE_FILES), read_lookup(spark, source, TEAM_ALIASES)
     current = materialize(scorer_files.current_file_ids(received))
-    files = spread_out(received, "file_id").join(current, "file_id", "left_semi")
+    files = received.join(current, "file_id", "left_semi")
     matches = scorer_files.match_records(files, aliases, column_names(MATCHES))
     balls = scorer_files.delivery_records(files, column_names(DELIVERIES))
     balls = with_standard_teams(balls, aliases, BALL_TEAM_COLUMNS)
@@ -118,8 +134,8 @@ def _merged_balls(stored: DataFrame, stored_matches: DataFrame, drop: Drop) -> D
 
 
 def _merge_both(spark: SparkSession, drop: Drop, store: str, output: str) -> DataFrame:
-    book = Scorebook.open(spark, store)
-    with new_version(spark, output) as version:
+    with revised_version(spark, output) as version:
+        book = Scorebook.open(spark, store)
         write_table(_merged_matches(book.matches, drop.matches), version, MATCHES)
         affected, carried = files_holding(book.deliveries, drop.rescored.union(drop.matches.select("match_id")))
         balls = _merged_balls(with_corrected_context(affected, drop.matches), book.matches, drop)

@@ -28,16 +28,18 @@ REPORT_STAGES = {
 }
 
 
-def full_refresh(spark: SparkSession, source: str, releases: str, *, derive_extras: bool = False) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, source: str, releases: str, *, date_format: str | None = None, derive_extras: bool = False
+) -> DataFrame:
     """Rebuild the store, run the reports and chart tables on it, and publish all of it as the latest release.
 
     If a stage fails, nothing is published. The next run on the same input keeps the finished stages and completes
     that release; on changed input or options it starts a new one.
     """
-    release = _unfinished_or_new_release(spark, source, releases, derive_extras)
+    release = _unfinished_or_new_release(spark, source, releases, date_format, derive_extras)
     store = files.join(release, STORE)
     if not is_complete(spark, store):
-        rebuild_store(spark, source, store, derive_extras=derive_extras)
+        rebuild_store(spark, source, store, date_format=date_format, derive_extras=derive_extras)
     book = Scorebook.open(spark, store, lookups=source).with_rollups()
 
     def run(stage: str) -> None:
@@ -58,9 +60,9 @@ def latest_release(spark: SparkSession, releases: str) -> str:
     return release
 
 
-def _unfinished_or_new_release(spark: SparkSession, source: str, releases: str, derive_extras: bool) -> str:
+def _unfinished_or_new_release(spark: SparkSession, source: str, releases: str, *options: object) -> str:
     inputs = [input_path(spark, source, name) for name in (RAW_MATCHES, RAW_DELIVERIES, TEAM_ALIASES, HOME_CITIES)]
-    recipe = [*(files.fingerprint(spark, path) for path in inputs), derive_extras]
+    recipe = [*(files.fingerprint(spark, path) for path in inputs), *options]
     marker = f"_INPUT-{hashlib.sha256(repr(recipe).encode()).hexdigest()}"
     for newest in versions.all_versions(spark, releases)[:1]:
         if not versions.is_published(spark, newest) and files.exists(spark, files.join(newest, marker)):

@@ -18,7 +18,7 @@ from creaseline.sources.lookups import FRANCHISE_CITIES, FRANCHISE_NAMES
 from creaseline.sources.raw import read_lookup, read_raw_deliveries, read_raw_matches
 from creaseline.sources.schemas import DELIVERIES, HOME_CITIES, MATCHES, SCHEMAS, TEAM_ALIASES
 from creaseline.sources.tables import find_table, read_table, replace_table, small_table, write_table
-from creaseline.sources.versions import new_version
+from creaseline.sources.versions import new_version, revised_version
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +42,10 @@ def write_default_lookups(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, counts, "table_name STRING, row_count BIGINT")
 
 
-def load_matches(spark: SparkSession, source: str, output: str) -> DataFrame:
+def load_matches(spark: SparkSession, source: str, output: str, *, date_format: str | None = None) -> DataFrame:
     """Clean the raw match lines into the match table, replacing an earlier one."""
-    matches = clean_matches(read_raw_matches(spark, source), read_lookup(spark, source, TEAM_ALIASES))
-    return replace_table(matches, output, MATCHES)
+    lines, aliases = read_raw_matches(spark, source), read_lookup(spark, source, TEAM_ALIASES)
+    return replace_table(clean_matches(lines, aliases, date_format=date_format), output, MATCHES)
 
 
 def load_deliveries(spark: SparkSession, source: str, output: str, *, derive_extras: bool = False) -> DataFrame:
@@ -54,15 +54,19 @@ def load_deliveries(spark: SparkSession, source: str, output: str, *, derive_ext
     return replace_table(clean_deliveries(lines, aliases, derive_extras=derive_extras), output, CLEAN_DELIVERIES)
 
 
-def rebuild_store(spark: SparkSession, source: str, store: str, *, derive_extras: bool = False) -> DataFrame:
+def rebuild_store(
+    spark: SparkSession, source: str, store: str, *, date_format: str | None = None, derive_extras: bool = False
+) -> DataFrame:
     """Replace both store tables by the cleaned raw input, write their quality report, and sum up the load.
 
     All inputs are opened before anything is written, so a missing input or match id column changes nothing.
+    `date_format` is a Spark pattern such as dd/MM/yyyy, for dates that are not yyyy-MM-dd. `derive_extras` fills in
+    wides, no-balls and the like from the type of each extra.
     """
     match_lines, ball_lines = read_raw_matches(spark, source), read_raw_deliveries(spark, source)
     aliases = read_lookup(spark, source, TEAM_ALIASES)
     with new_version(spark, store) as version:
-        matches = write_table(clean_matches(match_lines, aliases), version, MATCHES)
+        matches = write_table(clean_matches(match_lines, aliases, date_format=date_format), version, MATCHES)
         require_unique_matches(matches)
         balls = clean_deliveries(ball_lines, aliases, derive_extras=derive_extras)
         deliveries = write_table(enrich_deliveries(balls, matches), version, DELIVERIES)
@@ -100,14 +104,16 @@ def is_complete(spark: SparkSession, store: str) -> bool:
     return all(path and not files.exists(spark, files.join(path, "_temporary")) for path in paths)
 
 
-def build_store_if_missing(spark: SparkSession, source: str, store: str, *, derive_extras: bool = False) -> DataFrame:
+def build_store_if_missing(
+    spark: SparkSession, source: str, store: str, *, date_format: str | None = None, derive_extras: bool = False
+) -> DataFrame:
     """Build the store unless it is complete, and count its matches, balls and runs by season.
 
     A complete store is left as it is, and the raw input is then not even opened.
     """
     if not is_complete(spark, store):
         log.info("%s holds no complete store; building it from %s", store, source)
-        rebuild_store(spark, source, store, derive_extras=derive_extras)
+        rebuild_store(spark, source, store, date_format=date_format, derive_extras=derive_extras)
     book = Scorebook.open(spark, store)
     matches = book.matches.selectExpr("season", "1 AS match_rows", "0 AS delivery_rows", "0 AS total_runs")
     balls = book.deliveries.selectExpr("season", "0 AS match_rows", "1 AS delivery_rows", "total_runs")
@@ -119,7 +125,7 @@ def compact_store(spark: SparkSession, store: str, output: str | None = None) ->
 
     Afterwards a match lies in few files, so a merge rewrites few, and the store needs no file of an earlier version.
     """
-    with new_version(spark, output or store) as version:
+    with revised_version(spark, output or store) as version:
 
         def rewrite(name: str) -> DataFrame:
             # Ordered by their place in the old files as well, countless copies of a ball still spread over tasks.

@@ -65,13 +65,14 @@ def _with_absent_as_null(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     return lines.withColumns({name: F.lit(None).cast("string") for name in columns if name not in present})
 
 
-def clean_matches(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_matches(lines: DataFrame, aliases: DataFrame, *, date_format: str | None = None) -> DataFrame:
     """One typed row per match, from the last line that has its id.
 
     A layout without a season takes the year of the date, and one without a neutral flag has no neutral venues.
+    Dates are yyyy-MM-dd unless `date_format` gives another Spark pattern; any other text is a null date.
     """
     columns = column_names(MATCHES)
-    match_date = iso_date(F.col("match_date"))
+    match_date = F.try_to_date("match_date", date_format) if date_format else iso_date(F.col("match_date"))
     typed = {
         "match_date": match_date,
         "season": F.col("season") if "season" in lines.columns else F.year(match_date).cast("string"),

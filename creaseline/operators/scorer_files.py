@@ -1,7 +1,8 @@
 """Whole CSV files from scorers, one per row and each with a layout of its own.
 
 A file's header is read once, into the positions of the wanted columns. Its lines then become rows, and each row
-picks its cells by those positions. Everything about a file is settled within its row, so nothing is shuffled.
+picks its cells by those positions. An ordinary file is settled within its row, so no record is shuffled; a very long
+one is cut into pieces that are shared out among the tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import NO_RESULT
 from creaseline.functions.csv_text import cell_value, header_cells, record_lines, split_cells
+from creaseline.functions.joins import join_summary
 from creaseline.functions.numbers import first_match, or_zero
 from creaseline.functions.ranking import first_per_group
 from creaseline.functions.text import column_name, identifier, is_number, iso_date, whole_number
@@ -28,11 +30,16 @@ from creaseline.sources.schemas import (
     PLAYER_COLUMNS,
     column_names,
 )
+from creaseline.sources.tables import spread_out
 
 MATCH_FILES = "matches"
 BALL_FILES = "deliveries"
 ACCEPTED = "ok"
 
+# One match's balls take some 40 KB.
+LONG_FILE_BYTES = 2**20
+LINES_PER_PIECE = 5_000
+
 _EXTRAS_TYPE = "extras_type"
 _HEADER_NAMES = {MATCH_FILES: MATCH_SYNONYMS | MATCH_STORE_NAMES, BALL_FILES: BALL_SYNONYMS | BALL_STORE_NAMES}
 
@@ -57,9 +64,9 @@ def record_count() -> Column:
     return or_zero(F.array_size(record_lines(F.col("csv_text")))).cast("bigint")
 
 
-def _grid() -> Column:
-    """A file's records, each as an array of cells."""
-    return F.transform(record_lines(F.col("csv_text")), split_cells)
+def _grid(lines: Column) -> Column:
+    """The lines, each as an array of cells."""
+    return F.transform(lines, split_cells)
 
 
 def _values_at(grid: Column, position: Column) -> Column:
@@ -82,7 +89,7 @@ def _extras_renaming() -> tuple[Column, Column]:
     position = F.col("extras_at")
     meaning = (
         F.when(F.array_contains("header", "extra_runs"), _EXTRAS_TYPE)
-        .when(_holds_only_numbers(_grid(), position), "extra_runs")
+        .when(_holds_only_numbers(_grid(record_lines(F.col("csv_text"))), position), "extra_runs")
         .when(F.array_contains("header", "extra_type"), _EXTRAS_TYPE)
         .otherwise("extra_type")
     )
@@ -121,11 +128,39 @@ def current_file_ids(files: DataFrame) -> DataFrame:
     return first_per_group(usable, ["file_name"], latest_first()).select("file_id")
 
 
-def _opened(files: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
-    """The accepted files of a kind, with their `grid` of cells and the position `<name>_at` of each column."""
+def _opened(files: DataFrame, kind: str, names: Sequence[str], minima: Mapping[str, Column]) -> DataFrame:
+    """The accepted files of a kind, or pieces of them, with their `grid` and the position `<name>_at` of each column.
+
+    `minima` are further columns, worked out from a grid. A piece gets the least value of its whole file.
+    """
     positions = [_position(name, _HEADER_NAMES[kind]).alias(f"{name}_at") for name in names]
-    accepted = with_header(files.where(F.col("file_kind") == kind)).where(F.col("status") == ACCEPTED)
-    return accepted.select("file_id", "received_at", _grid().alias("grid"), *positions)
+    whole = {"lines": record_lines(F.col("csv_text")), "lines_before": F.lit(0)}
+
+    def accepted(chosen: DataFrame) -> DataFrame:
+        return with_header(chosen).where(F.col("status") == ACCEPTED).withColumns(whole)
+
+    def examined(pieces: DataFrame) -> DataFrame:
+        grids = pieces.select("file_id", "received_at", "lines_before", _grid(F.col("lines")).alias("grid"), *positions)
+        return grids.withColumns(dict(minima))
+
+    files, is_long = files.where(F.col("file_kind") == kind), F.octet_length("csv_text") > LONG_FILE_BYTES
+    opened = examined(accepted(spread_out(files.where(~is_long), "file_id")))
+    if files.where(is_long).isEmpty():
+        return opened
+    pieces = examined(_cut_up(accepted(files.where(is_long))))
+    if minima:
+        of_files = pieces.groupBy("file_id").agg(*(F.min(name).alias(name) for name in minima))
+        pieces = join_summary(pieces.drop(*minima), of_files, ["file_id"])
+    return opened.unionByName(pieces)
+
+
+def _cut_up(files: DataFrame) -> DataFrame:
+    pieces = f"""inline(transform(
+        sequence(0, size(lines), {LINES_PER_PIECE}),
+        start -> struct(start AS lines_before, slice(lines, start + 1, {LINES_PER_PIECE}) AS lines)
+    ))"""
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    return files.selectExpr("file_id", "received_at", "header", pieces).repartition(tasks, "file_id", "lines_before")
 
 
 def _records(opened: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -133,7 +168,7 @@ def _records(opened: DataFrame, names: Sequence[str]) -> DataFrame:
     texts = {name: cell_value(F.col("cells"), F.col(f"{name}_at")) for name in names}
     # For an inner explode, Spark would cut up each file a second time just to see whether it has any record.
     rows = opened.select("*", F.posexplode_outer("grid").alias("index", "cells")).where(F.isnotnull("index"))
-    return rows.withColumns({"record_no": F.col("index") + 1, **texts})
+    return rows.withColumns({"record_no": F.col("lines_before") + F.col("index") + 1, **texts})
 
 
 def _given_or(name: str, given: Column, default: Column | int) -> Column:
@@ -154,7 +189,7 @@ def match_records(files: DataFrame, aliases: DataFrame, columns: Sequence[str])
         "neutral_venue": _given_or("neutral_venue", whole_number(F.col("neutral_venue")), 0),
     }
     names = list(dict.fromkeys([*columns, *typed, "winner"]))
-    records = _records(_opened(files, MATCH_FILES, names), names).withColumns(typed)
+    records = _records(_opened(files, MATCH_FILES, names, {}), names).withColumns(typed)
     records = with_standard_teams(records, aliases, [name for name in MATCH_TEAM_COLUMNS if name in columns])
     return records.fillna({"winner": NO_RESULT}).select("file_id", "received_at", "record_no", *columns)
 
@@ -169,20 +204,21 @@ def delivery_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     needed = ["match_id", *counters, "batsman_runs", "total_runs", "extra_runs", "is_wicket", "player_dismissed"]
     names = list(dict.fromkeys([*columns, *needed]))
 
-    def counts_from_zero(name: str) -> Column:
-        return F.array_min(F.transform(_values_at(grid, F.col(f"{name}_at")), count_or_zero)) == 0
-
     extras_at = F.col(f"{_EXTRAS_TYPE}_at")
-    per_file = {f"{name}_shift": counts_from_zero(name).cast("int") for name in counters}
-    per_file["extra_runs_at"] = F.coalesce("extra_runs_at", F.when(_holds_only_numbers(grid, extras_at), extras_at))
+    minima = {"extras_are_runs": _holds_only_numbers(grid, extras_at)}
+    for name in counters:
+        minima[f"least_{name}"] = F.array_min(F.transform(_values_at(grid, F.col(f"{name}_at")), count_or_zero))
+    opened = _opened(files, BALL_FILES, [*names, _EXTRAS_TYPE], minima).withColumn(
+        "extra_runs_at", F.coalesce("extra_runs_at", F.when(F.col("extras_are_runs"), extras_at))
+    )
+
     numbers = {name: count_or_zero(F.col(name)) for name in column_names(DELIVERIES, "INT") if name in names}
     derived = {
         "match_id": identifier(F.col("match_id")),
-        **{name: F.col(name) + F.col(f"{name}_shift") for name in counters},
+        **{name: F.col(name) + (F.col(f"least_{name}") == 0).cast("int") for name in counters},
         "extra_runs": _given_or("extra_runs", F.col("extra_runs"), F.col("total_runs") - F.col("batsman_runs")),
         "is_wicket": _given_or("is_wicket", F.col("is_wicket"), F.isnotnull("player_dismissed").cast("int")),
     }
-    opened = _opened(files, BALL_FILES, [*names, _EXTRAS_TYPE]).withColumns(per_file)
     records = _records(opened, names).withColumns(numbers).withColumns(derived)
     records = records.select("file_id", "received_at", "record_no", *columns)
     return with_standard_players(records, [name for name in PLAYER_COLUMNS if name in columns])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Hashable, Sequence
-from functools import cached_property
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from creaseline.functions.numbers import first_match, totals
 from creaseline.sources.raw import read_lookup
 from creaseline.sources.schemas import DELIVERIES, HOME_CITIES, MATCHES
 from creaseline.sources.scratch import materialize
-from creaseline.sources.tables import read_table
+from creaseline.sources.tables import find_table, read_table_at, table_path
 
 Result = TypeVar("Result")
 
@@ -85,10 +84,13 @@ class Scorebook:
 
     @classmethod
     def open(cls, spark: SparkSession, store: str, lookups: str | None = None) -> Scorebook:
-        """The scorebook of a store folder. Home cities come from `lookups`, by default the store itself."""
+        """The scorebook of a store as it is published now. Home cities come from `lookups`, or else the store."""
+        paths = {name: find_table(spark, store, name) for name in (MATCHES, DELIVERIES)}
 
         def open_table(name: str) -> DataFrame:
-            return read_lookup(spark, lookups or store, name) if name == HOME_CITIES else read_table(spark, store, name)
+            if name == HOME_CITIES:
+                return read_lookup(spark, lookups or store, name)
+            return read_table_at(spark, paths[name] or table_path(spark, store, name))
 
         return cls(open_table)
 
@@ -132,25 +134,25 @@ class Scorebook:
         for name, rows in (("deliveries", self.deliveries), ("balls", self.balls)):
             rows.withColumn("over", F.col("over_number")).createOrReplaceTempView(name)
 
-    @cached_property
+    @property
     def matches(self) -> DataFrame:
         """One row per match."""
-        return self._open_table(MATCHES)
+        return self.once(Scorebook._table, MATCHES)
 
-    @cached_property
+    @property
     def deliveries(self) -> DataFrame:
         """One row per recorded ball, as stored."""
-        return self._open_table(DELIVERIES)
+        return self.once(Scorebook._table, DELIVERIES)
 
-    @cached_property
+    @property
     def home_cities(self) -> DataFrame:
         """One row per team and home city."""
-        return self._open_table(HOME_CITIES)
+        return self.once(Scorebook._table, HOME_CITIES)
 
-    @cached_property
+    @property
     def balls(self) -> DataFrame:
         """One row per recorded ball, with all measures."""
-        return with_measures(self.deliveries)
+        return self.once(Scorebook._measured)
 
     @property
     def wickets(self) -> DataFrame:
@@ -177,6 +179,12 @@ class Scorebook:
         """INNINGS_MEASURES, to be summed by any of INNINGS_KEYS."""
         return self._subtotals(INNINGS_KEYS, INNINGS_MEASURES)
 
+    def _table(self, name: str) -> DataFrame:
+        return self._open_table(name)
+
+    def _measured(self) -> DataFrame:
+        return with_measures(self.deliveries)
+
     def _dismissals_where(self, condition: str) -> DataFrame:
         rows = self.shared(_dismissals) if self._rollups else self.balls.selectExpr(*DISMISSAL_COLUMNS)
         return rows.where(condition)

@@ -28,6 +28,7 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
     # Batch work gains more from throughput than from short pauses.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }

@@ -40,7 +40,11 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with the columns it was written with."""
-    path = table_path(spark, folder, name)
+    return read_table_at(spark, table_path(spark, folder, name))
+
+
+def read_table_at(spark: SparkSession, path: str) -> DataFrame:
+    """Read the table at a path that `find_table` gave, even if a newer version has been published since."""
     file_list = files.join(path, _FILE_LIST, "paths")
     if not files.exists(spark, file_list):
         return spark.read.parquet(path)

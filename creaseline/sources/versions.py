@@ -53,6 +53,20 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     publish(spark, version)
 
 
+@contextmanager
+def revised_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new version that is derived from the current one, which the block must open.
+
+    If another job publishes in the meantime, this one fails instead of undoing that job's changes. The check is no
+    lock: two jobs that finish at the same instant can both pass it.
+    """
+    base = latest_published(spark, folder)
+    with new_version(spark, folder) as version:
+        yield version
+        if latest_published(spark, folder) != base:
+            raise FileExistsError(f"another job published in {folder} meanwhile; run this one again")
+
+
 def find_current(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of an entry in the newest published version that has it, else in the folder itself, else None."""
     for version in all_versions(spark, folder):

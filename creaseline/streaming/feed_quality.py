@@ -65,6 +65,6 @@ def follow_feed_quality(
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrivals = _arrivals(batch, late_after_seconds).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         ARRIVALS.upsert(arrivals, folder, revision=batch_id)
-        FEED_QUALITY.upsert(_hourly(ARRIVALS.touched_by(arrivals, folder, ["hour_start"])), folder, revision=batch_id)
+        FEED_QUALITY.upsert(_hourly(ARRIVALS.touched_by(arrivals, folder, "hour_start")), folder, revision=batch_id)
 
     return start_batches(events, folder, FEED_QUALITY.name, apply, every)

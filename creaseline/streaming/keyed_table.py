@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,15 +40,18 @@ class KeyedTable:
         bookkeeping = F.lit(revision).cast("bigint").alias("revision"), F.lit(deleted).alias("deleted"), self._shard()
         _append(rows.select(*self._columns(), *bookkeeping), self._path(rows.sparkSession, folder))
 
-    def touched_by(self, batch: DataFrame, folder: str, group: Sequence[str]) -> DataFrame:
-        """The latest rows, deleted ones included, of the groups that occur in a batch.
+    def touched_by(self, batch: DataFrame, folder: str, group: str) -> DataFrame:
+        """The latest rows, deleted ones included, that share their value of the column `group` with a row of a batch.
 
-        `group` must determine the locality. The list of shards that is fetched has at most SHARDS entries.
+        `group` must determine the locality. The list of shards that is fetched has at most SHARDS entries. If the
+        group is an id, the batch's range of ids lets Parquet skip the older rows of these shards.
         """
-        shards = [shard for (shard,) in batch.select(self._shard()).distinct().collect()]
-        stored = self._changes(batch.sparkSession, folder, shards)
-        groups = batch.select(*group).distinct()
-        return self._latest(stored.join(groups, [stored[name].eqNullSafe(groups[name]) for name in group], "left_semi"))
+        groups = batch.select(group).distinct()
+        spans = batch.groupBy(self._shard()).agg(F.min(group).alias("low"), F.max(group).alias("high")).collect()
+        stored = self._changes(batch.sparkSession, folder, [span.shard for span in spans])
+        if spans and isinstance(spans[0].low, int):
+            stored = stored.where(F.col(group).between(min(s.low for s in spans), max(s.high for s in spans)))
+        return self._latest(stored.join(groups, stored[group].eqNullSafe(groups[group]), "left_semi"))
 
     def compact(self, spark: SparkSession, folder: str) -> None:
         """Publish the table afresh, in few files and without outranked rows. Its stream must not be running."""
@@ -69,10 +71,10 @@ class KeyedTable:
     def _latest(self, changes: DataFrame) -> DataFrame:
         return first_per_group(changes, self.keys, [F.desc("revision")])
 
-    def _changes(self, spark: SparkSession, folder: str, shards: Sequence[int] | None = None) -> DataFrame:
+    def _changes(self, spark: SparkSession, folder: str, shards: list[int] | None = None) -> DataFrame:
         path, schema = self._path(spark, folder), f"{self.schema}, revision BIGINT, deleted BOOLEAN, shard INT"
         wanted = "*" if shards is None else "{" + ",".join(map(str, shards)) + "}"
-        parts = files.list_matching(spark, path, f"shard={wanted}")
+        parts = [] if shards == [] else files.list_matching(spark, path, f"shard={wanted}")
         if not parts:
             return small_table(spark, [], schema)
         return spark.read.schema(schema).option("basePath", path).parquet(*parts)

@@ -95,7 +95,7 @@ def follow_live_scores(
         latest = first_per_group(batch, LIVE_BALLS.keys, [F.desc("event_id")])
         LIVE_BALLS.upsert(latest, folder, revision=F.col("event_id"), deleted=F.col("voided"))
         if summaries:
-            balls = LIVE_BALLS.touched_by(batch, folder, ["match_id"])
+            balls = LIVE_BALLS.touched_by(batch, folder, "match_id")
             for table in summaries:
                 table.upsert(_SUMMARIES[table](balls), folder, revision=batch_id, deleted=F.col("deleted"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.functions.measures import with_measures
@@ -21,8 +22,8 @@ SEASON_LEADERS = KeyedTable("season_leaders", _COLUMNS, keys=("season", "board")
 def follow_season_leaders(deliveries: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Keep PLAYER_TOTALS and SEASON_LEADERS up to date from a stream of stored balls.
 
-    Spark's state holds one running total per season, board and player, and emits those that a batch changes. Leaders
-    are then picked afresh in the seasons concerned, since a negative correction can hand the lead back.
+    Spark's state holds one running total per season, board and player, and emits those that a batch changes. Only
+    these can overtake a leader, so a batch does not read the other totals, unless a correction sets a leader back.
     """
     boards = "stack(2, 'runs', batsman, batsman_runs, 'wickets', bowler, bowler_wickets) AS (board, player, total)"
     running = totals(with_measures(deliveries).selectExpr("season", boards), PLAYER_TOTALS.keys, "total")
@@ -30,8 +31,21 @@ def follow_season_leaders(deliveries: DataFrame, folder: str, *, every: str | No
     def apply(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
             PLAYER_TOTALS.upsert(changed, folder, revision=batch_id)
-            contenders = PLAYER_TOTALS.touched_by(changed, folder, ["season"])
-            leaders = first_per_group(contenders, SEASON_LEADERS.keys, highest("total", "player"))
+            leaders = first_per_group(_contenders(changed, folder), SEASON_LEADERS.keys, highest("total", "player"))
             SEASON_LEADERS.upsert(leaders, folder, revision=batch_id)
 
     return start_batches(running, folder, SEASON_LEADERS.name, apply, every)
+
+
+def _contenders(changed: DataFrame, folder: str) -> DataFrame:
+    """The present totals of the changed players, of the leaders, and of everyone in a season whose leader fell back."""
+    leaders = SEASON_LEADERS.read(changed.sparkSession, folder).withColumnRenamed("total", "led_with")
+    if leaders.isEmpty():
+        return changed
+    players = (
+        changed.unionByName(leaders, allowMissingColumns=True)
+        .groupBy(*PLAYER_TOTALS.keys)
+        .agg(F.coalesce(F.max("total"), F.max("led_with")).alias("total"), F.max("led_with").alias("led_with"))
+    )
+    reopened = PLAYER_TOTALS.touched_by(players.where("total < led_with"), folder, "season")
+    return players.select(*changed.columns).union(reopened.select(*changed.columns))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from creaseline import Scorebook
 from creaseline.jobs import merge, store
 from creaseline.queries import analyses, jobs
 from creaseline.sources.tables import read_table, table_path
@@ -90,6 +91,29 @@ def test_a_merge_rewrites_only_the_files_of_changed_matches(spark, tmp_path):
     assert_same_table(spark.read.parquet(table_path(spark, target, "deliveries")), before)
 
 
+def test_an_overtaken_merge_fails_and_undoes_nothing(spark, tmp_path, monkeypatch):
+    target = write_tables(tmp_path / "store", cricket_matches=[match(1)])
+    slow, quick = (csv_input(tmp_path / f"drop{match_id}", f"id\n{match_id}\n") for match_id in (2, 3))
+
+    def write_after_the_other_merge(*arguments):
+        monkeypatch.undo()
+        merge.upsert_matches(spark, quick, target)
+        return merge.write_table(*arguments)
+
+    monkeypatch.setattr(merge, "write_table", write_after_the_other_merge)
+    with pytest.raises(FileExistsError, match="run this one again"):
+        merge.upsert_matches(spark, slow, target)
+    again = merge.upsert_matches(spark, slow, target).select("match_id", "merge_action")
+    assert_rows(again, [(1, "kept"), (2, "inserted"), (3, "kept")])
+
+
+def test_an_open_scorebook_does_not_see_a_later_merge(spark, tmp_path):
+    target = write_tables(tmp_path / "store", cricket_matches=[match(1)])
+    book = Scorebook.open(spark, target)
+    merge.upsert_matches(spark, csv_input(tmp_path / "drop", "id\n2\n"), target)
+    assert (book.matches.count(), Scorebook.open(spark, target).matches.count()) == (1, 2)
+
+
 def test_a_partitioned_store_keeps_its_partition_column(spark, tmp_path):
     target = store_in_parts(tmp_path / "store", {"league=north/a.parquet": [1], "league=south/a.parquet": [2]})
     merge.merge_deliveries(spark, csv_input(tmp_path / "drop", "id\n", "id,total_runs\n1,6\n"), target)

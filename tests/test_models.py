@@ -75,6 +75,16 @@ def test_win_factors_describe_the_same_fit(book):
         assert factor.roc_auc == pytest.approx((np.sign(margins).mean() + 1) / 2)
 
 
+def test_freak_innings_do_not_keep_the_fit_from_its_optimum(spark, league):
+    book = Scorebook.open(spark, league)
+    overs = book.deliveries.where("match_id % 100 = 0 AND over_number = 2")
+    freaks = overs.selectExpr("*", "explode(sequence(1, 3000)) AS copy").drop("copy")
+    book = Scorebook.of(cricket_matches=book.matches, deliveries=book.deliveries.union(freaks))
+    scored = win.win_probability_model(book).toPandas()
+    assert scored.powerplay_score.max() > 10_000
+    assert np.abs(scored.predicted_prob - newton_fit(scored)[1]).max() < 1e-3
+
+
 def test_models_beat_chance_on_held_out_innings(spark, league):
     book = Scorebook.open(spark, league)
     assert win.fit_win_model(book).model.metrics["roc_auc"] > 0.55

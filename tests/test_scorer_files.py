@@ -8,10 +8,10 @@ from datetime import date
 import pytest
 
 from creaseline.jobs.ingest import ingest_delivery_files, ingest_match_files
-from creaseline.operators.scorer_files import check_file_headers
+from creaseline.operators import scorer_files
 from creaseline.queries import jobs
 from creaseline.sources.tables import read_table
-from tests.support import assert_rows, frame, read_rows, tuples
+from tests.support import assert_rows, assert_same_table, frame, read_rows, tuples
 
 RENAMES = {
     "matches": "start_date:date season_year:season year:season",
@@ -115,6 +115,14 @@ def test_ball_records(spark, folder):
     assert_rows(jobs.ingest_delivery_files(spark, folder), expected)
 
 
+@pytest.mark.parametrize("job", [jobs.ingest_match_files, jobs.ingest_delivery_files])
+def test_records_are_the_same_when_long_files_are_cut_up(spark, awkward, monkeypatch, job):
+    whole = job(spark, awkward)
+    monkeypatch.setattr(scorer_files, "LONG_FILE_BYTES", 200)
+    monkeypatch.setattr(scorer_files, "LINES_PER_PIECE", 2)
+    assert_same_table(job(spark, awkward), whole)
+
+
 def test_register_of_received_files(spark, folder):
     by_name = {}
     for file in read_rows(folder, "source_files"):
@@ -159,4 +167,4 @@ def test_rejected_files_are_reported_and_kept(spark, awkward, tmp_path, caplog,
 )
 def test_unusual_headers(spark, text, status, names, records):
     files = frame(spark, "source_files", [{"file_id": 1, "file_kind": "deliveries", "csv_text": text}])
-    assert_rows(check_file_headers(files), [(1, "deliveries", status, names, records)])
+    assert_rows(scorer_files.check_file_headers(files), [(1, "deliveries", status, names, records)])

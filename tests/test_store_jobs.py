@@ -43,6 +43,17 @@ def test_extras_can_be_derived_from_their_type(spark, tmp_path):
     assert_rows(balls.select("extra_type", "wide_runs", "bye_runs"), [(None, 0, 0), ("wides", 1, 0), ("byes", 0, 2)])
 
 
+def test_dates_in_another_format_need_that_format(spark, tmp_path):
+    source = csv_input(tmp_path / "raw", "id,date\n1,21/04/2024\n2,30/02/2024\n3,2023-04-01\n4,21/04/2024 or later\n")
+
+    def dated(**options):
+        matches = store.load_matches(spark, source, str(tmp_path / "out"), **options)
+        return matches.select("match_id", "match_date", "season").dropna()
+
+    assert_rows(dated(), [(3, date(2023, 4, 1), "2023")])
+    assert_rows(dated(date_format="dd/MM/yyyy"), [(1, date(2024, 4, 21), "2024")])
+
+
 def test_columns_that_the_input_has_are_not_derived(spark, tmp_path):
     text = "id,over,ball,total_runs,extras_type,wide_runs,is_wicket,batsman_hand\n1,1,1,5,2,1,1,left\n1,2,1,0,NA,x,0,\n"
     balls = store.load_deliveries(spark, csv_input(tmp_path / "raw", deliveries=text), str(tmp_path / "out"))

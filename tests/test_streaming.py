@@ -113,7 +113,7 @@ def test_a_batch_reads_and_rewrites_only_the_matches_it_touches(spark, tmp_path)
     written = spark.read.parquet(f"{output}/scoreboard.parquet").groupBy("match_id").count()
     assert dict(tuples(written)) == {1: 2, 2: 1, 9000: 1}
 
-    touched = LIVE_BALLS.touched_by(spark.range(9000, 9001).toDF("match_id"), output, ["match_id"])
+    touched = LIVE_BALLS.touched_by(spark.range(9000, 9001).toDF("match_id"), output, "match_id")
     assert [row.event_id for row in touched.collect()] == [3]
     assert len(touched.inputFiles()) == 1
 
