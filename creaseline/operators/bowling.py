@@ -18,6 +18,7 @@ from creaseline.functions.numbers import or_zero, percent, ratio, sum_where, tot
 from creaseline.functions.ranking import first_per_group, highest, top
 from creaseline.scorebook import Scorebook
 from creaseline.sources.schemas import BATSMAN_HAND
+from creaseline.sources.tables import small_table
 
 
 def economy() -> Column:
@@ -129,11 +130,16 @@ def bowling_discipline(book: Scorebook, *, min_balls: int = 200, established_bal
 def expensive_overs(book: Scorebook, *, top_n: int = 30) -> DataFrame:
     """List the most expensive overs, each with the batsman who scored most in it if the bowler is known.
 
-    The overs are picked first, so batsmen are only ranked within these few.
+    The `top_n` overs are picked first. Their match ids then filter the scan for the batsmen, which skips nearly all
+    of a store that is kept in match order.
     """
     over = [*INNINGS, "over_number"]
-    dearest = top(totals(book.balls, [*over, "bowler"], "runs_conceded"), top_n, "runs_conceded", *over, "bowler")
-    balls = book.deliveries.select(*over, F.col("bowler").alias("bowled_by"), "batsman", "batsman_runs")
+    ranked = top(totals(book.balls, [*over, "bowler"], "runs_conceded"), top_n, "runs_conceded", *over, "bowler")
+    picked = ranked.collect()
+    dearest = small_table(ranked.sparkSession, picked, ranked.schema.toDDL())
+    balls = book.deliveries.where(F.col("match_id").isin([row.match_id for row in picked])).select(
+        *over, F.col("bowler").alias("bowled_by"), "batsman", "batsman_runs"
+    )
     scorers = totals(
         balls.join(dearest, over).where(F.col("bowler").eqNullSafe(F.col("bowled_by"))),
         [*over, "bowler", F.when(F.isnotnull("bowler"), F.col("batsman")).alias("batsman"), "runs_conceded"],

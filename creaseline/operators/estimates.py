@@ -24,22 +24,25 @@ def approx_distinct_players(book: Scorebook, *, precision: int = 14) -> DataFram
     merged in two steps, so that no task takes in those of all the others, and 'All' is the union of the seasons.
     """
 
-    def sketch(*names: str) -> Column:
-        known = reduce(operator.and_, map(F.isnotnull, names))
-        return F.hll_sketch_agg(F.when(known, F.xxhash64(*names)), precision)
+    def hashed(*names: str) -> Column:
+        return F.when(reduce(operator.and_, map(F.isnotnull, names)), F.xxhash64(*names))
+
+    def sketch(name: str) -> Column:
+        return F.hll_sketch_agg(name, precision)
 
     def estimate(name: str) -> Column:
         # Until a sketch has been merged with another, its estimate depends on the order in which it saw the rows.
         return F.hll_sketch_estimate(F.hll_union(name, name)).alias(name)
 
     counted = ("players", "matchups")
+    hashes = {"matchup": hashed("batsman", "bowler"), **{name: hashed(name) for name in PLAYER_COLUMNS}}
     return (
-        book.deliveries.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        book.deliveries.withColumns({**hashes, "lane": F.spark_partition_id() % MERGE_LANES})
         .groupBy("season", "lane")
         .agg(
             F.count("*").alias("delivery_rows"),
             reduce(F.hll_union, map(sketch, PLAYER_COLUMNS)).alias("players"),
-            sketch("batsman", "bowler").alias("matchups"),
+            sketch("matchup").alias("matchups"),
         )
         .withColumn("season", season_and_all())
         .groupBy("season")

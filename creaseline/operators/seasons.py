@@ -9,24 +9,26 @@ from creaseline.functions.cricket import ALL_SEASONS, INNINGS, season_and_all
 from creaseline.functions.numbers import or_zero, percent, ratio, sums, totals
 from creaseline.functions.ranking import first_per_group, numbered
 from creaseline.scorebook import Scorebook
+from creaseline.sources.tables import small_table
 
 
 def season_overview(book: Scorebook) -> DataFrame:
     """Give the headline totals and scoring trends of each season, and of all rows together under 'All'."""
     measures = ("total_runs", "sixes", "boundary_runs", "all_wickets")
     side = ["season", *INNINGS, "batting_team"]
-    play = (
-        totals(totals(book.innings, side, *measures).withColumn("season", season_and_all()), side, *measures)
+    scores = totals(totals(book.innings, side, *measures).withColumn("season", season_and_all()), side, *measures)
+    listed = book.matches.select(season_and_all().alias("season"), F.lit(1).alias("matches"))
+    even_if_empty = small_table(listed.sparkSession, [(ALL_SEASONS, 0)], "season STRING, matches INT")
+    seasons = (
+        scores.unionByName(listed.union(even_if_empty), allowMissingColumns=True)
         .groupBy("season")
         .agg(
-            *sums(*measures),
+            *sums("matches", *measures),
             F.max(F.when(F.isnotnull("batting_team"), F.col("total_runs"))).alias("highest_score"),
             F.count_distinct("match_id").alias("scored_matches"),
         )
     )
-    by_season = book.matches.where(F.isnotnull("season")).groupBy("season").agg(F.count("*").alias("matches"))
-    fixtures = by_season.union(book.matches.agg(F.lit(ALL_SEASONS), F.count("*")))
-    return fixtures.join(play, "season", "full").select(
+    return seasons.select(
         "season",
         *(or_zero(name).alias(name) for name in ("matches", "total_runs", "sixes", "highest_score")),
         ratio("total_runs", "scored_matches").alias("avg_runs_per_match"),

@@ -75,11 +75,11 @@ class Analysis:
 TOPICS = {
     "batting": (
         Analysis(leaders.season_top_scorer, "season"),
-        Analysis(batting.batting_consistency, "-consistency_index batsman"),
+        Analysis(batting.batting_consistency, "-consistency_index -avg_runs batsman"),
         Analysis(batting.strike_rate_by_phase, "-death_sr batsman"),
-        Analysis(batting.boundary_analysis, "-total_runs batsman"),
-        Analysis(batting.batsman_vs_team, "batsman -avg_runs opposition"),
-        Analysis(partnerships.opening_partnerships, "-avg_partnership_runs batter1 batter2"),
+        Analysis(batting.boundary_analysis, "-boundary_percentage -total_runs batsman"),
+        Analysis(batting.batsman_vs_team, "-avg_runs -strike_rate batsman opposition"),
+        Analysis(partnerships.opening_partnerships, "-fifty_plus_pct -avg_partnership_runs batter1 batter2"),
         Analysis(partnerships.first_wicket_impact, "scheme wicket_bucket"),
         Analysis(dot_streaks.runs_after_dot_streak, "-avg_runs_next_3_balls batsman"),
         Analysis(batting.score_brackets, "-innings batsman"),
@@ -100,16 +100,16 @@ TOPICS = {
     "bowling": (
         Analysis(leaders.season_top_wicket_taker, "season"),
         Analysis(bowling.economy_by_phase, "death_economy bowler"),
-        Analysis(bowling.dot_ball_pressure, "-dot_ball_pct bowler"),
+        Analysis(bowling.dot_ball_pressure, "-dot_ball_pct economy bowler"),
         Analysis(bowling.death_specialists, "death_economy -wickets bowler"),
-        Analysis(bowling.bowler_vs_hand, "bowler hand", needs=BATSMAN_HAND),
+        Analysis(bowling.bowler_vs_hand, "economy bowler hand", needs=BATSMAN_HAND),
         Analysis(dot_streaks.dot_group_before_wicket, "-avg_dots_before_wicket bowler"),
         Analysis(dot_streaks.dots_before_wicket, "-avg_dots_before_wicket bowler"),
         Analysis(bowling.bowling_discipline, "discipline_score bowler"),
         Analysis(bowling.wicket_timing, "bowler over_number"),
         Analysis(bowling.wicket_timing_matrix, "bowler over_number", matrix="bowler over_number wickets"),
         Analysis(bowling.expensive_overs, "-runs_conceded match_id inning over_number bowler"),
-        Analysis(bowling.powerplay_vs_death, "death_economy bowler"),
+        Analysis(bowling.powerplay_vs_death, "powerplay_economy death_economy bowler"),
         Analysis(bowling.wicket_kinds, "bowler -wickets dismissal_kind"),
         Analysis(bowling.wicket_type_shares, "-total_wickets bowler"),
         Analysis(matchups.top_matchup_economy, "batsman bowler", matrix="batsman bowler economy"),
@@ -118,7 +118,7 @@ TOPICS = {
         Analysis(charts.death_bowling_bubbles, "economy -wickets bowler"),
     ),
     "team": (
-        Analysis(toss.toss_role_win_rate, "team venue_type batting_role"),
+        Analysis(toss.toss_role_win_rate, "-win_rate team venue_type batting_role"),
         Analysis(toss.toss_decision_win_rate, "team toss_decision", matrix="team toss_decision win_rate", blank=0),
         Analysis(toss.toss_field_trend, "season"),
         Analysis(scoring_patterns.powerplay_by_outcome, "season outcome"),
@@ -129,11 +129,11 @@ TOPICS = {
         Analysis(venues.venue_chase_rates, "-avg_first_innings_score venue"),
         Analysis(venues.venue_averages, "-venue_avg_score venue"),
         Analysis(partnerships.top_partnerships, "-runs batter1 batter2"),
-        Analysis(chases.win_rate_by_required_rate, "-win_rate rr_bucket"),
+        Analysis(chases.win_rate_by_required_rate, "rr_bucket"),
         Analysis(chases.chase_by_target, "bucket_order"),
         Analysis(chases.clutch_chases, "-win_rate batting_team"),
         Analysis(teams.team_season_change, "team season"),
-        Analysis(teams.upsets, "-gap match_id"),
+        Analysis(teams.upsets, "-gap -season match_id"),
         Analysis(teams.rolling_form, "team season match_number"),
         Analysis(teams.home_away_by_city, "team home_away"),
         Analysis(teams.home_away_by_venue, "team venue_type"),
@@ -172,7 +172,7 @@ TOPICS = {
         Analysis(features.score_model_features, "match_id inning batting_team"),
         Analysis(score.score_predictor, "match_id inning batting_team", keep=score.keep_score_model),
         Analysis(features.batting_style_features, "batsman"),
-        Analysis(styles.batting_style_clusters, "cluster -innings batsman", keep=styles.keep_centres),
+        Analysis(styles.batting_style_clusters, "cluster -strike_rate batsman", keep=styles.keep_centres),
         Analysis(styles.batting_style_centres, "cluster"),
         Analysis(styles.batting_style_scatter, "-runs batsman"),
     ),

@@ -6,38 +6,58 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# The settings that have to be known when the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # A busy team or ground is split across tasks even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A ball takes about five bytes in Parquet, so even a small file holds enough rows for several tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
     # The analyses of a report share much of their generated code, as do the batches of a stream. With one class
     # loader and room for all of it, each piece is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM only interprets a longer method than this, so Spark had better split such a stage up.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The JVM's own case rules are quicker than ICU's, which also take seconds to load.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression takes longer than planning most analyses.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-
-LOCAL_SETTINGS = {
+LOCAL_START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     # Batch work gains more from throughput than from short pauses.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
+# The settings that apply unless spark-submit or the caller gives others.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A busy team or ground is split across tasks even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A ball takes about five bytes in Parquet, so even a small file holds enough rows for several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.maxPartitionBytes": "64m",
+    # The JVM only interprets a longer method than this, so Spark had better split such a stage up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM's own case rules are quicker than ICU's, which also take seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+# Spark merges small shuffle partitions but does not split large ones, so on a cluster it starts out with many.
+CLUSTER_SHUFFLE_PARTITIONS = 16_000
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session: on `local_cores` threads of this machine, or else wherever spark-submit says."""
-    options = dict(SETTINGS)
+    options = dict(START_SETTINGS)
     if local_cores:
-        options |= LOCAL_SETTINGS
+        options |= LOCAL_START_SETTINGS
         options |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
-    return SparkSession.builder.appName("creaseline").config(map={**options, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("creaseline").config(map={**options, **(settings or {})}).getOrCreate()
+
+    given, defaults = spark.sparkContext.getConf(), dict(DEFAULTS)
+    if not is_local(spark) and not given.contains("spark.sql.shuffle.partitions"):
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(CLUSTER_SHUFFLE_PARTITIONS)
+    for name, value in defaults.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"

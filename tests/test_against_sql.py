@@ -34,7 +34,12 @@ def results(spark, folder, request):
 @pytest.fixture(scope="module")
 def results_from_rollups(spark, awkward, request):
     book = Scorebook.open(spark, awkward).with_rollups()
-    with in_background(request, lambda name: ANALYSES[name].build(book).toArrow()) as futures:
+
+    def run(name):
+        analysis = ANALYSES[name]
+        return analysis.in_order(analysis.build(book)).toArrow()
+
+    with in_background(request, run) as futures:
         yield futures
 
 
@@ -46,5 +51,5 @@ def test_result_equals_its_statement(results, folder, empty, name):
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS.keys() & ANALYSES.keys()))
-def test_rollups_do_not_change_a_result(results_from_rollups, awkward, name):
+def test_rollups_and_display_order_do_not_change_a_result(results_from_rollups, awkward, name):
     assert_same_table(results_from_rollups[name].result(), run_sql(awkward, STATEMENTS[name]))

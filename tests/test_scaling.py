@@ -47,6 +47,7 @@ def test_no_plan_depends_on_a_broadcast_a_cross_join_or_python_workers(plans_wit
     ("name", "columns", "pushed"),
     [
         ("season_top_scorer", "batsman batsman_runs season", ""),
+        ("expensive_overs", "match_id inning over_number batsman bowler batsman_runs", "In(match_id"),
         ("wicket_timing", "over_number bowler is_wicket dismissal_kind", "EqualTo(is_wicket,1)"),
         (
             "powerplay_by_outcome",
