@@ -29,6 +29,7 @@ JOBS = (
     merge.merge_scorer_files,
     merge.upsert_matches,
     merge.merge_deliveries,
+    ingest.collect_scorer_files,
     ingest.ingest_match_files,
     ingest.ingest_delivery_files,
     reports.batting_report,
@@ -43,6 +44,7 @@ JOBS = (
     release.full_refresh,
     training.train_win_model,
     training.train_score_model,
+    training.predict_final_scores,
     training.find_batting_styles,
     training.score_fixtures,
     live.stream_live_scores,

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import INNINGS
-from creaseline.operators.scorer_files import BALL_FILES, MATCH_FILES, delivery_records, match_records, rejected_files
-from creaseline.sources.raw import read_lookup
+from creaseline.operators.scorer_files import (
+    BALL_FILES,
+    MATCH_FILES,
+    check_file_headers,
+    delivery_records,
+    match_records,
+    rejected_files,
+)
+from creaseline.sources.raw import read_inbox, read_lookup
 from creaseline.sources.schemas import SOURCE_FILES, TEAM_ALIASES
-from creaseline.sources.tables import read_table, write_table
+from creaseline.sources.tables import read_table, replace_table, write_table
 from creaseline.sources.versions import new_version
 
 log = logging.getLogger(__name__)
@@ -20,6 +27,11 @@ MATCH_COLUMNS = ("match_id", "season", "match_date", "team1", "team2", "winner",
 BALL_COLUMNS = (*INNINGS, "over_number", "ball", "batsman", "bowler", "batsman_runs", "total_runs", "is_wicket")
 
 
+def collect_scorer_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
+    """Gather the CSV files in an inbox's folders `matches` and `deliveries` into `source_files`, and check them."""
+    return check_file_headers(replace_table(read_inbox(spark, inbox), output, SOURCE_FILES))
+
+
 def ingest_match_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Read match files of differing layouts into the table `ingested_matches`; rejects go to `rejected_matches`."""
     files, aliases = read_table(spark, source, SOURCE_FILES), read_lookup(spark, source, TEAM_ALIASES)

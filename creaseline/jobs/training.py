@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.models import score, styles, win
+from creaseline.models import features, score, styles, win
 from creaseline.models.linear import SEED, TEST_SHARE, LinearModel
 from creaseline.scorebook import Scorebook
-from creaseline.sources.schemas import FIXTURES
-from creaseline.sources.tables import read_table
+from creaseline.sources.raw import read_fixtures
 from creaseline.sources.versions import new_version
 
 
@@ -32,6 +31,12 @@ def train_score_model(
     return score.predict_scores(fit)
 
 
+def predict_final_scores(spark: SparkSession, store: str, models: str) -> DataFrame:
+    """Predict every innings of a store with the score predictor kept in `models`, without a new fit."""
+    model = LinearModel.load(spark, models, score.SCORE_MODEL)
+    return features.score_model_features(Scorebook.open(spark, store)).withColumn("predicted_score", model.score())
+
+
 def find_batting_styles(spark: SparkSession, store: str, models: str) -> DataFrame:
     """Sort long-serving batsmen into anchors and aggressors, and publish both centres with the overall medians."""
     book = Scorebook.open(spark, store)
@@ -43,4 +48,4 @@ def find_batting_styles(spark: SparkSession, store: str, models: str) -> DataFra
 def score_fixtures(spark: SparkSession, source: str, store: str, *, models: str | None = None) -> DataFrame:
     """Score the source folder's upcoming fixtures with the win model kept in `models`, or else with a fresh fit."""
     model = LinearModel.load(spark, models, win.WIN_MODEL) if models else None
-    return win.score_fixtures(read_table(spark, source, FIXTURES), Scorebook.open(spark, store), model)
+    return win.score_fixtures(read_fixtures(spark, source), Scorebook.open(spark, store), model)

@@ -41,7 +41,9 @@ LONG_FILE_BYTES = 2**20
 LINES_PER_PIECE = 5_000
 
 _EXTRAS_TYPE = "extras_type"
-_HEADER_NAMES = {MATCH_FILES: MATCH_SYNONYMS | MATCH_STORE_NAMES, BALL_FILES: BALL_SYNONYMS | BALL_STORE_NAMES}
+# The two stored columns that no scorer calls by their stored name.
+_IN_FILES = {"match_date": "date", "over_number": "over"}
+_SYNONYMS = {MATCH_FILES: MATCH_SYNONYMS | MATCH_STORE_NAMES, BALL_FILES: BALL_SYNONYMS | BALL_STORE_NAMES}
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def _opened(files: DataFrame, kind: str, names: Sequence[str], minima: Mapping[s
 
     `minima` are further columns, worked out from a grid. A piece gets the least value of its whole file.
     """
-    positions = [_position(name, _HEADER_NAMES[kind]).alias(f"{name}_at") for name in names]
+    positions = [_position(_IN_FILES.get(name, name), _SYNONYMS[kind]).alias(f"{name}_at") for name in names]
     whole = {"lines": record_lines(F.col("csv_text")), "lines_before": F.lit(0)}
 
     def accepted(chosen: DataFrame) -> DataFrame:
@@ -159,8 +161,7 @@ def _cut_up(files: DataFrame) -> DataFrame:
         sequence(0, size(lines), {LINES_PER_PIECE}),
         start -> struct(start AS lines_before, slice(lines, start + 1, {LINES_PER_PIECE}) AS lines)
     ))"""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    return files.selectExpr("file_id", "received_at", "header", pieces).repartition(tasks, "file_id", "lines_before")
+    return files.selectExpr("file_id", "received_at", "header", pieces).repartition("file_id", "lines_before")
 
 
 def _records(opened: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The input of a load: match lines, ball lines and lookups, each as a Parquet table or as CSV with a header."""
+"""What comes in from outside: raw lines, lookups and fixtures as Parquet or header CSV, and scorers' files."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from creaseline.functions.text import identifier, is_number
-from creaseline.sources import versions
+from creaseline.sources import files, versions
 from creaseline.sources.schemas import (
     BALL_STORE_NAMES,
     BALL_SYNONYMS,
+    FIXTURES,
     MATCH_STORE_NAMES,
     MATCH_SYNONYMS,
     RAW_DELIVERIES,
@@ -36,9 +37,30 @@ def input_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the team aliases or the home cities."""
-    path = input_path(spark, folder, name)
-    rows = _read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-    return rows.select(*column_names(name))
+    return _read_input(spark, input_path(spark, folder, name)).select(*column_names(name))
+
+
+def read_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the coming matches that the win model is to score."""
+    fixtures = _read_input(spark, input_path(spark, folder, FIXTURES)).select(*column_names(FIXTURES))
+    return fixtures.withColumn("fixture_id", F.col("fixture_id").cast("bigint"))
+
+
+def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The UTF-8 CSV files in the subfolders of an inbox, whole, as rows of the source_files table.
+
+    The subfolder tells a file's kind, and it was received when it was last changed. An empty file has no row.
+    """
+    path, changed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    # The path is a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.substring_index(path, "/", -2), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(files.join(inbox, "*"), wholetext=True, pathGlobFilter="*.csv").select(
+        F.xxhash64(name, changed).alias("file_id"),
+        name.alias("file_name"),
+        F.substring_index(name, "/", 1).alias("file_kind"),
+        changed.alias("received_at"),
+        F.col("value").alias("csv_text"),
+    )
 
 
 def read_raw_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,14 +73,16 @@ def read_raw_matches(spark: SparkSession, folder: str) -> DataFrame:
 def read_raw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The ball lines: `line_id` and `match_id` as BIGINT, and all else as text under the store's column names."""
     path = input_path(spark, folder, RAW_DELIVERIES)
-    is_csv = path.endswith(".csv")
-    lines = _read_csv(spark, path) if is_csv else spark.read.parquet(path)
-    lines = _renamed(lines, BALL_SYNONYMS | BALL_STORE_NAMES, path)
-    if _extra_type_holds_runs(lines, is_csv):
+    lines = _renamed(_read_input(spark, path), BALL_SYNONYMS | BALL_STORE_NAMES, path)
+    if _extra_type_holds_runs(lines, is_csv=path.endswith(".csv")):
         lines = lines.withColumnRenamed("extra_type", "extra_runs")
     return _in_schema(lines, RAW_DELIVERIES)
 
 
+def _read_input(spark: SparkSession, path: str) -> DataFrame:
+    return _read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+
+
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read all cells as text, so that no pass is spent on guessing types. Files with another header are an error."""
     options = {"header": True, "escape": '"', "nullValue": "NA", "enforceSchema": False}

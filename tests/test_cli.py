@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from creaseline.cli import JOBS, main
@@ -19,6 +21,13 @@ def test_all_jobs_are_in_the_help(capsys):
     assert all(job.__name__ in shown for job in JOBS)
 
 
+def test_every_job_and_analysis_is_documented():
+    top = Path(__file__).parents[1]
+    readme, listing = ((top / name).read_text(encoding="utf-8") for name in ("README.md", "docs/analyses.md"))
+    assert [job.__name__ for job in JOBS if f"`{job.__name__}`" not in readme] == []
+    assert [name for name, analysis in ANALYSES.items() if f"| `{name}` | {analysis.purpose} |" not in listing] == []
+
+
 def test_an_analysis_runs_on_a_freshly_built_store(awkward, tmp_path, capsys):
     assert main(["rebuild_store", awkward, str(tmp_path), "--derive-extras"]) == 0
     assert "skipped_lines" in capsys.readouterr().out

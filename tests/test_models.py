@@ -7,6 +7,7 @@ import pytest
 
 from creaseline import Scorebook
 from creaseline.jobs import training
+from creaseline.jobs.export import CSV_OPTIONS
 from creaseline.models import score, styles, win
 from creaseline.models.features import batting_style_features
 from creaseline.models.linear import LinearModel
@@ -166,12 +167,16 @@ def test_kept_models_score_like_the_fit_they_came_from(spark, tiny, tmp_path):
     kept_win, kept_score = (LinearModel.load(spark, models, name) for name in (win.WIN_MODEL, score.SCORE_MODEL))
     assert wins.where(wins.predicted_prob != win.win_probability(kept_win)).isEmpty()
     assert scores.where(scores.predicted_score != kept_score.score()).isEmpty()
+    predicted = "match_id", "inning", "predicted_score"
+    assert_same_table(training.predict_final_scores(spark, tiny, models).select(*predicted), scores.select(*predicted))
 
-    def chances(**options):
-        scored = training.score_fixtures(spark, tiny, tiny, **options)
+    def chances(source, **options):
+        scored = training.score_fixtures(spark, source, tiny, **options)
         return dict(tuples(scored.select("fixture_id", "win_probability")))
 
-    assert chances(models=models) == pytest.approx(chances(), abs=1e-6)
+    as_csv = str(tmp_path / "fixtures")
+    read_table(spark, tiny, "upcoming_fixtures").write.options(**CSV_OPTIONS).csv(f"{as_csv}/upcoming_fixtures.csv")
+    assert chances(as_csv, models=models) == pytest.approx(chances(tiny), abs=1e-6)
 
 
 def spread_within(points, in_first):

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from creaseline.jobs.ingest import ingest_delivery_files, ingest_match_files
+from creaseline.jobs.ingest import collect_scorer_files, ingest_delivery_files, ingest_match_files
 from creaseline.operators import scorer_files
 from creaseline.queries import jobs
 from creaseline.sources.tables import read_table
@@ -123,6 +123,23 @@ def test_records_are_the_same_when_long_files_are_cut_up(spark, awkward, monkeyp
     assert_same_table(job(spark, awkward), whole)
 
 
+def test_files_are_collected_from_an_inbox(spark, tmp_path):
+    texts = {
+        "matches/day 1+2.csv": "game\n1\n",
+        "deliveries/day 1.csv": "id,batter\r\n1,éda\r\n2,Bo",
+        "deliveries/notes.txt": "id\n3\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_bytes(text.encode())
+    source = str(tmp_path / "source")
+    checked = collect_scorer_files(spark, str(tmp_path / "inbox"), source).drop("file_id")
+    assert_rows(checked, [("matches", "no_match_id", "game", 1), ("deliveries", "ok", "match_id,batsman", 2)])
+    assert_rows(read_table(spark, source, "source_files").select("file_name", "csv_text"), list(texts.items())[:2])
+    balls = ingest_delivery_files(spark, source, str(tmp_path / "out"))
+    assert_rows(balls.select("match_id", "batsman"), [(1, "Éda"), (2, "Bo")])
+
+
 def test_register_of_received_files(spark, folder):
     by_name = {}
     for file in read_rows(folder, "source_files"):
