@@ -1,6 +1,6 @@
 """Merging a new drop into a store without rebuilding it.
 
-The merged table is published as a new version of `output`, by default of the store itself. Of the ball table, only
+The merged table is published as a new version of `output`, by default of the store itself. Of a large table, only
 the files that hold a changed match are written again. The stored files are only read, so a stopped merge loses
 nothing, and merging the same drop again gives the same table.
 
@@ -46,7 +46,7 @@ def upsert_matches(
     drop = materialize(clean_matches(lines, aliases, date_format=date_format))
     with revised_version(spark, output or store) as version:
         stored = read_table(spark, store, MATCHES)
-        merged = write_table(_merged_matches(stored, drop), version, MATCHES)
+        merged = _write_matches(stored, drop, version)
     return merged.join(merge_actions(stored, drop, if_both="updated"), "match_id").select(
         "match_id", "merge_action", "season", "match_date", "team1", "team2", "winner", "venue"
     )
@@ -127,6 +127,11 @@ def _merged_matches(stored: DataFrame, drop: DataFrame) -> DataFrame:
     return with_added(without_matches(stored, drop), drop)
 
 
+def _write_matches(stored: DataFrame, drop: DataFrame, version: str) -> DataFrame:
+    affected, carried = files_holding(stored, drop.select("match_id"))
+    return write_table(_merged_matches(affected, drop), version, MATCHES, carried=carried)
+
+
 def _merged_balls(stored: DataFrame, stored_matches: DataFrame, drop: Drop) -> DataFrame:
     """New balls take their season, venue and winner from the drop's match, or else from the stored one."""
     their_matches = _merged_matches(stored_matches.join(drop.rescored, "match_id", "left_semi"), drop.matches)
@@ -136,7 +141,7 @@ def _merged_balls(stored: DataFrame, stored_matches: DataFrame, drop: Drop) -> D
 def _merge_both(spark: SparkSession, drop: Drop, store: str, output: str) -> DataFrame:
     with revised_version(spark, output) as version:
         book = Scorebook.open(spark, store)
-        write_table(_merged_matches(book.matches, drop.matches), version, MATCHES)
+        _write_matches(book.matches, drop.matches, version)
         affected, carried = files_holding(book.deliveries, drop.rescored.union(drop.matches.select("match_id")))
         balls = _merged_balls(with_corrected_context(affected, drop.matches), book.matches, drop)
         write_table(balls, version, DELIVERIES, carried=carried)

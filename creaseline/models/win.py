@@ -94,6 +94,8 @@ def win_factors(book: Scorebook) -> DataFrame:
 
 def win_model_calibration(book: Scorebook, *, bands: int = 10) -> DataFrame:
     """Show whether the win model's chances can be trusted: predicted against actual wins on held-out innings."""
+    if bands < 1:
+        raise ValueError("bands must be at least 1")
     band = F.least(F.floor(F.col("predicted_prob") * bands), F.lit(bands - 1))
     return (
         win_probability_model(book)

@@ -116,13 +116,9 @@ def split_extras(lines: DataFrame) -> DataFrame:
 
 
 def _counted_from_one(lines: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Read counters, adding 1 to those whose least value in the whole input is 0.
-
-    The extra pass for the least values reads just these columns, and parses only their few distinct spellings.
-    """
+    """Read counters, adding 1 to those whose least value in the whole input is 0. That takes a pass over them."""
     counters = {name: count_or_zero(F.col(name)) for name in columns}
-    spellings = lines.select(*columns).distinct()
-    least = spellings.agg(*(F.min(value).alias(name) for name, value in counters.items())).first()
+    least = lines.agg(*(F.min(value).alias(name) for name, value in counters.items())).first()
     return {name: value + int(least[name] == 0) for name, value in counters.items()}
 
 

@@ -35,7 +35,7 @@ def _with_record_or_zero(pairings: DataFrame, book: Scorebook) -> DataFrame:
 
 
 def head_to_head(book: Scorebook) -> DataFrame:
-    """Give every team's all-time record against each opponent it has met; each rivalry appears both ways round."""
+    """Give every team's all-time record against each opponent it has met; each rivalry appears from both sides."""
     return _opponent_records(book).toDF("team_a", "team_b", "matches", "team_a_wins", "team_a_win_pct")
 
 

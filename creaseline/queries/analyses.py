@@ -331,7 +331,7 @@ def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every team's all-time record against each opponent it has met; each rivalry appears both ways round."""
+    """Give every team's all-time record against each opponent it has met; each rivalry appears from both sides."""
     return rivalries.head_to_head(Scorebook.open(spark, folder))
 
 

@@ -20,8 +20,8 @@ from creaseline.sources import files, versions
 
 _ADDED, _FILE_LIST = "_added", "_files"
 
-# Parquet splits by row group only, and a file below the first size often has just one. The second is worth a task.
-_SMALL_INPUT_BYTES = 8 * 2**20
+# A table below this size is quickly rewritten, and often has a single row group, which a scan cannot split.
+SMALL_TABLE_BYTES = 8 * 2**20
 _BYTES_PER_TASK = 128 * 2**10
 
 
@@ -74,8 +74,11 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def files_holding(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[str]]:
     """All rows of the table's files that hold one of the keys, and the paths of its other files.
 
-    The search reads only the key columns, and fetches one line per file, as Spark does to list them.
+    The search reads only the key columns, and fetches one line per file, as Spark does to list them. A small table is
+    not searched but given whole.
     """
+    if _size_if_small(table) is not None:
+        return table, []
     located = table.select(*keys.columns, "_metadata.file_path").distinct()
     marked = located.join(keys.withColumn("wanted", F.lit(True)), keys.columns, "left")
     found = marked.groupBy("file_path").agg(F.bool_or("wanted")).collect()
@@ -90,11 +93,17 @@ def files_holding(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[st
 
 def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
     """Deal the rows of a small input over the cores ahead of costly work. Larger inputs are split by the scan."""
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    size = sum(files.size(spark, unquote(path)) for path in paths) if len(paths) < cores else 0
-    tasks = min(cores, size // _BYTES_PER_TASK)
-    return rows.repartition(tasks, key) if tasks > len(paths) and size < _SMALL_INPUT_BYTES else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, (_size_if_small(rows) or 0) // _BYTES_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 else rows
+
+
+def _size_if_small(rows: DataFrame) -> int | None:
+    size = 0
+    for path in rows.inputFiles():
+        size += files.size(rows.sparkSession, unquote(path))
+        if size >= SMALL_TABLE_BYTES:
+            return None
+    return size
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:

@@ -21,6 +21,12 @@ def test_all_jobs_are_in_the_help(capsys):
     assert all(job.__name__ in shown for job in JOBS)
 
 
+def test_every_command_has_a_help_page():
+    for command in (["run"], *(["run", name] for name in ANALYSES), *([job.__name__] for job in JOBS)):
+        with pytest.raises(SystemExit, match="0"):
+            main([*command, "--help"])
+
+
 def test_every_job_and_analysis_is_documented():
     top = Path(__file__).parents[1]
     readme, listing = ((top / name).read_text(encoding="utf-8") for name in ("README.md", "docs/analyses.md"))

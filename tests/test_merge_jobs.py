@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from creaseline import Scorebook
 from creaseline.jobs import merge, store
 from creaseline.queries import analyses, jobs
+from creaseline.sources import tables
 from creaseline.sources.tables import read_table, table_path
 from tests.csv_input import csv_input
 from tests.support import (
@@ -28,6 +29,11 @@ from tests.support import (
 )
 
 
+@pytest.fixture(autouse=True)
+def every_table_counts_as_large(monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+
+
 def store_in_parts(folder, parts):
     """A store whose ball table has the named files, each with one ball of each of its matches."""
     write_tables(folder, cricket_matches=[match(match_id) for ids in parts.values() for match_id in ids])
@@ -95,10 +101,10 @@ def test_an_overtaken_merge_fails_and_undoes_nothing(spark, tmp_path, monkeypatc
     target = write_tables(tmp_path / "store", cricket_matches=[match(1)])
     slow, quick = (csv_input(tmp_path / f"drop{match_id}", f"id\n{match_id}\n") for match_id in (2, 3))
 
-    def write_after_the_other_merge(*arguments):
-        monkeypatch.undo()
+    def write_after_the_other_merge(*arguments, **options):
+        monkeypatch.setattr(merge, "write_table", tables.write_table)
         merge.upsert_matches(spark, quick, target)
-        return merge.write_table(*arguments)
+        return tables.write_table(*arguments, **options)
 
     monkeypatch.setattr(merge, "write_table", write_after_the_other_merge)
     with pytest.raises(FileExistsError, match="run this one again"):

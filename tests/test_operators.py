@@ -8,6 +8,7 @@ from statistics import mean
 import pytest
 
 from creaseline import Scorebook
+from creaseline.models.win import win_model_calibration
 from creaseline.operators import (
     batting,
     bowling,
@@ -188,6 +189,7 @@ def test_a_scorebook_can_be_narrowed_to_a_season(spark, awkward):
         (batting.innings_run_histogram, "bin_width"),
         (teams.rolling_form, "window"),
         (ratings.team_strength_ratings, "iterations"),
+        (win_model_calibration, "bands"),
     ],
 )
 def test_a_senseless_parameter_is_refused(analysis, parameter):
