@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -55,6 +55,14 @@ def attach(
     return rows.join(packed, key == F.col(name)["key"], "left").withColumns(columns(F.col(name))).drop(name)
 
 
+def keeping_columns(
+    docs: DataFrame, step: Callable[[DataFrame], DataFrame], core: Sequence[str] = ("doc_id", "text")
+) -> DataFrame:
+    """Apply a step to the `core` columns, and return the documents' columns, of which it can replace no other."""
+    hidden = [name if name in core else f"carried_{number}" for number, name in enumerate(docs.columns)]
+    return step(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -8,14 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.llm.decontamination import mark_contamination
+from creaseline.llm.html_templates import deduce_templates, extract_main_text
 from creaseline.llm.language_id import fit_language_identifier, identify_languages
+from creaseline.llm.language_model import fit_language_model, score_texts
+from creaseline.llm.line_dedup import remove_duplicate_lines
+from creaseline.llm.near_dedup import mark_near_duplicates
 from creaseline.llm.packing import pack_mixture
 from creaseline.llm.quality import fit_quality_model, score_quality
 from creaseline.llm.sharding import assign_shards
+from creaseline.llm.vector_search import build_index, top_k
 from creaseline.sources.tables import read_table
 
 SHARDS = 24
 GOOD_QUALITY_SCORE = 0.3
+VECTOR_SCALE = 1024
 
 
 def default_tokenizer_file() -> str:
@@ -45,6 +51,19 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    articles = extract_main_text(pages, deduce_templates(pages))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    shortened = remove_duplicate_lines(read_table(spark, folder, "documents"))
+    return shortened.select("doc_id", "text", "n_lines", "n_removed")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in windows of 1,024 tokens that each mirror the corpus' mixture of sources."""
     pieces = pack_mixture(read_table(spark, folder, "documents"), default_tokenizer_file())
@@ -58,6 +77,16 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", "contaminated", "overlaps")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth id, the ten other embeddings with the greatest inner product, in fixed point."""
+
+    def fixed_point(component: Column) -> Column:
+        return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * VECTOR_SCALE))
+
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", fixed_point).alias("vector"))
+    return top_k(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, from a model that has not seen the labels of the held-out fifth."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
@@ -66,5 +95,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, under models that have not seen the held-out seventh."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=7))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of exact and near copies."""
+    marked = mark_near_duplicates(read_table(spark, folder, "documents"))
+    return marked.select("doc_id", "class_id", "class_size", "is_duplicate")
+
+
 def _in_fold(remainder: int, *, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
