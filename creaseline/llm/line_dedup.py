@@ -54,10 +54,10 @@ def remove_duplicate_lines(
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     key, all_lines = document_key(id_column, text_column), F.split(text_column, "\n")
-    lines = docs.select(key.alias("key"), F.posexplode(all_lines).alias("number", "line"))
+    texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
 
     firsts = staged(_first_of_each_set(lines, _frequency_levels(lines, rarity_buckets), rarity_buckets, least))
-    texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
     suspects = staged(_screened(firsts, least))
     words = staged(_words_of(suspects, texts))
 
@@ -156,7 +156,7 @@ def _screened(firsts: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """The actual `words` of these sets, by `set_id`."""
+    """The first `line` of each of these sets, with its `place` and `set_id`."""
     wanted = suspects.groupBy("place.key").agg(F.collect_list(F.struct("place", "set_id")).alias("wanted"))
     split = texts.join(wanted, "key").select("wanted", F.split("text", "\n").alias("lines"))
     found = F.transform("wanted", lambda entry: entry.withField("line", F.col("lines")[entry["place"]["number"]]))
@@ -172,9 +172,8 @@ def _leader_pairs(suspects: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _all_pairs(unsettled: DataFrame, suspects: DataFrame, least: Fraction) -> DataFrame:
-    """Each unsettled set with every earlier one that passes the filters and shares enough of its prefix."""
-    shared = _candidates(_postings(unsettled), _postings(suspects), least)
-    return shared.distinct()
+    """Each unsettled set with every earlier one that passes the filters."""
+    return _candidates(_postings(unsettled), _postings(suspects), least).distinct()
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, least: Fraction) -> DataFrame:
