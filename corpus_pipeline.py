@@ -18,7 +18,7 @@ from creaseline.llm.language_id import fit_language_identifier, identify_languag
 from creaseline.llm.line_dedup import remove_duplicate_lines
 from creaseline.llm.near_dedup import drop_near_duplicates
 from creaseline.llm.packing import pack_mixture
-from creaseline.llm.queries import default_tokenizer_file
+from creaseline.llm.queries import default_tokenizer_file, read_documents
 from creaseline.sources.tables import read_table
 
 
@@ -64,7 +64,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs

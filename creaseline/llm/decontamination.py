@@ -23,7 +23,6 @@ from creaseline.llm.words import split_words
 
 _FILTER_BITS_PER_SEED = 256
 _MAX_FILTER_ADDRESS_BITS = 27
-_OVERLAP = "matches BIGINT, first BIGINT, last BIGINT"
 
 
 @dataclass(frozen=True)
@@ -83,9 +82,9 @@ def mark_contamination(
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), text_of(text_column).alias("text"))
     hits = _seed_rows(texts, seeds, _bloom_filter(item_seeds)).join(item_seeds, "seed")
-    compared = hits.withColumn("overlap", _best_window("around", "in_item", seeds.window))
+    compared = hits.withColumn("overlap", _overlap("around", "in_item", "needed", seeds.window))
     spans = (
-        compared.where(F.col("overlap.matches") >= F.col("needed"))
+        compared.where("overlap.found")
         .groupBy("key", "item_id")
         .agg(
             F.min(F.col("position") + F.col("overlap.first")).alias("first_word"),
@@ -150,16 +149,18 @@ def _bloom_filter(item_seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return may_be_seeds
 
 
-def _best_window(in_document: str, in_item: str, window: int) -> Column:
-    """The most equal words in a window over the hit, and how far the first and last of them lie from the hit."""
+def _overlap(in_document: str, in_item: str, needed: str, window: int) -> Column:
+    """Whether windows over the hit have enough equal words, and how far the first and last of these lie from it."""
 
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+    def compare(left: pa.Array, right: pa.Array, least: pa.Array) -> pa.Array:
         ours, theirs = (raw_bytes(side)[0].view(np.uint64).reshape(-1, 2 * window - 1) for side in (left, right))
-        windows = np.lib.stride_tricks.sliding_window_view((ours == theirs) & (ours != 0), window, axis=1)
-        start = windows.sum(axis=2).argmax(axis=1)
-        best = windows[np.arange(len(start)), start]
-        first, last = start + best.argmax(axis=1) - (window - 1), start - best[:, ::-1].argmax(axis=1)
-        return pa.StructArray.from_arrays([best.sum(axis=1), first, last], ["matches", "first", "last"])
-
+        equal = (ours == theirs) & (ours != 0)
+        covers = sum(np.eye(window, 2 * window - 1, offset, np.float32) for offset in range(window))
+        enough = equal @ covers.T >= least.to_numpy()[:, None]
+        counted = equal & (enough @ covers > 0)
+        first, last = counted.argmax(axis=1) - (window - 1), (window - 1) - counted[:, ::-1].argmax(axis=1)
+        return pa.StructArray.from_arrays([counted.any(axis=1), first, last], ["found", "first", "last"])
+
+    comparison = F.arrow_udf(compare, "found BOOLEAN, first BIGINT, last BIGINT")
     # Unless told otherwise, the optimiser would call the function once for the filter and again for the result.
-    return F.arrow_udf(compare, _OVERLAP).asNondeterministic()(in_document, in_item)
+    return comparison.asNondeterministic()(in_document, in_item, needed)

@@ -18,6 +18,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# The role of the element that stands for the page itself.
+PAGE_ROLE = 0
 # Elements that group other blocks.
 CONTAINERS = frozenset("article center div main section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -71,8 +73,8 @@ class Block:
 
 
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The elements and the blocks of text in page order. The first element stands for the page itself."""
-    root = Element("div", None, 0, False)
+    """The elements and the blocks of text in page order. The page itself comes first."""
+    root = Element("div", None, PAGE_ROLE, False)
     elements, blocks, current, open_tags = [root], [], root, Counter()
     pending, link_chars, in_link = [], 0, False
     parts = _MARKUP.split(html.lstrip("\ufeff"))

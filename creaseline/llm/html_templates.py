@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.llm.frames import attach, staged, text_of, with_text_results
-from creaseline.llm.html_page import read_page
+from creaseline.llm.html_page import PAGE_ROLE, read_page
 from creaseline.llm.html_slots import Template, Usage, article_blocks, page_usage
 
 # The share of a class' pages that must agree on the order of its tokens.
@@ -52,8 +52,10 @@ def deduce_templates(
     )
     recurring = staged(tokens.where(F.col("pages") > 1))
     is_markup = F.col("token") == F.col("role")
-    host_sizes = recurring.where(F.col("token") == 0).select("key", F.col("pages").alias("host_pages"))
-    frequent = recurring.join(host_sizes, "key").where(F.col("pages") >= F.greatest(F.lit(min_pages), F.col("host_pages") * min_share))
+    host_sizes = recurring.where(F.col("token") == PAGE_ROLE).select("key", F.col("pages").alias("host_pages"))
+    large = recurring.where(F.col("pages") >= min_pages).join(host_sizes, "key")
+    # The step of its own leaves Spark free to split a large host's tokens in the join.
+    frequent = large.where(F.col("pages") >= F.col("host_pages") * min_share).repartition("key", "vector")
     holds_markup = F.bool_or(is_markup).over(Window.partitionBy("key", "vector"))
     members = staged(frequent.withColumn("holds_markup", holds_markup).where("holds_markup"))
 

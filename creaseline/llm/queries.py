@@ -17,7 +17,7 @@ from creaseline.llm.packing import pack_mixture
 from creaseline.llm.quality import fit_quality_model, score_quality
 from creaseline.llm.sharding import assign_shards
 from creaseline.llm.vector_search import build_index, top_k
-from creaseline.sources.tables import read_table
+from creaseline.sources.tables import read_table, spread_out
 
 SHARDS = 24
 GOOD_QUALITY_SCORE = 0.3
@@ -29,16 +29,21 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table `documents`."""
+    return spread_out(read_table(spark, folder, "documents"), "doc_id")
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, from a model that has not seen the held-out quarter."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=4))
+    docs = read_documents(spark, folder).withColumn("held_out", _in_fold(2, of=4))
     model = fit_language_identifier(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 24 shards of equal row counts, with its stored size and a checksum of its text."""
-    placed = assign_shards(read_table(spark, folder, "documents").select("doc_id", "text"), SHARDS)
+    placed = assign_shards(read_documents(spark, folder).select("doc_id", "text"), SHARDS)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return placed.select(
         "doc_id",
@@ -53,27 +58,27 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
-    pages = read_table(spark, folder, "pages")
+    pages = spread_out(read_table(spark, folder, "pages"), "page_id")
     articles = extract_main_text(pages, deduce_templates(pages))
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
-    shortened = remove_duplicate_lines(read_table(spark, folder, "documents"))
+    shortened = remove_duplicate_lines(read_documents(spark, folder))
     return shortened.select("doc_id", "text", "n_lines", "n_removed")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in windows of 1,024 tokens that each mirror the corpus' mixture of sources."""
-    pieces = pack_mixture(read_table(spark, folder, "documents"), default_tokenizer_file())
+    pieces = pack_mixture(read_documents(spark, folder), default_tokenizer_file())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds a passage of the benchmark, and where."""
-    marked = mark_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    marked = mark_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
     return marked.select("doc_id", "contaminated", "overlaps")
 
 
@@ -89,7 +94,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, from a model that has not seen the labels of the held-out fifth."""
-    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
+    docs, held_out = read_documents(spark, folder), _in_fold(0, of=5)
     model = fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int").alias("predicted")
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
@@ -97,7 +102,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability, under models that have not seen the held-out seventh."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=7))
+    docs = read_documents(spark, folder).withColumn("held_out", _in_fold(2, of=7))
     model = fit_language_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return score_texts(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
@@ -105,7 +110,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of exact and near copies."""
-    marked = mark_near_duplicates(read_table(spark, folder, "documents"))
+    marked = mark_near_duplicates(read_documents(spark, folder))
     return marked.select("doc_id", "class_id", "class_size", "is_duplicate")
 
 
