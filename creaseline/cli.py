@@ -47,12 +47,15 @@ JOBS = (
     training.predict_final_scores,
     training.find_batting_styles,
     training.score_fixtures,
+    training.publish_fixture_forecasts,
     live.stream_live_scores,
     live.stream_ball_upsert,
     live.stream_live_scoreboard,
     live.stream_required_rate,
     live.stream_feed_quality,
+    live.stream_score_forecast,
     live.stream_season_leaders,
+    live.stream_store_changes,
     live.stream_file_intake,
     live.compact_live_tables,
 )

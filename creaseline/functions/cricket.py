@@ -13,6 +13,7 @@ NO_RESULT = "No Result"
 ALL_SEASONS = "All"
 BALLS_PER_OVER = 6
 OVERS_PER_INNINGS = 20
+HALFWAY_OVER = 10
 
 # The columns that identify an innings.
 INNINGS = ("match_id", "inning")
@@ -92,6 +93,7 @@ def dismissal_shares(types: Sequence[str]) -> list[Column]:
 
 
 def season_and_all() -> Column:
-    """Generator: repeats a row under its own season, if it has one, and under 'All'."""
+    """Generator: repeats a row under 'All', and under its own season if it has another one."""
     everything = F.lit(ALL_SEASONS)
-    return F.explode(F.when(F.isnull("season"), F.array(everything)).otherwise(F.array("season", everything)))
+    has_own_season = F.col("season") != everything
+    return F.explode(F.when(has_own_season, F.array("season", everything)).otherwise(F.array(everything)))

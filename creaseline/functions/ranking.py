@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from creaseline.sources.scratch import materialize
 
-# The most values that Spark's own exact median is asked to gather in one task.
-MEDIAN_VALUES_PER_TASK = 1_000_000
-
 
 def highest(metric: str, *tie_breaks: str) -> list[Column]:
     """A sort order: greatest metric first, then the tie-breaks ascending with nulls last."""
@@ -63,13 +60,10 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], plac
 
 
 def medians(rows: DataFrame, names: Sequence[str]) -> list[float | None]:
-    """The exact median of each column. Too many values for one task are numbered across tasks instead."""
-    if rows.count() <= MEDIAN_VALUES_PER_TASK:
-        return list(rows.agg(*map(F.median, names)).first())
-    return [_middle_value(rows.select(name).dropna(), name) for name in names]
-
-
-def _middle_value(values: DataFrame, name: str) -> float | None:
-    places = numbered(values, [], [F.asc(name)], "_place")
-    middle = (places.count() + 1) / 2
-    return places.where(F.abs(F.col("_place") - middle) < 1).agg(F.avg(name)).first()[0]
+    """The exact median of each column. The values are numbered across tasks, where Spark's own would gather them."""
+    values = rows.select(*names).unpivot([], list(names), "name", "value").dropna()
+    places = numbered(values, ["name"], [F.asc("value")], "place")
+    middles = values.groupBy("name").agg(((F.count("*") + 1) / 2).alias("middle"))
+    central = places.join(middles, "name").where(F.abs(F.col("place") - F.col("middle")) < 1)
+    found = dict(central.groupBy("name").agg(F.avg("value")).collect())
+    return [found.get(name) for name in names]

@@ -41,20 +41,16 @@ def player_name(text: Column) -> Column:
     return F.when(text.isNull() | well_typed, text).when(name == F.lower(name), capitalised).otherwise(name)
 
 
-def _integer(text: Column, digits: int, data_type: str) -> Column:
+def whole_number(text: Column, data_type: str = "int", *, max_digits: int | None = None) -> Column:
+    """A number from text like '4', ' -4 ' or '4.0', if it fits the type and has no more than `max_digits`."""
     one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
-    readable = text.rlike(rf"^ *-?[0-9]{{1,{digits}}}(?:\.0)? *\z")
+    readable = text.rlike(rf"^ *-?[0-9]{{1,{max_digits or ''}}}(?:\.0)? *\z")
     return F.when(one_digit, text).when(readable, F.substring_index(text, ".", 1)).try_cast(data_type)
 
 
-def whole_number(text: Column) -> Column:
-    """An INT from text like '4', ' -4 ' or '4.0', of up to nine digits."""
-    return _integer(text, 9, "int")
-
-
 def identifier(text: Column) -> Column:
-    """A BIGINT from text in the form of a whole number, of up to eighteen digits."""
-    return _integer(text, 18, "bigint")
+    """A BIGINT from text in the form of a whole number."""
+    return whole_number(text, "bigint")
 
 
 def is_number(text: Column) -> Column:

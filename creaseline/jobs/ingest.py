@@ -16,9 +16,10 @@ from creaseline.operators.scorer_files import (
     match_records,
     rejected_files,
 )
-from creaseline.sources.raw import read_inbox, read_lookup
+from creaseline.sources.files import exists, join
+from creaseline.sources.raw import first_lookup, read_inbox
 from creaseline.sources.schemas import SOURCE_FILES, TEAM_ALIASES
-from creaseline.sources.tables import read_table, replace_table, write_table
+from creaseline.sources.tables import read_table, write_table
 from creaseline.sources.versions import new_version
 
 log = logging.getLogger(__name__)
@@ -28,13 +29,21 @@ BALL_COLUMNS = (*INNINGS, "over_number", "ball", "batsman", "bowler", "batsman_r
 
 
 def collect_scorer_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
-    """Gather the CSV files in an inbox's folders `matches` and `deliveries` into `source_files`, and check them."""
-    return check_file_headers(replace_table(read_inbox(spark, inbox), output, SOURCE_FILES))
+    """Add the new CSV files in an inbox's folders `matches` and `deliveries` to `source_files`, and check them all.
+
+    The table only grows, so `stream_file_intake` can follow it. A file that has changed counts as sent again.
+    """
+    path = join(output, f"{SOURCE_FILES}.parquet")
+    arrived = read_inbox(spark, inbox)
+    if exists(spark, path):
+        arrived = arrived.join(spark.read.schema("file_id BIGINT").parquet(path), "file_id", "left_anti")
+    arrived.write.mode("append").parquet(path)
+    return check_file_headers(spark.read.parquet(path))
 
 
 def ingest_match_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Read match files of differing layouts into the table `ingested_matches`; rejects go to `rejected_matches`."""
-    files, aliases = read_table(spark, source, SOURCE_FILES), read_lookup(spark, source, TEAM_ALIASES)
+    files, aliases = read_table(spark, source, SOURCE_FILES), first_lookup(spark, TEAM_ALIASES, source)
     return _publish(match_records(files, aliases, MATCH_COLUMNS), files, MATCH_FILES, output)
 
 

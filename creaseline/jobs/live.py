@@ -8,18 +8,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.sources.schemas import BALL_FEED, DELIVERIES, SOURCE_FILES
-from creaseline.sources.tables import find_table, small_table
+from creaseline.jobs.training import train_score_model
+from creaseline.models.features import mean_of_venues
+from creaseline.models.linear import LinearModel
+from creaseline.models.score import SCORE_MODEL, SCORE_MODEL_VENUES
+from creaseline.sources.schemas import BALL_FEED, SOURCE_FILES
+from creaseline.sources.tables import find_table, read_table, small_table
 from creaseline.streaming.feed_quality import ARRIVALS, FEED_QUALITY, follow_feed_quality
 from creaseline.streaming.file_intake import ACCEPTED_FILES, FILE_REGISTER, REJECTED_FILES, follow_file_intake
 from creaseline.streaming.live_scores import CHASES, LIVE_BALLS, SCOREBOARD, follow_live_scores
 from creaseline.streaming.running import stream_table, wait_for
-from creaseline.streaming.season_leaders import PLAYER_TOTALS, SEASON_LEADERS, follow_season_leaders
+from creaseline.streaming.score_forecast import FORECASTS, follow_score_forecasts
+from creaseline.streaming.season_leaders import (
+    PLAYER_TOTALS,
+    SEASON_LEADERS,
+    follow_season_leaders,
+    totals_with_leaders,
+)
 
 LIVE_TABLES = (
     LIVE_BALLS,
     SCOREBOARD,
     CHASES,
+    FORECASTS,
     ARRIVALS,
     FEED_QUALITY,
     PLAYER_TOTALS,
@@ -63,12 +74,41 @@ def stream_feed_quality(
     return FEED_QUALITY.read(spark, output)
 
 
-def stream_season_leaders(spark: SparkSession, source: str, output: str, *, every: str | None = None) -> DataFrame:
-    """Keep each season's leading run scorer and wicket taker as balls are added."""
-    wait_for(follow_season_leaders(stream_table(spark, source, DELIVERIES), output, every=every))
+def stream_score_forecast(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    output: str,
+    *,
+    models: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the expected final score of every live innings, from its position after up to ten overs.
+
+    The predictor is the one kept in `models`. Without that folder, the first run fits one on the store and keeps it in
+    the output, and all later runs use the same.
+    """
+    events = stream_table(spark, source, BALL_FEED)
+    if not models and not find_table(spark, output, SCORE_MODEL):
+        train_score_model(spark, store, output)
+    model = LinearModel.load(spark, models or output, SCORE_MODEL)
+    (venue_avg,) = mean_of_venues(read_table(spark, models or output, SCORE_MODEL_VENUES)).first()
+    wait_for(follow_score_forecasts(events, output, model, venue_avg, every=every))
+    return FORECASTS.read(spark, output)
+
+
+def stream_season_leaders(spark: SparkSession, store: str, output: str, *, every: str | None = None) -> DataFrame:
+    """Keep each season's leading run scorer and wicket taker as balls are added to a store, merged or loaded anew."""
+    wait_for(follow_season_leaders(spark, store, output, every=every))
     return SEASON_LEADERS.read(spark, output)
 
 
+def stream_store_changes(spark: SparkSession, store: str, output: str, *, every: str | None = None) -> DataFrame:
+    """Keep every player's season totals as a store changes, taking back the balls of replaced and corrected matches."""
+    wait_for(follow_season_leaders(spark, store, output, every=every))
+    return totals_with_leaders(spark, output)
+
+
 def stream_file_intake(spark: SparkSession, source: str, output: str, *, every: str | None = None) -> DataFrame:
     """Take in scorers' files: reject unusable ones, and let a resent file replace its earlier version."""
     wait_for(*follow_file_intake(stream_table(spark, source, SOURCE_FILES), output, every=every))
@@ -76,7 +116,7 @@ def stream_file_intake(spark: SparkSession, source: str, output: str, *, every:
 
 
 def compact_live_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the tables of a stopped streaming job without their outranked rows, and count the rows that stand."""
+    """Compact all shards of a stopped streaming job, as a running one does its busy ones, and count their rows."""
     tables = [table for table in LIVE_TABLES if find_table(spark, folder, table.name)]
     for table in tables:
         table.compact(spark, folder)

@@ -1,8 +1,9 @@
 """Merging a new drop into a store without rebuilding it.
 
-The merged table is published as a new version of `output`, by default of the store itself. Of a large table, only
-the files that hold a changed match are written again. The stored files are only read, so a stopped merge loses
-nothing, and merging the same drop again gives the same table.
+The merged table is published as a new version of `output`, by default of the store itself. In the store itself, only
+the partitions that hold a changed match are written again; another folder gets a complete table. The stored files are
+only read, so a stopped merge loses nothing, and merging the same drop again gives the same table. The store's quality
+report no longer holds afterwards and is withdrawn.
 
 The drop's matches and match ids are written to scratch space first. Spark then knows their size, and if they fit a
 broadcast, no stored ball is shuffled.
@@ -10,6 +11,8 @@ broadcast, no stored ball is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +21,17 @@ from pyspark.sql import functions as F
 from creaseline.concurrency import in_parallel
 from creaseline.functions.cricket import INNINGS
 from creaseline.functions.ranking import first_per_group
+from creaseline.jobs.store import QUALITY_REPORT, copy_lookups, is_same_folder
 from creaseline.operators import scorer_files
 from creaseline.operators.cleaning import clean_deliveries, clean_matches, enrich_deliveries, with_standard_teams
 from creaseline.operators.merging import match_ids, merge_actions, with_added, with_corrected_context, without_matches
 from creaseline.scorebook import Scorebook
-from creaseline.sources.raw import read_lookup, read_raw_deliveries, read_raw_matches
+from creaseline.sources.changes import record_changes
+from creaseline.sources.partitions import PartitionedTable
+from creaseline.sources.raw import first_lookup, read_raw_deliveries, read_raw_matches
 from creaseline.sources.schemas import BALL_TEAM_COLUMNS, DELIVERIES, MATCHES, SOURCE_FILES, TEAM_ALIASES, column_names
 from creaseline.sources.scratch import materialize
-from creaseline.sources.tables import files_holding, read_table, write_table
+from creaseline.sources.tables import read_table, table_path, withdraw_table, write_store_table
 from creaseline.sources.versions import revised_version
 
 
@@ -38,15 +44,40 @@ class Drop:
     rescored: DataFrame
 
 
+@dataclass(frozen=True)
+class _Revision:
+    """A version that is being made from a store's current tables."""
+
+    store: str
+    version: str
+    in_place: bool
+
+    def rewrite(self, name: str, changed: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write `merged(stored rows)`, which may differ from them in the `changed` matches only."""
+        path = table_path(changed.sparkSession, self.store, name)
+        stored = PartitionedTable.open(changed.sparkSession, path)
+        affected, carried = stored.split_by(changed) if self.in_place else (stored.rows, [])
+        if self.in_place and name == DELIVERIES:
+            record_changes(changed, path, self.version)
+        return write_store_table(merged(affected), self.version, name, columns=stored.columns, carried=carried)
+
+
+@contextmanager
+def _revision(spark: SparkSession, store: str, output: str | None) -> Iterator[_Revision]:
+    with revised_version(spark, output or store) as version:
+        withdraw_table(spark, version, QUALITY_REPORT)
+        yield _Revision(store, version, is_same_folder(store, output))
+
+
 def upsert_matches(
     spark: SparkSession, source: str, store: str, output: str | None = None, *, date_format: str | None = None
 ) -> DataFrame:
     """Add the drop's new matches and replace its corrected ones; list each match as inserted, updated or kept."""
-    lines, aliases = read_raw_matches(spark, source), read_lookup(spark, source, TEAM_ALIASES)
+    lines, aliases = read_raw_matches(spark, source), first_lookup(spark, TEAM_ALIASES, source, store)
     drop = materialize(clean_matches(lines, aliases, date_format=date_format))
-    with revised_version(spark, output or store) as version:
+    with _revision(spark, store, output) as revision:
         stored = read_table(spark, store, MATCHES)
-        merged = _write_matches(stored, drop, version)
+        merged = revision.rewrite(MATCHES, drop, lambda rows: _merged_matches(rows, drop))
     return merged.join(merge_actions(stored, drop, if_both="updated"), "match_id").select(
         "match_id", "merge_action", "season", "match_date", "team1", "team2", "winner", "venue"
     )
@@ -62,11 +93,10 @@ def merge_deliveries(
     derive_extras: bool = False,
 ) -> DataFrame:
     """Replace all balls of each match in the drop; total each innings and list it as inserted, replaced or kept."""
-    drop = _raw_drop(spark, source, date_format, derive_extras)
-    with revised_version(spark, output or store) as version:
+    drop = _raw_drop(spark, source, store, date_format, derive_extras)
+    with _revision(spark, store, output) as revision:
         book = Scorebook.open(spark, store)
-        affected, carried = files_holding(book.deliveries, drop.rescored)
-        merged = write_table(_merged_balls(affected, book.matches, drop), version, DELIVERIES, carried=carried)
+        merged = revision.rewrite(DELIVERIES, drop.rescored, lambda rows: _merged_balls(rows, book.matches, drop))
     innings = merged.groupBy(*INNINGS).agg(
         F.count("*").alias("delivery_rows"),
         F.sum("total_runs").alias("runs"),
@@ -89,7 +119,7 @@ def merge_drop(
 
     Stored balls of a match that is corrected but not scored afresh take its new season, venue and winner.
     """
-    return _merge_both(spark, _raw_drop(spark, source, date_format, derive_extras), store, output or store)
+    return _merge_both(spark, _raw_drop(spark, source, store, date_format, derive_extras), store, output)
 
 
 def merge_scorer_files(spark: SparkSession, source: str, store: str, output: str | None = None) -> DataFrame:
@@ -97,18 +127,18 @@ def merge_scorer_files(spark: SparkSession, source: str, store: str, output: str
 
     A resent file replaces its earlier version. If a match is in several files, the one received last counts.
     """
-    return _merge_both(spark, _scorers_drop(spark, source), store, output or store)
+    return _merge_both(spark, _scorers_drop(spark, source, store), store, output)
 
 
-def _raw_drop(spark: SparkSession, source: str, date_format: str | None, derive_extras: bool) -> Drop:
-    lines, aliases = read_raw_deliveries(spark, source), read_lookup(spark, source, TEAM_ALIASES)
+def _raw_drop(spark: SparkSession, source: str, store: str, date_format: str | None, derive_extras: bool) -> Drop:
+    lines, aliases = read_raw_deliveries(spark, source), first_lookup(spark, TEAM_ALIASES, source, store)
     matches = clean_matches(read_raw_matches(spark, source), aliases, date_format=date_format)
     matches, rescored = in_parallel(spark, materialize, [matches, match_ids(lines)])
     return Drop(matches, clean_deliveries(lines, aliases, derive_extras=derive_extras), rescored)
 
 
-def _scorers_drop(spark: SparkSession, source: str) -> Drop:
-    received, aliases = read_table(spark, source, SOURCE_FILES), read_lookup(spark, source, TEAM_ALIASES)
+def _scorers_drop(spark: SparkSession, source: str, store: str) -> Drop:
+    received, aliases = read_table(spark, source, SOURCE_FILES), first_lookup(spark, TEAM_ALIASES, source, store)
     current = materialize(scorer_files.current_file_ids(received))
     files = received.join(current, "file_id", "left_semi")
     matches = scorer_files.match_records(files, aliases, column_names(MATCHES))
@@ -127,24 +157,25 @@ def _merged_matches(stored: DataFrame, drop: DataFrame) -> DataFrame:
     return with_added(without_matches(stored, drop), drop)
 
 
-def _write_matches(stored: DataFrame, drop: DataFrame, version: str) -> DataFrame:
-    affected, carried = files_holding(stored, drop.select("match_id"))
-    return write_table(_merged_matches(affected, drop), version, MATCHES, carried=carried)
-
-
 def _merged_balls(stored: DataFrame, stored_matches: DataFrame, drop: Drop) -> DataFrame:
     """New balls take their season, venue and winner from the drop's match, or else from the stored one."""
     their_matches = _merged_matches(stored_matches.join(drop.rescored, "match_id", "left_semi"), drop.matches)
     return with_added(without_matches(stored, drop.rescored), enrich_deliveries(drop.balls, their_matches))
 
 
-def _merge_both(spark: SparkSession, drop: Drop, store: str, output: str) -> DataFrame:
-    with revised_version(spark, output) as version:
+def _merge_both(spark: SparkSession, drop: Drop, store: str, output: str | None) -> DataFrame:
+    def merged_balls(stored: DataFrame) -> DataFrame:
+        return _merged_balls(with_corrected_context(stored, drop.matches), book.matches, drop)
+
+    with _revision(spark, store, output) as revision:
         book = Scorebook.open(spark, store)
-        _write_matches(book.matches, drop.matches, version)
-        affected, carried = files_holding(book.deliveries, drop.rescored.union(drop.matches.select("match_id")))
-        balls = _merged_balls(with_corrected_context(affected, drop.matches), book.matches, drop)
-        write_table(balls, version, DELIVERIES, carried=carried)
+        steps = [
+            (MATCHES, drop.matches, lambda stored: _merged_matches(stored, drop.matches)),
+            (DELIVERIES, drop.rescored.union(drop.matches.select("match_id")), merged_balls),
+        ]
+        in_parallel(spark, lambda step: revision.rewrite(*step), steps)
+        if not revision.in_place:
+            copy_lookups(spark, store, revision.version)
     of_matches = merge_actions(book.matches, drop.matches, if_both="updated").withColumn("table_name", F.lit(MATCHES))
     of_balls = merge_actions(book.deliveries, drop.rescored, if_both="replaced")
     actions = of_matches.unionByName(of_balls.withColumn("table_name", F.lit(DELIVERIES)))

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.concurrency import in_parallel
 from creaseline.jobs.reports import publish_analyses
-from creaseline.jobs.store import is_complete, rebuild_store
+from creaseline.jobs.store import LOOKUPS, is_complete, rebuild_store
 from creaseline.plans import reports
 from creaseline.scorebook import Scorebook
 from creaseline.sources import files, versions
-from creaseline.sources.raw import input_path
-from creaseline.sources.schemas import DELIVERIES, HOME_CITIES, MATCHES, RAW_DELIVERIES, RAW_MATCHES, TEAM_ALIASES
+from creaseline.sources.raw import find_input, input_path
+from creaseline.sources.schemas import DELIVERIES, MATCHES, RAW_DELIVERIES, RAW_MATCHES
 from creaseline.sources.tables import find_table, small_table
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,8 @@ REPORT_STAGES = {
     "team_report": reports.TEAM_REPORT,
     "chart_tables": reports.CHART_TABLES,
 }
+_USES = Counter(name for names in REPORT_STAGES.values() for name in names)
+_IN_SEVERAL_REPORTS = {name for name, uses in _USES.items() if uses > 1}
 
 
 def full_refresh(
@@ -40,12 +43,12 @@ def full_refresh(
     store = files.join(release, STORE)
     if not is_complete(spark, store):
         rebuild_store(spark, source, store, date_format=date_format, derive_extras=derive_extras)
-    book = Scorebook.open(spark, store, lookups=source).with_rollups()
+    book = Scorebook.open(spark, store).with_rollups()
 
     def run(stage: str) -> None:
         folder = files.join(release, stage)
         if not versions.latest_published(spark, folder):
-            publish_analyses(spark, book, REPORT_STAGES[stage], folder)
+            publish_analyses(spark, book, REPORT_STAGES[stage], folder, reused=_IN_SEVERAL_REPORTS)
 
     in_parallel(spark, run, REPORT_STAGES)
     versions.publish(spark, release)
@@ -61,7 +64,8 @@ def latest_release(spark: SparkSession, releases: str) -> str:
 
 
 def _unfinished_or_new_release(spark: SparkSession, source: str, releases: str, *options: object) -> str:
-    inputs = [input_path(spark, source, name) for name in (RAW_MATCHES, RAW_DELIVERIES, TEAM_ALIASES, HOME_CITIES)]
+    inputs = [input_path(spark, source, name) for name in (RAW_MATCHES, RAW_DELIVERIES)]
+    inputs += filter(None, (find_input(spark, source, name) for name in LOOKUPS))
     recipe = [*(files.fingerprint(spark, path) for path in inputs), *options]
     marker = f"_INPUT-{hashlib.sha256(repr(recipe).encode()).hexdigest()}"
     for newest in versions.all_versions(spark, releases)[:1]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from creaseline.concurrency import in_parallel
 from creaseline.plans import reports
 from creaseline.plans.catalog import Analysis, find_analysis
 from creaseline.scorebook import Scorebook
-from creaseline.sources.tables import small_table, write_table
+from creaseline.sources.tables import small_table, withdraw_table, write_table
 from creaseline.sources.versions import new_version
 
 log = logging.getLogger(__name__)
@@ -27,17 +27,22 @@ def publish_analyses(
     *,
     preview: int = 0,
     lookup_columns: Sequence[str] = (),
+    reused: Collection[str] = (),
 ) -> dict[str, int]:
     """Write the named analyses side by side, publish them together, and return the rows read back from each.
 
     `preview` is the number of leading rows to print of each result. Each file is sorted by those `lookup_columns`
-    that its table has, so that a search for one name can skip most of it.
+    that its table has, so that a search for one name can skip most of it. The `reused` analyses are published
+    elsewhere too, and are computed only once for this scorebook. A skipped analysis loses its earlier table.
     """
-    analyses = [analysis for analysis in map(find_analysis, names) if _can_run(analysis, book)]
+    asked = list(map(find_analysis, names))
+    analyses = [analysis for analysis in asked if _can_run(analysis, book)]
     with new_version(spark, output) as version:
+        for skipped in set(asked) - set(analyses):
+            withdraw_table(spark, version, skipped.name)
 
         def write(analysis: Analysis) -> tuple[str, int]:
-            rows = analysis.build(book)
+            rows = book.written_down(analysis.build) if analysis.name in reused else analysis.build(book)
             order = [name for name in rows.columns if name in lookup_columns]
             written = write_table(rows.sortWithinPartitions(*order) if order else rows, version, analysis.name)
             if analysis.keep:

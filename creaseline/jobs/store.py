@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.concurrency import in_parallel
@@ -14,65 +15,99 @@ from creaseline.operators.cleaning import clean_deliveries, clean_matches, enric
 from creaseline.operators.quality import data_quality_report
 from creaseline.scorebook import Scorebook
 from creaseline.sources import files
-from creaseline.sources.lookups import FRANCHISE_CITIES, FRANCHISE_NAMES
-from creaseline.sources.raw import read_lookup, read_raw_deliveries, read_raw_matches
-from creaseline.sources.schemas import DELIVERIES, HOME_CITIES, MATCHES, SCHEMAS, TEAM_ALIASES
-from creaseline.sources.tables import find_table, read_table, replace_table, small_table, write_table
+from creaseline.sources.changes import record_changes
+from creaseline.sources.partitions import PartitionedTable
+from creaseline.sources.raw import (
+    default_lookup,
+    find_input,
+    first_lookup,
+    read_lookup,
+    read_raw_deliveries,
+    read_raw_matches,
+)
+from creaseline.sources.schemas import DELIVERIES, HOME_CITIES, MATCHES, TEAM_ALIASES
+from creaseline.sources.tables import (
+    find_table,
+    replace_table,
+    small_table,
+    table_path,
+    withdraw_table,
+    write_store_table,
+    write_table,
+)
 from creaseline.sources.versions import new_version, revised_version
 
 log = logging.getLogger(__name__)
 
 QUALITY_REPORT = "data_quality_report"
 CLEAN_DELIVERIES = "clean_deliveries"
+LOOKUPS = (TEAM_ALIASES, HOME_CITIES)
 
 # The order in which each table's rows are best kept.
 STORE_ORDER = {MATCHES: ("match_id",), DELIVERIES: (*INNINGS, "over_number", "ball")}
 
 
 def write_default_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the team aliases and home cities of the Indian league, for input that comes without lookups."""
-    tables = {
-        TEAM_ALIASES: [(name.lower(), team) for team, others in FRANCHISE_NAMES.items() for name in (team, *others)],
-        HOME_CITIES: [(team, city) for team, cities in FRANCHISE_CITIES.items() for city in cities],
-    }
+    """Publish the built-in team aliases and home cities, those of the Indian league, as tables to build on."""
     with new_version(spark, folder) as version:
-        for name, rows in tables.items():
-            write_table(small_table(spark, rows, SCHEMAS[name]).coalesce(1), version, name)
-    counts = [(name, len(rows)) for name, rows in tables.items()]
+        counts = [(name, write_table(default_lookup(spark, name), version, name).count()) for name in LOOKUPS]
     return small_table(spark, counts, "table_name STRING, row_count BIGINT")
 
 
 def load_matches(spark: SparkSession, source: str, output: str, *, date_format: str | None = None) -> DataFrame:
     """Clean the raw match lines into the match table, replacing an earlier one."""
-    lines, aliases = read_raw_matches(spark, source), read_lookup(spark, source, TEAM_ALIASES)
-    return replace_table(clean_matches(lines, aliases, date_format=date_format), output, MATCHES)
+    lines, aliases = read_raw_matches(spark, source), first_lookup(spark, TEAM_ALIASES, source, output)
+    with new_version(spark, output) as version:
+        withdraw_table(spark, version, QUALITY_REPORT)
+        return write_store_table(clean_matches(lines, aliases, date_format=date_format), version, MATCHES)
 
 
 def load_deliveries(spark: SparkSession, source: str, output: str, *, derive_extras: bool = False) -> DataFrame:
     """Clean the raw ball lines into a table, without their matches' details, replacing an earlier one."""
-    lines, aliases = read_raw_deliveries(spark, source), read_lookup(spark, source, TEAM_ALIASES)
+    lines, aliases = read_raw_deliveries(spark, source), first_lookup(spark, TEAM_ALIASES, source, output)
     return replace_table(clean_deliveries(lines, aliases, derive_extras=derive_extras), output, CLEAN_DELIVERIES)
 
 
 def rebuild_store(
-    spark: SparkSession, source: str, store: str, *, date_format: str | None = None, derive_extras: bool = False
+    spark: SparkSession,
+    source: str,
+    store: str,
+    *,
+    lookups: str | None = None,
+    date_format: str | None = None,
+    derive_extras: bool = False,
 ) -> DataFrame:
     """Replace both store tables by the cleaned raw input, write their quality report, and sum up the load.
 
-    All inputs are opened before anything is written, so a missing input or match id column changes nothing.
+    All inputs are opened before anything is written, so a missing input or match id column changes nothing. The store
+    keeps the team aliases and home cities: those of `lookups` or the source, else its own, else the built-in ones.
     `date_format` is a Spark pattern such as dd/MM/yyyy, for dates that are not yyyy-MM-dd. `derive_extras` fills in
     wides, no-balls and the like from the type of each extra.
     """
     match_lines, ball_lines = read_raw_matches(spark, source), read_raw_deliveries(spark, source)
-    aliases = read_lookup(spark, source, TEAM_ALIASES)
+    kept = {name: first_lookup(spark, name, lookups or source, store) for name in LOOKUPS}
+    aliases, counted = kept[TEAM_ALIASES], Observation()
     with new_version(spark, store) as version:
-        matches = write_table(clean_matches(match_lines, aliases, date_format=date_format), version, MATCHES)
+        in_parallel(spark, lambda name: write_table(kept[name], version, name), LOOKUPS)
+        matches = write_store_table(clean_matches(match_lines, aliases, date_format=date_format), version, MATCHES)
         require_unique_matches(matches)
+        ball_lines = ball_lines.observe(counted, F.count("*").alias("lines"))
         balls = clean_deliveries(ball_lines, aliases, derive_extras=derive_extras)
-        deliveries = write_table(enrich_deliveries(balls, matches), version, DELIVERIES)
+        deliveries = write_store_table(enrich_deliveries(balls, matches), version, DELIVERIES)
         book = Scorebook.of(cricket_matches=matches, deliveries=deliveries)
         report = write_table(data_quality_report(book), version, QUALITY_REPORT)
-    return _load_summary(report, lines_read=match_lines.select().union(ball_lines.select()).count())
+    return _load_summary(report, lines_read=match_lines.count() + counted.get["lines"])
+
+
+def is_same_folder(store: str, output: str | None) -> bool:
+    """Whether a job that is given this output writes into the store itself."""
+    return output is None or posixpath.normpath(output) == posixpath.normpath(store)
+
+
+def copy_lookups(spark: SparkSession, store: str, version: str) -> None:
+    """Give a copy of the store the lookups that the store has."""
+    present = [name for name in LOOKUPS if find_input(spark, store, name)]
+    in_parallel(spark, lambda name: write_table(read_lookup(spark, store, name), version, name), present)
 
 
 def require_unique_matches(matches: DataFrame) -> None:
@@ -123,17 +158,23 @@ def build_store_if_missing(
 def compact_store(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Write both tables afresh in playing order, and count their rows and matches.
 
-    Afterwards a match lies in few files, so a merge rewrites few, and the store needs no file of an earlier version.
+    Afterwards they are plain Parquet that any tool can read, and they need no partition of an earlier version.
     """
     with revised_version(spark, output or store) as version:
+        paths = {name: table_path(spark, store, name) for name in STORE_ORDER}
 
         def rewrite(name: str) -> DataFrame:
-            # Ordered by their place in the old files as well, countless copies of a ball still spread over tasks.
-            place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-            rows = read_table(spark, store, name).withColumn("_place", place)
-            written = write_table(rows.orderBy(*STORE_ORDER[name], "_place").drop("_place"), version, name)
+            stored = PartitionedTable.open(spark, paths[name])
+            # Ordered by their place in the scan as well, countless copies of a ball still spread over tasks.
+            order = [*STORE_ORDER[name], F.monotonically_increasing_id()]
+            written = write_store_table(stored.rows, version, name, columns=stored.columns, order=order)
             counts = F.count("*").alias("row_count"), F.count_distinct("match_id").alias("matches")
             return written.agg(F.lit(name).alias("table_name"), *counts)
 
         matches, balls = in_parallel(spark, rewrite, STORE_ORDER)
+        if is_same_folder(store, output):
+            record_changes(small_table(spark, [], "match_id BIGINT"), paths[DELIVERIES], version)
+        else:
+            copy_lookups(spark, store, version)
+            withdraw_table(spark, version, QUALITY_REPORT)
     return matches.union(balls)

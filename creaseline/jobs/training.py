@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models import features, score, styles, win
 from creaseline.models.linear import SEED, TEST_SHARE, LinearModel
 from creaseline.scorebook import Scorebook
 from creaseline.sources.raw import read_fixtures
+from creaseline.sources.tables import replace_table
 from creaseline.sources.versions import new_version
 
+log = logging.getLogger(__name__)
+
+PREDICTED_SCORES = "predicted_scores"
+FIXTURE_FORECASTS = "fixture_forecasts"
+
 
 def train_win_model(
     spark: SparkSession, store: str, models: str, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Fit the win model, publish it with its test accuracy and ROC area, and score every innings."""
-    fit = win.fit_win_model(Scorebook.open(spark, store), test_share=test_share, seed=seed)
+    """Fit the win model, publish it with its test quality and its team and venue figures, and score every innings."""
+    book = Scorebook.open(spark, store)
+    fit = win.fit_win_model(book, test_share=test_share, seed=seed)
     with new_version(spark, models) as version:
-        fit.save(version, win.WIN_MODEL)
+        win.keep_win_model(book, version, fit)
     return win.predict_wins(fit.examples, fit.model)
 
 
@@ -25,16 +34,18 @@ def train_score_model(
     spark: SparkSession, store: str, models: str, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Fit the score predictor, publish it with its test R squared, and predict every innings."""
-    fit = score.fit_score_model(Scorebook.open(spark, store), test_share=test_share, seed=seed)
+    book = Scorebook.open(spark, store)
+    fit = score.fit_score_model(book, test_share=test_share, seed=seed)
     with new_version(spark, models) as version:
-        fit.save(version, score.SCORE_MODEL)
+        score.keep_score_model(book, version, fit)
     return score.predict_scores(fit)
 
 
-def predict_final_scores(spark: SparkSession, store: str, models: str) -> DataFrame:
-    """Predict every innings of a store with the score predictor kept in `models`, without a new fit."""
+def predict_final_scores(spark: SparkSession, store: str, models: str, output: str) -> DataFrame:
+    """Publish `predicted_scores` for every innings of a store, by the predictor kept in `models`, without a new fit."""
     model = LinearModel.load(spark, models, score.SCORE_MODEL)
-    return features.score_model_features(Scorebook.open(spark, store)).withColumn("predicted_score", model.score())
+    innings = features.score_model_features(Scorebook.open(spark, store))
+    return replace_table(innings.withColumn("predicted_score", model.score()), output, PREDICTED_SCORES)
 
 
 def find_batting_styles(spark: SparkSession, store: str, models: str) -> DataFrame:
@@ -45,7 +56,24 @@ def find_batting_styles(spark: SparkSession, store: str, models: str) -> DataFra
     return styles.batting_style_clusters(book)
 
 
-def score_fixtures(spark: SparkSession, source: str, store: str, *, models: str | None = None) -> DataFrame:
-    """Score the source folder's upcoming fixtures with the win model kept in `models`, or else with a fresh fit."""
-    model = LinearModel.load(spark, models, win.WIN_MODEL) if models else None
-    return win.score_fixtures(read_fixtures(spark, source), Scorebook.open(spark, store), model)
+def score_fixtures(spark: SparkSession, source: str, store: str, output: str) -> DataFrame:
+    """Fit the win model on the store, publish `fixture_forecasts` with it, and show the features behind each chance."""
+    forecaster = win.Forecaster.fitted_on(Scorebook.open(spark, store))
+    published = _publish_forecasts(read_fixtures(spark, source), forecaster, output)
+    return published.drop(*features.FIXTURE_DETAILS, *forecaster.description())
+
+
+def publish_fixture_forecasts(spark: SparkSession, source: str, models: str, output: str) -> DataFrame:
+    """Publish `fixture_forecasts` by the win model kept in `models`, without a store and without a new fit.
+
+    Every fixture gets team_a's chance, which is null for a team without history, beside the model's test accuracy and
+    its three strongest factors. Earlier forecasts are replaced.
+    """
+    forecaster = win.Forecaster.load(spark, models)
+    return _publish_forecasts(read_fixtures(spark, source), forecaster, output).drop(*win.WIN_FEATURES)
+
+
+def _publish_forecasts(fixtures: DataFrame, forecaster: win.Forecaster, output: str) -> DataFrame:
+    accuracy, strongest = forecaster.model.metrics["accuracy"], win.ranked_factors(forecaster.model)[:3]
+    log.info("scoring with test accuracy %s; strongest factors: %s", accuracy, strongest)
+    return replace_table(forecaster.score(fixtures).withColumns(forecaster.description()), output, FIXTURE_FORECASTS)

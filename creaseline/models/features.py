@@ -7,45 +7,42 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import INNINGS, strike_rate
 from creaseline.functions.joins import join_summary
-from creaseline.functions.numbers import or_zero, percent, sum_where, sums
+from creaseline.functions.numbers import or_zero, percent
 from creaseline.operators.batting import career_totals, named_batsmen
-from creaseline.operators.scoring_patterns import powerplay_position, usual_powerplays
+from creaseline.operators.scoring_patterns import innings_milestones, usual_powerplays
 from creaseline.operators.venues import averages_by_venue
 from creaseline.scorebook import Scorebook
-from creaseline.sources.scratch import materialize
 
 EXAMPLE_KEYS = (*INNINGS, "batting_team")
-HALFWAY_OVER = 10
+FIXTURE_DETAILS = ("team_a", "team_b", "venue")
 
 
 def _flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def _innings(book: Scorebook) -> DataFrame:
-    """How each innings went. It is written down, so that all features come from one pass over the balls."""
-    first_half = F.col("over_number") <= HALFWAY_OVER
-    return materialize(
-        book.balls.groupBy(*EXAMPLE_KEYS).agg(
-            *powerplay_position(),
-            sum_where(first_half, "total_runs").alias("runs_at_over10"),
-            sum_where(first_half, "all_wickets").alias("wickets_at_over10"),
-            *sums("total_runs"),
-        )
-    )
+def _innings_with(book: Scorebook, feature: str) -> DataFrame:
+    return book.written_down(innings_milestones).where(F.isnotnull("batting_team") & F.isnotnull(feature))
 
 
-def _innings_with(book: Scorebook, feature: str) -> DataFrame:
-    return book.once(_innings).where(F.isnotnull("batting_team") & F.isnotnull(feature))
+def venue_figures(book: Scorebook) -> DataFrame:
+    """Each venue's number of matches and mean first-innings score, as the models see them."""
+    return averages_by_venue(book.matches, book.written_down(innings_milestones))
+
+
+def team_figures(book: Scorebook) -> DataFrame:
+    """Each team's usual powerplay, as the win model sees it."""
+    return usual_powerplays(_innings_with(book, "powerplay_score"))
 
 
-def _venues(book: Scorebook) -> DataFrame:
-    return averages_by_venue(book.matches, book.once(_innings))
+def mean_of_venues(venues: DataFrame) -> DataFrame:
+    """One row with the mean of all venues' means, which stands in for a venue that is new or not known."""
+    return venues.agg(F.avg("venue_avg_score"))
 
 
 def _at_known_venues(book: Scorebook) -> DataFrame:
     """The matches whose venue has a mean first-innings score. That mean includes the match itself."""
-    return join_summary(book.matches, _venues(book).where(F.isnotnull("venue_avg_score")), ["venue"])
+    return join_summary(book.matches, venue_figures(book).where(F.isnotnull("venue_avg_score")), ["venue"])
 
 
 def win_model_features(book: Scorebook) -> DataFrame:
@@ -98,21 +95,21 @@ def batting_style_features(book: Scorebook, *, min_innings: int = 50) -> DataFra
     )
 
 
-def fixture_features(fixtures: DataFrame, book: Scorebook) -> DataFrame:
-    """The win model's features for team_a of each coming match, with the team's usual powerplay standing in.
+def fixture_features(fixtures: DataFrame, teams: DataFrame, venues: DataFrame) -> DataFrame:
+    """Each coming match's sides and venue, and the win model's features for team_a, by its usual powerplay.
 
     A venue without history gets the mean of all venues. Any toss decision other than 'bat' is taken as fielding.
     """
-    venues = _venues(book)
-    usual = usual_powerplays(_innings_with(book, "powerplay_score")).withColumnRenamed("team", "team_a")
+    usual = teams.withColumnRenamed("team", "team_a")
     won_toss, lost_toss = (F.col("toss_winner") == F.col(team) for team in ("team_a", "team_b"))
     with_powerplay = join_summary(fixtures, usual, ["team_a"], "left")
     return join_summary(with_powerplay, venues, ["venue"], "left").select(
         "fixture_id",
+        *FIXTURE_DETAILS,
         "powerplay_score",
         "pp_wickets_lost",
         _flag(won_toss).alias("toss_won"),
         _flag(F.when(F.col("toss_decision") == "bat", won_toss).otherwise(lost_toss)).alias("batting_first"),
-        F.coalesce("venue_avg_score", venues.agg(F.avg("venue_avg_score")).scalar()).alias("venue_avg_score"),
+        F.coalesce("venue_avg_score", mean_of_venues(venues).scalar()).alias("venue_avg_score"),
         or_zero("venue_matches").alias("venue_matches"),
     )

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.numbers import ratio, variance
 from creaseline.functions.ranking import top
-from creaseline.models.features import EXAMPLE_KEYS, score_model_features
+from creaseline.models.features import EXAMPLE_KEYS, score_model_features, venue_figures
 from creaseline.models.linear import SEED, TEST, TEST_SHARE, Fit, fit_linear, in_split, with_split
 from creaseline.scorebook import Scorebook
 from creaseline.sources.scratch import materialize
+from creaseline.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 SCORE_MODEL = "score_model"
+SCORE_MODEL_VENUES = "score_model_venues"
 SCORE_FEATURES = ("runs_at_over10", "wickets_at_over10", "venue_avg")
 NAMED_VENUES = 8
 
@@ -34,9 +36,10 @@ def fit_score_model(book: Scorebook, *, test_share: float = TEST_SHARE, seed: in
     return Fit(replace(model, metrics={"r2": r2}), examples)
 
 
-def keep_score_model(book: Scorebook, version: str) -> None:
-    """Write the scorebook's score predictor into a version that is being made."""
-    book.once(fit_score_model).save(version, SCORE_MODEL)
+def keep_score_model(book: Scorebook, version: str, fit: Fit | None = None) -> None:
+    """Write a fit, by default the scorebook's own, and the venue figures behind it into a version being made."""
+    (fit or book.once(fit_score_model)).save(version, SCORE_MODEL)
+    write_table(venue_figures(book), version, SCORE_MODEL_VENUES)
 
 
 def score_predictor(book: Scorebook, *, named_venues: int = NAMED_VENUES) -> DataFrame:

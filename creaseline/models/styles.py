@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import logging
-import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.concurrency import in_parallel
 from creaseline.functions.numbers import or_zero
 from creaseline.functions.ranking import medians, with_first_marked
 from creaseline.models.features import batting_style_features
 from creaseline.models.linear import SEED
+from creaseline.models.two_means import best_two_centres
 from creaseline.scorebook import Scorebook
-from creaseline.sources.scratch import cached, materialize
+from creaseline.sources.scratch import materialize
 from creaseline.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -24,7 +21,6 @@ log = logging.getLogger(__name__)
 STYLE_MODEL = "style_model"
 STYLE_FEATURES = ("avg_runs", "strike_rate", "dot_ball_pct", "boundary_pct")
 CHART_AXES = ("avg_runs", "strike_rate")
-BATSMEN_PER_TASK = 100_000
 
 
 def batting_style_clusters(
@@ -66,35 +62,20 @@ def _clustered(book: Scorebook, min_innings: int, restarts: int, seed: int) -> D
     return batsmen.select("batsman", cluster.alias("cluster"), "innings", *STYLE_FEATURES)
 
 
-def _standardised(batsmen: DataFrame) -> tuple[int, dict[str, Column]]:
-    """The number of batsmen, and the standardised form of each feature in which they differ. Null counts as 0."""
+def _standardised(batsmen: DataFrame) -> dict[str, Column]:
+    """The standardised form of each feature in which the batsmen differ. Null counts as 0."""
     values = {name: or_zero(name) for name in STYLE_FEATURES}
     spreads = [F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values.values()]
-    count, *found = batsmen.agg(F.count("*"), *spreads).first()
-    return count, {
-        name: (values[name] - mean) / deviation for name, (mean, deviation, varies) in zip(values, found) if varies
-    }
+    found = zip(values, batsmen.agg(*spreads).first())
+    return {name: (values[name] - mean) / deviation for name, (mean, deviation, varies) in found if varies}
 
 
 def _is_aggressor(batsmen: DataFrame, restarts: int, seed: int) -> Column:
-    count, axes = _standardised(batsmen)
+    axes = _standardised(batsmen)
     if not axes:
         return F.lit(False)
-    # The seeding samples each partition in row order, so both are fixed by the data alone to make reruns agree.
-    points = (
-        batsmen.repartition(math.ceil(count / BATSMEN_PER_TASK), "batsman")
-        .sortWithinPartitions("batsman")
-        .select(array_to_vector(F.array(*axes.values())).alias("features"))
-    )
-    centres = [dict(zip(axes, centre.tolist())) for centre in _best_of(points, restarts, seed).clusterCenters()]
+    found = best_two_centres(batsmen, "batsman", list(axes.values()), restarts=restarts, seed=seed)
+    centres = [dict(zip(axes, centre)) for centre in found.tolist()]
     centres.sort(key=lambda centre: (centre.get("strike_rate", 0.0), *centre.values()))
     distances = [sum((axis - centre[name]) ** 2 for name, axis in axes.items()) for centre in centres]
     return distances[-1] < distances[0]
-
-
-def _best_of(points: DataFrame, restarts: int, seed: int) -> KMeansModel:
-    def fit(attempt: int) -> KMeansModel:
-        return KMeans(k=2, seed=seed + attempt, maxIter=100).fit(points)
-
-    with cached(points):
-        return min(in_parallel(points.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)

@@ -3,25 +3,60 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.models.features import fixture_features, win_model_features
+from creaseline.models.features import FIXTURE_DETAILS, fixture_features, team_figures, venue_figures, win_model_features
 from creaseline.models.linear import SEED, TEST, TEST_SHARE, TRAIN, Fit, LinearModel, fit_linear, in_split, with_split
 from creaseline.scorebook import Scorebook
 from creaseline.sources.scratch import materialize
-from creaseline.sources.tables import small_table
+from creaseline.sources.tables import read_table, small_table, write_table
 
 log = logging.getLogger(__name__)
 
 WIN_MODEL = "win_model"
+WIN_MODEL_TEAMS, WIN_MODEL_VENUES = "win_model_teams", "win_model_venues"
 WIN_FEATURES = ("powerplay_score", "pp_wickets_lost", "toss_won", "batting_first", "venue_avg_score")
 
 
+@dataclass(frozen=True)
+class Forecaster:
+    """All that scoring a coming match takes: the model, each team's usual powerplay and each venue's figures."""
+
+    model: LinearModel
+    teams: DataFrame
+    venues: DataFrame
+
+    @classmethod
+    def fitted_on(cls, book: Scorebook) -> Forecaster:
+        """The forecaster of a scorebook's own fit."""
+        return cls(book.once(fit_win_model).model, team_figures(book), venue_figures(book))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Forecaster:
+        """The forecaster that was last kept in a folder."""
+        figures = (read_table(spark, folder, name) for name in (WIN_MODEL_TEAMS, WIN_MODEL_VENUES))
+        return cls(LinearModel.load(spark, folder, WIN_MODEL), *figures)
+
+    def score(self, fixtures: DataFrame) -> DataFrame:
+        """Each fixture with its features and team_a's `win_probability`."""
+        features = fixture_features(fixtures, self.teams, self.venues)
+        return features.withColumn("win_probability", win_probability(self.model))
+
+    def description(self) -> dict[str, Column]:
+        """Constant columns that tell the model's test accuracy and its three strongest factors."""
+        columns = {"test_accuracy": F.lit(self.model.metrics["accuracy"]).cast("double")}
+        for place, (feature, coefficient, direction) in enumerate(ranked_factors(self.model)[:3], start=1):
+            columns[f"factor_{place}"] = F.lit(None if coefficient is None else feature).cast("string")
+            columns[f"coefficient_{place}"] = F.lit(coefficient).cast("double")
+            columns[f"direction_{place}"] = F.lit(direction).cast("string")
+        return columns
+
+
 def fit_win_model(book: Scorebook, *, test_share: float = TEST_SHARE, seed: int = SEED) -> Fit:
     """Fit a logistic regression on the train rows, and measure it on the test rows.
 
@@ -39,9 +74,11 @@ def fit_win_model(book: Scorebook, *, test_share: float = TEST_SHARE, seed: int
     return Fit(model, examples)
 
 
-def keep_win_model(book: Scorebook, version: str) -> None:
-    """Write the scorebook's win model into a version that is being made."""
-    book.once(fit_win_model).save(version, WIN_MODEL)
+def keep_win_model(book: Scorebook, version: str, fit: Fit | None = None) -> None:
+    """Write a fit, by default the scorebook's own, with all that a `Forecaster` needs into a version being made."""
+    (fit or book.once(fit_win_model)).save(version, WIN_MODEL)
+    write_table(team_figures(book), version, WIN_MODEL_TEAMS)
+    write_table(venue_figures(book), version, WIN_MODEL_VENUES)
 
 
 def win_probability(model: LinearModel) -> Column:
@@ -64,9 +101,11 @@ def _test_metrics(examples: DataFrame, model: LinearModel) -> dict[str, float |
     return {"accuracy": accuracy, "roc_auc": evaluator.evaluate(test)}
 
 
-def ranked_factors(model: LinearModel) -> list[tuple[str, float, str]]:
-    """(feature, standardised coefficient, 'Helps' or 'Hurts'), strongest first."""
-    effects = {name: (weight or 0.0) * (model.deviations[name] or 0.0) for name, weight in model.weights.items()}
+def ranked_factors(model: LinearModel) -> list[tuple[str, float | None, str | None]]:
+    """(feature, standardised coefficient, 'Helps' or 'Hurts'), strongest first. Without a fit there are only names."""
+    if model.intercept is None:
+        return [(name, None, None) for name in sorted(model.weights)]
+    effects = {name: weight * model.deviations[name] for name, weight in model.weights.items()}
     strongest_first = sorted(effects, key=lambda name: (-abs(effects[name]), name))
     return [(name, effects[name], "Helps" if effects[name] >= 0 else "Hurts") for name in strongest_first]
 
@@ -105,9 +144,6 @@ def win_model_calibration(book: Scorebook, *, bands: int = 10) -> DataFrame:
     )
 
 
-def score_fixtures(fixtures: DataFrame, book: Scorebook, model: LinearModel | None = None) -> DataFrame:
-    """Give team_a's chance in each coming match, by a saved model or else by one fitted on the scorebook."""
-    model = model or book.once(fit_win_model).model
-    strongest = ranked_factors(model)[:3]
-    log.info("scoring with test accuracy %s; strongest factors: %s", model.metrics["accuracy"], strongest)
-    return fixture_features(fixtures, book).withColumn("win_probability", win_probability(model))
+def score_fixtures(fixtures: DataFrame, book: Scorebook) -> DataFrame:
+    """Give team_a's chance in each coming match, by a model fitted on the scorebook."""
+    return Forecaster.fitted_on(book).score(fixtures).drop(*FIXTURE_DETAILS)

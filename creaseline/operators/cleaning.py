@@ -37,9 +37,14 @@ CLEAN_BALL_COLUMNS = [name for name in column_names(RAW_DELIVERIES) if name != B
 MATCH_CONTEXT = ("season", "venue", "team1", "team2", "toss_winner", "toss_decision")
 
 
+def _raw_number(text: Column) -> Column:
+    """In raw lines a number has nine digits at most, so that the difference of two still fits an INT."""
+    return whole_number(text, max_digits=9)
+
+
 def count_or_zero(text: Column) -> Column:
     """A number of runs, overs or balls from text; 0 if it cannot be read."""
-    return or_zero(whole_number(text))
+    return or_zero(_raw_number(text))
 
 
 def with_standard_teams(rows: DataFrame, aliases: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,8 +81,8 @@ def clean_matches(lines: DataFrame, aliases: DataFrame, *, date_format: str | No
     typed = {
         "match_date": match_date,
         "season": F.col("season") if "season" in lines.columns else F.year(match_date).cast("string"),
-        "result_margin": whole_number(F.col("result_margin")),
-        "neutral_venue": whole_number(F.col("neutral_venue")) if "neutral_venue" in lines.columns else F.lit(0),
+        "result_margin": _raw_number(F.col("result_margin")),
+        "neutral_venue": _raw_number(F.col("neutral_venue")) if "neutral_venue" in lines.columns else F.lit(0),
     }
     latest = first_per_group(lines.where(F.isnotnull("match_id")), ["match_id"], [F.desc("line_id")])
     matches = _with_absent_as_null(latest, columns).withColumns(typed).select(*columns)

@@ -57,8 +57,15 @@ def _duel_counts() -> list[Column]:
     ]
 
 
-def batsman_duel(book: Scorebook, *, player_a: str, player_b: str) -> DataFrame:
-    """Count how often each of two batsmen outscored the other in a match; no row if they never batted in one."""
+def batsman_duel(book: Scorebook, *, player_a: str | None = None, player_b: str | None = None) -> DataFrame:
+    """Count how often each of two batsmen outscored the other in a match; no row if they never batted in one.
+
+    A place that is left open goes to the highest run scorer who does not have the other.
+    """
+    if player_a is None or player_b is None:
+        leaders = top(totals(named_batsmen(book), ["batsman"], "batsman_runs"), 2, "batsman_runs", "batsman").collect()
+        free = [row.batsman for row in leaders if row.batsman not in (player_a, player_b)] + [None, None]
+        player_a, player_b = (free.pop(0) if name is None else name for name in (player_a, player_b))
     batsman = F.col("batsman")
     return (
         book.batting.where(batsman.isin(player_a, player_b))
@@ -68,7 +75,7 @@ def batsman_duel(book: Scorebook, *, player_a: str, player_b: str) -> DataFrame:
             sum_where(batsman == player_b, "batsman_runs").alias("runs_b"),
         )
         .dropna()
-        .groupBy(F.lit(player_a).alias("player_a"), F.lit(player_b).alias("player_b"))
+        .groupBy(F.lit(player_a).cast("string").alias("player_a"), F.lit(player_b).cast("string").alias("player_b"))
         .agg(*_duel_counts())
     )
 

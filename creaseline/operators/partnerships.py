@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.cricket import BALLS_PER_OVER, INNINGS, PHASES, batting_pair, strike_rate
 from creaseline.functions.numbers import or_zero, percent_where, ratio, sum_where, totals
 from creaseline.functions.ranking import first_per_group, top
+from creaseline.operators.scoring_patterns import innings_milestones
 from creaseline.scorebook import Scorebook
 
 
@@ -74,13 +75,9 @@ def first_wicket_impact(book: Scorebook) -> DataFrame:
     """
     wicket_over = F.col("wicket_over")
     innings = (
-        book.balls.groupBy(*INNINGS, "batting_team")
-        .agg(
-            F.sum("total_runs").alias("runs"),
-            F.min(F.when(F.col("all_wickets") > 0, F.col("over_number"))).alias("wicket_over"),
-        )
+        book.shared(innings_milestones)
         .groupBy(*INNINGS)
-        .agg(F.sum("runs").alias("runs"), F.min(wicket_over).alias("wicket_over"), F.count("*").alias("teams"))
+        .agg(F.sum("total_runs").alias("runs"), F.min(wicket_over).alias("wicket_over"), F.count("*").alias("teams"))
     )
     by_overs = (
         F.when(wicket_over.between(1, 3), "1-3")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.numbers import or_zero, percent, totals
-from creaseline.functions.ranking import numbered, top_per_group
+from creaseline.functions.ranking import numbered, top, top_per_group
 from creaseline.operators.teams import win_record
 from creaseline.scorebook import Scorebook
 
@@ -39,9 +39,15 @@ def head_to_head(book: Scorebook) -> DataFrame:
     return _opponent_records(book).toDF("team_a", "team_b", "matches", "team_a_wins", "team_a_win_pct")
 
 
-def one_team_vs_all(book: Scorebook, *, team: str) -> DataFrame:
-    """Give one team's win rate against every team, with zero where they never met."""
-    return _with_record_or_zero(_teams(book).toDF("opponent").withColumn("team", F.lit(team)), book)
+def one_team_vs_all(book: Scorebook, *, team: str | None = None) -> DataFrame:
+    """Give one team's win rate against every team, with zero where they never met.
+
+    The team is by default the one that has played most.
+    """
+    if team is None:
+        appearances = book.sides.where(F.isnotnull("team")).groupBy("team").count()
+        team = next((row.team for row in top(appearances, 1, "count", "team").collect()), None)
+    return _with_record_or_zero(_teams(book).toDF("opponent").withColumn("team", F.lit(team).cast("string")), book)
 
 
 def team_vs_all(book: Scorebook) -> DataFrame:

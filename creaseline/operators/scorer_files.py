@@ -18,7 +18,7 @@ from creaseline.functions.joins import join_summary
 from creaseline.functions.numbers import first_match, or_zero
 from creaseline.functions.ranking import first_per_group
 from creaseline.functions.text import column_name, identifier, is_number, iso_date, whole_number
-from creaseline.operators.cleaning import count_or_zero, with_standard_players, with_standard_teams
+from creaseline.operators.cleaning import with_standard_players, with_standard_teams
 from creaseline.sources.schemas import (
     BALL_STORE_NAMES,
     BALL_SYNONYMS,
@@ -172,6 +172,10 @@ def _records(opened: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({"record_no": F.col("lines_before") + F.col("index") + 1, **texts})
 
 
+def _number_or_zero(text: Column) -> Column:
+    return or_zero(whole_number(text))
+
+
 def _given_or(name: str, given: Column, default: Column | int) -> Column:
     return F.when(F.isnotnull(f"{name}_at"), given).otherwise(default)
 
@@ -199,7 +203,8 @@ def delivery_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of all usable ball files, with the chosen columns of the ball table, typed. Teams stay as typed.
 
     A file that counts overs or balls from 0 is made to count from 1. A layout without a wicket flag has a wicket
-    wherever a player is dismissed, and one without extra runs gets the total less the runs off the bat.
+    wherever a player is dismissed, and one without extra runs gets the total less the runs off the bat. A number
+    that is unreadable or does not fit its column is 0.
     """
     counters, grid = ["over_number", "ball"], F.col("grid")
     needed = ["match_id", *counters, "batsman_runs", "total_runs", "extra_runs", "is_wicket", "player_dismissed"]
@@ -208,16 +213,16 @@ def delivery_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     extras_at = F.col(f"{_EXTRAS_TYPE}_at")
     minima = {"extras_are_runs": _holds_only_numbers(grid, extras_at)}
     for name in counters:
-        minima[f"least_{name}"] = F.array_min(F.transform(_values_at(grid, F.col(f"{name}_at")), count_or_zero))
+        minima[f"least_{name}"] = F.array_min(F.transform(_values_at(grid, F.col(f"{name}_at")), _number_or_zero))
     opened = _opened(files, BALL_FILES, [*names, _EXTRAS_TYPE], minima).withColumn(
         "extra_runs_at", F.coalesce("extra_runs_at", F.when(F.col("extras_are_runs"), extras_at))
     )
 
-    numbers = {name: count_or_zero(F.col(name)) for name in column_names(DELIVERIES, "INT") if name in names}
+    numbers = {name: _number_or_zero(F.col(name)) for name in column_names(DELIVERIES, "INT") if name in names}
     derived = {
         "match_id": identifier(F.col("match_id")),
-        **{name: F.col(name) + (F.col(f"least_{name}") == 0).cast("int") for name in counters},
-        "extra_runs": _given_or("extra_runs", F.col("extra_runs"), F.col("total_runs") - F.col("batsman_runs")),
+        **{name: or_zero(F.try_add(name, (F.col(f"least_{name}") == 0).cast("int"))) for name in counters},
+        "extra_runs": _given_or("extra_runs", F.col("extra_runs"), or_zero(F.try_subtract("total_runs", "batsman_runs"))),
         "is_wicket": _given_or("is_wicket", F.col("is_wicket"), F.isnotnull("player_dismissed").cast("int")),
     }
     records = _records(opened, names).withColumns(numbers).withColumns(derived)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions.cricket import INNINGS, in_phase, side_won
+from creaseline.functions.cricket import HALFWAY_OVER, INNINGS, in_phase, side_won
 from creaseline.functions.numbers import sum_where, variance
 from creaseline.scorebook import Scorebook
 
@@ -61,6 +61,18 @@ def powerplay_position() -> list[Column]:
     return [sum_where(in_phase("powerplay"), measure).alias(name) for measure, name in names.items()]
 
 
+def innings_milestones(book: Scorebook) -> DataFrame:
+    """How each team's innings went: its powerplay, its position after ten overs, its first wicket and its total."""
+    first_half = F.col("over_number") <= HALFWAY_OVER
+    return book.balls.groupBy(*INNINGS, "batting_team").agg(
+        *powerplay_position(),
+        sum_where(first_half, "total_runs").alias("runs_at_over10"),
+        sum_where(first_half, "all_wickets").alias("wickets_at_over10"),
+        F.min(F.when(F.col("all_wickets") > 0, F.col("over_number"))).alias("wicket_over"),
+        F.sum("total_runs").alias("total_runs"),
+    )
+
+
 def usual_powerplays(powerplays: DataFrame) -> DataFrame:
     """Each team's mean powerplay position, from one row per innings in which it had one."""
     return powerplays.groupBy(F.col("batting_team").alias("team")).agg(

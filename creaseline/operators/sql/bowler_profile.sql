@@ -1,5 +1,5 @@
 WITH scoped AS (
-    FROM deliveries WHERE season IS NOT NULL UNION ALL SELECT * REPLACE ('All' AS season) FROM deliveries
+    FROM deliveries WHERE season <> 'All' UNION ALL SELECT * REPLACE ('All' AS season) FROM deliveries
 ), bowled AS (
     SELECT *, total_runs - bye_runs - legbye_runs - penalty_runs AS cost, wide_runs = 0 AND noball_runs = 0 AS legal,
         over_number BETWEEN 1 AND 6 AS early, over_number BETWEEN 7 AND 15 AS mid, over_number BETWEEN 16 AND 20 AS late

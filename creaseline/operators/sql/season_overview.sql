@@ -1,7 +1,7 @@
 WITH scoped AS (
-    FROM deliveries WHERE season IS NOT NULL UNION ALL SELECT * REPLACE ('All' AS season) FROM deliveries
+    FROM deliveries WHERE season <> 'All' UNION ALL SELECT * REPLACE ('All' AS season) FROM deliveries
 ), fixtures AS (
-    SELECT season, count(*) AS listed FROM cricket_matches WHERE season IS NOT NULL GROUP BY season
+    SELECT season, count(*) AS listed FROM cricket_matches WHERE season <> 'All' GROUP BY season
     UNION ALL
     SELECT 'All', count(*) FROM cricket_matches
 ), play AS (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import NO_RESULT, per_over, side_batting_first
 from creaseline.functions.joins import join_summary
-from creaseline.functions.numbers import percent, ratio, totals
+from creaseline.functions.numbers import or_zero, percent, ratio, totals
 from creaseline.functions.ranking import first_per_group, highest, numbered
 from creaseline.scorebook import Scorebook
 
@@ -101,6 +101,25 @@ def rolling_form(book: Scorebook, *, window: int = 5) -> DataFrame:
     )
 
 
+def match_ledger(book: Scorebook) -> DataFrame:
+    """List every match that the store knows of, with its balls and runs and whether each side played at home."""
+    balls = book.deliveries.groupBy("match_id").agg(F.count("*").alias("balls"), F.sum("total_runs").alias("runs"))
+    matches = book.matches
+    for side in ("team1", "team2"):
+        homes = book.home_cities.select(F.col("team").alias(side), "city", F.lit(True).alias(f"{side}_home"))
+        matches = join_summary(matches, homes.distinct(), [side, "city"], "left")
+    return matches.join(balls, "match_id", "full").select(
+        "match_id",
+        "venue",
+        "team1",
+        "team2",
+        "winner",
+        *(F.isnotnull(name).alias(name) for name in ("team1_home", "team2_home")),
+        or_zero("balls").alias("delivery_rows"),
+        or_zero("runs").alias("runs"),
+    )
+
+
 def home_away_by_city(book: Scorebook) -> DataFrame:
     """Compare each team's win rate in its listed home cities and elsewhere."""
     by_city = (

@@ -153,6 +153,7 @@ TOPICS = {
         Analysis(leaders.all_time_leaders, "board place"),
         Analysis(leaders.phase_heatmaps, "metric -balls player"),
         Analysis(quality.data_quality_report, "table_name metric -count_value column_name"),
+        Analysis(teams.match_ledger, "match_id"),
         Analysis(audit.store_audit, "table_name -faulty_rows fault"),
         Analysis(estimates.approx_distinct_players, "season"),
         Analysis(estimates.approx_score_percentiles, "season"),

@@ -105,6 +105,11 @@ def top_matchup_strike_rate(spark: SparkSession, folder: str) -> DataFrame:
     return matchups.top_matchup_strike_rate(Scorebook.open(spark, folder))
 
 
+def batsman_duel(spark: SparkSession, folder: str) -> DataFrame:
+    """Count how often each of the two highest run scorers outscored the other in a match."""
+    return matchups.batsman_duel(Scorebook.open(spark, folder))
+
+
 def batsman_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """For every two named players who batted in the same match, count how often each outscored the other."""
     return matchups.batsman_head_to_head(Scorebook.open(spark, folder))
@@ -335,6 +340,16 @@ def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     return rivalries.head_to_head(Scorebook.open(spark, folder))
 
 
+def one_team_vs_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the win rate of the team that has played most against every team, with zero where they never met."""
+    return rivalries.one_team_vs_all(Scorebook.open(spark, folder))
+
+
+def match_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """List every match that the store knows of, with its balls and runs and whether each side played at home."""
+    return teams.match_ledger(Scorebook.open(spark, folder))
+
+
 def team_vs_all(spark: SparkSession, folder: str) -> DataFrame:
     """Give the full grid of win rates of every team against every team, with zero where they never met."""
     return rivalries.team_vs_all(Scorebook.open(spark, folder))

@@ -81,7 +81,7 @@ def merge_scorer_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the store afresh in playing order, so that later merges touch few files, and count what was written."""
+    """Write the store afresh in playing order, as complete tables, and count what was written."""
     return store.compact_store(spark, folder, scratch_folder(spark))
 
 
@@ -142,7 +142,14 @@ def batting_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the win model, and give team_a's chance in each coming match."""
-    return training.score_fixtures(spark, folder, folder)
+    return training.score_fixtures(spark, folder, folder, scratch_folder(spark))
+
+
+def publish_fixture_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and keep the win model, then publish each coming match's chance with its accuracy and strongest factors."""
+    models = scratch_folder(spark)
+    training.train_win_model(spark, folder, models)
+    return training.publish_fixture_forecasts(spark, folder, models, scratch_folder(spark))
 
 
 def stream_ball_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +177,20 @@ def stream_season_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return live.stream_season_leaders(spark, folder, scratch_folder(spark))
 
 
+def stream_store_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a copy of the store before and after the raw drop is merged, into every player's season totals."""
+    copy, totals = scratch_folder(spark), scratch_folder(spark)
+    store.compact_store(spark, folder, copy)
+    live.stream_store_changes(spark, copy, totals)
+    merge.merge_drop(spark, folder, copy)
+    return live.stream_store_changes(spark, copy, totals)
+
+
+def stream_score_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and keep the score predictor, and stream the live feed into the expected final score of every innings."""
+    return live.stream_score_forecast(spark, folder, folder, scratch_folder(spark))
+
+
 def stream_file_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Stream scorers' files into a register of each name's current file, setting unusable ones aside."""
     return live.stream_file_intake(spark, folder, scratch_folder(spark))

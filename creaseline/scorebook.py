@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from creaseline.functions.cricket import ALL_SEASONS, INNINGS, PHASES, in_phase
 from creaseline.functions.measures import by_phase, with_measures
 from creaseline.functions.numbers import first_match, totals
+from creaseline.sources.partitions import read_rows
 from creaseline.sources.raw import read_lookup
 from creaseline.sources.schemas import DELIVERIES, HOME_CITIES, MATCHES
 from creaseline.sources.scratch import materialize
-from creaseline.sources.tables import find_table, read_table_at, table_path
+from creaseline.sources.tables import find_table, table_path
 
 Result = TypeVar("Result")
 
@@ -90,7 +91,7 @@ class Scorebook:
         def open_table(name: str) -> DataFrame:
             if name == HOME_CITIES:
                 return read_lookup(spark, lookups or store, name)
-            return read_table_at(spark, paths[name] or table_path(spark, store, name))
+            return read_rows(spark, paths[name] or table_path(spark, store, name))
 
         return cls(open_table)
 
@@ -122,7 +123,11 @@ class Scorebook:
 
     def shared(self, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
         """`build(self, *arguments)`, for rows that several analyses start from. With rollups they are written down."""
-        return self.once(_written_down, build, *arguments) if self._rollups else build(self, *arguments)
+        return self.written_down(build, *arguments) if self._rollups else build(self, *arguments)
+
+    def written_down(self, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        """`build(self, *arguments)`, computed a single time into a scratch table."""
+        return self.once(_written_down, build, *arguments)
 
     def create_views(self) -> None:
         """Offer the tables to Spark SQL as the views `matches`, `deliveries` and `balls`, which adds the measures.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,10 +44,29 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The number of bytes in a file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, and the folders above it. It appears in one step, with all its content."""
+    folder, name = posixpath.split(path)
+    file_system, draft = _locate(spark, join(folder, f"_{name}.{uuid.uuid4().hex}"))
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"cannot create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is no such file."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

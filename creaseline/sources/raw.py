@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,29 +11,46 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from creaseline.functions.text import identifier, is_number
 from creaseline.sources import files, versions
+from creaseline.sources.lookups import FRANCHISE_CITIES, FRANCHISE_NAMES
 from creaseline.sources.schemas import (
     BALL_STORE_NAMES,
     BALL_SYNONYMS,
     FIXTURES,
+    HOME_CITIES,
     MATCH_STORE_NAMES,
     MATCH_SYNONYMS,
     RAW_DELIVERIES,
     RAW_MATCHES,
+    SCHEMAS,
+    TEAM_ALIASES,
     column_names,
     column_types,
 )
+from creaseline.sources.tables import small_table
+
+log = logging.getLogger(__name__)
 
 # The customary file names of the two inputs, accepted beside `<table>.parquet` and `<table>.csv`.
 CUSTOMARY_FILES = {RAW_MATCHES: ("matches.csv",), RAW_DELIVERIES: ("deliveries.csv",)}
 
+# A line whose last cell opens a quote and does not close it.
+_ENDS_WITHIN_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def find_input(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where an input lies in the folder, or None if it is missing."""
+    return next(filter(None, (versions.find_current(spark, folder, file) for file in _file_names(name))), None)
+
 
 def input_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where an input lies in the folder. Raises FileNotFoundError, with the names tried, if it is missing."""
-    candidates = (f"{name}.parquet", f"{name}.csv", *CUSTOMARY_FILES.get(name, ()))
-    for candidate in candidates:
-        if path := versions.find_current(spark, folder, candidate):
-            return path
-    raise FileNotFoundError(f"{folder} has no input {name}; looked for {', '.join(candidates)}")
+    if path := find_input(spark, folder, name):
+        return path
+    raise FileNotFoundError(f"{folder} has no input {name}; looked for {', '.join(_file_names(name))}")
+
+
+def _file_names(name: str) -> tuple[str, ...]:
+    return f"{name}.parquet", f"{name}.csv", *CUSTOMARY_FILES.get(name, ())
 
 
 def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +58,24 @@ def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _read_input(spark, input_path(spark, folder, name)).select(*column_names(name))
 
 
+def first_lookup(spark: SparkSession, name: str, *folders: str) -> DataFrame:
+    """The team aliases or home cities of the first folder that has them, or else those of the Indian league."""
+    for folder in folders:
+        if find_input(spark, folder, name):
+            return read_lookup(spark, folder, name)
+    log.warning("found no %s in %s; using the built-in list", name, " or ".join(folders))
+    return default_lookup(spark, name)
+
+
+def default_lookup(spark: SparkSession, name: str) -> DataFrame:
+    """The team aliases or the home cities of the Indian league."""
+    rows = {
+        TEAM_ALIASES: [(alias.lower(), team) for team, others in FRANCHISE_NAMES.items() for alias in (team, *others)],
+        HOME_CITIES: [(team, city) for team, cities in FRANCHISE_CITIES.items() for city in cities],
+    }
+    return small_table(spark, rows[name], SCHEMAS[name]).coalesce(1)
+
+
 def read_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Read the coming matches that the win model is to score."""
     fixtures = _read_input(spark, input_path(spark, folder, FIXTURES)).select(*column_names(FIXTURES))
@@ -84,8 +120,15 @@ def _read_input(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read all cells as text, so that no pass is spent on guessing types. Files with another header are an error."""
-    options = {"header": True, "escape": '"', "nullValue": "NA", "enforceSchema": False}
+    """Read all cells as text, empty and NA ones as null. Files with another header are an error.
+
+    Spark can only split a file between tasks if every line is a record. A quick pass over the bare lines tells whether
+    some cell holds a line break; only then is each file read whole by one task.
+    """
+    line = F.col("value")
+    broken = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_WITHIN_QUOTES))
+    options = {"header": True, "escape": '"', "nullValue": "NA", "emptyValue": "NA", "enforceSchema": False}
+    options["multiLine"] = broken.count() > 0
     names = spark.read.options(**options).csv(path).columns
     all_text = StructType([StructField(name, StringType()) for name in names])
     return spark.read.options(**options).schema(all_text).csv(path)

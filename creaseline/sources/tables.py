@@ -1,14 +1,8 @@
-"""Parquet tables by name. The table `name` of a folder is the file or folder `name.parquet` in its current version.
-
-A merge rewrites only the files that hold a changed match, and carries the others over where they lie. The folder of
-such a table holds the new files under `_added` and the paths of all its files under `_files`. Other Parquet readers
-skip both, so they find no table there instead of half a table.
-"""
+"""Parquet tables by name. The table `name` of a folder is the file or folder `name.parquet` in its current version."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creaseline.sources import files, versions
-
-_ADDED, _FILE_LIST = "_added", "_files"
+from creaseline.sources import files, partitions, versions
 
-# A table below this size is quickly rewritten, and often has a single row group, which a scan cannot split.
-SMALL_TABLE_BYTES = 8 * 2**20
+# An input below this size often has a single row group, which a scan cannot split.
+_SMALL_INPUT_BYTES = 16 * 2**20
 _BYTES_PER_TASK = 128 * 2**10
 
 
@@ -40,29 +32,24 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with the columns it was written with."""
-    return read_table_at(spark, table_path(spark, folder, name))
+    return partitions.read_rows(spark, table_path(spark, folder, name))
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    """Read the table at a path that `find_table` gave, even if a newer version has been published since."""
-    file_list = files.join(path, _FILE_LIST, "paths")
-    if not files.exists(spark, file_list):
-        return spark.read.parquet(path)
-    return spark.read.parquet(*(line.value for line in spark.read.text(file_list).collect()))
+def write_table(rows: DataFrame, version: str, name: str) -> DataFrame:
+    """Write a table into a version that is being made, and return it as read back."""
+    path = files.join(version, f"{name}.parquet")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_table(rows: DataFrame, version: str, name: str, *, carried: Sequence[str] = ()) -> DataFrame:
-    """Write a table into a version that is being made, and return it as read back.
+def write_store_table(rows: DataFrame, version: str, name: str, **layout: Sequence[Column | str]) -> DataFrame:
+    """Write matches or balls like `write_table`, but partitioned. `layout` goes to `partitions.write_partitioned`."""
+    return partitions.write_partitioned(rows, files.join(version, f"{name}.parquet"), **layout)
 
-    `carried` names existing files, of the same columns, whose rows belong to the table as well.
-    """
-    spark, path = rows.sparkSession, files.join(version, f"{name}.parquet")
-    own = files.join(path, _ADDED, "rows") if carried else path
-    rows.write.parquet(own)
-    if carried:
-        paths = small_table(spark, [(part,) for part in (own, *carried)], "value STRING")
-        paths.coalesce(1).write.text(files.join(path, _FILE_LIST, "paths"))
-    return spark.read.schema(rows.schema).parquet(own, *carried)
+
+def withdraw_table(spark: SparkSession, version: str, name: str) -> None:
+    """From this version on, the folder has no table of this name, until one is written again."""
+    versions.withdraw(spark, version, f"{name}.parquet")
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -71,39 +58,11 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
         return write_table(rows, version, name)
 
 
-def files_holding(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[str]]:
-    """All rows of the table's files that hold one of the keys, and the paths of its other files.
-
-    The search reads only the key columns, and fetches one line per file, as Spark does to list them. A small table is
-    not searched but given whole.
-    """
-    if _size_if_small(table) is not None:
-        return table, []
-    located = table.select(*keys.columns, "_metadata.file_path").distinct()
-    marked = located.join(keys.withColumn("wanted", F.lit(True)), keys.columns, "left")
-    found = marked.groupBy("file_path").agg(F.bool_or("wanted")).collect()
-    holding = sorted(unquote(path) for path, wanted in found if wanted)
-    others = sorted(unquote(path) for path, wanted in found if not wanted)
-    reader = table.sparkSession.read
-    # The files of a partitioned table lack the columns that their folders stand for, so they cannot stand alone.
-    if not others or reader.parquet(others[0]).columns != table.columns:
-        return table, []
-    return reader.schema(table.schema).parquet(*holding) if holding else table.limit(0), others
-
-
 def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
     """Deal the rows of a small input over the cores ahead of costly work. Larger inputs are split by the scan."""
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, (_size_if_small(rows) or 0) // _BYTES_PER_TASK)
-    return rows.repartition(tasks, key) if tasks > 1 else rows
-
-
-def _size_if_small(rows: DataFrame) -> int | None:
-    size = 0
-    for path in rows.inputFiles():
-        size += files.size(rows.sparkSession, unquote(path))
-        if size >= SMALL_TABLE_BYTES:
-            return None
-    return size
+    size = rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 and size < _SMALL_INPUT_BYTES else rows
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:

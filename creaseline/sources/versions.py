@@ -16,12 +16,14 @@ from pyspark.sql import SparkSession
 
 from creaseline.sources import files
 
-PUBLISHED_MARKER = "_PUBLISHED"
+VERSION_PATTERN = "version-[0-9]*-*"
+# A stream follows a folder by its markers, so their name must not be one that Spark hides.
+PUBLISHED_MARKER = "PUBLISHED"
 
 
 def all_versions(spark: SparkSession, folder: str) -> list[str]:
     """The folder's versions, published or not, newest first."""
-    return files.list_matching(spark, folder, "version-[0-9]*-*")[::-1]
+    return files.list_matching(spark, folder, VERSION_PATTERN)[::-1]
 
 
 def is_published(spark: SparkSession, version: str) -> bool:
@@ -42,7 +44,16 @@ def next_version(spark: SparkSession, folder: str) -> str:
 
 def publish(spark: SparkSession, version: str) -> None:
     """Make a fully written version visible to readers."""
-    files.create_marker(spark, files.join(version, PUBLISHED_MARKER))
+    files.write_text(spark, files.join(version, PUBLISHED_MARKER), posixpath.basename(version))
+
+
+def withdraw(spark: SparkSession, version: str, name: str) -> None:
+    """Mark an entry as absent from a version that is being made, so that no older one is served in its place."""
+    files.create_marker(spark, _absence_marker(version, name))
+
+
+def _absence_marker(version: str, name: str) -> str:
+    return files.join(version, f"_ABSENT-{name}")
 
 
 @contextmanager
@@ -68,9 +79,14 @@ def revised_version(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def find_current(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The path of an entry in the newest published version that has it, else in the folder itself, else None."""
+    """The path of an entry in the newest published version that has it, else in the folder itself.
+
+    It is None if there is no such entry, or if it has been withdrawn since.
+    """
     for version in all_versions(spark, folder):
         if files.exists(spark, files.join(version, name)) and is_published(spark, version):
             return files.join(version, name)
+        if files.exists(spark, _absence_marker(version, name)) and is_published(spark, version):
+            return None
     plain = files.join(folder, name)
     return plain if files.exists(spark, plain) else None

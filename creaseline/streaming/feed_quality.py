@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creaseline.sources.scratch import cached
 from creaseline.streaming.keyed_table import KeyedTable
 from creaseline.streaming.running import start_batches
 
-_SAME_WEEK = "unix_seconds(hour_start) div (7 * 24 * 3600)"
+_HOUR_SECONDS = 3600
 _FAULTS = ("voided", "late", "incomplete")
 
 # How often each event came in each batch. A repeat is recognised from this table, however much later it comes.
+# Hours are numbered, since Parquet can skip rows by a range of integers but not by one of Spark's timestamps.
 ARRIVALS = KeyedTable(
     "feed_arrivals",
-    """
-    hour_start TIMESTAMP, event_id BIGINT, batch_id BIGINT, voided BOOLEAN, late BOOLEAN, incomplete BOOLEAN,
-    copies BIGINT
-    """,
-    keys=("event_id", "batch_id"),
-    locality=_SAME_WEEK,
+    "hour BIGINT, event_id BIGINT, batch_id BIGINT, voided BOOLEAN, late BOOLEAN, incomplete BOOLEAN, copies BIGINT",
+    keys=("hour", "event_id", "batch_id"),
+    locality="hour div (7 * 24)",
 )
 FEED_QUALITY = KeyedTable(
     "feed_quality",
@@ -29,6 +28,7 @@ FEED_QUALITY = KeyedTable(
     incomplete_events BIGINT
     """,
     keys=("hour_start",),
+    locality="unix_seconds(hour_start) div (365 * 24 * 3600)",
 )
 
 
@@ -36,7 +36,7 @@ def _arrivals(events: DataFrame, late_after_seconds: int) -> DataFrame:
     delay = F.unix_micros("sent_at") - F.unix_micros("bowled_at")
     has_gap = F.isnull("batting_team") | F.isnull("batsman") | F.isnull("bowler") | F.isnull("total_runs")
     return events.groupBy(
-        F.timestamp_seconds(F.floor(F.unix_seconds("bowled_at") / 3600) * 3600).alias("hour_start"),
+        F.floor(F.unix_seconds("bowled_at") / _HOUR_SECONDS).alias("hour"),
         "event_id",
         "voided",
         (delay > late_after_seconds * 1_000_000).alias("late"),
@@ -46,9 +46,9 @@ def _arrivals(events: DataFrame, late_after_seconds: int) -> DataFrame:
 
 def _hourly(arrivals: DataFrame) -> DataFrame:
     return (
-        arrivals.groupBy("hour_start", "event_id", *_FAULTS)
+        arrivals.groupBy("hour", "event_id", *_FAULTS)
         .agg(F.sum("copies").alias("copies"))
-        .groupBy("hour_start")
+        .groupBy(F.timestamp_seconds(F.col("hour") * _HOUR_SECONDS).alias("hour_start"))
         .agg(
             F.count("*").alias("events"),
             F.sum(F.col("copies") - 1).alias("repeats"),
@@ -64,7 +64,8 @@ def follow_feed_quality(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrivals = _arrivals(batch, late_after_seconds).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        ARRIVALS.upsert(arrivals, folder, revision=batch_id)
-        FEED_QUALITY.upsert(_hourly(ARRIVALS.touched_by(arrivals, folder, "hour_start")), folder, revision=batch_id)
+        with cached(arrivals):
+            ARRIVALS.upsert(arrivals, folder, revision=batch_id)
+            FEED_QUALITY.upsert(_hourly(ARRIVALS.touched_by(arrivals, folder, "hour")), folder, revision=batch_id)
 
     return start_batches(events, folder, FEED_QUALITY.name, apply, every)

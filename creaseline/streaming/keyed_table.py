@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creaseline.functions.ranking import first_per_group
-from creaseline.sources import files, versions
-from creaseline.sources.tables import find_table, small_table
+from creaseline.sources import files
+from creaseline.sources.tables import small_table
 
 SHARDS = 256
+# A shard is compacted when it has been appended to more often than this.
+MAX_APPENDS = 12
+
+_COMPLETE = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -23,7 +29,9 @@ class KeyedTable:
     exactly once. A delete is a row marked `deleted`, which stays to outrank older changes that arrive later.
 
     `locality` is a whole-number SQL expression that is equal for rows which tend to change together. The files are
-    partitioned by it, so a batch reads only the part of the table that it touches.
+    partitioned by it into shards, so a batch reads only the part of the table that it touches. When a shard has
+    gathered too many appends, its writer copies the latest rows into a new generation, and older ones are never read
+    again. A table has one writer at a time.
     """
 
     name: str
@@ -37,27 +45,34 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, folder: str, revision: Column | int, deleted: Column | bool = False) -> None:
         """Insert or replace rows by key, and delete the keys of the rows for which `deleted` holds."""
+        spark = rows.sparkSession
         bookkeeping = F.lit(revision).cast("bigint").alias("revision"), F.lit(deleted).alias("deleted"), self._shard()
-        _append(rows.select(*self._columns(), *bookkeeping), self._path(rows.sparkSession, folder))
+        generations = self._generations(spark, folder)
+        self._append(rows.select(*self._columns(), *bookkeeping), folder, generations)
+        worn = [shard for shard, at in generations.items() if _appends(spark, self._part(folder, shard, at)) > MAX_APPENDS]
+        if worn:
+            self.compact(spark, folder, worn)
 
     def touched_by(self, batch: DataFrame, folder: str, group: str) -> DataFrame:
         """The latest rows, deleted ones included, that share their value of the column `group` with a row of a batch.
 
         `group` must determine the locality. The list of shards that is fetched has at most SHARDS entries. If the
-        group is an id, the batch's range of ids lets Parquet skip the older rows of these shards.
+        group is a whole number, the batch's range of it lets Parquet skip the older rows of these shards.
         """
-        groups = batch.select(group).distinct()
+        groups = batch.select(F.col(group).alias("wanted")).distinct()
         spans = batch.groupBy(self._shard()).agg(F.min(group).alias("low"), F.max(group).alias("high")).collect()
         stored = self._changes(batch.sparkSession, folder, [span.shard for span in spans])
         if spans and isinstance(spans[0].low, int):
             stored = stored.where(F.col(group).between(min(s.low for s in spans), max(s.high for s in spans)))
-        return self._latest(stored.join(groups, stored[group].eqNullSafe(groups[group]), "left_semi"))
+        return self._latest(stored.join(groups, F.col(group).eqNullSafe(F.col("wanted")), "left_semi"))
 
-    def compact(self, spark: SparkSession, folder: str) -> None:
-        """Publish the table afresh, in few files and without outranked rows. Its stream must not be running."""
-        latest = self._latest(self._changes(spark, folder))
-        with versions.new_version(spark, folder) as version:
-            _append(latest, files.join(version, f"{self.name}.parquet"))
+    def compact(self, spark: SparkSession, folder: str, shards: Iterable[int] | None = None) -> None:
+        """Start a new generation of these shards, or of all, without outranked rows. It counts once it is complete."""
+        started = self._generations(spark, folder, shards, complete_only=False)
+        generations = {shard: generation + 1 for shard, generation in started.items()}
+        self._append(self._latest(self._changes(spark, folder, generations)), folder, generations)
+        for shard, generation in generations.items():
+            files.create_marker(spark, files.join(self._part(folder, shard, generation), _COMPLETE))
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -65,21 +80,47 @@ class KeyedTable:
     def _shard(self) -> Column:
         return F.expr(f"int(pmod({self.locality}, {SHARDS})) AS shard")
 
-    def _path(self, spark: SparkSession, folder: str) -> str:
-        return find_table(spark, folder, self.name) or files.join(folder, f"{self.name}.parquet")
+    def _path(self, folder: str) -> str:
+        return files.join(folder, f"{self.name}.parquet")
+
+    def _part(self, folder: str, shard: int, generation: int) -> str:
+        return files.join(self._path(folder), f"shard={shard}", f"generation={generation}")
+
+    def _generations(
+        self, spark: SparkSession, folder: str, shards: Iterable[int] | None = None, *, complete_only: bool = True
+    ) -> dict[int, int]:
+        """The newest generation of those shards that exist. The first generation, 0, is always complete."""
+        newest, wanted = {}, set(range(SHARDS) if shards is None else shards)
+        for shard in files.list_matching(spark, self._path(folder), "shard=*"):
+            parts = files.list_matching(spark, shard, "generation=*") if _number(shard) in wanted else []
+            for part in sorted(parts, key=_number, reverse=True):
+                if not complete_only or _number(part) == 0 or files.exists(spark, files.join(part, _COMPLETE)):
+                    newest[_number(shard)] = _number(part)
+                    break
+        return newest
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return first_per_group(changes, self.keys, [F.desc("revision")])
 
-    def _changes(self, spark: SparkSession, folder: str, shards: list[int] | None = None) -> DataFrame:
-        path, schema = self._path(spark, folder), f"{self.schema}, revision BIGINT, deleted BOOLEAN, shard INT"
-        wanted = "*" if shards is None else "{" + ",".join(map(str, shards)) + "}"
-        parts = [] if shards == [] else files.list_matching(spark, path, f"shard={wanted}")
+    def _changes(self, spark: SparkSession, folder: str, shards: Iterable[int] | None = None) -> DataFrame:
+        schema = f"{self.schema}, revision BIGINT, deleted BOOLEAN, shard INT, generation INT"
+        parts = [self._part(folder, *current) for current in self._generations(spark, folder, shards).items()]
         if not parts:
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", path).parquet(*parts)
+        return spark.read.schema(schema).option("basePath", self._path(folder)).parquet(*parts)
+
+    def _append(self, changes: DataFrame, folder: str, generations: dict[int, int]) -> None:
+        """Rebalancing gives a quiet shard one file per batch, and still splits a busy one across tasks."""
+        of_shard = ", ".join(str(generations.get(shard, 0)) for shard in range(SHARDS))
+        placed = changes.hint("rebalance", "shard").withColumn("generation", F.expr(f"array({of_shard})[shard]"))
+        writer = placed.sortWithinPartitions("shard", "generation", *self.keys).write
+        writer.mode("append").partitionBy("shard", "generation").parquet(self._path(folder))
+
+
+def _number(partition: str) -> int:
+    return int(partition.rpartition("=")[2])
 
 
-def _append(changes: DataFrame, path: str) -> None:
-    """Rebalancing gives a quiet shard one file per batch, and still splits a busy one across tasks."""
-    changes.hint("rebalance", "shard").write.mode("append").partitionBy("shard").parquet(path)
+def _appends(spark: SparkSession, part: str) -> int:
+    """The number of writes to a folder. Spark puts the same random id into the names of all files of one write."""
+    return len({posixpath.basename(path).split("-")[2] for path in files.list_matching(spark, part, "part-*")})

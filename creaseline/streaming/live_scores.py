@@ -7,7 +7,7 @@ correction or a withdrawal needs no undoing, and no state store grows with the h
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creaseline.functions.cricket import INNINGS, in_phase, per_over, required_rate
 from creaseline.functions.numbers import or_zero, sum_where
 from creaseline.functions.ranking import first_per_group
+from creaseline.sources.scratch import cached
 from creaseline.streaming.keyed_table import KeyedTable
 from creaseline.streaming.running import start_batches
 
@@ -91,12 +92,27 @@ def follow_live_scores(
 ) -> StreamingQuery:
     """Keep LIVE_BALLS, and the chosen summaries of it, up to date from a stream of ball events."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = first_per_group(batch, LIVE_BALLS.keys, [F.desc("event_id")])
-        LIVE_BALLS.upsert(latest, folder, revision=F.col("event_id"), deleted=F.col("voided"))
+    def summarise(batch: DataFrame, batch_id: int) -> None:
         if summaries:
-            balls = LIVE_BALLS.touched_by(batch, folder, "match_id")
-            for table in summaries:
-                table.upsert(_SUMMARIES[table](balls), folder, revision=batch_id, deleted=F.col("deleted"))
+            with cached(LIVE_BALLS.touched_by(batch, folder, "match_id")) as balls:
+                for table in summaries:
+                    table.upsert(_SUMMARIES[table](balls), folder, revision=batch_id, deleted=F.col("deleted"))
+
+    return follow_live_balls(events, folder, summaries, summarise, every)
+
+
+def follow_live_balls(
+    events: DataFrame,
+    folder: str,
+    summaries: Sequence[KeyedTable],
+    summarise: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Merge each batch into LIVE_BALLS, and then let `summarise(batch, batch_id)` bring the summaries up to date."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(first_per_group(batch, LIVE_BALLS.keys, [F.desc("event_id")])) as latest:
+            LIVE_BALLS.upsert(latest, folder, revision=F.col("event_id"), deleted=F.col("voided"))
+            summarise(latest, batch_id)
 
     return start_batches(events, folder, "-".join(table.name for table in (LIVE_BALLS, *summaries)), apply, every)

@@ -17,6 +17,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, *, files_per_batch
     """Stream the Parquet files that arrive in `<folder>/<name>.parquet`, with the table's stated schema."""
     if not files.exists(spark, files.join(folder, f"{name}.parquet")):
         raise FileNotFoundError(f"{folder} has no file or folder {name}.parquet to follow")
+    return stream_files(spark, folder, name, files_per_batch=files_per_batch)
+
+
+def stream_files(spark: SparkSession, folder: str, name: str, *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The same as `stream_table`, for a table that need not exist."""
     # As a glob, the name matches a single file as well as a folder of files.
     path = files.join(folder, f"{{{name}.parquet}}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -1,51 +1,69 @@
-"""Each season's leading run scorer and wicket taker, kept up to date as balls are added."""
+"""Every player's runs and wickets by season, and each season's leaders, kept up to date as the store changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.functions.measures import with_measures
-from creaseline.functions.numbers import totals
+from creaseline.functions.numbers import sums
 from creaseline.functions.ranking import first_per_group, highest
-from creaseline.sources.scratch import cached
+from creaseline.sources.scratch import materialize
 from creaseline.streaming.keyed_table import KeyedTable
-from creaseline.streaming.running import start_batches
+from creaseline.streaming.store_changes import BallChanges, follow_store
 
-_COLUMNS = "season STRING, board STRING, player STRING, total BIGINT"
+_COLUMNS = "season STRING, board STRING, player STRING"
 
-PLAYER_TOTALS = KeyedTable("player_totals", _COLUMNS, keys=("season", "board", "player"), locality="hash(season)")
-SEASON_LEADERS = KeyedTable("season_leaders", _COLUMNS, keys=("season", "board"))
+PLAYER_TOTALS = KeyedTable(
+    "player_totals",
+    f"{_COLUMNS}, delivery_rows BIGINT, total BIGINT",
+    keys=("season", "board", "player"),
+    locality="hash(season)",
+)
+SEASON_LEADERS = KeyedTable("season_leaders", f"{_COLUMNS}, total BIGINT", keys=("season", "board"))
 
 
-def follow_season_leaders(deliveries: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
-    """Keep PLAYER_TOTALS and SEASON_LEADERS up to date from a stream of stored balls.
+def follow_season_leaders(spark: SparkSession, store: str, folder: str, *, every: str | None = None) -> StreamingQuery:
+    """Keep PLAYER_TOTALS and SEASON_LEADERS up to date. A batch reads the totals of the seasons that it changes."""
 
-    Spark's state holds one running total per season, board and player, and emits those that a batch changes. Only
-    these can overtake a leader, so a batch does not read the other totals, unless a correction sets a leader back.
-    """
-    boards = "stack(2, 'runs', batsman, batsman_runs, 'wickets', bowler, bowler_wickets) AS (board, player, total)"
-    running = totals(with_measures(deliveries).selectExpr("season", boards), PLAYER_TOTALS.keys, "total")
+    def apply(changes: BallChanges, batch_id: int) -> None:
+        differences = _differences(changes.balls)
+        if changes.afresh:
+            standing = PLAYER_TOTALS.read(differences.sparkSession, folder)
+            differences = differences.union(standing.selectExpr(*PLAYER_TOTALS.keys, "-delivery_rows", "-total"))
+        differences = materialize(differences)
+
+        # A total that already has this batch's revision was written before a stop, and must not change again.
+        stored = PLAYER_TOTALS.touched_by(differences, folder, "season")
+        pending = F.bool_or(F.isnull("revision")) & ~F.max("revision").eqNullSafe(batch_id)
+        by_player = differences.unionByName(stored, allowMissingColumns=True).groupBy(*PLAYER_TOTALS.keys)
+        updated = by_player.agg(*sums("delivery_rows", "total"), pending.alias("pending")).where("pending")
+        PLAYER_TOTALS.upsert(updated, folder, revision=batch_id, deleted=F.col("delivery_rows") == 0)
+
+        seasons = differences.select("season")
+        if changes.afresh:
+            seasons = seasons.union(SEASON_LEADERS.read(seasons.sparkSession, folder).select("season"))
+        contenders, order = PLAYER_TOTALS.touched_by(seasons, folder, "season"), highest("total", "player")
+        leaders = first_per_group(contenders, SEASON_LEADERS.keys, [F.asc("deleted"), *order])
+        SEASON_LEADERS.upsert(leaders, folder, revision=batch_id, deleted=F.col("deleted"))
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            PLAYER_TOTALS.upsert(changed, folder, revision=batch_id)
-            leaders = first_per_group(_contenders(changed, folder), SEASON_LEADERS.keys, highest("total", "player"))
-            SEASON_LEADERS.upsert(leaders, folder, revision=batch_id)
+    return follow_store(spark, store, folder, SEASON_LEADERS.name, apply, every)
 
-    return start_batches(running, folder, SEASON_LEADERS.name, apply, every)
 
+def totals_with_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """PLAYER_TOTALS as it stands, with `is_leader`."""
+    keys = F.struct(*PLAYER_TOTALS.keys)
+    leaders = SEASON_LEADERS.read(spark, folder).select(keys.alias("leader"))
+    marked = PLAYER_TOTALS.read(spark, folder).join(leaders, keys == F.col("leader"), "left")
+    return marked.withColumn("is_leader", F.isnotnull("leader")).drop("leader")
 
-def _contenders(changed: DataFrame, folder: str) -> DataFrame:
-    """The present totals of the changed players, of the leaders, and of everyone in a season whose leader fell back."""
-    leaders = SEASON_LEADERS.read(changed.sparkSession, folder).withColumnRenamed("total", "led_with")
-    if leaders.isEmpty():
-        return changed
-    players = (
-        changed.unionByName(leaders, allowMissingColumns=True)
+
+def _differences(balls: DataFrame) -> DataFrame:
+    boards = "stack(2, 'runs', batsman, batsman_runs, 'wickets', bowler, bowler_wickets) AS (board, player, total)"
+    return (
+        with_measures(balls)
+        .selectExpr("string(season) AS season", "bigint(sign) AS sign", boards)
         .groupBy(*PLAYER_TOTALS.keys)
-        .agg(F.coalesce(F.max("total"), F.max("led_with")).alias("total"), F.max("led_with").alias("led_with"))
+        .agg(F.sum("sign").alias("delivery_rows"), F.sum(F.col("sign") * F.col("total")).alias("total"))
     )
-    reopened = PLAYER_TOTALS.touched_by(players.where("total < led_with"), folder, "season")
-    return players.select(*changed.columns).union(reopened.select(*changed.columns))

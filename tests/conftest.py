@@ -7,6 +7,12 @@ from creaseline import build_session
 from tests.awkward_tables import write_awkward_tables
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(os.cpu_count(), {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8"})
@@ -17,13 +23,13 @@ def spark():
 @pytest.fixture(scope="session")
 def tiny():
     """A folder with some sixty matches."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def league():
     """A folder with some six hundred matches, enough to pass every default threshold."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Merging into the store, and compacting it. All file contents are made up for the tests."""
 
+import re
 from datetime import date, datetime, timezone
 from pathlib import Path
 from urllib.parse import unquote
@@ -12,7 +13,7 @@ from creaseline import Scorebook
 from creaseline.jobs import merge, store
 from creaseline.queries import analyses, jobs
 from creaseline.sources import tables
-from creaseline.sources.tables import read_table, table_path
+from creaseline.sources.tables import find_table, read_table, table_path
 from tests.csv_input import csv_input
 from tests.support import (
     arrow_table,
@@ -20,6 +21,7 @@ from tests.support import (
     assert_same_table,
     ball,
     files_in,
+    frame,
     match,
     read_rows,
     session_settings,
@@ -29,11 +31,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture(autouse=True)
-def every_table_counts_as_large(monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
-
-
 def store_in_parts(folder, parts):
     """A store whose ball table has the named files, each with one ball of each of its matches."""
     write_tables(folder, cricket_matches=[match(match_id) for ids in parts.values() for match_id in ids])
@@ -75,26 +72,42 @@ def test_new_balls_take_their_match_from_the_drop_or_else_from_the_store(spark,
     )
 
 
-def test_a_merge_rewrites_only_the_files_of_changed_matches(spark, tmp_path):
-    parts = {"a.parquet": [1, 2], "b 100%+.parquet": [3], "c.parquet": [4]}
-    target = store_in_parts(tmp_path / "a store", parts)
+def partition_ages(spark, store):
+    """Each partition folder of the ball table, with the number of the version that it lies in."""
+    paths = (unquote(uri) for uri in read_table(spark, store, "deliveries").inputFiles())
+    return {(Path(path).parent.name, sum(map(int, re.findall(r"version-(\d+)", path)))) for path in paths}
+
 
-    def rescore(match_id, runs, still_used):
-        drop = csv_input(tmp_path / f"drop{match_id}", "id\n", f"id,total_runs\n{match_id},6\n")
+def test_a_merge_rewrites_only_the_partitions_of_changed_matches(spark, tmp_path):
+    target, ids = str(tmp_path / "a 100%+ store"), "id\n1\n2\n1024\n2048\n"
+    store.rebuild_store(spark, csv_input(tmp_path / "raw", ids, ids), target)
+    runs = dict.fromkeys([1, 2, 1024, 2048], 0)
+
+    def rescore(match_id, ages):
+        drop, runs[match_id] = csv_input(tmp_path / f"drop{match_id}", "id\n", f"id,total_runs\n{match_id},6\n"), 6
         assert dict(tuples(merge.merge_deliveries(spark, drop, target).select("match_id", "runs"))) == runs
-        balls = read_table(spark, target, "deliveries")
-        assert_rows(balls.select("match_id", "total_runs"), runs.items())
-        assert {Path(unquote(uri)).name for uri in balls.inputFiles()} & parts.keys() == still_used
+        assert_rows(read_table(spark, target, "deliveries").select("match_id", "total_runs"), runs.items())
+        assert partition_ages(spark, target) == {(f"match_block={block}", age) for block, age in enumerate(ages)}
 
-    rescore(9, {1: 0, 2: 0, 3: 0, 4: 0, 9: 6}, still_used=parts.keys())
-    rescore(1, {1: 6, 2: 0, 3: 0, 4: 0, 9: 6}, still_used={"b 100%+.parquet", "c.parquet"})
-    rescore(4, {1: 6, 2: 0, 3: 0, 4: 6, 9: 6}, still_used={"b 100%+.parquet"})
+    rescore(3072, ages=[1, 1, 1, 2])
+    rescore(1, ages=[3, 1, 1, 2])
+    rescore(2048, ages=[3, 1, 4, 2])
+    assert find_table(spark, target, "data_quality_report") is None
     with pytest.raises(AnalysisException):
         spark.read.parquet(table_path(spark, target, "deliveries"))
 
     before = read_table(spark, target, "deliveries")
     assert_rows(store.compact_store(spark, target), [("cricket_matches", 4, 4), ("deliveries", 5, 5)])
-    assert_same_table(spark.read.parquet(table_path(spark, target, "deliveries")), before)
+    assert_same_table(spark.read.parquet(table_path(spark, target, "deliveries")).drop("match_block"), before)
+
+
+def test_a_merge_into_another_folder_writes_a_complete_table(spark, tmp_path):
+    target, copy, ids = str(tmp_path / "store"), str(tmp_path / "copy"), "id\n1\n1024\n"
+    store.rebuild_store(spark, csv_input(tmp_path / "raw", ids, ids), target)
+    merge.merge_drop(spark, csv_input(tmp_path / "drop", "id\n", "id,total_runs\n1,6\n"), target, copy)
+    balls = spark.read.parquet(table_path(spark, copy, "deliveries"))
+    assert_rows(balls.select("match_id", "total_runs", "match_block"), [(1, 6, 0), (1024, 0, 1)])
+    assert_same_table(read_table(spark, copy, "team_aliases"), read_table(spark, target, "team_aliases"))
 
 
 def test_an_overtaken_merge_fails_and_undoes_nothing(spark, tmp_path, monkeypatch):
@@ -102,11 +115,11 @@ def test_an_overtaken_merge_fails_and_undoes_nothing(spark, tmp_path, monkeypatc
     slow, quick = (csv_input(tmp_path / f"drop{match_id}", f"id\n{match_id}\n") for match_id in (2, 3))
 
     def write_after_the_other_merge(*arguments, **options):
-        monkeypatch.setattr(merge, "write_table", tables.write_table)
+        monkeypatch.setattr(merge, "write_store_table", tables.write_store_table)
         merge.upsert_matches(spark, quick, target)
-        return tables.write_table(*arguments, **options)
+        return tables.write_store_table(*arguments, **options)
 
-    monkeypatch.setattr(merge, "write_table", write_after_the_other_merge)
+    monkeypatch.setattr(merge, "write_store_table", write_after_the_other_merge)
     with pytest.raises(FileExistsError, match="run this one again"):
         merge.upsert_matches(spark, slow, target)
     again = merge.upsert_matches(spark, slow, target).select("match_id", "merge_action")
@@ -127,6 +140,23 @@ def test_a_partitioned_store_keeps_its_partition_column(spark, tmp_path):
     assert_rows(balls, [(1, 6, None), (2, 0, "south")])
 
 
+def test_a_store_partitioned_by_season_stays_so_and_keeps_its_other_seasons(spark, tmp_path):
+    seasons = {1: "2014/15", 2: "2014/15", 3: "2016", 4: None}
+    target = write_tables(tmp_path / "store", cricket_matches=[match(key, season=seasons[key]) for key in seasons])
+    balls = frame(spark, "deliveries", [ball(match_id=key, season=seasons[key]) for key in seasons])
+    balls.write.partitionBy("season").parquet(f"{target}/deliveries.parquet")
+    unknown = "season=__HIVE_DEFAULT_PARTITION__", 0
+
+    def move(match_id, season):
+        seasons[match_id] = season
+        merge.merge_drop(spark, csv_input(tmp_path / season, f"id,season\n{match_id},{season}\n", "id\n"), target)
+        assert_rows(read_table(spark, target, "deliveries").select("match_id", "season"), seasons.items())
+        return partition_ages(spark, target)
+
+    assert move(1, "2016") == {("season=2014%2F15", 1), ("season=2016", 0), ("season=2016", 1), unknown}
+    assert move(3, "2017") == {("season=2014%2F15", 1), ("season=2016", 2), ("season=2017", 2), unknown}
+
+
 def test_stored_balls_follow_a_corrected_match(spark, tmp_path):
     target = store_in_parts(tmp_path / "store", {"a.parquet": [1, 2], "b.parquet": [3]})
     drop = csv_input(tmp_path / "drop", "id,season,venue,winner\n1,,Oval,Foxes\n", "id\n")
@@ -146,7 +176,7 @@ def test_compaction_spreads_the_copies_of_one_ball_over_files(spark, tmp_path):
     target = write_tables(tmp_path, cricket_matches=[match(1)], deliveries=[ball()] * 4000)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         store.compact_store(spark, target)
-    sizes = [pq.read_metadata(part).num_rows for part in Path(table_path(spark, target, "deliveries")).glob("part-*")]
+    sizes = [pq.read_metadata(part).num_rows for part in Path(table_path(spark, target, "deliveries")).rglob("part-*")]
     assert sum(sizes) == 4000 and max(sizes) < 1500
 
 

@@ -12,8 +12,19 @@ from creaseline.models import score, styles, win
 from creaseline.models.features import batting_style_features
 from creaseline.models.linear import LinearModel
 from creaseline.plans.statements import sql_statements
+from creaseline.queries import jobs
 from creaseline.sources.tables import read_table
-from tests.support import assert_rows, assert_same_table, ball, match, read_rows, run_sql, scorebook, tuples
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    ball,
+    match,
+    read_rows,
+    run_sql,
+    scorebook,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module", params=["tiny", "league", "awkward"])
@@ -76,6 +87,19 @@ def test_win_factors_describe_the_same_fit(book):
         assert factor.roc_auc == pytest.approx((np.sign(margins).mean() + 1) / 2)
 
 
+def test_the_fit_on_the_train_rows_is_close_to_one_on_all_examples(book):
+    fit = book.once(win.fit_win_model)
+    examples = fit.examples.toPandas()
+    coefficients, chances = newton_fit(examples.assign(split="train"))
+    margins, unit = np.subtract.outer(*(chances[examples.win == label] for label in (1, 0))), len(examples) ** -0.5
+    for factor in win.win_factors(book).collect():
+        assert abs(factor.coefficient - coefficients[factor.feature]) <= 8 * unit
+        assert abs(factor.accuracy - ((chances > 0.5) == examples.win).mean()) <= 6 * unit
+        assert abs(factor.roc_auc - (np.sign(margins).mean() + 1) / 2) <= 6 * unit
+    at_the_mean = fit.model.intercept + sum(weight * examples[name].mean() for name, weight in fit.model.weights.items())
+    assert abs(at_the_mean - np.log(chances / (1 - chances)).mean()) <= 8 * unit
+
+
 def test_freak_innings_do_not_keep_the_fit_from_its_optimum(spark, league):
     book = Scorebook.open(spark, league)
     overs = book.deliveries.where("match_id % 100 = 0 AND over_number = 2")
@@ -132,7 +156,9 @@ def test_models_keep_their_shape_with_too_little_to_learn_from(spark, matches):
         cricket_matches=[match(match_id, venue="Oval") for match_id in range(matches)],
     )
     assert len(win.win_probability_model(book).collect()) == len(score.score_predictor(book).collect()) == matches
-    assert len(win.win_factors(book).collect()) == 5
+    factors = win.win_factors(book).collect()
+    assert len(factors) == 5
+    assert matches or {(factor.coefficient, factor.direction, factor.accuracy) for factor in factors} == {(None,) * 3}
     assert styles.batting_style_clusters(book).collect() == []
 
 
@@ -162,21 +188,34 @@ def test_fixture_scores(spark, folder, book):
 
 
 def test_kept_models_score_like_the_fit_they_came_from(spark, tiny, tmp_path):
-    models = str(tmp_path)
+    models, output = str(tmp_path / "models"), str(tmp_path / "output")
     wins, scores = training.train_win_model(spark, tiny, models), training.train_score_model(spark, tiny, models)
     kept_win, kept_score = (LinearModel.load(spark, models, name) for name in (win.WIN_MODEL, score.SCORE_MODEL))
     assert wins.where(wins.predicted_prob != win.win_probability(kept_win)).isEmpty()
     assert scores.where(scores.predicted_score != kept_score.score()).isEmpty()
     predicted = "match_id", "inning", "predicted_score"
-    assert_same_table(training.predict_final_scores(spark, tiny, models).select(*predicted), scores.select(*predicted))
-
-    def chances(source, **options):
-        scored = training.score_fixtures(spark, source, tiny, **options)
-        return dict(tuples(scored.select("fixture_id", "win_probability")))
-
-    as_csv = str(tmp_path / "fixtures")
-    read_table(spark, tiny, "upcoming_fixtures").write.options(**CSV_OPTIONS).csv(f"{as_csv}/upcoming_fixtures.csv")
-    assert chances(as_csv, models=models) == pytest.approx(chances(tiny), abs=1e-6)
+    training.predict_final_scores(spark, tiny, models, output)
+    assert_same_table(read_table(spark, output, "predicted_scores").select(*predicted), scores.select(*predicted))
+
+    fresh = training.score_fixtures(spark, tiny, tiny, output)
+    as_csv, fixtures = str(tmp_path / "fixtures"), read_table(spark, tiny, "upcoming_fixtures")
+    fixtures.write.options(**CSV_OPTIONS).csv(f"{as_csv}/upcoming_fixtures.csv")
+    forecasts = training.publish_fixture_forecasts(spark, as_csv, models, output)
+    kept, fitted = (dict(tuples(rows.select("fixture_id", "win_probability"))) for rows in (forecasts, fresh))
+    assert kept == pytest.approx(fitted, abs=1e-6)
+    assert read_table(spark, output, "fixture_forecasts").count() == fixtures.count()
+    assert_same_table(forecasts.select(*forecasts.columns[:4]), fixtures.drop("toss_winner", "toss_decision"))
+
+    factors = win.win_factors(Scorebook.open(spark, tiny)).orderBy("importance").take(3)
+    described = [value for factor in factors for value in (factor.feature, factor.coefficient, factor.direction)]
+    (published,) = forecasts.select(*forecasts.columns[6:]).distinct().collect()
+    assert list(published) == pytest.approx([factors[0].accuracy, *described], abs=1e-6)
+
+
+def test_forecasts_without_a_fit_keep_every_fixture_and_state_nothing(spark, tmp_path):
+    fixture = {"fixture_id": 1, "team_a": "Owls", "venue": "Oval"}
+    folder = write_tables(tmp_path, deliveries=[], cricket_matches=[], upcoming_fixtures=[fixture])
+    assert_rows(jobs.publish_fixture_forecasts(spark, folder), [(1, "Owls", None, "Oval", 0, *[None] * 11)])
 
 
 def spread_within(points, in_first):

@@ -13,7 +13,7 @@ from creaseline.jobs.export import export_named_query, query_store
 from creaseline.models.linear import LinearModel
 from creaseline.plans.statements import sql_statements
 from creaseline.sources import versions
-from creaseline.sources.tables import read_table
+from creaseline.sources.tables import find_table, read_table
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -66,14 +66,16 @@ def test_a_rerun_replaces_the_tables_and_a_failed_one_keeps_them(spark, tmp_path
 
 def test_only_a_missing_hand_column_skips_its_analysis(spark, tmp_path, caplog):
     store = write_tables(tmp_path / "store", deliveries=[ball(batsman_hand=None)])
-    assert ("bowler_vs_hand", 0) in tuples(reports.bowling_report(spark, store, str(tmp_path / "with")))
+    output = str(tmp_path / "report")
+    assert ("bowler_vs_hand", 0) in tuples(reports.bowling_report(spark, store, output))
 
     (tmp_path / "older").mkdir()
     balls = pq.read_table(f"{store}/deliveries.parquet").drop_columns("batsman_hand")
     pq.write_table(balls, tmp_path / "older" / "deliveries.parquet")
-    counts = dict(tuples(reports.bowling_report(spark, str(tmp_path / "older"), str(tmp_path / "without"))))
+    counts = dict(tuples(reports.bowling_report(spark, str(tmp_path / "older"), output)))
     assert len(counts) == 10 and "bowler_vs_hand" not in counts
     assert "skipping bowler_vs_hand" in caplog.text
+    assert find_table(spark, output, "bowler_vs_hand") is None
 
 
 def test_the_team_section_fits_each_model_once_and_keeps_it(spark, tiny, tmp_path, caplog):

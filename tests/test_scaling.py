@@ -21,6 +21,8 @@ from creaseline.sources.tables import read_table
 from tests.support import assert_rows, assert_same_table, in_background, run_sql, session_settings
 
 STATEMENTS = sql_statements()
+# Its result is every team against every team, however its plan spells that. one_team_vs_all is the form that scales.
+FULL_PRODUCTS = {"team_vs_all"}
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -38,7 +40,7 @@ def plans_without_broadcasts(spark, tiny, request):
             return {name: plan_of(future.result()) for name, future in futures.items()}
 
 
-@pytest.mark.parametrize("name", [name for name in ANALYSES if hasattr(analyses, name)])
+@pytest.mark.parametrize("name", [name for name in ANALYSES if hasattr(analyses, name) and name not in FULL_PRODUCTS])
 def test_no_plan_depends_on_a_broadcast_a_cross_join_or_python_workers(plans_without_broadcasts, name):
     assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas|InArrow", plans_without_broadcasts[name])
 
@@ -76,9 +78,7 @@ def test_a_hot_group_is_numbered_across_tasks(spark):
 
 
 @pytest.mark.parametrize(("count", "expected"), [(0, None), (1, 0.0), (100, 49.5), (101, 50.0)])
-@pytest.mark.parametrize("per_task", [-1, 1000])
-def test_the_median_is_exact_in_one_task_and_across_tasks(spark, monkeypatch, count, expected, per_task):
-    monkeypatch.setattr(ranking, "MEDIAN_VALUES_PER_TASK", per_task)
+def test_the_median_is_exact_across_tasks(spark, count, expected):
     with session_settings(spark, MANY_SMALL_TASKS):
         assert ranking.medians(spark.range(count), ["id"]) == [expected]
 
@@ -93,13 +93,15 @@ def test_dot_streaks_are_the_same_when_copies_are_folded(spark, awkward, monkeyp
     assert_same_table(result, run_sql(awkward, STATEMENTS[name]))
 
 
-def test_a_hot_team_is_split_across_tasks_when_nothing_is_broadcast(spark):
+@pytest.mark.parametrize("forced", ["true", "false"], ids=["library session", "plain session"])
+def test_a_hot_team_is_split_across_tasks_when_nothing_is_broadcast(spark, forced):
     team = "if(id % 3 = 0, 'Owls', concat('Team ', id % 997))"
     details = (f"'{name}' AS {name}" for name in ("season", "venue", "toss_winner", "toss_decision", "result_margin"))
     matches = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "id AS match_id", f"{team} AS team1", "concat('Team ', id % 991) AS team2", f"{team} AS winner", *details
     )
     small_limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": forced,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

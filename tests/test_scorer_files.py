@@ -8,10 +8,11 @@ from datetime import date
 import pytest
 
 from creaseline.jobs.ingest import collect_scorer_files, ingest_delivery_files, ingest_match_files
+from creaseline.jobs.live import stream_file_intake
 from creaseline.operators import scorer_files
 from creaseline.queries import jobs
 from creaseline.sources.tables import read_table
-from tests.support import assert_rows, assert_same_table, frame, read_rows, tuples
+from tests.support import assert_rows, assert_same_table, frame, read_rows, tuples, write_tables
 
 RENAMES = {
     "matches": "start_date:date season_year:season year:season",
@@ -40,9 +41,9 @@ def usable(folder, kind):
             yield file["file_id"], names, records
 
 
-def whole(text, digits=9):
-    found = re.fullmatch(rf" *(-?[0-9]{{1,{digits}}})(\.0)? *", text or "")
-    return int(found[1]) if found else None
+def whole(text, bits=32):
+    found = re.fullmatch(r" *(-?[0-9]+)(\.0)? *", text or "")
+    return int(found[1]) if found and -(2 ** (bits - 1)) <= int(found[1]) < 2 ** (bits - 1) else None
 
 
 def tidy(text):
@@ -86,7 +87,7 @@ def test_match_records(spark, folder):
             season = record.get("season") if "season" in names else day and str(day.year)
             teams = team(record.get("team1")), team(record.get("team2")), team(record.get("winner"), "No Result")
             neutral = whole(record.get("neutral_venue")) if "neutral_venue" in names else 0
-            match_id = whole(record.get("match_id"), 18)
+            match_id = whole(record.get("match_id"), 64)
             expected.append((file_id, number, match_id, season, day, *teams, record.get("venue"), neutral))
     assert_rows(jobs.ingest_match_files(spark, folder), expected)
 
@@ -105,7 +106,7 @@ def test_ball_records(spark, folder):
         expected += zip(
             [file_id] * len(records),
             range(1, len(records) + 1),
-            [whole(record.get("match_id"), 18) for record in records],
+            [whole(record.get("match_id"), 64) for record in records],
             counts(records, "inning"),
             *(counts(records, name, from_one=True) for name in ("over", "ball")),
             *([player(record.get(name)) for record in records] for name in ("batsman", "bowler")),
@@ -140,6 +141,34 @@ def test_files_are_collected_from_an_inbox(spark, tmp_path):
     assert_rows(balls.select("match_id", "batsman"), [(1, "Éda"), (2, "Bo")])
 
 
+def test_collected_files_feed_the_intake_stream(spark, tmp_path):
+    source, output, file = str(tmp_path / "source"), str(tmp_path / "live"), tmp_path / "inbox" / "matches" / "day.csv"
+    file.parent.mkdir(parents=True)
+
+    def register():
+        collect_scorer_files(spark, str(tmp_path / "inbox"), source)
+        return stream_file_intake(spark, source, output).select("file_name", "files_received", "records")
+
+    file.write_text("id\n1\n")
+    assert_rows(register(), [("matches/day.csv", 1, 1)])
+    collect_scorer_files(spark, str(tmp_path / "inbox"), source)
+    file.write_text("id\n1\n2\n")
+    assert_rows(register(), [("matches/day.csv", 2, 2)])
+
+
+def test_numbers_are_bounded_by_their_column_type_alone(spark, tmp_path):
+    texts = {
+        "matches": f"id,neutral_venue\n{2**63 - 1},1234567890\n{2**63},{2**31}",
+        "deliveries": f"id,batsman_runs,total_runs\n{-(2**63)}.0,{-(2**31)},{2**31 - 1}\n{2**63},{2**31},00000000004",
+    }
+    files = [{"file_id": len(kind), "file_kind": kind, "csv_text": text} for kind, text in texts.items()]
+    source = write_tables(tmp_path, source_files=files)
+    matches = jobs.ingest_match_files(spark, source).select("match_id", "neutral_venue")
+    assert_rows(matches, [(2**63 - 1, 1234567890), (None, None)])
+    balls = jobs.ingest_delivery_files(spark, source).select("match_id", "batsman_runs", "total_runs")
+    assert_rows(balls, [(-(2**63), -(2**31), 2**31 - 1), (None, 0, 4)])
+
+
 def test_register_of_received_files(spark, folder):
     by_name = {}
     for file in read_rows(folder, "source_files"):

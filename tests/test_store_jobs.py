@@ -1,5 +1,7 @@
 """Building the store. The badly typed input is made up for the tests."""
 
+import csv
+import io
 from datetime import date
 from pathlib import Path
 
@@ -8,9 +10,21 @@ import pytest
 from creaseline import Scorebook
 from creaseline.jobs import store
 from creaseline.operators.teams import home_away_by_city
+from creaseline.sources.raw import read_raw_deliveries
 from creaseline.sources.tables import read_table
 from tests.csv_input import csv_input
-from tests.support import assert_rows, ball, files_in, frame, match, session_settings, stop_before_writing, tuples
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    ball,
+    files_in,
+    frame,
+    match,
+    session_settings,
+    stop_before_writing,
+    tuples,
+    write_tables,
+)
 
 
 def test_a_store_is_built_from_csv_files(spark, tmp_path):
@@ -38,6 +52,44 @@ def test_a_store_is_built_from_csv_files(spark, tmp_path):
     assert ("deliveries", "rows", "", 3, None) in tuples(read_table(spark, target, "data_quality_report"))
 
 
+def test_csv_files_give_the_same_store_as_parquet(spark, tmp_path):
+    names = ["Oval\nNorth", 'The "Park",\n\nEast ', " padded ", None]
+    ids = {2**63 - 1 - number: name for number, name in enumerate(names)}
+    raw = {
+        "raw_matches": [{"line_id": key, "id": key, "venue": name, "winner": "Foxes"} for key, name in ids.items()],
+        "raw_deliveries": [{"line_id": key, "id": key, "wicket_type": name, "fielder": "Bo"} for key, name in ids.items()],
+    }
+    texts = []
+    for rows in raw.values():
+        writer = csv.DictWriter(text := io.StringIO(), rows[0], quoting=csv.QUOTE_ALL, lineterminator="\n")
+        writer.writeheader()
+        writer.writerows(rows)
+        texts.append(text.getvalue())
+    for name, source in (("a", write_tables(tmp_path / "tables", **raw)), ("b", csv_input(tmp_path / "csv", *texts))):
+        assert store.rebuild_store(spark, source, str(tmp_path / name)).first()[:3] == (4, 4, 0)
+    for table in ("cricket_matches", "deliveries"):
+        assert_same_table(*(read_table(spark, str(tmp_path / name), table) for name in "ab"))
+
+
+def test_a_csv_file_without_quoted_line_breaks_is_split_between_tasks(spark, tmp_path):
+    source = csv_input(tmp_path / "raw", deliveries="id,fielder,bowler\n" + '1,"Bo, ""Jr""",6" Zed\n' * 200)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        lines = read_raw_deliveries(spark, source)
+        assert lines.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert_rows(lines.groupBy("fielder", "bowler").count(), [('Bo, "Jr"', '6" Zed', 200)])
+
+
+def test_a_store_keeps_its_lookups_and_needs_no_other_folder(spark, tmp_path):
+    target = str(tmp_path / "store")
+    source = csv_input(tmp_path / "raw", "id\n")
+    write_tables(source, team_home_cities=[{"team": "Owls", "city": "Elm"}])
+    store.rebuild_store(spark, source, target)
+    line = {"line_id": 1, "id": 1, "team1": "old owls", "team2": "Foxes", "city": "Elm", "winner": "Foxes"}
+    store.rebuild_store(spark, write_tables(tmp_path / "bare", raw_matches=[line], raw_deliveries=[]), target)
+    records = home_away_by_city(Scorebook.open(spark, target))
+    assert_rows(records, [("Owls", "home", 1, 0, 0.0), ("Foxes", "away", 1, 1, 100.0)])
+
+
 def test_extras_can_be_derived_from_their_type(spark, tmp_path):
     balls = store.load_deliveries(spark, csv_input(tmp_path / "raw"), str(tmp_path / "out"), derive_extras=True)
     assert_rows(balls.select("extra_type", "wide_runs", "bye_runs"), [(None, 0, 0), ("wides", 1, 0), ("byes", 0, 2)])

@@ -1,18 +1,23 @@
 """The live tables must not depend on arrival order, batch boundaries, restarts or compaction."""
 
 import random
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from creaseline.jobs import live
+from creaseline.jobs import live, merge, store
+from creaseline.models.linear import LinearModel
+from creaseline.queries import analyses
+from creaseline.streaming import keyed_table
 from creaseline.streaming.file_intake import REJECTED_FILES, current_files
 from creaseline.streaming.keyed_table import KeyedTable
 from creaseline.streaming.live_scores import CHASES, LIVE_BALLS, SCOREBOARD, follow_live_scores
 from creaseline.streaming.running import stream_table, wait_for
-from tests.support import arrow_table, assert_rows, ball, read_rows, tuples
+from creaseline.streaming.store_changes import follow_store
+from tests.csv_input import csv_input
+from tests.support import arrow_table, assert_rows, ball, match, read_rows, tuples, write_tables
 
 NOON = datetime(2025, 4, 1, 12, tzinfo=timezone.utc)
 
@@ -127,6 +132,93 @@ def test_a_negative_correction_hands_the_lead_back(spark, tmp_path):
     assert_rows(leaders, [("2024", "runs", "Bo", 4), ("2024", "wickets", "Zed", 0)])
 
 
+def drop(folder, matches, balls):
+    return csv_input(folder, "\n".join(["id,season", *matches]), "\n".join(["id,batsman,batsman_runs", *balls]))
+
+
+def test_the_totals_follow_a_store_through_merges_and_rebuilds(spark, tmp_path):
+    target, output, seen = str(tmp_path / "store"), str(tmp_path / "live"), []
+
+    def note(changes, batch_id):
+        seen.append((changes.afresh, sorted(tuples(changes.balls.select("match_id", "sign")))))
+
+    def assert_runs(expected):
+        wait_for(follow_store(spark, target, output, "noted", note, None))
+        assert_rows(live.stream_store_changes(spark, target, output).where("board = 'runs'").drop("board"), expected)
+        leaders = live.stream_season_leaders(spark, target, output).where("board = 'runs'").drop("board")
+        assert_rows(leaders, tuples(analyses.season_top_scorer(spark, target)))
+
+    first = drop(tmp_path / "first", ["1,2024", "2,2024", "3,2023"], ["1,Ash,6", "2,Bo,4", "3,Cy,1"])
+    store.rebuild_store(spark, first, target)
+    assert_runs([("2024", "Ash", 1, 6, True), ("2024", "Bo", 1, 4, False), ("2023", "Cy", 1, 1, True)])
+
+    merge.merge_drop(spark, drop(tmp_path / "second", ["9000,2024"], ["1,Bo,1", "9000,Cy,2"]), target)
+    store.compact_store(spark, target)
+    merge.merge_drop(spark, drop(tmp_path / "third", ["3,2024"], []), target)
+    assert_runs([("2024", "Bo", 2, 5, True), ("2024", "Cy", 2, 3, False)])
+    assert seen[-1] == (False, [(1, -1), (1, 1), (3, -1), (3, 1), (9000, 1)])
+
+    store.rebuild_store(spark, drop(tmp_path / "fourth", [], ["5,,3"]), target)
+    assert_runs([(None, None, 1, 3, True)])
+
+
+def test_the_leaders_follow_a_plain_store_into_its_first_merge(spark, tmp_path):
+    target = write_tables(tmp_path / "store", cricket_matches=[match(1)], deliveries=[ball(runs=1)])
+    output = str(tmp_path / "live")
+    assert ("2024", "runs", "Ash", 1) in tuples(live.stream_season_leaders(spark, target, output))
+    merge.merge_drop(spark, drop(tmp_path / "drop", [], ["1,Bo,6"]), target)
+    leaders = live.stream_season_leaders(spark, target, output)
+    assert_rows(leaders, [("2024", "runs", "Bo", 6), ("2024", "wickets", None, 0)])
+
+
+def test_what_a_batch_reads_levels_off_while_the_stream_runs(spark, tmp_path, monkeypatch):
+    inbox, output, read = Inbox(tmp_path / "inbox", "ball_feed"), str(tmp_path / "live"), []
+    for event_id in [*range(100, 111), 1]:
+        inbox.deliver(event(event_id, runs=event_id))
+    touched_by = KeyedTable.touched_by
+
+    def measured(*arguments):
+        rows = touched_by(*arguments)
+        read.append((len(rows.inputFiles()), spark.read.parquet(*rows.inputFiles()).count()))
+        return rows
+
+    monkeypatch.setattr(keyed_table, "MAX_APPENDS", 3)
+    monkeypatch.setattr(KeyedTable, "touched_by", measured)
+    events = stream_table(spark, inbox.folder, "ball_feed", files_per_batch=1)
+    wait_for(follow_live_scores(events, output, summaries=[SCOREBOARD]))
+    assert read == [(1, 1), (2, 2), (3, 3)] * 4
+    assert_rows(SCOREBOARD.read(spark, output).select("runs"), [(110,)])
+
+
+def test_feed_faults_are_counted_once_per_event_in_the_hour_of_play(spark, tmp_path):
+    names = dict.fromkeys(("batting_team", "batsman", "bowler"), "Ash")
+    late, one_o_clock = event(2, sent_at=NOON + timedelta(seconds=601), **names), NOON + timedelta(hours=1)
+    events = [event(1, sent_at=NOON + timedelta(seconds=600), **names), late, late, late, event(3, voided=True)]
+    source = write_tables(tmp_path / "inbox", ball_feed=[*events, event(4, bowled_at=one_o_clock)])
+    quality = live.stream_feed_quality(spark, source, str(tmp_path / "live"))
+    hours = (hour.replace(tzinfo=None) for hour in (NOON, one_o_clock))
+    assert_rows(quality, [(next(hours), 3, 2, 1, 1, 0), (next(hours), 1, 0, 0, 0, 1)])
+
+
+def test_forecasts_follow_corrections_with_the_model_of_the_first_run(spark, tiny, tmp_path):
+    inbox, output = Inbox(tmp_path / "inbox", "ball_feed"), str(tmp_path / "live")
+    (venue_avg,) = analyses.venue_averages(spark, tiny).selectExpr("avg(venue_avg_score)").first()
+
+    def assert_forecasts(found, positions):
+        model = LinearModel.load(spark, output, "score_model")
+        base = model.intercept + model.weights["venue_avg"] * venue_avg
+        per_run, per_wicket = model.weights["runs_at_over10"], model.weights["wickets_at_over10"]
+        assert_rows(found, [(1, *row, venue_avg, base + per_run * row[2] + per_wicket * row[3]) for row in positions])
+
+    owls = {"batting_team": "Owls"}
+    first_innings = event(1, runs=4, **owls), event(2, 1, 10, None, is_wicket=1, **owls), event(3, 1, 11, 6, **owls)
+    inbox.deliver(*first_innings, event(4, 2, runs=2, **owls), event(5, 3, runs=1))
+    assert_forecasts(live.stream_score_forecast(spark, inbox.folder, tiny, output), [(1, "Owls", 4, 1), (2, "Owls", 2, 0)])
+    inbox.deliver(event(6, 2, runs=3, batting_team="Foxes"), event(7, voided=True, **owls), *first_innings)
+    resumed = live.stream_score_forecast(spark, inbox.folder, str(tmp_path / "no store"), output)
+    assert_forecasts(resumed, [(1, "Owls", 0, 1), (2, "Foxes", 3, 0)])
+
+
 def test_a_rejected_file_is_set_aside_and_displaces_nothing(spark, tmp_path):
     inbox, output = Inbox(tmp_path / "inbox", "source_files"), str(tmp_path / "live")
     file = {"file_name": "day1.csv", "file_kind": "matches", "received_at": NOON}
