@@ -26,8 +26,10 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that never hold article text: those that begin a block, and those that lie within one.
 _FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE = _FURNITURE_BLOCKS | frozenset("audio button canvas label object select svg template video".split())
-_TEXT_BLOCKS = "address blockquote caption dd details dl dt fieldset figcaption figure li ol p pre summary table th tr ul"
-_BLOCKS = CONTAINERS | HEADINGS | _FURNITURE_BLOCKS | frozenset(_TEXT_BLOCKS.split())
+_TEXT_BLOCKS = frozenset(
+    "address blockquote caption dd details dl dt fieldset figcaption figure li ol p pre summary table th tr ul".split()
+)
+_BLOCKS = CONTAINERS | HEADINGS | _FURNITURE_BLOCKS | _TEXT_BLOCKS
 _BREAKS = _BLOCKS | {"br", "hr"}
 # Elements without content, and those that every page has once, whether or not it says so.
 _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
@@ -77,8 +79,9 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     root = Element("div", None, PAGE_ROLE, False)
     elements, blocks, current, open_tags = [root], [], root, Counter()
     pending, link_chars, in_link = [], 0, False
-    parts = _MARKUP.split(html.lstrip("\ufeff"))
-    for text, closing, name, attributes in zip(parts[::5], [*parts[2::5], ""], [*parts[3::5], "br"], [*parts[4::5], ""]):
+    # Each text is followed by the four groups of the markup behind it. A break at the end closes the last block.
+    parts = [*_MARKUP.split(html.lstrip("\ufeff")), None, "", "br", ""]
+    for text, closing, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
         if text and current.tag in _BLOCKS:
             pending.append(unescape(text))
             link_chars += len(pending[-1]) if in_link else 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from creaseline.llm.html_page import CONTAINERS, HEADINGS, Block, Element
@@ -64,7 +65,9 @@ def article_blocks(elements: list[Element], blocks: list[Block], template: Templ
     def weight(element: Element) -> float:
         role = usage[element.role]
         varying = role.prose - role.echo + _ECHO_WEIGHT * (role.echo + role.links)
-        return varying * (_RECORD_WEIGHT if element.role in records else 1) * (_MARKED_WEIGHT if element in marked else 1)
+        if element.role in records:
+            varying *= _RECORD_WEIGHT
+        return varying * _MARKED_WEIGHT if element in marked else varying
 
     main = max((block.element for block in blocks), key=weight)
     frame = _frame([block.element for block in blocks if block.element.role == main.role], elements, usage)
@@ -97,7 +100,7 @@ def _lineage(element: Element | None) -> list[Element]:
     return line
 
 
-def _below(elements: list[Element], is_top) -> set[Element]:
+def _below(elements: list[Element], is_top: Callable[[Element], bool]) -> set[Element]:
     """The elements for which `is_top` holds, and all within them."""
     found = set()
     for element in elements:

@@ -1,4 +1,4 @@
-"""The main text of web pages, by deducing each host's template from equivalence classes (Arasu and Garcia-Molina, 2003).
+"""The main text of web pages, by templates deduced from equivalence classes (Arasu and Garcia-Molina, 2003).
 
 A token is an element role, or a text in a role. Its occurrence vector counts it on every page of the host. Tokens that
 one piece of the template writes have equal vectors and form a class. A class is valid if it is frequent, holds markup,
@@ -86,8 +86,10 @@ def extract_main_text(
         articles = (article_blocks(*read_page(html.as_py()), known[number]) for html, number in pairs)
         return pa.array(("\n".join(block.text for block in blocks) for blocks in articles), pa.string())
 
-    article = F.arrow_udf(extract, "string")
-    return attach(pages, _host(url_column), templates, lambda host: {"text": article(text_of(html_column), host["template"])})
+    def article(host: Column) -> dict[str, Column]:
+        return {"text": F.arrow_udf(extract, "string")(text_of(html_column), host["template"])}
+
+    return attach(pages, _host(url_column), templates, article)
 
 
 def _host(url_column: str) -> Column:
@@ -99,7 +101,8 @@ def _tokens(htmls: pa.Array) -> dict[str, list]:
     pages = []
     for html in htmls.to_pylist():
         elements, blocks = read_page(html)
-        roles = [(role, role, use.most, int(use.prose), int(use.links)) for role, use in page_usage(elements, blocks).items()]
+        usage = page_usage(elements, blocks)
+        roles = [(role, role, use.most, int(use.prose), int(use.links)) for role, use in usage.items()]
         texts = Counter((block.token, block.element.role) for block in blocks)
         prose = {block.token: block.prose_chars for block in blocks}
         pages.append(roles + [(token, role, times, times * prose[token], 0) for (token, role), times in texts.items()])

@@ -120,7 +120,7 @@ def fit_quality_model(
     known = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") == 1).alias("good")).dropna()
     share = min(1.0, max_examples / max(known.count(), 1))
     chosen = bounded_sample(known.withColumn("draw", F.xxhash64(F.lit(seed), "id")), share, max_examples)
-    examples = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
+    examples = docs.select(id_column, text_column).toDF("id", "text").join(F.broadcast(chosen), "id")
 
     def middle_lines(texts: pa.Array) -> dict[str, object]:
         sizes, _, measures = _measure_lines(texts)

@@ -88,7 +88,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     def fixed_point(component: Column) -> Column:
         return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * VECTOR_SCALE))
 
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", fixed_point).alias("vector"))
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("vector"))
     return top_k(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
 
 
@@ -104,8 +105,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability, under models that have not seen the held-out seventh."""
     docs = read_documents(spark, folder).withColumn("held_out", _in_fold(2, of=7))
     model = fit_language_model(docs.where(~F.col("held_out")))
-    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

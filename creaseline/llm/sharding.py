@@ -26,7 +26,7 @@ _LARGEST_URN = 10**9
 
 
 def assign_shards(rows: DataFrame, shards: int, *, seed: int = 0, rows_per_block: int = 50_000) -> DataFrame:
-    """Add `shard`, from 0, and `slot`, the row's gapless place in it, so that all orders of the rows are equally likely.
+    """Add `shard`, from 0, and `slot`, the row's gapless place in it, so that all orders are equally likely.
 
     Shard sizes differ by one row at most; the first shards are the larger ones, and with fewer rows than shards the
     last stay empty. Values are carried and never interpreted, so nulls, empty and long texts are rows like any other.

@@ -50,7 +50,7 @@ def build_index(
     """Index all vectors of integers. Pivots are the k-means centres of at most `sample_size` of them, sqrt(n) for n.
 
     Rows with a null id, vector or component take no part. Short vectors are padded with zeros. Repeated rows are each
-    indexed, and any number of equal vectors is split over annuli of `annulus_size`. An empty table gives an empty index.
+    indexed, and any number of equal vectors is split over annuli of `annulus_size`. The table may be empty.
     """
     usable = _usable(vectors, id_column, vector_column)
     count, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -91,7 +91,8 @@ def top_k(
         for batch in batches:
             matrix = _matrix(batch["vector"], pivots.shape[1])
             distances = list_array(_distances(matrix, pivots).ravel(), np.arange(len(batch) + 1) * len(pivots))
-            yield batch.append_column("length", pa.array(_squared_lengths(matrix))).append_column("distances", distances)
+            columns = [*batch.columns, _squared_lengths(matrix), distances]
+            yield pa.record_batch(columns, ["id", "vector", "length", "distances"])
 
     schema = "id BIGINT, vector ARRAY<BIGINT>, length DOUBLE, distances ARRAY<DOUBLE>"
     measured = _usable(queries, id_column, vector_column).distinct().mapInArrow(measure, schema)
@@ -118,7 +119,7 @@ def top_k(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector"))
+    named = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>")).toDF("id", "vector")
     return named.where(F.col("id").isNotNull() & ~F.exists("vector", F.isnull))
 
 

@@ -15,7 +15,7 @@ NOTICE = "All rights to this text are reserved. " * 30
 
 
 def pages(spark, rows):
-    columns = {name: pa.array([row[at] for row in rows], pa.string()) for at, name in enumerate(["url", "html", "wanted"])}
+    columns = {name: pa.array([row[at] for row in rows], pa.string()) for at, name in enumerate(["url", "html"])}
     clashing = {name: pa.array([name] * len(rows), pa.string()) for name in [*CLASHING_NAMES, "text"]}
     return spark.createDataFrame(pa.table(columns | clashing))
 
@@ -66,14 +66,14 @@ def alone(html):
         ("plain  text\nonly", "plain text only"),
         ("<p>a &amp;lt; b&nbsp;&#x263A; 1 < 2 un<b>bro</b>ken", "a &lt; b ☺ 1 < 2 unbroken"),
         ('<title>T</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>no --><P title="a>b">yes', "yes"),
-        ("<article><h1>Head</h1><p><b>one<br><p>two<ul><li>x<li><a href=y>y</a></ul></article>", "Head\none\ntwo\nx\ny"),
+        ("<article><h1>Head</h1><p><b>one<br><p>two<ul><li>x<li><a href=y>y</a></ul>", "Head\none\ntwo\nx\ny"),
         ("<header>h</header><nav>n</nav><aside>a</aside><form>f</form><footer>f</footer>", ""),
-        ("<main><p>text <button>Buy <b>now</b></button>goes <span hidden><span>x</span>y</span>on</main>", "text goes on"),
+        ("<main><p>text <button>Buy <b>now</b></button>goes <span hidden><span>x</span>y</span>on", "text goes on"),
         ("<div class='page has-sidebar'><p>kept</p><div class=cookie-notice>a longer notice</div></div>", "kept"),
         ("<form><article><p>inside a page-wide form</article></form>", "inside a page-wide form"),
         ("<article><p>story</p><section id=comments><article><p>a longer comment</article></section>", "story"),
-        ("<table><tr><td><a href=a>Start here</a><td><p>first one<p>second one<td>side</table>", "first one\nsecond one"),
-        ("<div><h1>Head</h1><div class=t><div class=p>one part</div><h2>Sub</h2><div class=p>another</div>", "Head\none part\nSub\nanother"),
+        ("<table><tr><td><a href=a>Start here</a><td><p>first one<p>second one<td>side", "first one\nsecond one"),
+        ("<h1>Head</h1><div class=t><div class=p>one</div><h2>Sub</h2><div class=p>two</div>", "Head\none\nSub\ntwo"),
         ("</div></p><p>cut off <a href='x", "cut off"),
         ("<p>before<script>never closed", "before"),
     ],

@@ -40,7 +40,8 @@ def interpolated(counts, lower):
     def chance(ngram):
         count, context = counts[ngram], ngram[:-1]
         shorter = lower(ngram[1:])
-        return (count - taken[min(count, 3)] + freed[context] * shorter) / totals[context] if totals[context] else shorter
+        kept = count - taken[min(count, 3)]
+        return (kept + freed[context] * shorter) / totals[context] if totals[context] else shorter
 
     return chance
 
@@ -102,7 +103,8 @@ def test_scores_equal_a_model_in_dictionaries_up_to_quantisation(spark):
 def test_many_shards_and_few_word_ids_keep_the_base_exact_and_still_see_word_order(spark):
     rng = random.Random(2)
     texts = chained_texts(rng, 330)
-    model = fit_language_model(documents(spark, list(enumerate(texts[:300]))).repartition(3), max_words=40, shard_tokens=1000)
+    training = documents(spark, list(enumerate(texts[:300]))).repartition(3)
+    model = fit_language_model(training, max_words=40, shard_tokens=1000)
     shuffled = [" ".join(rng.sample(text.split(), 41)) for text in texts[300:]]
     found = score_texts(documents(spark, list(enumerate(texts[300:] + shuffled))), model).orderBy("doc_id").collect()
 

@@ -66,7 +66,8 @@ def test_every_window_mirrors_the_mixture_however_the_input_is_partitioned(spark
     counts = tokens_by_window_and_source(pieces, rows)
     target = 128 * counts.sum() / counts.sum().sum()
     assert (counts[:-1] - target).cumsum().abs().max().max() <= 3
-    assert sorted(pieces.collect()) == sorted(pack_mixture(documents(spark, rows), default_tokenizer_file(), window=128).collect())
+    again = pack_mixture(documents(spark, rows), default_tokenizer_file(), window=128)
+    assert sorted(pieces.collect()) == sorted(again.collect())
 
 
 def test_a_weighted_source_gets_its_larger_share_until_it_runs_dry(spark):

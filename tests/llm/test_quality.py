@@ -15,7 +15,7 @@ SPOILERS = (str.upper, lambda text: text.replace(" ", "### "), lambda text: " ".
 def examples(seed, count):
     rng = random.Random(seed)
     texts = [prose(rng, rng.randint(15, 120)) for _ in range(count)]
-    return [(number, text, 1) if number % 4 else (number, rng.choice(SPOILERS)(text), 0) for number, text in enumerate(texts)]
+    return [(key, text, 1) if key % 4 else (key, rng.choice(SPOILERS)(text), 0) for key, text in enumerate(texts)]
 
 
 def labels(spark, rows):

@@ -44,7 +44,8 @@ def test_shards_are_exact_and_well_mixed_however_the_input_is_partitioned(spark)
 
 def test_odd_rows_survive_the_round_trip_through_files(spark, tmp_path):
     rows = odd_rows(0)
-    write_shards(assign_shards(documents(spark, rows, clashing=True).withColumn("slot", F.lit("old")), 24), str(tmp_path / "out"))
+    docs = documents(spark, rows, clashing=True).withColumn("slot", F.lit("old"))
+    write_shards(assign_shards(docs, 24), str(tmp_path / "out"))
     found = collected(spark.read.parquet(str(tmp_path / "out")))
     assert Counter(tuple(row.values())[:4] for row in found) == Counter(rows)
     assert sorted((row["shard"], row["slot"]) for row in found) == [(shard, 0) for shard in range(len(rows))]

@@ -42,7 +42,7 @@ def test_the_bound_spares_far_rings(monkeypatch):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [2**31 + 1, 5, 1]), (5, [2**30 + 1, -3]), (6, [-1, -1]), (6, [-1, -1])]
+    usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [2**31 + 1, 5, 1]), (5, [2**30 + 1, -3]), *[(6, [-1, -1])] * 2]
     table = vectors(spark, [*usable, (7, None), (8, [1, None]), (None, [9, 9])])
     assert sorted(top_k(build_index(table), table).collect()) == by_all_pairs(usable[:-1], usable, 10)
 
@@ -52,7 +52,8 @@ def test_an_empty_index_answers_nothing(spark):
 
 
 def test_embeddings_are_floored_and_those_that_are_not_finite_take_no_part(spark, tmp_path):
-    embeddings = {0: [0.5, -0.0001], 1: [1, 1], 2: [np.nan, 1], 3: [1, -np.inf], 4: None, 100: [np.inf, 0], 200: [None, 1]}
+    embeddings = {0: [0.5, -0.0001], 1: [1, 1], 2: [np.nan, 1], 3: [1, -np.inf], 4: None}
+    embeddings |= {100: [np.inf, 0], 200: [None, 1]}
     table = pa.table({"vec_id": list(embeddings), "embedding": pa.array(embeddings.values(), pa.list_(pa.float32()))})
     pq.write_table(table, tmp_path / "embeddings.parquet")
     assert nearest_vectors(spark, str(tmp_path)).collect() == [(0, 1, 1, 511 * 1024)]
