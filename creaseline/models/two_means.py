@@ -58,6 +58,7 @@ def _cluster_sums(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, n
     side = F.expr(f"int({' + '.join(f'point[{axis}] * given[{axis}]' for axis in axes)} > given[{len(axes)}])")
     totals = F.expr(f"array({', '.join(f'sum(bigint(point[{axis}]))' for axis in axes)})")
     counts, sums = np.zeros(centres.shape[:2]), np.zeros_like(centres)
-    for restart, cluster, *found in _per_restart(points, planes).groupBy("restart", side).agg(F.count("*"), totals).collect():
+    clusters = _per_restart(points, planes).groupBy("restart", side).agg(F.count("*"), totals)
+    for restart, cluster, *found in clusters.collect():
         counts[restart, cluster], sums[restart, cluster] = found
     return counts, sums

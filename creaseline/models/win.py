@@ -10,7 +10,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.models.features import FIXTURE_DETAILS, fixture_features, team_figures, venue_figures, win_model_features
+from creaseline.models.features import (
+    FIXTURE_DETAILS,
+    fixture_features,
+    team_figures,
+    venue_figures,
+    win_model_features,
+)
 from creaseline.models.linear import SEED, TEST, TEST_SHARE, TRAIN, Fit, LinearModel, fit_linear, in_split, with_split
 from creaseline.scorebook import Scorebook
 from creaseline.sources.scratch import materialize

@@ -219,10 +219,11 @@ def delivery_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
     numbers = {name: _number_or_zero(F.col(name)) for name in column_names(DELIVERIES, "INT") if name in names}
+    not_off_the_bat = or_zero(F.try_subtract("total_runs", "batsman_runs"))
     derived = {
         "match_id": identifier(F.col("match_id")),
         **{name: or_zero(F.try_add(name, (F.col(f"least_{name}") == 0).cast("int"))) for name in counters},
-        "extra_runs": _given_or("extra_runs", F.col("extra_runs"), or_zero(F.try_subtract("total_runs", "batsman_runs"))),
+        "extra_runs": _given_or("extra_runs", F.col("extra_runs"), not_off_the_bat),
         "is_wicket": _given_or("is_wicket", F.col("is_wicket"), F.isnotnull("player_dismissed").cast("int")),
     }
     records = _records(opened, names).withColumns(numbers).withColumns(derived)

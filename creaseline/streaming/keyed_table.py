@@ -49,8 +49,8 @@ class KeyedTable:
         bookkeeping = F.lit(revision).cast("bigint").alias("revision"), F.lit(deleted).alias("deleted"), self._shard()
         generations = self._generations(spark, folder)
         self._append(rows.select(*self._columns(), *bookkeeping), folder, generations)
-        worn = [shard for shard, at in generations.items() if _appends(spark, self._part(folder, shard, at)) > MAX_APPENDS]
-        if worn:
+        parts = {shard: self._part(folder, shard, generation) for shard, generation in generations.items()}
+        if worn := [shard for shard, part in parts.items() if _appends(spark, part) > MAX_APPENDS]:
             self.compact(spark, folder, worn)
 
     def touched_by(self, batch: DataFrame, folder: str, group: str) -> DataFrame:

@@ -96,7 +96,7 @@ def test_the_fit_on_the_train_rows_is_close_to_one_on_all_examples(book):
         assert abs(factor.coefficient - coefficients[factor.feature]) <= 8 * unit
         assert abs(factor.accuracy - ((chances > 0.5) == examples.win).mean()) <= 6 * unit
         assert abs(factor.roc_auc - (np.sign(margins).mean() + 1) / 2) <= 6 * unit
-    at_the_mean = fit.model.intercept + sum(weight * examples[name].mean() for name, weight in fit.model.weights.items())
+    (at_the_mean,) = fit.examples.select(fit.model.score().alias("score")).groupBy().avg().first()
     assert abs(at_the_mean - np.log(chances / (1 - chances)).mean()) <= 8 * unit
 
 

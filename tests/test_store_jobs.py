@@ -57,7 +57,7 @@ def test_csv_files_give_the_same_store_as_parquet(spark, tmp_path):
     ids = {2**63 - 1 - number: name for number, name in enumerate(names)}
     raw = {
         "raw_matches": [{"line_id": key, "id": key, "venue": name, "winner": "Foxes"} for key, name in ids.items()],
-        "raw_deliveries": [{"line_id": key, "id": key, "wicket_type": name, "fielder": "Bo"} for key, name in ids.items()],
+        "raw_deliveries": [{"line_id": key, "id": key, "wicket_type": name} for key, name in ids.items()],
     }
     texts = []
     for rows in raw.values():

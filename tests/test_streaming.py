@@ -213,7 +213,8 @@ def test_forecasts_follow_corrections_with_the_model_of_the_first_run(spark, tin
     owls = {"batting_team": "Owls"}
     first_innings = event(1, runs=4, **owls), event(2, 1, 10, None, is_wicket=1, **owls), event(3, 1, 11, 6, **owls)
     inbox.deliver(*first_innings, event(4, 2, runs=2, **owls), event(5, 3, runs=1))
-    assert_forecasts(live.stream_score_forecast(spark, inbox.folder, tiny, output), [(1, "Owls", 4, 1), (2, "Owls", 2, 0)])
+    started = live.stream_score_forecast(spark, inbox.folder, tiny, output)
+    assert_forecasts(started, [(1, "Owls", 4, 1), (2, "Owls", 2, 0)])
     inbox.deliver(event(6, 2, runs=3, batting_team="Foxes"), event(7, voided=True, **owls), *first_innings)
     resumed = live.stream_score_forecast(spark, inbox.folder, str(tmp_path / "no store"), output)
     assert_forecasts(resumed, [(1, "Owls", 0, 1), (2, "Foxes", 3, 0)])

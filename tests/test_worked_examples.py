@@ -80,8 +80,9 @@ def test_tenure_is_long_from_the_sixth_season(spark):
 def test_the_three_headlines(spark):
     early = [match(number, season="2016/17", toss_decision="field") for number in range(6)]
     tosses = enumerate(["Field", "bat", None, "bat"], start=6)
-    recent = [match(number, toss_decision=choice, winner="Foxes" if choice else "No Result") for number, choice in tosses]
-    balls = [ball(6, runs=50), ball(7, runs=99), ball(runs=40, match_id=2), ball(runs=38, inning=2, batting_team="Foxes")]
+    recent = [match(key, toss_decision=choice, winner="Foxes" if choice else "No Result") for key, choice in tosses]
+    balls = [ball(6, runs=50), ball(7, runs=99), ball(runs=40, match_id=2)]
+    balls.append(ball(runs=38, inning=2, batting_team="Foxes"))
     book = scorebook(spark, cricket_matches=early + recent, deliveries=balls)
     assert_rows(insights.headline_insights(book), [(25.0, 7.0, "Owls", "Foxes", 60.0, 10)])
 
