@@ -28,6 +28,8 @@ _LEVELS_PER_DOUBLING = 3
 # Words from this level on are too frequent to give each of them to one task of the semi join.
 _CROWDED_LEVEL = 64
 _MIN_CROWD = 1024
+# Sets from this size on would fill a bitmap of 64 bits, and get one of 128.
+_LARGE_SET = 72
 
 
 def remove_duplicate_lines(
@@ -35,7 +37,7 @@ def remove_duplicate_lines(
     *,
     threshold: float = 0.8,
     drop_emptied: bool = False,
-    rarity_buckets: int = 2**20,
+    rarity_bits: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -43,8 +45,8 @@ def remove_duplicate_lines(
 
     Returns all rows with the shortened text, and adds `n_lines` and `n_removed`. Lines end at line feeds and are
     ordered by id, then by place in the text; the earlier line counts even if it is removed itself. Words lie between
-    spaces, tabs and carriage returns, and compare exactly. All words of the corpus are counted, in `rarity_buckets`
-    hash buckets; their number changes the speed but never the result.
+    spaces, tabs and carriage returns, and compare exactly. All words of the corpus are counted, in hash buckets
+    of `rarity_bits` bits; their number changes the speed but never the result.
 
     Lines without a word stay. A null text stays null and has no lines; a text that loses all lines becomes empty, or
     goes with its row if `drop_emptied`. Null ids come first, and texts that share an id are ordered by their hash. Rows
@@ -52,21 +54,25 @@ def remove_duplicate_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    if rarity_bits < 8:
+        raise ValueError("rarity_bits must be at least 8")
     least = Fraction(threshold).limit_denominator(10_000)
     key, all_lines = document_key(id_column, text_column), F.split(text_column, "\n")
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
 
-    firsts = staged(_first_of_each_set(lines, _frequency_levels(lines, rarity_buckets), rarity_buckets, least))
+    firsts = staged(_first_of_each_set(lines, _level_masks(lines, rarity_bits), rarity_bits, least))
     suspects = staged(_screened(firsts, least))
-    words = staged(_words_of(suspects, texts))
+    fetched = staged(_lines_of(suspects, texts))
 
-    settled = staged(_verified(_leader_pairs(suspects, least), words, least))
+    settled = staged(_verified(staged(_leader_pairs(suspects, least)), fetched, least))
     unsettled = suspects.join(settled, "place", "left_anti")
-    matched = settled.union(staged(_verified(_all_pairs(unsettled, suspects, least), words, least)))
+    remaining_pairs = staged(_candidates(_postings(unsettled), _postings(suspects), least))
+    matched = settled.union(staged(_verified(remaining_pairs, fetched, least)))
 
-    kept = firsts.join(matched, "place", "left_anti").select("place.*")
-    kept = staged(kept.groupBy("key").agg(F.sort_array(F.collect_list("number")).alias("numbers")))
+    verdicts = firsts.selectExpr("place.*", "true AS first").union(matched.selectExpr("place.*", "false"))
+    stay, go = (F.collect_list(F.when(side, F.col("number"))) for side in (F.col("first"), ~F.col("first")))
+    kept = staged(verdicts.groupBy("key").agg(F.sort_array(F.array_except(stay, go)).alias("numbers")))
 
     def shortened(result: Column) -> dict[str, Column]:
         numbers = F.coalesce(result["numbers"], F.array())
@@ -85,36 +91,47 @@ def _split(line: Column) -> Column:
     return F.split(F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
 
 
-def _frequency_levels(lines: DataFrame, buckets: int) -> Column:
-    """A scalar subquery: one byte per hash bucket, which grows with the logarithm of its words' frequency."""
+def _level_masks(lines: DataFrame, bits: int) -> Column:
+    """A scalar subquery with an entry per bucket. XOR with a word's hash puts the bucket's level into the top byte.
+
+    A word's bucket is the top `bits` of its hash, and the level grows with the logarithm of the bucket's count.
+    """
     words = lines.select(F.explode(_split(F.col("line"))).alias("word"))
-    counts = staged(words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id")).count())
-    crowd = max(_MIN_CROWD, 8 * (counts.agg(F.sum("count")).first()[0] or 0) // buckets)
+    counts = staged(words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("id")).count())
+    crowd = max(_MIN_CROWD, 8 * (counts.agg(F.sum("count")).first()[0] or 0) >> bits)
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("count") / crowd)) + _CROWDED_LEVEL
-    entry = F.col("id") * 128 + F.least(F.greatest(level, F.lit(0)), F.lit(127))
-    dense = lines.sparkSession.range(buckets).join(counts, "id", "left")
-    return dense.agg(F.transform(F.sort_array(F.collect_list(entry)), lambda e: (e % 128).cast("tinyint"))).scalar()
+    top_byte = F.least(F.greatest(level, F.lit(0)), F.lit(127)).bitwiseXOR(F.shiftright("id", bits - 8))
+    in_bucket_order = F.sort_array(F.collect_list(F.shiftleft("id", 8) + top_byte))
+    dense = lines.sparkSession.range(2**bits).join(counts, "id", "left")
+    return dense.agg(F.transform(in_bucket_order, lambda entry: F.shiftleft(entry, _LEVEL_SHIFT))).scalar()
 
 
-def _first_of_each_set(lines: DataFrame, levels: Column, buckets: int, least: Fraction) -> DataFrame:
-    """Per distinct set of words: its hash `set_id`, `size`, `bitmap` and `prefix`, and the `place` of its first line."""
+def _first_of_each_set(lines: DataFrame, masks: Column, bits: int, least: Fraction) -> DataFrame:
+    """Per distinct set of words: its hash `set_id`, `size`, bitmaps and `prefix`, and the `place` of its first line."""
+    place, hashes = F.struct("key", "number"), F.transform(_split(F.col("line")), lambda word: F.xxhash64(word))
+    hashed = lines.select(place.alias("place"), hashes.alias("hashes"))
+    # Exploding one element keeps this step out of the lambda expressions around it, which Spark does not compile.
+    distinct = F.explode(F.array(F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit("")))))
+    tokens = F.transform("hashes", lambda word: F.col("masks")[F.shiftrightunsigned(word, 64 - bits)].bitwiseXOR(word))
+    sets = hashed.withColumn("hashes", distinct).withColumn("masks", masks)
 
-    def token(word_hash: Column) -> Column:
-        level = F.col("levels")[F.pmod(word_hash, F.lit(buckets))].cast("long")
-        return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
-
-    hashes = F.array_remove(F.transform(_split(F.col("line")), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    tokens = F.sort_array(F.transform(F.array_distinct(hashes), token))
-    sets = lines.withColumn("levels", levels).select(F.struct("key", "number").alias("place"), tokens.alias("tokens"))
     size = F.size("tokens")
-    signed = sets.select(
+    signed = sets.select("place", F.sort_array(tokens).alias("tokens")).select(
         "place",
         F.when(size > 0, F.xxhash64("tokens")).otherwise(F.xxhash64("place")).alias("set_id"),
         size.alias("size"),
-        F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63L)))").alias("bitmap"),
+        _bitmap(first_bit=0).alias("bitmap"),
+        F.when(size >= _LARGE_SET, _bitmap(first_bit=64)).alias("upper_half"),
         F.slice("tokens", 1, _prefix_length(size, least)).alias("prefix"),
     )
-    return signed.groupBy("set_id", "size", "bitmap").agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
+    same_for_copies = (F.first(name).alias(name) for name in ("upper_half", "prefix"))
+    return signed.groupBy("set_id", "size", "bitmap").agg(F.min("place").alias("place"), *same_for_copies)
+
+
+def _bitmap(first_bit: int) -> Column:
+    """Each token flips one of 128 bits. Those from `first_bit` on are kept, folded into 64."""
+    flips = ", ".join(f"shiftleft({int(bit >= first_bit)}L, {bit % 64})" for bit in range(128))
+    return F.expr(f"aggregate(tokens, 0L, (bitmap, token) -> bitmap ^ array({flips})[token & 127L])")
 
 
 def _prefix_length(size: Column, least: Fraction) -> Column:
@@ -127,20 +144,25 @@ def _enough(overlap: Column, both_sizes: Column, least: Fraction) -> Column:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """A row per prefix token, with the number of tokens from it to the end of its set."""
-    exploded = sets.select("place", "set_id", "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
-    return exploded.withColumn("rest", F.col("size") - F.col("position")).drop("position")
+    """A row per prefix token, with its document's `id`, and the number of tokens from it to the end of its set."""
+    described = sets.select("place.key.id", "set_id", "size", "bitmap", "upper_half", "prefix")
+    exploded = described.select("*", F.posexplode("prefix").alias("position", "token"))
+    return exploded.withColumn("rest", F.col("size") - F.col("position")).drop("prefix", "position")
 
 
 def _may_match(least: Fraction) -> Column:
-    """The join condition for postings `a` and `b`. Similar sets pass it at their first shared token."""
+    """The join condition for postings `a` and `b`. Two similar sets pass it at their first shared token."""
     sizes = F.col("a.size") + F.col("b.size")
-    differing = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
+    folded, upper = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("bitmap", "upper_half"))
+    differing = F.coalesce(F.bit_count(upper) + F.bit_count(folded.bitwiseXOR(upper)), F.bit_count(folded))
     prefix_filter = F.col("a.token") == F.col("b.token")
+    # A looser form of the bitmap filter, which turns most pairs away in a few instructions.
+    first_glance = F.bit_count(folded) <= F.col("a.size") * (float(1 / least) - 1 + 1e-9)
     bitmap_filter = _enough(F.shiftright(sizes - differing, 1), sizes, least)
     length_filter = _enough(F.least("a.size", "b.size"), sizes, least)
     positional_filter = _enough(F.least("a.rest", "b.rest"), sizes, least)
-    return prefix_filter & bitmap_filter & length_filter & positional_filter
+    different = F.col("a.set_id") != F.col("b.set_id")
+    return prefix_filter & first_glance & length_filter & positional_filter & bitmap_filter & different
 
 
 def _screened(firsts: DataFrame, least: Fraction) -> DataFrame:
@@ -149,43 +171,39 @@ def _screened(firsts: DataFrame, least: Fraction) -> DataFrame:
     sets = firsts.where(_enough(F.col("size"), 2 * F.col("size") + 1, least))
     crowded = _CROWDED_LEVEL << _LEVEL_SHIFT
     postings = _postings(sets).where(F.col("token") < crowded).withColumn("token", F.hash("token"))
-    partner = _may_match(least) & (F.col("a.set_id") != F.col("b.set_id"))
-    passed = postings.alias("a").join(postings.alias("b").hint("merge"), partner, "left_semi").select("set_id")
-    untested = sets.where(F.element_at("prefix", -1) >= crowded).select("set_id")
-    return sets.join(staged(passed.union(untested).distinct()), "set_id", "left_semi")
+    passed = postings.alias("a").join(postings.alias("b").hint("merge"), _may_match(least), "left_semi")
+    untested = sets.where(F.element_at("prefix", -1) >= crowded)
+    return sets.join(staged(passed.select("set_id").union(untested.select("set_id")).distinct()), "set_id", "left_semi")
 
 
-def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """The first `line` of each of these sets, with its `place` and `set_id`."""
-    wanted = suspects.groupBy("place.key").agg(F.collect_list(F.struct("place", "set_id")).alias("wanted"))
-    split = texts.join(wanted, "key").select("wanted", F.split("text", "\n").alias("lines"))
-    found = F.transform("wanted", lambda entry: entry.withField("line", F.col("lines")[entry["place"]["number"]]))
-    return split.select(F.inline(found)).dropDuplicates(["place"])
+def _lines_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The first `line` of each of these sets, with its `place`, `set_id` and `size`."""
+    wanted = suspects.groupBy("place.key").agg(F.collect_list(F.struct("place", "set_id", "size")).alias("wanted"))
+    split = texts.join(wanted, "key").dropDuplicates(["key"]).select("wanted", F.split("text", "\n").alias("lines"))
+    found = split.select("lines", F.inline("wanted"))
+    return found.select("place", "set_id", "size", F.col("lines")[F.col("place.number")].alias("line"))
 
 
 def _leader_pairs(suspects: DataFrame, least: Fraction) -> DataFrame:
-    """Each set with the earliest set of each of its prefix tokens, where the two pass the filters."""
+    """Each set with a set of the earliest document of each of its prefix tokens, where the two pass the filters."""
     postings = _postings(suspects)
-    earliest = F.min(F.struct("place", "set_id", "size", "bitmap", "rest"))
+    earliest = F.min(F.struct(*postings.drop("token").columns))
     leaders = postings.groupBy("token").agg(earliest.alias("leader"), F.count("*").alias("sets"))
-    return _candidates(postings, leaders.where(F.col("sets") > 1).select("token", "leader.*"), least).distinct()
-
-
-def _all_pairs(unsettled: DataFrame, suspects: DataFrame, least: Fraction) -> DataFrame:
-    """Each unsettled set with every earlier one that passes the filters."""
-    return _candidates(_postings(unsettled), _postings(suspects), least).distinct()
+    # With a stage of their own, the leaders leave Spark free to split the postings of a hot token.
+    return _candidates(postings, leaders.where(F.col("sets") > 1).select("token", "leader.*").hint("rebalance"), least)
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, least: Fraction) -> DataFrame:
-    pairs = later.alias("a").join(earlier.alias("b"), _may_match(least) & (F.col("b.place") < F.col("a.place")))
-    return pairs.select(F.col("a.set_id").alias("later"), F.col("b.set_id").alias("earlier"))
+    """The pairs that pass the filters and may be in this order. Within a document, verification settles the order."""
+    in_order = F.isnull("b.id") | (F.col("b.id") <= F.col("a.id"))
+    pairs = later.alias("a").join(earlier.alias("b"), _may_match(least) & in_order)
+    return pairs.select(F.col("a.set_id").alias("later"), F.col("b.set_id").alias("earlier")).distinct()
 
 
-def _verified(pairs: DataFrame, words: DataFrame, least: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
     """The places of the later sets of those pairs whose Jaccard similarity reaches the threshold."""
-    later = words.select(F.col("set_id").alias("later"), "place", F.col("line").alias("ours"))
-    earlier = words.select(F.col("set_id").alias("earlier"), F.col("line").alias("theirs"))
-    sets = {side: F.array_remove(F.array_distinct(_split(F.col(side))), "") for side in ("ours", "theirs")}
-    compared = pairs.join(earlier, "earlier").join(later, "later").withColumns(sets)
-    similar = _enough(F.size(F.array_intersect("ours", "theirs")), F.size("ours") + F.size("theirs"), least)
-    return compared.groupBy("place").agg(F.bool_or(similar).alias("similar")).where("similar").select("place")
+    with_earlier = pairs.join(lines.alias("b"), F.col("earlier") == F.col("b.set_id"))
+    both = with_earlier.join(lines.alias("a"), F.col("later") == F.col("a.set_id")).where("b.place < a.place")
+    shared = F.array_remove(F.array_intersect(_split(F.col("a.line")), _split(F.col("b.line"))), "")
+    similar = _enough(F.size(shared), F.col("a.size") + F.col("b.size"), least)
+    return both.groupBy("a.place").agg(F.bool_or(similar).alias("similar")).where("similar").select("place")
