@@ -70,6 +70,11 @@ def _with_absent_as_null(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     return lines.withColumns({name: F.lit(None).cast("string") for name in columns if name not in present})
 
 
+def type_of_match() -> Column:
+    """A match's type. Layouts that give the format there, such as T20, mark a final in the column `stage`."""
+    return F.when(F.lower("stage") == "final", F.col("stage")).otherwise(F.col("match_type"))
+
+
 def clean_matches(lines: DataFrame, aliases: DataFrame, *, date_format: str | None = None) -> DataFrame:
     """One typed row per match, from the last line that has its id.
 
@@ -83,9 +88,10 @@ def clean_matches(lines: DataFrame, aliases: DataFrame, *, date_format: str | No
         "season": F.col("season") if "season" in lines.columns else F.year(match_date).cast("string"),
         "result_margin": _raw_number(F.col("result_margin")),
         "neutral_venue": _raw_number(F.col("neutral_venue")) if "neutral_venue" in lines.columns else F.lit(0),
+        "match_type": type_of_match(),
     }
     latest = first_per_group(lines.where(F.isnotnull("match_id")), ["match_id"], [F.desc("line_id")])
-    matches = _with_absent_as_null(latest, columns).withColumns(typed).select(*columns)
+    matches = _with_absent_as_null(latest, [*columns, "stage"]).withColumns(typed).select(*columns)
     return with_standard_teams(matches, aliases, MATCH_TEAM_COLUMNS).fillna({"winner": NO_RESULT})
 
 

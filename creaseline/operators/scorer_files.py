@@ -18,7 +18,7 @@ from creaseline.functions.joins import join_summary
 from creaseline.functions.numbers import first_match, or_zero
 from creaseline.functions.ranking import first_per_group
 from creaseline.functions.text import column_name, identifier, is_number, iso_date, whole_number
-from creaseline.operators.cleaning import with_standard_players, with_standard_teams
+from creaseline.operators.cleaning import type_of_match, with_standard_players, with_standard_teams
 from creaseline.sources.schemas import (
     BALL_STORE_NAMES,
     BALL_SYNONYMS,
@@ -192,8 +192,9 @@ def match_records(files: DataFrame, aliases: DataFrame, columns: Sequence[str])
         "match_date": match_date,
         "result_margin": whole_number(F.col("result_margin")),
         "neutral_venue": _given_or("neutral_venue", whole_number(F.col("neutral_venue")), 0),
+        "match_type": type_of_match(),
     }
-    names = list(dict.fromkeys([*columns, *typed, "winner"]))
+    names = list(dict.fromkeys([*columns, *typed, "winner", "stage"]))
     records = _records(_opened(files, MATCH_FILES, names, {}), names).withColumns(typed)
     records = with_standard_teams(records, aliases, [name for name in MATCH_TEAM_COLUMNS if name in columns])
     return records.fillna({"winner": NO_RESULT}).select("file_id", "received_at", "record_no", *columns)

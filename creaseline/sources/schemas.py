@@ -29,7 +29,7 @@ SCHEMAS = {
     RAW_MATCHES: """
         line_id BIGINT, match_id BIGINT, season STRING, match_date STRING, team1 STRING, team2 STRING, venue STRING,
         city STRING, toss_winner STRING, toss_decision STRING, winner STRING, result_type STRING, result_margin STRING,
-        player_of_match STRING, umpire1 STRING, umpire2 STRING, neutral_venue STRING, match_type STRING
+        player_of_match STRING, umpire1 STRING, umpire2 STRING, neutral_venue STRING, match_type STRING, stage STRING
     """,
     RAW_DELIVERIES: """
         line_id BIGINT, match_id BIGINT, inning STRING, over_number STRING, ball STRING,

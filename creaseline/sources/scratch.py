@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from creaseline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset and get a temporary one."""
@@ -31,9 +34,22 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder, which lasts until the application ends."""
     folder = files.join(shared_folder(spark), f"creaseline-{uuid.uuid4().hex}")
     files.create_temporary_folder(spark, folder)
+    _short_lived.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """The scratch folders that this thread makes within the block last only until its end."""
+    token = _short_lived.set(made := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            files.remove_temporary_folder(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there.
 

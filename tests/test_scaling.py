@@ -15,8 +15,9 @@ from creaseline.operators import cleaning, dot_streaks, matchups, scorer_files,
 from creaseline.plans.catalog import ANALYSES
 from creaseline.plans.statements import sql_statements
 from creaseline.queries import analyses
+from creaseline.sources import files
 from creaseline.sources.raw import read_lookup, read_raw_deliveries
-from creaseline.sources.scratch import materialize, shared_folder
+from creaseline.sources.scratch import materialize, shared_folder, short_lived_scratch
 from creaseline.sources.tables import read_table
 from tests.support import assert_rows, assert_same_table, in_background, run_sql, session_settings
 
@@ -141,6 +142,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(5)).inputFiles())
 
 
+def test_only_the_scratch_tables_of_a_block_end_with_it(spark):
+    earlier = materialize(spark.range(5))
+    with short_lived_scratch(spark):
+        (path, *_) = materialize(earlier).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path) and earlier.count() == 5
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -90,6 +90,12 @@ def test_a_store_keeps_its_lookups_and_needs_no_other_folder(spark, tmp_path):
     assert_rows(records, [("Owls", "home", 1, 0, 0.0), ("Foxes", "away", 1, 1, 100.0)])
 
 
+def test_a_final_may_be_marked_in_the_stage_beside_the_match_type(spark, tmp_path):
+    source = csv_input(tmp_path / "raw", "id,match_type,stage\n1,T20,Final\n2,T20,\n3,Final,Playoffs\n")
+    matches = store.load_matches(spark, source, str(tmp_path / "out"))
+    assert_rows(matches.select("match_id", "match_type"), [(1, "Final"), (2, "T20"), (3, "Final")])
+
+
 def test_extras_can_be_derived_from_their_type(spark, tmp_path):
     balls = store.load_deliveries(spark, csv_input(tmp_path / "raw"), str(tmp_path / "out"), derive_extras=True)
     assert_rows(balls.select("extra_type", "wide_runs", "bye_runs"), [(None, 0, 0), ("wides", 1, 0), ("byes", 0, 2)])
