@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.llm.decontamination import mark_contamination
-from creaseline.llm.frames import keeping_columns, staged
+from creaseline.llm.frames import keeping_columns
 from creaseline.llm.language_id import fit_language_identifier, identify_languages
 from creaseline.llm.line_dedup import remove_duplicate_lines
 from creaseline.llm.near_dedup import drop_near_duplicates
 from creaseline.llm.packing import pack_mixture
 from creaseline.llm.queries import default_tokenizer_file, read_documents
-from creaseline.sources.tables import read_table
+from creaseline.sources.scratch import scratch_folder, short_lived_scratch
+from creaseline.sources.tables import read_table, write_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read back for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    docs, results = read_documents(spark, sf_dir), scratch_folder(spark)
+    for name, stage in STAGES:
+        with short_lived_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), results, name)
     return docs
