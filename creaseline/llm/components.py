@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.functions.joins import join_summary
 from creaseline.llm.frames import staged
 
 
@@ -36,11 +37,11 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours over to its smallest one."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return join_summary(edges, smallest, ["root"], "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and all its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    return join_summary(edges, smallest, ["node"]).select(moved, "smallest").toDF("node", "root").distinct()

@@ -23,7 +23,9 @@ def text_of(name: str) -> Column:
 
 def document_key(id_column: str, text_column: str) -> Column:
     """A key that is never null and sorts by id, null ids first. Rows that are equal in id and text share it."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    # A hash that can be null has the type that it has when read back, so joins on the key need no cast.
+    text_hash = F.when(F.isnotnull(text_column), F.xxhash64(text_column))
+    return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash"))
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -50,9 +52,11 @@ def attach(
     rows: DataFrame, key: Column, results: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
     """Add `columns(result)` to every row, where `result` is the row of `results` with that `key`, or null."""
-    name = unused_name(rows, "result")
+    wanted, name = unused_name(rows, "key"), unused_name(rows, "result")
     packed = results.select(F.struct(*results.columns).alias(name))
-    return rows.join(packed, key == F.col(name)["key"], "left").withColumns(columns(F.col(name))).drop(name)
+    # With the key worked out ahead of the join, a text that is only needed for it is not shuffled.
+    joined = rows.withColumn(wanted, key).join(packed, F.col(wanted) == F.col(name)["key"], "left")
+    return joined.drop(wanted).withColumns(columns(F.col(name))).drop(name)
 
 
 def keeping_columns(

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.functions.joins import join_summary
 from creaseline.llm.alignment import within_edits
 from creaseline.llm.arrays import binary_array, bounds_of, chunks, hash_windows, list_array, ranges, runs, scramble
 from creaseline.llm.components import connected_components, with_root
@@ -37,13 +38,13 @@ class OrderMinHash:
     """`count` sketches of `picks` shingles each. Texts are candidates if at least `min_shared` sketches agree.
 
     Texts in the same order whose shingles have a Jaccard similarity of J agree in a sketch with a chance of about
-    J ** picks. The defaults find all but one in a million pairs at 0.8, 98 % at 0.6, and 78 % at 0.5.
+    J ** picks. The defaults find practically all pairs at 0.8, 99.6 % at 0.6, 92 % at 0.5 and 62 % at 0.4.
     """
 
     shingle_words: int = 5
     picks: int = 3
     count: int = 32
-    min_shared: int = 3
+    min_shared: int = 2
 
     def describe(self, texts: pa.Array) -> dict[str, object]:
         """Per text: `text_id`, the hash of all its words; the number of `words`; and its `sketches`."""
@@ -111,7 +112,7 @@ def mark_near_duplicates(
         key,
         _memberships(docs.select(key.alias("key"), F.col(text_column).alias("text")), sketching, threshold),
         lambda result: {
-            "class_id": F.coalesce(result["first"], key)["id"],
+            "class_id": F.when(result.isNull(), F.col(id_column)).otherwise(result["first"]["id"]),
             "class_size": F.coalesce(result["size"], F.lit(1)),
             "is_duplicate": F.coalesce(result["first"] != result["key"], F.lit(False)),
         },
@@ -129,7 +130,7 @@ def drop_near_duplicates(
     """Exactly one row of each class of `mark_near_duplicates`: its first document's, even if that row is repeated."""
     name = unused_name(docs, "key")
     keyed = docs.withColumn(name, document_key(id_column, text_column))
-    members = _memberships(keyed.select(F.col(name).alias("key"), F.col(text_column).alias("text")), sketching, threshold)
+    members = _memberships(keyed.select(name, text_column).toDF("key", "text"), sketching, threshold)
     later = members.where(F.col("key") != F.col("first")).select(F.col("key").alias(name))
     return keyed.dropDuplicates([name]).join(later, name, "left_anti").drop(name)
 
@@ -145,7 +146,7 @@ def _memberships(keyed: DataFrame, sketching: OrderMinHash, threshold: float) ->
 
     classed = staged(_with_classes(staged(texts), keyed, sketching, threshold))
     classes = classed.groupBy("class").agg(F.min("key").alias("first"), F.sum("rows").alias("size"))
-    shared = classed.drop("key").join(classes.where(F.col("size") > 1), "class")
+    shared = join_summary(classed.drop("key"), classes.where(F.col("size") > 1), ["class"])
     return staged(members.select("key", "text_id").distinct().join(shared, "text_id").select("key", "first", "size"))
 
 
@@ -158,40 +159,46 @@ def _with_classes(texts: DataFrame, keyed: DataFrame, sketching: OrderMinHash, t
     """The distinct texts with their `class`, which is the least text id in it."""
     entries = texts.select("text_id", F.posexplode("sketches").alias("number", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("text_id").alias("leader"), F.count("*").alias("size"))
-    shared = staged(entries.join(buckets.where(F.col("size") > 1), "bucket"))
+    shared = staged(join_summary(entries, buckets.where(F.col("size") > 1), ["bucket"]))
 
     # Only the few texts that can be candidates are fetched and kept at hand for the alignments.
-    often_shared = shared.groupBy("text_id").count().where(F.col("count") >= sketching.min_shared)
-    wanted = texts.join(often_shared, "text_id", "left_semi")
+    favourite = F.mode(F.nullif("leader", "text_id"), deterministic=True).alias("favourite")
+    votes = shared.groupBy("text_id").agg(favourite, F.count("*").alias("buckets"))
+    wanted = texts.join(votes.where(F.col("buckets") >= sketching.min_shared), "text_id")
     fetched = keyed.join(wanted, "key").dropDuplicates(["key"])
-    involved = staged(fetched.select("text_id", "words", "sketches", text_of("text").alias("text")))
+    involved = staged(fetched.select("text_id", "favourite", "words", "sketches", text_of("text").alias("text")))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return _aligned(_plausible(pairs, involved, sketching, threshold), involved, threshold)
+    def side(name: str) -> DataFrame:
+        return involved.select(*(F.col(column).alias(f"{name}_{column}") for column in involved.columns))
 
-    votes = shared.where(F.col("text_id") != F.col("leader")).groupBy("text_id", "leader").count()
-    favourites = votes.groupBy("text_id").agg(F.max(F.struct("count", "leader"))["leader"]).toDF("a", "b")
-    stars = connected_components(links(favourites))
+    agree = F.size(F.array_intersect("a_sketches", "b_sketches")) >= sketching.min_shared
+    plausible = _lengths_allow("a_words", "b_words", threshold) & agree
+    with_favourite = side("a").join(side("b"), (F.col("a_favourite") == F.col("b_text_id")) & plausible)
+    stars = connected_components(_aligned(with_favourite, threshold))
 
-    bridges = links(_pairs_across_classes(with_root(shared, stars, "text_id", "class"), involved, sketching, threshold))
+    pairs = _pairs_across_classes(with_root(shared, stars, "text_id", "class"), involved, sketching, threshold)
+    with_sketches = pairs.join(side("a").drop("a_text"), "a_text_id").join(side("b"), "b_text_id").where(plausible)
+    bridges = _aligned(with_sketches.join(side("a").select("a_text_id", "a_text"), "a_text_id"), threshold)
     merged = connected_components(with_root(with_root(bridges, stars, "a", "a"), stars, "b", "b"))
     classed = with_root(texts.select("text_id", "key", "rows"), stars, "text_id", "class")
     return with_root(classed, merged, "class", "class")
 
 
-def _pairs_across_classes(shared: DataFrame, involved: DataFrame, sketching: OrderMinHash, threshold: float) -> DataFrame:
+def _pairs_across_classes(
+    shared: DataFrame, involved: DataFrame, sketching: OrderMinHash, threshold: float
+) -> DataFrame:
     """Pairs of texts in different classes that share a small cell, or of which one leads a large cell of the other.
 
     A cell is a bucket, or the part of a large bucket that agrees in the next 2, 4, 8 ... sketches too. A large cell
     that agrees in all sketches cannot be split, so there each text outside the leader's class meets all others.
     """
     mixed = shared.groupBy("bucket").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
-    entries = shared.join(mixed, "bucket", "left_semi").join(involved.drop("text"), "text_id")
+    entries = join_summary(shared, mixed, ["bucket"], "left_semi").join(involved.drop("text"), "text_id")
     doubling = sorted({min(2**power, sketching.count) for power in range(sketching.count.bit_length() + 1)})
     depths = F.when(F.col("size") > _SMALL_BUCKET, F.lit(doubling)).otherwise(F.lit([1]))
     cell = F.xxhash64(F.slice(F.concat("sketches", "sketches"), F.col("number") + 1, F.col("depth")))
-    placed = entries.withColumn("depth", F.explode(depths)).select(cell.alias("cell"), "depth", "text_id", "class", "words")
-    placed = staged(placed)
+    placed = entries.withColumn("depth", F.explode(depths))
+    placed = staged(placed.select(cell.alias("cell"), "depth", "text_id", "class", "words"))
 
     cells = placed.groupBy("cell").agg(
         F.count("*").alias("size"),
@@ -201,7 +208,8 @@ def _pairs_across_classes(shared: DataFrame, involved: DataFrame, sketching: Ord
     )
     unsplit_outsider = (F.col("depth") == sketching.count) & (F.col("class") != F.col("leading_class"))
     small = F.col("size") <= _SMALL_BUCKET
-    anchors = placed.join(cells.where("mixed"), "cell").where(small | unsplit_outsider | (F.col("text_id") == F.col("leader")))
+    is_anchor = small | unsplit_outsider | (F.col("text_id") == F.col("leader"))
+    anchors = join_summary(placed, cells.where("mixed"), ["cell"]).where(is_anchor)
     meets = (
         (F.col("a.cell") == F.col("b.cell"))
         & (F.col("a.class") != F.col("b.class"))
@@ -210,29 +218,15 @@ def _pairs_across_classes(shared: DataFrame, involved: DataFrame, sketching: Ord
     )
     ends = ("a.text_id", "b.text_id")
     pairs = placed.alias("a").join(anchors.alias("b"), meets)
-    return pairs.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b")).distinct()
+    return pairs.select(F.greatest(*ends).alias("a_text_id"), F.least(*ends).alias("b_text_id")).distinct()
 
 
 def _lengths_allow(ours: str, theirs: str, threshold: float) -> Column:
     return F.least(ours, theirs) >= F.greatest(ours, theirs) * threshold - 1e-9
 
 
-def _with_both(pairs: DataFrame, involved: DataFrame, *columns: str) -> DataFrame:
-    """The pairs with these columns of both their texts, as `a_...` and `b_...`."""
-    for end in ("b", "a"):
-        named = (F.col(column).alias(f"{end}_{column}") for column in columns)
-        pairs = pairs.join(involved.select(F.col("text_id").alias(end), *named), end)
-    return pairs
-
-
-def _plausible(pairs: DataFrame, involved: DataFrame, sketching: OrderMinHash, threshold: float) -> DataFrame:
-    agree = F.size(F.array_intersect("a_sketches", "b_sketches")) >= sketching.min_shared
-    described = _with_both(pairs, involved, "words", "sketches")
-    return described.where(_lengths_allow("a_words", "b_words", threshold) & agree).select("a", "b")
-
-
-def _aligned(pairs: DataFrame, involved: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose edit similarity reaches the threshold."""
+def _aligned(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The text ids, `a` and `b`, of the pairs whose edit similarity reaches the threshold."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[chunk] for batch in batches for chunk in chunks(batch["a_text"])):
@@ -244,4 +238,5 @@ def _aligned(pairs: DataFrame, involved: DataFrame, threshold: float) -> DataFra
             ]
             yield some.select(["a", "b"]).filter(pa.array(similar))
 
-    return _with_both(pairs, involved, "text").mapInArrow(align, "a BIGINT, b BIGINT")
+    texts = pairs.selectExpr("a_text_id AS a", "b_text_id AS b", "a_text", "b_text")
+    return texts.mapInArrow(align, "a BIGINT, b BIGINT")
