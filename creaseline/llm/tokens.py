@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from creaseline.llm.arrays import binary_array, bounds_of, raw_bytes
+from creaseline.llm.arrays import binary_array, bounds_of, chunks, raw_bytes
 
-_PARTS_PER_CALL = 2048
+_WORDS_PER_STRING = 256
+_BYTES_PER_CALL = 2**18
 
 
 class TextEncoder:
@@ -24,25 +25,34 @@ class TextEncoder:
         self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_words = _encodes_words_apart(json.loads(definition))
+        self.token_bytes = _token_bytes(self.tokenizer) if _encodes_words_apart(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts without nulls."""
+        if self.token_bytes is None:
+            return self._encode_each(texts)
         data, bounds = raw_bytes(texts)
-        is_cut = _word_ends(data) if self.by_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        parts = binary_array(data, cuts).dictionary_encode()
-        ids, part_bounds = raw_bytes(self._encode_each(parts.dictionary.cast(pa.string())).take(parts.indices))
-        return binary_array(ids, part_bounds[np.searchsorted(cuts, bounds)])
-
-    def _encode_each(self, parts: pa.Array) -> pa.Array:
+        words = binary_array(data, cuts).dictionary_encode()
+        ids, word_bounds = raw_bytes(self._encode_words(words.dictionary).take(words.indices))
+        return binary_array(ids, word_bounds[np.searchsorted(cuts, bounds)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A string costs the tokenizer more than a word, so words go in runs and are told apart by their bytes."""
+        data, bounds = raw_bytes(words)
+        is_cut = ~_word_ends(data)[bounds]
+        is_cut[::_WORDS_PER_STRING] = True
+        ids = raw_bytes(self._encode_each(binary_array(data, bounds[is_cut]).cast(pa.string())))[0].view(self.id_type)
+        return binary_array(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
         encoded = [pa.array([], pa.binary())]
-        for start in range(0, len(parts), _PARTS_PER_CALL):
-            some = parts[start : start + _PARTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            encoded.append(binary_array(np.fromiter(chain.from_iterable(ids), self.id_type), bounds_of(sizes)))
+        for chunk in chunks(texts, _BYTES_PER_CALL):
+            encodings = self.tokenizer.encode_batch_fast(texts[chunk].to_pylist(), add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
+            encoded.append(binary_array(ids, bounds_of(np.array([len(encoding) for encoding in encodings]))))
         return pa.concat_arrays(encoded)
 
 
@@ -63,6 +73,13 @@ def _encodes_words_apart(definition: dict) -> bool:
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id. A byte-level vocabulary spells every byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Marks the spaces and line feeds that follow a character which is certainly no white space."""
     ends = np.zeros(len(data) + 1, bool)
