@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,8 +14,6 @@ from pyspark.sql.types import StructType
 from creaseline.llm.arrays import chunks
 from creaseline.sources.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def text_of(name: str) -> Column:
     """A text column as tasks expect it: null is empty, and bytes that are not UTF-8 are replacement characters."""
@@ -28,16 +27,24 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash"))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value for the length of a block. Of threads that overlap, only the first puts it back."""
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write the rows to a scratch table and free the shuffle files behind them, which nothing needs afterwards."""
-    settings = rows.sparkSession.conf
-    if settings.get(_SHUFFLE_CLEANUP) == "true":
-        return materialize(rows)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

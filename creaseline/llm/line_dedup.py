@@ -20,7 +20,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.frames import attach, document_key, staged
+from creaseline.llm.frames import attach, document_key, session_setting, staged
 
 # A token is a word's frequency level followed by 56 bits of its hash, so that tokens sort by rarity.
 _LEVEL_SHIFT = 56
@@ -76,10 +76,11 @@ def remove_duplicate_lines(
 
     def shortened(result: Column) -> dict[str, Column]:
         numbers = F.coalesce(result["numbers"], F.array())
-        count = F.coalesce(F.array_size(all_lines), F.lit(0)).cast("long")
+        line_feeds = F.octet_length(text_column) - F.octet_length(F.replace(text_column, F.lit("\n")))
+        count = F.coalesce(line_feeds + 1, F.lit(0)).cast("long")
         # Binding the lines to a variable keeps the text from being split again for every one of them.
         picked = F.transform(F.array(all_lines), lambda split: F.transform(numbers, lambda number: split[number]))[0]
-        text = F.when(F.col(text_column).isNotNull(), F.array_join(picked, "\n"))
+        text = F.when(F.size(numbers) == count, F.col(text_column)).otherwise(F.array_join(picked, "\n"))
         return {text_column: text, "n_lines": count, "n_removed": count - F.size(numbers)}
 
     result = attach(docs, key, kept, shortened)
@@ -97,7 +98,9 @@ def _level_masks(lines: DataFrame, bits: int) -> Column:
     A word's bucket is the top `bits` of its hash, and the level grows with the logarithm of the bucket's count.
     """
     words = lines.select(F.explode(_split(F.col("line"))).alias("word"))
-    counts = staged(words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("id")).count())
+    # Spark's quick hash map is by default too small for so many buckets.
+    with session_setting(lines.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
+        counts = staged(words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("id")).count())
     crowd = max(_MIN_CROWD, 8 * (counts.agg(F.sum("count")).first()[0] or 0) >> bits)
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("count") / crowd)) + _CROWDED_LEVEL
     top_byte = F.least(F.greatest(level, F.lit(0)), F.lit(127)).bitwiseXOR(F.shiftright("id", bits - 8))
@@ -108,15 +111,19 @@ def _level_masks(lines: DataFrame, bits: int) -> Column:
 
 def _first_of_each_set(lines: DataFrame, masks: Column, bits: int, least: Fraction) -> DataFrame:
     """Per distinct set of words: its hash `set_id`, `size`, bitmaps and `prefix`, and the `place` of its first line."""
+
+    def token(word: Column) -> Column:
+        # An array that cannot hold null is sorted as primitives.
+        return F.coalesce(F.col("masks")[F.shiftrightunsigned(word, 64 - bits)], F.lit(0)).bitwiseXOR(word)
+
     place, hashes = F.struct("key", "number"), F.transform(_split(F.col("line")), lambda word: F.xxhash64(word))
     hashed = lines.select(place.alias("place"), hashes.alias("hashes"))
     # Exploding one element keeps this step out of the lambda expressions around it, which Spark does not compile.
     distinct = F.explode(F.array(F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit("")))))
-    tokens = F.transform("hashes", lambda word: F.col("masks")[F.shiftrightunsigned(word, 64 - bits)].bitwiseXOR(word))
     sets = hashed.withColumn("hashes", distinct).withColumn("masks", masks)
 
     size = F.size("tokens")
-    signed = sets.select("place", F.sort_array(tokens).alias("tokens")).select(
+    signed = sets.select("place", F.sort_array(F.transform("hashes", token)).alias("tokens")).select(
         "place",
         F.when(size > 0, F.xxhash64("tokens")).otherwise(F.xxhash64("place")).alias("set_id"),
         size.alias("size"),
