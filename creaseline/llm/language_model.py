@@ -2,7 +2,8 @@
 
 The model counts every trigram of its corpus and grows with it, so no task holds it whole. Trigrams are dealt to shards
 by their context. To fit, each chunk of text sends its counts to the shards, and a task per shard writes a trie to the
-shared folder. To score, chunks send their trigrams the same way; tasks map the one trie they need and sum per document.
+shared folder. To score, chunks send their trigrams the same way; tasks map the one trie they need, and their answers
+are added up per document for the partition that asked.
 
 Rare words stand in trigrams as their hash class, and get their share of the class' probability by their own exact
 count. So a text's log probability is that under the unigram model plus what each context gains over it.
@@ -20,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import bounds_of, chunks, owners_of, runs, scramble
+from creaseline.llm.arrays import binary_array, bounds_of, chunks, list_array, owners_of, raw_bytes, runs, scramble
 from creaseline.llm.frames import attach, staged, text_of
 from creaseline.llm.ngram_trie import (
     WORD_BITS,
@@ -42,8 +43,8 @@ _LOG_UNIT = 2.0**-32
 class ShardMap:
     """Which trie holds a context.
 
-    Middle words fill the shards in the order of their ids, about `shard_tokens` tokens to each. A word with more
-    tokens than that is split over several shards by the word before it, and each part backs off to its own bigrams.
+    Middle words fill the shards in the order of their ids, about `shard_tokens` tokens to each. A frequent word is
+    cut into parts by the word before it. If these fall into several shards, each backs off to its own bigrams.
     """
 
     vocabulary: Vocabulary
@@ -62,11 +63,12 @@ class ShardMap:
         middle = np.roll(last, 1)
         first = np.where(middle == END_ID, END_ID, np.roll(middle, 1))
 
-        counts = self.vocabulary.counts
-        shards = (bounds_of(counts)[:-1] // self.shard_tokens)[middle]
-        split = np.flatnonzero((counts > self.shard_tokens)[middle])
-        parts = -(-counts[middle[split]] // self.shard_tokens)
-        shards[split] += scramble(first[split]).view(np.int64) % parts
+        counts, part_tokens = self.vocabulary.counts, self.shard_tokens // 8 + 1
+        tokens_before = bounds_of(counts)[middle]
+        split = np.flatnonzero((counts > part_tokens)[middle])
+        parts = -(-counts[middle[split]] // part_tokens)
+        tokens_before[split] += scramble(first[split]).view(np.int64) % parts * (counts[middle[split]] // parts)
+        shards = tokens_before // self.shard_tokens
 
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
         keys, text_of_key = trigram_keys(first, middle, last)[order], owners_of(tokens.sizes)[order]
@@ -117,7 +119,7 @@ def fit_language_model(
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = counts = np.zeros(0, np.int64)
         for some in (batch["trigrams"][chunk] for batch in batches for chunk in chunks(batch["trigrams"], 2**24)):
-            keys, counts = _add_counts(keys, counts, some)
+            keys, counts = _add_by_key(keys, counts, *_unpack(some))
         write_trie(estimate(keys, counts, vocabulary.chances()), shard_map.path(key[0].as_py()))
         yield pa.record_batch({"shard": [key[0].as_py()]})
 
@@ -166,13 +168,13 @@ def _unigram_sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
             ids = vocabulary.ids_of(hashes)
             logs = _fixed_point(np.log10(own_counts[ids] + 1))[tokens.codes]
             rare = np.flatnonzero((ids >= vocabulary.first_rare_id)[tokens.codes])
-            rare_bounds = pa.array(np.searchsorted(rare, tokens.bounds), pa.int32())
+            rare_words = list_array(hashes[tokens.codes[rare]], np.searchsorted(rare, tokens.bounds))
             sums = [np.add.reduceat(values, tokens.bounds[:-1], dtype=np.int64) for values in (logs > 0, logs)]
-            columns = [some["key"], tokens.sizes, *sums, pa.ListArray.from_arrays(rare_bounds, hashes[tokens.codes[rare]])]
+            columns = [some["key"], tokens.sizes, *sums, rare_words]
             yield pa.record_batch(columns, ["key", "tokens", "known", "log_counts", "rare"])
 
-    partial = texts.mapInArrow(look_up, "key BIGINT, tokens BIGINT, known BIGINT, log_counts BIGINT, rare ARRAY<BIGINT>")
-    exploded = partial.select("*", F.posexplode_outer("rare").alias("number", "word"))
+    schema = "key BIGINT, tokens BIGINT, known BIGINT, log_counts BIGINT, rare ARRAY<BIGINT>"
+    exploded = texts.mapInArrow(look_up, schema).select("*", F.posexplode_outer("rare").alias("number", "word"))
     # A document's own sums ride with its first rare word. If it has none, its key spreads them over the join.
     own = F.when(F.coalesce("number", F.lit(0)) == 0, F.struct("tokens", "known", "log_counts"))
     asked = exploded.select("key", own.alias("own"), F.coalesce("word", "key").alias("word"))
@@ -213,13 +215,23 @@ def _context_gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
                     keys, opens_text = _unpack(some["trigrams"])
                     order, gains = np.argsort(keys), np.empty(len(keys), np.int64)
                     gains[order] = _fixed_point(log_gains(trie, keys[order], unigrams))
-                    askers = np.frombuffer(b"".join(some["askers"].to_pylist()), np.int64)
-                    yield pa.record_batch({"key": askers, "gain": np.add.reduceat(gains, np.flatnonzero(opens_text))})
-
+                    per_asker = np.add.reduceat(gains, np.flatnonzero(opens_text))
+                    packed = binary_array(per_asker, raw_bytes(some["askers"])[1] // per_asker.itemsize)
+                    yield some.select(["origin", "askers"]).append_column("gains", packed)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        askers = gains = np.zeros(0, np.int64)
+        for some in (batch[chunk] for batch in batches for chunk in chunks(batch["askers"])):
+            more = (raw_bytes(some[name])[0].view(np.int64) for name in ("askers", "gains"))
+            askers, gains = _add_by_key(askers, gains, *more)
+        yield pa.record_batch({"key": askers, "gain": gains})
+
+    questions = texts.mapInArrow(ask, "shard BIGINT, askers BINARY, trigrams BINARY")
     # Any task can map any trie, so the questions to a busy shard may be split over several.
-    questions = texts.mapInArrow(ask, "shard BIGINT, askers BINARY, trigrams BINARY").hint("rebalance", "shard")
-    answers = questions.sortWithinPartitions("shard").mapInArrow(answer, "key BIGINT, gain BIGINT")
-    return answers.groupBy("key").agg(F.sum("gain").alias("gain"))
+    dealt = questions.withColumn("origin", F.spark_partition_id()).hint("rebalance", "shard")
+    answers = dealt.sortWithinPartitions("shard").mapInArrow(answer, "origin INT, askers BINARY, gains BINARY")
+    per_origin = answers.groupBy("origin").applyInArrow(add_up, "key BIGINT, gain BIGINT")
+    return per_origin.groupBy("key").agg(F.sum("gain").alias("gain"))
 
 
 def _fixed_point(logs: np.ndarray) -> np.ndarray:
@@ -233,14 +245,15 @@ def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
 
 
 def _unpack(messages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    planes = [np.frombuffer(zstandard.decompress(message), np.uint8).reshape(4, 4, -1) for message in messages.to_pylist()]
+    planes = (np.frombuffer(raw, np.uint8).reshape(4, 4, -1) for raw in map(zstandard.decompress, messages.to_pylist()))
     fields = np.concatenate([np.ascontiguousarray(part.transpose(0, 2, 1)) for part in planes], axis=1)
     first, middle, last, values = fields.view("<u4")[:, :, 0]
     return trigram_keys(first, middle, last), values
 
 
-def _add_counts(keys: np.ndarray, counts: np.ndarray, messages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.append, (keys, counts), _unpack(messages))
+def _add_by_key(keys: np.ndarray, sums: np.ndarray, more_keys: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys of both in order, and the sum of each."""
+    keys, sums = np.append(keys, more_keys), np.append(sums, more)
     order = np.argsort(keys)
     starts, _ = runs(keys[order])
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+    return keys[order[starts]], np.add.reduceat(sums[order], starts)

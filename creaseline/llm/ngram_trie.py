@@ -39,19 +39,24 @@ def trigram_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def estimate(keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray) -> dict[str, np.ndarray]:
     """The trie's arrays for sorted, distinct trigrams, smoothed by interpolated modified Kneser-Ney."""
-    pairs, pair_of, predecessors = np.unique(_bigram_keys(keys), return_inverse=True, return_counts=True)
-    starts, successors = runs(pairs >> WORD_BITS)
-    pair_chances, backoffs = _interpolate(predecessors, starts, successors, unigrams[pairs & _WORD_MASK])
-    arrays = _encode_level("middles", np.array([len(starts)]), pairs[starts] >> WORD_BITS, backoffs)
-    arrays |= _encode_level("bigrams", successors, pairs & _WORD_MASK, pair_chances)
-
+    arrays, chances = _estimate_bigrams(keys, unigrams)
     starts, successors = runs(keys >> WORD_BITS)
-    chances, backoffs = _interpolate(counts, starts, successors, pair_chances[pair_of])
-    first, middle, _ = trigram_words(keys[starts])
-    arrays |= _encode_level("contexts", runs(middle)[1], first, backoffs)
+    chances, backoffs = _interpolate(counts, starts, successors, chances)
+    contexts = keys[starts] >> WORD_BITS
+    arrays |= _encode_level("contexts", runs(contexts >> WORD_BITS)[1], contexts & _WORD_MASK, backoffs)
     return arrays | _encode_level("trigrams", successors, keys & _WORD_MASK, chances)
 
 
+def _estimate_bigrams(keys: np.ndarray, unigrams: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The two upper levels, and the bigram probability of each trigram. A bigram counts once per word before it."""
+    pairs = (keys >> 2 * WORD_BITS << WORD_BITS) | (keys & _WORD_MASK)
+    pairs, pair_of, predecessors = np.unique(pairs, return_inverse=True, return_counts=True)
+    starts, successors = runs(pairs >> WORD_BITS)
+    chances, backoffs = _interpolate(predecessors, starts, successors, unigrams[pairs & _WORD_MASK])
+    arrays = _encode_level("middles", np.array([len(starts)]), pairs[starts] >> WORD_BITS, backoffs)
+    return arrays | _encode_level("bigrams", successors, pairs & _WORD_MASK, chances), chances[pair_of]
+
+
 def write_trie(arrays: Mapping[str, np.ndarray], uri: str) -> None:
     """Write an uncompressed Arrow file. It appears in one step, so a task may be stopped or run twice."""
     file_system, path = _locate(uri)
@@ -129,10 +134,6 @@ def _below(arrays: Mapping[str, np.ndarray], prefix: str) -> dict[str, np.ndarra
     return {name.removeprefix(prefix): array for name, array in arrays.items() if name.startswith(prefix)}
 
 
-def _bigram_keys(keys: np.ndarray) -> np.ndarray:
-    return (keys >> 2 * WORD_BITS << WORD_BITS) | (keys & _WORD_MASK)
-
-
 def discounts(counts: np.ndarray) -> np.ndarray:
     """What to take off a count of 1, 2, and 3 or more (Chen and Goodman, 1999), kept short of nothing and of all."""
     frequency = np.bincount(np.minimum(counts, 5), minlength=6)[1:5] + 1.0
@@ -141,7 +142,9 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.clip(best, 0.5, count - 0.01)
 
 
-def _interpolate(counts: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, ...]:
+def _interpolate(
+    counts: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lower: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each n-gram, and the weight that each context leaves to the shorter one."""
     taken = discounts(counts)[np.minimum(counts, 3) - 1]
     totals = np.add.reduceat(counts, starts)
