@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +41,14 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose writes remove their shuffle files at once, since nothing needs them afterwards."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def staged(rows: DataFrame) -> DataFrame:
-    """Write the rows to a scratch table and free the shuffle files behind them, which nothing needs afterwards."""
-    with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """Compute the rows once into a scratch table, and keep nothing else of that work."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 

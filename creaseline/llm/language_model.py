@@ -11,6 +11,7 @@ count. So a text's log probability is that under the unigram model plus what eac
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,11 +19,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import binary_array, bounds_of, chunks, list_array, owners_of, raw_bytes, runs, scramble
-from creaseline.llm.frames import attach, staged, text_of
+from creaseline.llm.frames import attach, freeing_shuffles, staged, text_of
 from creaseline.llm.ngram_trie import (
     WORD_BITS,
     estimate,
@@ -33,10 +34,13 @@ from creaseline.llm.ngram_trie import (
     write_trie,
 )
 from creaseline.llm.vocabulary import END_ID, Vocabulary, build_vocabulary, count_words, signed_hashes, tokenize
+from creaseline.sources import files, versions
 from creaseline.sources.scratch import scratch_folder
+from creaseline.sources.tables import read_table, write_table
 
 # Logarithms are summed as integers of this unit, so that a sum does not depend on the order of its parts.
 _LOG_UNIT = 2.0**-32
+_SETTINGS = "settings.json"
 
 
 @dataclass(frozen=True)
@@ -78,11 +82,22 @@ class ShardMap:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model: the `word_counts` of all tokens, and the numbers of the shards that have a trie."""
+    """A fitted model: the `word_counts` of all tokens, and a table of the `shards` that have a trie."""
 
     word_counts: DataFrame
     shard_map: ShardMap
-    shards: frozenset[int]
+    shards: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that was last fitted into a folder."""
+        version = versions.latest_published(spark, folder)
+        if version is None:
+            raise FileNotFoundError(f"{folder} holds no language model")
+        settings = json.loads(files.read_text(spark, files.join(version, _SETTINGS)))
+        word_counts, shards = (read_table(spark, version, name) for name in ("word_counts", "shards"))
+        vocabulary = build_vocabulary(word_counts, settings["max_words"], settings["rare_classes"])
+        return cls(word_counts, ShardMap(vocabulary, settings["shard_tokens"], version), shards)
 
     @property
     def train_tokens(self) -> int:
@@ -92,14 +107,16 @@ class LanguageModel:
 
 def fit_language_model(
     docs: DataFrame,
+    folder: str | None = None,
     *,
     max_words: int = 2**20,
     rare_classes: int = 2**16,
     shard_tokens: int = 2**21,
     text_column: str = "text",
 ) -> LanguageModel:
-    """Count all tokens and trigrams of all texts, and write the tries to scratch space that lasts for the session.
+    """Count all tokens and trigrams of all texts, and publish the model in `folder`, an absolute path or a URI.
 
+    Without a folder, the model lies in scratch space and lasts for the session.
     The `max_words` most frequent words stand for themselves in trigrams, and all others for one of `rare_classes`.
     Null texts are empty and count as one end. Repeated rows count each time. An empty table gives a model to which
     every token is unknown.
@@ -107,9 +124,12 @@ def fit_language_model(
     if max_words + rare_classes >= 2**WORD_BITS:
         raise ValueError(f"words and classes together must be fewer than {2**WORD_BITS}")
     texts = docs.select(text_of(text_column).alias("text"))
-    word_counts = count_words(texts)
+    spark = docs.sparkSession
+    version = versions.next_version(spark, folder or scratch_folder(spark))
+    with freeing_shuffles(spark):
+        word_counts = write_table(count_words(texts), version, "word_counts")
     vocabulary = build_vocabulary(word_counts, max_words, rare_classes)
-    shard_map = ShardMap(vocabulary, shard_tokens, scratch_folder(docs.sparkSession))
+    shard_map = ShardMap(vocabulary, shard_tokens, version)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
@@ -124,8 +144,12 @@ def fit_language_model(
         yield pa.record_batch({"shard": [key[0].as_py()]})
 
     messages = texts.mapInArrow(send_counts, "shard BIGINT, trigrams BINARY")
-    built = staged(messages.groupBy("shard").applyInArrow(build, "shard BIGINT"))
-    return LanguageModel(word_counts, shard_map, frozenset(built.toArrow()["shard"].to_pylist()))
+    with freeing_shuffles(spark):
+        shards = write_table(messages.groupBy("shard").applyInArrow(build, "shard BIGINT"), version, "shards")
+    settings = {"max_words": max_words, "rare_classes": rare_classes, "shard_tokens": shard_tokens}
+    files.write_text(spark, files.join(version, _SETTINGS), json.dumps(settings))
+    versions.publish(spark, version)
+    return LanguageModel(word_counts, shard_map, shards)
 
 
 def score_texts(
@@ -193,13 +217,15 @@ def _unigram_sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _context_gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Per key, `gain`: how much likelier, in log10, its tokens are in their contexts than alone."""
-    shard_map, built = model.shard_map, model.shards
+    shard_map = model.shard_map
+    built = np.zeros(model.train_tokens // shard_map.shard_tokens + 1, bool)
+    built[model.shards.toArrow()["shard"].to_numpy()] = True
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
             messages = []
             for shard, keys, text_of_key in shard_map.deal(some["text"]):
-                if shard in built:
+                if built[shard]:
                     opens_text = np.diff(text_of_key, prepend=-1) > 0
                     askers = some["key"].to_numpy()[text_of_key[opens_text]].tobytes()
                     messages.append({"shard": shard, "askers": askers, "trigrams": _pack(keys, opens_text)})

@@ -30,8 +30,8 @@ def assign_shards(rows: DataFrame, shards: int, *, seed: int = 0, rows_per_block
 
     Shard sizes differ by one row at most; the first shards are the larger ones, and with fewer rows than shards the
     last stay empty. Values are carried and never interpreted, so nulls, empty and long texts are rows like any other.
-    Repeated rows each get a place of their own. An empty table gives an empty result. The rows are read twice and
-    must be the same both times.
+    Repeated rows each get a place of their own, though they pass through one block; an id column spreads them. An
+    empty table gives an empty result. The rows are read twice and must be the same both times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

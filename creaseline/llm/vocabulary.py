@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import chunks
-from creaseline.llm.frames import staged
 from creaseline.llm.words import Words, hash_strings, split_words
 
 # The end of a text is the empty word, which no text can hold.
@@ -80,7 +79,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             yield pa.record_batch({"word": signed_hashes(tokens.vocabulary), "count": counts}).filter(counts > 0)
 
     partial = texts.mapInArrow(count, "word BIGINT, count BIGINT")
-    return staged(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def build_vocabulary(word_counts: DataFrame, max_words: int, rare_classes: int) -> Vocabulary:

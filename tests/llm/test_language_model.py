@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from creaseline.llm.elias_fano import EliasFano, encode_monotone
-from creaseline.llm.language_model import fit_language_model, score_texts
+from creaseline.llm.language_model import LanguageModel, fit_language_model, score_texts
 from creaseline.llm.ngram_trie import discounts, estimate, log_gains, read_trie, trigram_keys, write_trie
 from tests.llm.corpus import collected, documents, odd_rows, words
 
@@ -100,16 +100,17 @@ def test_scores_equal_a_model_in_dictionaries_up_to_quantisation(spark):
         assert row["score"] == pytest.approx(sum(math.log10(chance(ngram)) for ngram in ours), abs=0.012 * len(ours))
 
 
-def test_many_shards_and_few_word_ids_keep_the_base_exact_and_still_see_word_order(spark):
+def test_many_shards_and_few_word_ids_keep_the_base_exact_and_still_see_word_order(spark, tmp_path):
     rng = random.Random(2)
     texts = chained_texts(rng, 330)
     training = documents(spark, list(enumerate(texts[:300]))).repartition(3)
-    model = fit_language_model(training, max_words=40, shard_tokens=1000)
+    fit_language_model(training, str(tmp_path), max_words=40, shard_tokens=1000)
+    model = LanguageModel.load(spark, str(tmp_path))
     shuffled = [" ".join(rng.sample(text.split(), 41)) for text in texts[300:]]
     found = score_texts(documents(spark, list(enumerate(texts[300:] + shuffled))), model).orderBy("doc_id").collect()
 
     _, unigram = add_one(texts[:300])
-    assert len(model.shards) > 10 and model.shard_map.vocabulary.counts.max() > 2000
+    assert model.shards.count() > 10 and model.shard_map.vocabulary.counts.max() > 2000
     for row in found:
         assert row.base_score == pytest.approx(sum(math.log10(unigram(ngram)) for ngram in trigrams(row.text)))
     assert all(real.score > real.base_score + 5 > jumbled.score for real, jumbled in zip(found[:30], found[30:]))
