@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creaseline.functions.measures import with_measures
 from creaseline.functions.numbers import sums
 from creaseline.functions.ranking import first_per_group, highest
-from creaseline.sources.scratch import materialize
+from creaseline.sources.scratch import materialize, short_lived_scratch
 from creaseline.streaming.keyed_table import KeyedTable
 from creaseline.streaming.store_changes import BallChanges, follow_store
 
@@ -28,25 +28,8 @@ def follow_season_leaders(spark: SparkSession, store: str, folder: str, *, every
     """Keep PLAYER_TOTALS and SEASON_LEADERS up to date. A batch reads the totals of the seasons that it changes."""
 
     def apply(changes: BallChanges, batch_id: int) -> None:
-        differences = _differences(changes.balls)
-        if changes.afresh:
-            standing = PLAYER_TOTALS.read(differences.sparkSession, folder)
-            differences = differences.union(standing.selectExpr(*PLAYER_TOTALS.keys, "-delivery_rows", "-total"))
-        differences = materialize(differences)
-
-        # A total that already has this batch's revision was written before a stop, and must not change again.
-        stored = PLAYER_TOTALS.touched_by(differences, folder, "season")
-        pending = F.bool_or(F.isnull("revision")) & ~F.max("revision").eqNullSafe(batch_id)
-        by_player = differences.unionByName(stored, allowMissingColumns=True).groupBy(*PLAYER_TOTALS.keys)
-        updated = by_player.agg(*sums("delivery_rows", "total"), pending.alias("pending")).where("pending")
-        PLAYER_TOTALS.upsert(updated, folder, revision=batch_id, deleted=F.col("delivery_rows") == 0)
-
-        seasons = differences.select("season")
-        if changes.afresh:
-            seasons = seasons.union(SEASON_LEADERS.read(seasons.sparkSession, folder).select("season"))
-        contenders, order = PLAYER_TOTALS.touched_by(seasons, folder, "season"), highest("total", "player")
-        leaders = first_per_group(contenders, SEASON_LEADERS.keys, [F.asc("deleted"), *order])
-        SEASON_LEADERS.upsert(leaders, folder, revision=batch_id, deleted=F.col("deleted"))
+        with short_lived_scratch(spark):
+            _apply(changes, folder, batch_id)
 
     return follow_store(spark, store, folder, SEASON_LEADERS.name, apply, every)
 
@@ -59,6 +42,28 @@ def totals_with_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return marked.withColumn("is_leader", F.isnotnull("leader")).drop("leader")
 
 
+def _apply(changes: BallChanges, folder: str, batch_id: int) -> None:
+    differences = _differences(changes.balls)
+    if changes.afresh:
+        standing = PLAYER_TOTALS.read(differences.sparkSession, folder)
+        differences = differences.union(standing.selectExpr(*PLAYER_TOTALS.keys, "-delivery_rows", "-total"))
+    differences = materialize(differences)
+
+    # A total that already has this batch's revision was written before a stop, and must not change again.
+    stored = PLAYER_TOTALS.touched_by(differences, folder, "season")
+    pending = F.bool_or(F.isnull("revision")) & ~F.max("revision").eqNullSafe(batch_id)
+    by_player = differences.unionByName(stored, allowMissingColumns=True).groupBy(*PLAYER_TOTALS.keys)
+    updated = by_player.agg(*sums("delivery_rows", "total"), pending.alias("pending")).where("pending")
+    PLAYER_TOTALS.upsert(updated, folder, revision=batch_id, deleted=F.col("delivery_rows") == 0)
+
+    seasons = differences.select("season")
+    if changes.afresh:
+        seasons = seasons.union(SEASON_LEADERS.read(seasons.sparkSession, folder).select("season"))
+    contenders, order = PLAYER_TOTALS.touched_by(seasons, folder, "season"), highest("total", "player")
+    leaders = first_per_group(contenders, SEASON_LEADERS.keys, [F.asc("deleted"), *order])
+    SEASON_LEADERS.upsert(leaders, folder, revision=batch_id, deleted=F.col("deleted"))
+
+
 def _differences(balls: DataFrame) -> DataFrame:
     boards = "stack(2, 'runs', batsman, batsman_runs, 'wickets', bowler, bowler_wickets) AS (board, player, total)"
     return (
