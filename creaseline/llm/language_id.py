@@ -195,20 +195,25 @@ def _descend(passages: _Passages, languages: int, steps: int, random: np.random.
     output = random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, languages)).astype(np.float32)
     for step in range(steps):
         passage_of, buckets, labels = passages.draw(_BATCH_SIZE, 16, random)
-        used, column_of = np.unique(buckets, return_inverse=True)
-        counts = np.bincount(passage_of * len(used) + column_of, minlength=_BATCH_SIZE * len(used))
-        averaging = counts.reshape(_BATCH_SIZE, len(used)).astype(np.float32)
-        averaging /= np.maximum(averaging.sum(axis=1, keepdims=True), 1)
+        sizes = np.maximum(np.bincount(passage_of, minlength=_BATCH_SIZE), 1).astype(np.float32)[:, None]
+        hidden = np.zeros((_BATCH_SIZE, _DIMENSIONS), np.float32)
+        _add_rows(hidden, passage_of, embeddings[buckets])
+        hidden /= sizes
 
-        hidden = averaging @ embeddings[used]
         error = _softmax(hidden @ output)
         error[np.arange(_BATCH_SIZE), labels] -= 1
         error *= _LEARNING_RATE * (1 - step / steps)
-        embeddings[used] -= averaging.T @ (error @ output.T)
+        _add_rows(embeddings, buckets, (-error @ output.T / sizes)[passage_of])
         output -= hidden.T @ error / _BATCH_SIZE
     return np.ascontiguousarray((embeddings @ output).T), np.bincount(passages.buckets, minlength=len(embeddings)) > 0
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`table[rows] += values` for rows that may repeat. Numpy is quick at this only in one dimension."""
+    cells = rows.astype(np.intp)[:, None] * _DIMENSIONS + np.arange(_DIMENSIONS)
+    np.add.at(table.ravel(), cells.ravel(), values.ravel())
+
+
 def _calibrated(
     model: LanguageIdentifier, texts: pa.Array, labels: np.ndarray, max_error: float, random: np.random.Generator
 ) -> LanguageIdentifier:
