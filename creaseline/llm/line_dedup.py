@@ -70,9 +70,9 @@ def remove_duplicate_lines(
     remaining_pairs = staged(_candidates(_postings(unsettled), _postings(suspects), least))
     matched = settled.union(staged(_verified(remaining_pairs, fetched, least)))
 
-    verdicts = firsts.selectExpr("place.*", "true AS first").union(matched.selectExpr("place.*", "false"))
+    places = firsts.selectExpr("place.*", "true AS first").union(matched.selectExpr("place.*", "false"))
     stay, go = (F.collect_list(F.when(side, F.col("number"))) for side in (F.col("first"), ~F.col("first")))
-    kept = staged(verdicts.groupBy("key").agg(F.sort_array(F.array_except(stay, go)).alias("numbers")))
+    kept = staged(places.groupBy("key").agg(F.sort_array(F.array_except(stay, go)).alias("numbers")))
 
     def shortened(result: Column) -> dict[str, Column]:
         numbers = F.coalesce(result["numbers"], F.array())
