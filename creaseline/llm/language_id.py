@@ -83,7 +83,7 @@ def fit_language_identifier(
     max_examples: int = 8000,
     excerpt_chars: int = 600,
     steps: int = 1200,
-    max_error: float = 0.01,
+    min_score: float = 0.5,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -92,8 +92,9 @@ def fit_language_identifier(
     """Fit by stochastic gradient descent, then calibrate scores and rejection on excerpts kept out of the fit.
 
     The sample holds at most `max_examples` documents, shared evenly among the languages, and of each an excerpt of
-    `excerpt_chars` from a random place. The id only draws the sample. Scores are rejected below the level at which
-    at most `max_error` of the accepted passages are wrong.
+    `excerpt_chars` from a random place. The id only draws the sample. The model rejects a text whose calibrated chance
+    is below `min_score`, by default one that is likelier wrong than right (Chow, 1970), and a text whose subwords are
+    less than half as familiar as those of a usual excerpt.
 
     Rows without a language or without words teach nothing. If none is left, the model knows no language: it answers
     `und` with score 0, and rejects only texts without letters.
@@ -110,8 +111,8 @@ def fit_language_identifier(
         held[np.flatnonzero(labels == label)[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
 
     evidence, known = _descend(_Passages(texts.filter(~held), labels[~held]), len(languages), steps, random)
-    model = LanguageIdentifier(tuple(languages), evidence, known)
-    return _calibrated(model, texts.filter(held), labels[held], max_error, random) if held.any() else model
+    model = LanguageIdentifier(tuple(languages), evidence, known, min_score=min_score)
+    return _calibrated(model, texts.filter(held), labels[held], random) if held.any() else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier, *, text_column: str = "text") -> DataFrame:
@@ -215,9 +216,9 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 
 
 def _calibrated(
-    model: LanguageIdentifier, texts: pa.Array, labels: np.ndarray, max_error: float, random: np.random.Generator
+    model: LanguageIdentifier, texts: pa.Array, labels: np.ndarray, random: np.random.Generator
 ) -> LanguageIdentifier:
-    """The model with the temperature of least log loss on these texts' passages, and the thresholds they support."""
+    """The model with the temperature of least log loss on these texts' passages, and their familiarity."""
     passage_of, buckets, truth = _Passages(texts, labels).draw(_CALIBRATION_PASSAGES, 64, random)
     counts = np.maximum(np.bincount(passage_of, minlength=len(truth)), 1)
     logits = np.column_stack([np.bincount(passage_of, row[buckets], len(truth)) / counts for row in model.evidence])
@@ -227,12 +228,7 @@ def _calibrated(
 
     grid = product(np.geomspace(0.25, 8, 16), np.geomspace(1, 256, 9))
     model = min((replace(model, sharpness=sharpness, half_length=half) for sharpness, half in grid), key=log_loss)
-
-    # Calibrated scores state their own error, which unlike the labels is free of quotations in other languages.
-    scores = np.sort(model.chances(logits, counts).max(axis=1))[::-1]
-    errors = np.cumsum(1 - scores) / np.arange(1, len(scores) + 1)
-    min_score = scores[max(np.searchsorted(errors, max_error, "right") - 1, 0)]
-    return replace(model, min_score=float(min_score), min_familiarity=float(np.median(model.read(texts)[2]) / 2))
+    return replace(model, min_familiarity=float(np.median(model.read(texts)[2]) / 2))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

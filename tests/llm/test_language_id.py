@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,21 @@ def test_held_out_texts_are_identified_with_honest_scores(model):
     assert found["rejected"].mean() < 0.02
 
 
+def test_wrong_labels_lower_the_scores_but_reject_no_clean_text(spark):
+    rows = labelled(4, 600, 60)
+    mislabelled = [(key, text, "east" if key % 40 == 0 else language) for key, text, language in rows]
+    model = fit_language_identifier(documents(spark, mislabelled), steps=300)
+    _, texts, languages = zip(*labelled(5, 200, 300))
+    found = model.predict(pa.array(texts))
+    assert np.median(found["score"]) < 0.99
+    assert (found["lang_pred"] == languages).all() and not found["rejected"].any()
+
+
+def test_a_text_below_the_least_score_is_rejected(model):
+    found = replace(model, min_score=0.95).predict(pa.array(["e", prose(random.Random(6), 100)]))
+    assert found["rejected"].tolist() == [True, False]
+
+
 def test_the_whole_text_decides(model):
     rng = random.Random(3)
     text = prose(rng, 2000, "south") + "\n" + prose(rng, 20_000, "east")
