@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from creaseline.llm.language_id import fit_language_identifier, identify_languages
-from tests.llm.corpus import SYLLABLES, collected, documents, odd_rows, prose
+from tests.llm.corpus import SYLLABLES, collected, documents, odd_rows, prose, words
 
 
 def labelled(seed, count, length):
@@ -44,9 +44,11 @@ def test_wrong_labels_lower_the_scores_but_reject_no_clean_text(spark):
     assert (found["lang_pred"] == languages).all() and not found["rejected"].any()
 
 
-def test_a_text_below_the_least_score_is_rejected(model):
-    found = replace(model, min_score=0.95).predict(pa.array(["e", prose(random.Random(6), 100)]))
-    assert found["rejected"].tolist() == [True, False]
+def test_only_an_even_mixture_of_two_languages_is_too_uncertain(model):
+    south, east = (words(random.Random(6), 200, language) for language in ("south", "east"))
+    texts = pa.array(" ".join(south[:share] + east[share:]) for share in range(201))
+    (rejected,) = np.nonzero(replace(model, min_score=0.9).predict(texts)["rejected"])
+    assert 60 < rejected.min() <= rejected.max() < 140
 
 
 def test_the_whole_text_decides(model):
