@@ -137,6 +137,8 @@ def fit_language_model(
             yield pa.record_batch({"shard": list(counted), "trigrams": [_pack(*part) for part in counted.values()]})
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and Arrow still holds the memory in which this one split texts.
+        pa.default_memory_pool().release_unused()
         keys = counts = np.zeros(0, np.int64)
         for some in (batch["trigrams"][chunk] for batch in batches for chunk in chunks(batch["trigrams"], 2**24)):
             keys, counts = _add_by_key(keys, counts, *_unpack(some))
