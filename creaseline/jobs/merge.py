@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +48,28 @@ class Drop:
 class _Revision:
     """A version that is being made from a store's current tables."""
 
+    spark: SparkSession
     store: str
     version: str
     in_place: bool
+    _opened: dict[str, PartitionedTable] = field(default_factory=dict)
+
+    def stored(self, name: str) -> PartitionedTable:
+        """A table of the store. It is opened once, since that lists all its partitions."""
+        if name not in self._opened:
+            self._opened[name] = PartitionedTable.open(self.spark, table_path(self.spark, self.store, name))
+        return self._opened[name]
+
+    def scorebook(self) -> Scorebook:
+        """The store as it was before the merge."""
+        return Scorebook.of(**{name: self.stored(name).rows for name in (MATCHES, DELIVERIES)})
 
     def rewrite(self, name: str, changed: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Write `merged(stored rows)`, which may differ from them in the `changed` matches only."""
-        path = table_path(changed.sparkSession, self.store, name)
-        stored = PartitionedTable.open(changed.sparkSession, path)
+        stored = self.stored(name)
         affected, carried = stored.split_by(changed) if self.in_place else (stored.rows, [])
         if self.in_place and name == DELIVERIES:
-            record_changes(changed, path, self.version)
+            record_changes(changed, stored.path, self.version)
         return write_store_table(merged(affected), self.version, name, columns=stored.columns, carried=carried)
 
 
@@ -66,7 +77,7 @@ class _Revision:
 def _revision(spark: SparkSession, store: str, output: str | None) -> Iterator[_Revision]:
     with revised_version(spark, output or store) as version:
         withdraw_table(spark, version, QUALITY_REPORT)
-        yield _Revision(store, version, is_same_folder(store, output))
+        yield _Revision(spark, store, version, is_same_folder(store, output))
 
 
 def upsert_matches(
@@ -76,7 +87,7 @@ def upsert_matches(
     lines, aliases = read_raw_matches(spark, source), first_lookup(spark, TEAM_ALIASES, source, store)
     drop = materialize(clean_matches(lines, aliases, date_format=date_format))
     with _revision(spark, store, output) as revision:
-        stored = read_table(spark, store, MATCHES)
+        stored = revision.stored(MATCHES).rows
         merged = revision.rewrite(MATCHES, drop, lambda rows: _merged_matches(rows, drop))
     return merged.join(merge_actions(stored, drop, if_both="updated"), "match_id").select(
         "match_id", "merge_action", "season", "match_date", "team1", "team2", "winner", "venue"
@@ -95,7 +106,7 @@ def merge_deliveries(
     """Replace all balls of each match in the drop; total each innings and list it as inserted, replaced or kept."""
     drop = _raw_drop(spark, source, store, date_format, derive_extras)
     with _revision(spark, store, output) as revision:
-        book = Scorebook.open(spark, store)
+        book = revision.scorebook()
         merged = revision.rewrite(DELIVERIES, drop.rescored, lambda rows: _merged_balls(rows, book.matches, drop))
     innings = merged.groupBy(*INNINGS).agg(
         F.count("*").alias("delivery_rows"),
@@ -168,7 +179,7 @@ def _merge_both(spark: SparkSession, drop: Drop, store: str, output: str | None)
         return _merged_balls(with_corrected_context(stored, drop.matches), book.matches, drop)
 
     with _revision(spark, store, output) as revision:
-        book = Scorebook.open(spark, store)
+        book = revision.scorebook()
         steps = [
             (MATCHES, drop.matches, lambda stored: _merged_matches(stored, drop.matches)),
             (DELIVERIES, drop.rescored.union(drop.matches.select("match_id")), merged_balls),

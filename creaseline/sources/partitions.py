@@ -37,6 +37,7 @@ _REWRITTEN, _PARTITION_LIST = "_rewritten/rows", "_partitions.json"
 class PartitionedTable:
     """A table as it was when it was opened: its rows, its partition columns and its top-level partition folders."""
 
+    path: str
     rows: DataFrame
     columns: list[str]
     partitions: list[str]
@@ -50,7 +51,7 @@ class PartitionedTable:
         while level:
             columns.append(posixpath.basename(level[0]).split("=")[0])
             level = files.list_matching(spark, level[0], "*=*")
-        return cls(read_rows(spark, path), columns, partitions)
+        return cls(path, read_rows(spark, path), columns, partitions)
 
     def split_by(self, matches: DataFrame) -> tuple[DataFrame, list[str]]:
         """All rows of the partitions that can hold one of these matches, and the folders of the other partitions."""
