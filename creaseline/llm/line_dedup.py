@@ -30,6 +30,8 @@ _CROWDED_LEVEL = 64
 _MIN_CROWD = 1024
 # Sets from this size on would fill a bitmap of 64 bits, and get one of 128.
 _LARGE_SET = 72
+# Buckets are counted sixteen to a row, which keeps the aggregate's map small enough for the processor's cache.
+_ROW_BITS = 4
 
 
 def remove_duplicate_lines(
@@ -92,18 +94,25 @@ def _split(line: Column) -> Column:
 
 
 def _level_masks(lines: DataFrame, bits: int) -> Column:
-    """A scalar subquery with an entry per bucket. XOR with a word's hash puts the bucket's level into the top byte.
+    """A scalar subquery with a byte per bucket. XOR with the top byte of a word's hash gives the bucket's level.
 
     A word's bucket is the top `bits` of its hash, and the level grows with the logarithm of the bucket's count.
     """
     words = lines.select(F.explode(_split(F.col("line"))).alias("word"))
-    counts = staged(words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("id")).count())
-    crowd = max(_MIN_CROWD, 8 * (counts.agg(F.sum("count")).first()[0] or 0) >> bits)
-    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("count") / crowd)) + _CROWDED_LEVEL
-    top_byte = F.least(F.greatest(level, F.lit(0)), F.lit(127)).bitwiseXOR(F.shiftright("id", bits - 8))
-    in_bucket_order = F.sort_array(F.collect_list(F.shiftleft("id", 8) + top_byte))
-    dense = lines.sparkSession.range(2**bits).join(counts, "id", "left")
-    return dense.agg(F.transform(in_bucket_order, lambda entry: F.shiftleft(entry, _LEVEL_SHIFT))).scalar()
+    bucket, slots = F.shiftrightunsigned(F.xxhash64("word"), 64 - bits), range(2**_ROW_BITS)
+    cells = words.select(F.shiftright(bucket, _ROW_BITS).alias("id"), bucket.bitwiseAND(slots[-1]).alias("slot"))
+    counters = (F.expr(f"sum(shiftright({1 << slot}L, slot) & 1)") for slot in slots)
+    counts = staged(cells.groupBy("id").agg(F.array(*counters).alias("counts"), F.count("*").alias("words")))
+    crowd = max(_MIN_CROWD, 8 * (counts.agg(F.sum("words")).first()[0] or 0) >> bits)
+
+    def mask(count: Column, slot: Column) -> Column:
+        level = F.floor(_LEVELS_PER_DOUBLING * F.log2(count / crowd)) + _CROWDED_LEVEL
+        signed_top_byte = F.shiftright(F.shiftleft(F.col("id") * len(slots) + slot, 64 - bits), _LEVEL_SHIFT)
+        return F.least(F.greatest(level, F.lit(0)), F.lit(127)).bitwiseXOR(signed_top_byte).cast("byte")
+
+    dense = lines.sparkSession.range(2 ** (bits - _ROW_BITS)).join(counts, "id", "left")
+    masks = F.transform(F.coalesce("counts", F.array_repeat(F.lit(0), len(slots))), mask)
+    return dense.agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", masks.alias("masks"))))["masks"])).scalar()
 
 
 def _first_of_each_set(lines: DataFrame, masks: Column, bits: int, least: Fraction) -> DataFrame:
@@ -111,7 +120,8 @@ def _first_of_each_set(lines: DataFrame, masks: Column, bits: int, least: Fracti
 
     def token(word: Column) -> Column:
         # An array that cannot hold null is sorted as primitives.
-        return F.coalesce(F.col("masks")[F.shiftrightunsigned(word, 64 - bits)], F.lit(0)).bitwiseXOR(word)
+        mask = F.coalesce(F.col("masks")[F.shiftrightunsigned(word, 64 - bits)].cast("long"), F.lit(0))
+        return F.shiftleft(mask, _LEVEL_SHIFT).bitwiseXOR(word)
 
     place, hashes = F.struct("key", "number"), F.transform(_split(F.col("line")), lambda word: F.xxhash64(word))
     hashed = lines.select(place.alias("place"), hashes.alias("hashes"))
