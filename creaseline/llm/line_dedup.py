@@ -32,6 +32,8 @@ _MIN_CROWD = 1024
 _LARGE_SET = 72
 # Buckets are counted sixteen to a row, which keeps the aggregate's map small enough for the processor's cache.
 _ROW_BITS = 4
+# The sizes of one size class lie within this factor.
+_CLASS_WIDTH = 1.5
 
 
 def remove_duplicate_lines(
@@ -157,13 +159,25 @@ def _enough(overlap: Column, both_sizes: Column, least: Fraction) -> Column:
     return overlap.cast("long") * (least.numerator + least.denominator) >= both_sizes.cast("long") * least.numerator
 
 
-def _postings(sets: DataFrame) -> DataFrame:
+def _postings(sets: DataFrame, *carried: str) -> DataFrame:
     """A row per prefix token, with its document's `id`, and the number of tokens from it to the end of its set."""
-    described = sets.select("place.key.id", "set_id", "size", "bitmap", "upper_half", "prefix")
+    described = sets.select("place.key.id", "set_id", "size", "bitmap", "upper_half", "prefix", *carried)
     exploded = described.select("*", F.posexplode("prefix").alias("position", "token"))
     return exploded.withColumn("rest", F.col("size") - F.col("position")).drop("prefix", "position")
 
 
+def _postings_by_size_class(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Postings with a `size_class` to join on, so that sets of unlike size never meet. A pair meets in the larger's.
+
+    Beyond its own class, a posting goes only where it passes the positional filter against the smallest size.
+    """
+    own, highest = (F.floor(F.log(_CLASS_WIDTH, size)) for size in (F.col("size"), F.col("size") / float(least) + 1))
+    classed = sets.withColumn("size_class", F.explode(F.sequence(own, highest)))
+    smallest = F.when(F.col("size_class") > own, F.floor(F.pow(_CLASS_WIDTH, "size_class"))).otherwise(0)
+    postings = _postings(classed.withColumn("least_sizes", F.col("size") + smallest), "size_class", "least_sizes")
+    return postings.where(_enough(F.col("rest"), F.col("least_sizes"), least))
+
+
 def _may_match(least: Fraction) -> Column:
     """The join condition for postings `a` and `b`. Two similar sets pass it at their first shared token."""
     sizes = F.col("a.size") + F.col("b.size")
@@ -184,7 +198,8 @@ def _screened(firsts: DataFrame, least: Fraction) -> DataFrame:
     # The closest that another set can come is to hold one more word.
     sets = firsts.where(_enough(F.col("size"), 2 * F.col("size") + 1, least))
     crowded = _CROWDED_LEVEL << _LEVEL_SHIFT
-    postings = _postings(sets).where(F.col("token") < crowded).withColumn("token", F.hash("token"))
+    rare = _postings_by_size_class(sets, least).where(F.col("token") < crowded)
+    postings = rare.withColumn("token", F.hash("token", "size_class"))
     passed = postings.alias("a").join(postings.alias("b").hint("merge"), _may_match(least), "left_semi")
     untested = sets.where(F.element_at("prefix", -1) >= crowded)
     return sets.join(staged(passed.select("set_id").union(untested.select("set_id")).distinct()), "set_id", "left_semi")

@@ -62,3 +62,15 @@ def test_odd_rows_and_the_edges_of_the_threshold(spark):
 
 def test_an_empty_table(spark):
     assert remove_duplicate_lines(documents(spark, []), rarity_bits=8).collect() == []
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_a_line_meets_its_longest_partner_at_every_size(spark, threshold):
+    rows = []
+    for size in range(1, 90):
+        longest = [f"w{size}_{place}" for place in range(int(size / threshold))]
+        pair = [" ".join(longest[:size]), " ".join(longest)]
+        rows.append((size, "\n".join(pair if size % 2 else reversed(pair))))
+    found = remove_duplicate_lines(documents(spark, rows), threshold=threshold).collect()
+    assert {row.doc_id: row.text for row in found} == by_all_pairs(rows, threshold)
+    assert {row.n_removed for row in found} == {1}
