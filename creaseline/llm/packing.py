@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import binary_array, bounds_of, chunks, owners_of, ranges, raw_bytes
 from creaseline.llm.frames import staged, text_of
-from creaseline.llm.tokens import TextEncoder, id_type_for
+from creaseline.llm.tokens import id_type_for, shared_encoder
 
 # Larger chunks repeat more of their words, and so are cheaper to encode.
 _ENCODING_CHUNK_BYTES = 20 * 2**20
@@ -133,7 +133,7 @@ def _encoded(named: DataFrame, definition: str, id_type: str, end_id: int) -> Da
     ending = np.array([end_id], id_type).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition, id_type)
+        encoder = shared_encoder(definition, id_type)
         for some in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], _ENCODING_CHUNK_BYTES)):
             ids = pc.binary_join_element_wise(encoder.encode(some["text"]), ending, b"")
             size = pc.binary_length(ids).to_numpy().astype(np.int64) // len(ending)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from creaseline.llm.packing import RoundRobin, assemble_windows, pack_mixture
 from creaseline.llm.queries import default_tokenizer_file
@@ -23,11 +23,30 @@ def encoder(request):
     return TextEncoder((Path(os.environ["TOKENIZER_DIR"]) / request.param).read_text(encoding="utf-8"), "<u2")
 
 
+def assert_same_ids(encoder, texts):
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS), max_size=30).map("".join), min_size=1, max_size=5))
 def test_encoding_by_words_equals_encoding_whole_texts(encoder, texts):
-    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
-    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert_same_ids(encoder, texts)
+
+
+def test_plain_and_unusual_words_get_the_same_ids(encoder):
+    texts = [f"a{char}a 1{char}1 .{char}. {char}{char}  {char}'s\n\n{char}" for char in map(chr, range(0x900))]
+    assert_same_ids(encoder, [*texts, "ab" * 5000, " " * 5000 + "a", "a<|endoftext|>b <a>"])
+
+
+def test_a_vocabulary_whose_ids_do_not_tell_its_merges():
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    vocabulary = {token: number for number, token in enumerate([*alphabet, "ab", "bc", "abc"])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    encoder = TextEncoder(tokenizer.to_str(), "<u2")
+    assert encoder.ranked is None
+    assert_same_ids(encoder, ["abc bc ab"])
 
 
 @pytest.mark.parametrize("quanta", [(5.25, 2.5, 0.25), (0.125, 7.375, 0.5), (4, 3, 1)])
