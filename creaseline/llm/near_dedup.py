@@ -3,13 +3,16 @@
 Every shingle is labelled with how often it has occurred before in its text. A sketch takes the few labelled shingles
 of least hash and keeps them in text order, so two texts share it only if they share both content and order.
 
-Texts that share a sketch share a bucket. Large buckets never produce all their pairs:
+Texts that share a sketch share a bucket. The classes are those that aligning all candidates would give, however large
+their buckets, but pairs that are already in one class or cannot be similar are skipped:
 
 1. Exact copies are folded into one text.
 2. Each text is aligned with the one text that leads most of its buckets, which joins up large groups of near copies.
 3. Buckets that still hold several classes are searched for links between them. A crowded one, such as a common
    passage makes, is split by ever more sketches as in an LSH forest (Bawa et al., 2005), and all pairs are taken in
    the parts that have become small.
+4. The texts of crowded buckets that are mixed even then are joined on their rarest words (Xiao et al., 2008), a filter
+   that no similar pair can fail.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.joins import join_summary
@@ -31,6 +34,8 @@ from creaseline.llm.frames import attach, document_key, staged, text_of, unused_
 from creaseline.llm.words import hash_strings, split_words
 
 _SMALL_BUCKET = 16
+_TEXTS_PER_SALT = 256
+_PARITY_LONGS = 16
 
 
 @dataclass(frozen=True)
@@ -63,12 +68,7 @@ class OrderMinHash:
         padded = np.zeros(padded_bounds[-1], np.uint64)
         padded[ranges(padded_bounds[:-1], np.diff(bounds))] = hashes
         shingles = hash_windows(padded, list(range(self.shingle_words)))[ranges(padded_bounds[:-1], sizes)]
-
-        in_text = shingles + np.repeat(scramble(np.arange(len(sizes))), sizes)
-        order = np.argsort(in_text, kind="stable")
-        starts, repeats = runs(in_text[order])
-        shingles[order] += ranges(np.zeros_like(starts), repeats).view(np.uint64)
-        return scramble(shingles), bounds_of(sizes)
+        return _labelled(shingles, sizes), bounds_of(sizes)
 
     def _sketches(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         # The upper half of a rank is the shingle's hash and the lower half its place, so a minimum tells both.
@@ -155,6 +155,15 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_strings(pc.utf8_lower(words.vocabulary))[words.codes], words.bounds
 
 
+def _labelled(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each element and of how often it has occurred before in its text."""
+    in_text = hashes + np.repeat(scramble(np.arange(len(sizes))), sizes)
+    order, earlier = np.argsort(in_text, kind="stable"), np.empty_like(hashes)
+    starts, repeats = runs(in_text[order])
+    earlier[order] = ranges(np.zeros_like(starts), repeats).view(np.uint64)
+    return scramble(hashes + earlier)
+
+
 def _with_classes(texts: DataFrame, keyed: DataFrame, sketching: OrderMinHash, threshold: float) -> DataFrame:
     """The distinct texts with their `class`, which is the least text id in it."""
     entries = texts.select("text_id", F.posexplode("sketches").alias("number", "bucket"))
@@ -176,12 +185,24 @@ def _with_classes(texts: DataFrame, keyed: DataFrame, sketching: OrderMinHash, t
     with_favourite = side("a").join(side("b"), (F.col("a_favourite") == F.col("b_text_id")) & plausible)
     stars = connected_components(_aligned(with_favourite, threshold))
 
+    def bridged(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+        with_sketches = pairs.join(side("a").drop("a_text"), "a_text_id").join(side("b"), "b_text_id").where(plausible)
+        bridges = _aligned(with_sketches.join(side("a").select("a_text_id", "a_text"), "a_text_id"), threshold)
+        merged = connected_components(with_root(with_root(bridges, classes, "a", "a"), classes, "b", "b"))
+        return staged(merged.union(with_root(classes.toDF("text_id", "class"), merged, "class", "class")))
+
     pairs = _pairs_across_classes(with_root(shared, stars, "text_id", "class"), involved, sketching, threshold)
-    with_sketches = pairs.join(side("a").drop("a_text"), "a_text_id").join(side("b"), "b_text_id").where(plausible)
-    bridges = _aligned(with_sketches.join(side("a").select("a_text_id", "a_text"), "a_text_id"), threshold)
-    merged = connected_components(with_root(with_root(bridges, stars, "a", "a"), stars, "b", "b"))
-    classed = with_root(texts.select("text_id", "key", "rows"), stars, "text_id", "class")
-    return with_root(classed, merged, "class", "class")
+    classes = bridged(stars, pairs)
+    crowded = staged(_crowded_texts(shared, classes, sketching))
+    if not crowded.isEmpty():
+        crowded = crowded.join(involved.select("text_id", "words", "text"), "text_id")
+        classes = bridged(classes, _pairs_by_rare_words(crowded, threshold))
+    return with_root(texts.select("text_id", "key", "rows"), classes, "text_id", "class")
+
+
+def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
+    mixed = entries.groupBy("bucket").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
+    return join_summary(entries, mixed, ["bucket"], "left_semi")
 
 
 def _pairs_across_classes(
@@ -192,8 +213,7 @@ def _pairs_across_classes(
     A cell is a bucket, or the part of a large bucket that agrees in the next 2, 4, 8 ... sketches too. A large cell
     that agrees in all sketches cannot be split, so there each text outside the leader's class meets all others.
     """
-    mixed = shared.groupBy("bucket").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
-    entries = join_summary(shared, mixed, ["bucket"], "left_semi").join(involved.drop("text"), "text_id")
+    entries = _in_mixed_buckets(shared).join(involved.drop("text"), "text_id")
     doubling = sorted({min(2**power, sketching.count) for power in range(sketching.count.bit_length() + 1)})
     depths = F.when(F.col("size") > _SMALL_BUCKET, F.lit(doubling)).otherwise(F.lit([1]))
     cell = F.xxhash64(F.slice(F.concat("sketches", "sketches"), F.col("number") + 1, F.col("depth")))
@@ -216,9 +236,72 @@ def _pairs_across_classes(
         & (~small | (F.col("a.text_id") > F.col("b.text_id")))
         & _lengths_allow("a.words", "b.words", threshold)
     )
+    return _distinct_pairs(placed.alias("a").join(anchors.alias("b"), meets))
+
+
+def _crowded_texts(shared: DataFrame, classes: DataFrame, sketching: OrderMinHash) -> DataFrame:
+    """The `text_id` and `class` of the texts that large buckets alone can make a candidate for another class."""
+    entries = with_root(shared.where(F.col("size") > _SMALL_BUCKET), classes, "text_id", "class")
+    counted = _in_mixed_buckets(entries).groupBy("text_id", "class").count()
+    return counted.where(F.col("count") >= sketching.min_shared).drop("count")
+
+
+def _pairs_by_rare_words(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts in different classes, among them all whose edit similarity reaches the threshold.
+
+    Such texts have that share of the longer one's labelled words in common. With words in the order of their rarity,
+    at least so many are therefore `left` in both from the first common one on. Shingles would give no such bound, since
+    an edit in every fifth word changes them all.
+    """
+    sets = staged(with_text_results(texts, "text", _word_sets, "set ARRAY<BIGINT>, parity ARRAY<BIGINT>").drop("text"))
+    entries = sets.select("text_id", "class", "words", F.explode("set").alias("word"))
+    # A word that only one text holds comes first and meets nothing, so it can be dropped.
+    counted = join_summary(entries, entries.groupBy("word").count().where(F.col("count") > 1), ["word"])
+    left = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("count"), "word"))
+    ranked = counted.withColumn("left", left).drop("count")
+    prefixes = staged(ranked.where(F.col("left") >= F.col("words") * threshold - 1e-6))
+
+    per_class = prefixes.groupBy("word", "class").count()
+    per_word = per_class.groupBy("word").agg(
+        F.max(F.struct("count", "class"))["class"].alias("largest_class"),
+        F.ceil(F.sum("count") / _TEXTS_PER_SALT).alias("salts"),
+        (F.count("*") > 1).alias("mixed"),
+    )
+    mixed = join_summary(prefixes, per_word.where("mixed"), ["word"])
+    mixed = staged(mixed.join(sets.select("text_id", "parity"), "text_id"))
+    # The texts of a word are spread over tasks, and only those outside its largest class visit them all.
+    hosts = mixed.withColumn("salt", F.pmod("text_id", "salts"))
+    outsiders = mixed.where(F.col("class") != F.col("largest_class"))
+    visitors = outsiders.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+
+    needed = F.greatest("a.words", "b.words") * threshold - 1e-6
+    unshared = sum(F.bit_count(F.col("a.parity")[at].bitwiseXOR(F.col("b.parity")[at])) for at in range(_PARITY_LONGS))
+    meets = (
+        (F.col("a.word") == F.col("b.word"))
+        & (F.col("a.salt") == F.col("b.salt"))
+        & ((F.col("a.class") == F.col("a.largest_class")) | (F.col("a.class") < F.col("b.class")))
+        & (F.least("a.left", "b.left") >= needed)
+        & (F.col("a.words") + F.col("b.words") - unshared >= 2 * needed)
+    )
+    return _distinct_pairs(hosts.alias("a").join(visitors.alias("b"), meets))
+
+
+def _word_sets(texts: pa.Array) -> dict[str, object]:
+    """Per text: the `set` of its labelled words, and its `parity`, bits of which each of these words flips one.
+
+    Two texts differ in no more bits than they have words that the other lacks (Sandes et al., 2020).
+    """
+    hashes, bounds = _word_hashes(texts)
+    labelled, width = _labelled(hashes, np.diff(bounds)).view(np.int64), 64 * _PARITY_LONGS
+    bits = np.zeros(len(texts) * width, np.uint8)
+    np.bitwise_xor.at(bits, np.repeat(np.arange(len(texts)) * width, np.diff(bounds)) + labelled % width, 1)
+    parity = list_array(np.packbits(bits).view(np.int64), np.arange(len(texts) + 1) * _PARITY_LONGS)
+    return {"set": list_array(labelled, bounds), "parity": parity}
+
+
+def _distinct_pairs(joined: DataFrame) -> DataFrame:
     ends = ("a.text_id", "b.text_id")
-    pairs = placed.alias("a").join(anchors.alias("b"), meets)
-    return pairs.select(F.greatest(*ends).alias("a_text_id"), F.least(*ends).alias("b_text_id")).distinct()
+    return joined.select(F.greatest(*ends).alias("a_text_id"), F.least(*ends).alias("b_text_id")).distinct()
 
 
 def _lengths_allow(ours: str, theirs: str, threshold: float) -> Column:

@@ -95,6 +95,26 @@ def test_planted_groups_are_found_whole_among_texts_that_share_a_passage(spark):
     assert sorted(found.select("doc_id", "class_id", "class_size", "is_duplicate").collect()) == sorted(expected)
 
 
+def test_classes_equal_brute_force_among_thousands_of_texts_that_share_a_passage(spark):
+    # Made-up texts of numbered words. Those of 220 words are near copies through nothing but the common passage.
+    rng = random.Random(3)
+    own_words = [20] * 4 + [35, 45, 50, 51] + [rng.randint(60, 150) for _ in range(2000)]
+    texts = [np.array([*range(200), *rng.sample(range(200, 20_000), count)]) for count in own_words]
+    holds = np.zeros((len(texts), 20_000), np.float32)
+    for row, text in zip(holds, texts):
+        row[text] = 1
+    longer = np.maximum.outer(holds.sum(axis=1), holds.sum(axis=1))
+    expected = np.arange(len(texts))
+    for a, b in np.argwhere(np.triu(longer - holds @ holds.T <= longer // 5, 1)):
+        if edit_distance(texts[a], texts[b]) <= longer[a, b] // 5:
+            expected[np.isin(expected, expected[[a, b]])] = expected[[a, b]].min()
+
+    rows = [(doc_id, " ".join(f"word{number}" for number in text)) for doc_id, text in enumerate(texts)]
+    found = mark_near_duplicates(documents(spark, rows)).select("doc_id", "class_id").collect()
+    assert np.count_nonzero(expected == 0) >= 7
+    assert sorted(found) == list(enumerate(expected.tolist()))
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     rows = odd_rows(10)
     long_text = rows[3][1].split()
