@@ -1,9 +1,9 @@
 """Scoring texts with a Kneser-Ney trigram model that is kept as many Elias-Fano tries.
 
 The model counts every trigram of its corpus and grows with it, so no task holds it whole. Trigrams are dealt to shards
-by their context. To fit, each chunk of text sends its counts to the shards, and a task per shard writes a trie to the
-shared folder. To score, chunks send their trigrams the same way; tasks map the one trie they need, and their answers
-are added up per document for the partition that asked.
+by their context. To fit, each chunk of text sends its counts to the shards, the statistics that span shards are added
+up, and a task per shard writes a trie to the shared folder. To score, chunks send their trigrams the same way; tasks
+map the one trie they need, and their answers are added up per document for the partition that asked.
 
 Rare words stand in trigrams as their hash class, and get their share of the class' probability by their own exact
 count. So a text's log probability is that under the unigram model plus what each context gains over it.
@@ -15,6 +15,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +23,45 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import binary_array, bounds_of, chunks, list_array, owners_of, raw_bytes, runs, scramble
+from creaseline.llm.arrays import (
+    binary_array,
+    bounds_of,
+    chunks,
+    list_array,
+    owners_of,
+    ranges,
+    raw_bytes,
+    runs,
+    scramble,
+)
 from creaseline.llm.frames import attach, freeing_shuffles, staged, text_of
 from creaseline.llm.ngram_trie import (
+    TOP_COUNT,
     WORD_BITS,
+    CorpusStatistics,
+    bigram_keys,
+    continuation_counts,
     estimate,
+    estimate_spread_bigrams,
     log_gains,
     read_trie,
+    spectrum_discounts,
+    spectrum_of,
     trigram_keys,
     trigram_words,
     write_trie,
 )
 from creaseline.llm.vocabulary import END_ID, Vocabulary, build_vocabulary, count_words, signed_hashes, tokenize
 from creaseline.sources import files, versions
-from creaseline.sources.scratch import scratch_folder
+from creaseline.sources.scratch import scratch_folder, short_lived_scratch
 from creaseline.sources.tables import read_table, write_table
 
 # Logarithms are summed as integers of this unit, so that a sum does not depend on the order of its parts.
 _LOG_UNIT = 2.0**-32
 _SETTINGS = "settings.json"
+_FORMAT = 2
+# The kinds of rows in which a shard reports on its trigrams.
+_BIGRAM_SPECTRUM, _TRIGRAM_SPECTRUM, _SPREAD_BIGRAM = range(3)
 
 
 @dataclass(frozen=True)
@@ -48,7 +69,8 @@ class ShardMap:
     """Which trie holds a context.
 
     Middle words fill the shards in the order of their ids, about `shard_tokens` tokens to each. A frequent word is
-    cut into parts by the word before it. If these fall into several shards, each backs off to its own bigrams.
+    cut into parts by the word before it. If these fall into several shards, the word is spread: its bigrams are then
+    cut in the same way by their last word, and fill a second series of shards.
     """
 
     vocabulary: Vocabulary
@@ -59,23 +81,56 @@ class ShardMap:
         """Where a shard's trie lies."""
         return f"{self.folder}/trie-{shard:08d}.arrow"
 
-    def deal(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each shard that these texts need: its number, its trigram keys in text order, and the text of each."""
+    @cached_property
+    def context_shards(self) -> int:
+        """The length of the first series of shards, and so the number at which the second begins."""
+        return int(self.vocabulary.counts.sum()) // self.shard_tokens + 1
+
+    @cached_property
+    def spread(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted ids of the spread words, and the first and the last shard of each one's contexts."""
+        counts = self.vocabulary.counts
+        before, parts = bounds_of(counts)[:-1], self._parts(counts)
+        first, last = before // self.shard_tokens, (before + (parts - 1) * (counts // parts)) // self.shard_tokens
+        words = np.flatnonzero(first < last)
+        return words, first[words], last[words]
+
+    def bigram_shards(self, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The shard of each bigram of a spread word."""
+        return self.context_shards + self._shards(middle, last)
+
+    def _parts(self, counts: np.ndarray) -> np.ndarray:
+        return np.maximum(-(-counts // (self.shard_tokens // 8 + 1)), 1)
+
+    def _shards(self, middle: np.ndarray, cut_by: np.ndarray) -> np.ndarray:
+        counts = self.vocabulary.counts
+        tokens_before, parts = bounds_of(counts)[middle], self._parts(counts[middle])
+        split = np.flatnonzero(parts > 1)
+        part = scramble(cut_by[split]).view(np.int64) % parts[split]
+        tokens_before[split] += part * (counts[middle[split]] // parts[split])
+        return tokens_before // self.shard_tokens
+
+    def deal(self, texts: pa.Array, *, with_bigrams: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each shard that these texts need: its number, its trigram keys in text order, and the text of each.
+
+        `with_bigrams` adds the shards of the bigrams of spread words, which get keys whose first word is the end.
+        """
         tokens = tokenize(texts)
         last = self.vocabulary.ids_of(signed_hashes(tokens.vocabulary))[tokens.codes]
         # The end of the text before also serves as the start of the next.
         middle = np.roll(last, 1)
         first = np.where(middle == END_ID, END_ID, np.roll(middle, 1))
 
-        counts, part_tokens = self.vocabulary.counts, self.shard_tokens // 8 + 1
-        tokens_before = bounds_of(counts)[middle]
-        split = np.flatnonzero((counts > part_tokens)[middle])
-        parts = -(-counts[middle[split]] // part_tokens)
-        tokens_before[split] += scramble(first[split]).view(np.int64) % parts * (counts[middle[split]] // parts)
-        shards = tokens_before // self.shard_tokens
+        keys, text_of_key = trigram_keys(first, middle, last), owners_of(tokens.sizes)
+        shards = self._shards(middle, first)
+        if with_bigrams:
+            at = np.flatnonzero(np.isin(middle, self.spread[0]))
+            shards = np.append(shards, self.bigram_shards(middle[at], last[at]))
+            keys = np.append(keys, trigram_keys(np.full(len(at), END_ID), middle[at], last[at]))
+            text_of_key = np.append(text_of_key, text_of_key[at])
 
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        keys, text_of_key = trigram_keys(first, middle, last)[order], owners_of(tokens.sizes)[order]
+        keys, text_of_key = keys[order], text_of_key[order]
         for start, size in zip(*runs(shards[order]), strict=True):
             yield int(shards[order[start]]), keys[start : start + size], text_of_key[start : start + size]
 
@@ -95,6 +150,8 @@ class LanguageModel:
         if version is None:
             raise FileNotFoundError(f"{folder} holds no language model")
         settings = json.loads(files.read_text(spark, files.join(version, _SETTINGS)))
+        if settings.get("format") != _FORMAT:
+            raise ValueError(f"the language model in {folder} has another format; fit it again")
         word_counts, shards = (read_table(spark, version, name) for name in ("word_counts", "shards"))
         vocabulary = build_vocabulary(word_counts, settings["max_words"], settings["rare_classes"])
         return cls(word_counts, ShardMap(vocabulary, settings["shard_tokens"], version), shards)
@@ -130,25 +187,11 @@ def fit_language_model(
         word_counts = write_table(count_words(texts), version, "word_counts")
     vocabulary = build_vocabulary(word_counts, max_words, rare_classes)
     shard_map = ShardMap(vocabulary, shard_tokens, version)
-
-    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
-            counted = {shard: np.unique(keys, return_counts=True) for shard, keys, _ in shard_map.deal(some)}
-            yield pa.record_batch({"shard": list(counted), "trigrams": [_pack(*part) for part in counted.values()]})
-
-    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Workers are reused, and Arrow still holds the memory in which this one split texts.
-        pa.default_memory_pool().release_unused()
-        keys = counts = np.zeros(0, np.int64)
-        for some in (batch["trigrams"][chunk] for batch in batches for chunk in chunks(batch["trigrams"], 2**24)):
-            keys, counts = _add_by_key(keys, counts, *_unpack(some))
-        write_trie(estimate(keys, counts, vocabulary.chances()), shard_map.path(key[0].as_py()))
-        yield pa.record_batch({"shard": [key[0].as_py()]})
-
-    messages = texts.mapInArrow(send_counts, "shard BIGINT, trigrams BINARY")
-    with freeing_shuffles(spark):
-        shards = write_table(messages.groupBy("shard").applyInArrow(build, "shard BIGINT"), version, "shards")
-    settings = {"max_words": max_words, "rare_classes": rare_classes, "shard_tokens": shard_tokens}
+    with short_lived_scratch(spark), freeing_shuffles(spark):
+        counts_folder = scratch_folder(spark)
+        reports = staged(_count_trigrams(texts, shard_map, counts_folder))
+        shards = write_table(_build_tries(reports, shard_map, counts_folder), version, "shards")
+    settings = {"format": _FORMAT, "max_words": max_words, "rare_classes": rare_classes, "shard_tokens": shard_tokens}
     files.write_text(spark, files.join(version, _SETTINGS), json.dumps(settings))
     versions.publish(spark, version)
     return LanguageModel(word_counts, shard_map, shards)
@@ -179,6 +222,97 @@ def score_texts(
     return attach(docs, key, sums, scores)
 
 
+def _count_trigrams(texts: DataFrame, shard_map: ShardMap, counts_folder: str) -> DataFrame:
+    """Write each shard's trigram counts to the folder, and report what has to be added up over the shards.
+
+    A spectrum's row has the `count` of the n-grams that occur `last` times. A spread word's bigram has its continuation
+    `count` within the shard, and its own shard as `home`.
+    """
+
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
+            counted = {shard: np.unique(keys, return_counts=True) for shard, keys, _ in shard_map.deal(some)}
+            yield pa.record_batch({"shard": list(counted), "trigrams": [_pack(*part) for part in counted.values()]})
+
+    def gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and Arrow still holds the memory in which this one split texts.
+        pa.default_memory_pool().release_unused()
+        shard = key[0].as_py()
+        keys = counts = np.zeros(0, np.int64)
+        for some in (batch["trigrams"][chunk] for batch in batches for chunk in chunks(batch["trigrams"], 2**24)):
+            keys, counts = _add_by_key(keys, counts, *_unpack(some))
+        write_trie({"keys": keys, "counts": counts}, f"{counts_folder}/{shard}", "zstd")
+
+        def report(*columns: np.ndarray | int) -> pa.RecordBatch:
+            filled = [np.array(column, np.int64) for column in np.broadcast_arrays(shard, *columns)]
+            return pa.record_batch(filled, ["shard", "kind", "home", "middle", "last", "count"])
+
+        middle, last, predecessors = continuation_counts(keys)
+        spread = np.isin(middle, shard_map.spread[0])
+        for kind, counted in ((_BIGRAM_SPECTRUM, predecessors[~spread]), (_TRIGRAM_SPECTRUM, counts)):
+            yield report(kind, shard, END_ID, np.arange(TOP_COUNT + 1), spectrum_of(counted))
+        middle, last = middle[spread], last[spread]
+        yield report(_SPREAD_BIGRAM, shard_map.bigram_shards(middle, last), middle, last, predecessors[spread])
+
+    messages = texts.mapInArrow(send_counts, "shard BIGINT, trigrams BINARY")
+    schema = "shard BIGINT, kind BIGINT, home BIGINT, middle BIGINT, last BIGINT, count BIGINT"
+    return messages.groupBy("shard").applyInArrow(gather, schema)
+
+
+def _corpus_statistics(reports: DataFrame, spread_bigrams: DataFrame, spread: np.ndarray) -> CorpusStatistics:
+    """Add up the shards' spectra and the totals of the spread words, of which there are fewer than shards."""
+    spectra = {kind: np.zeros(TOP_COUNT + 1, np.int64) for kind in (_BIGRAM_SPECTRUM, _TRIGRAM_SPECTRUM)}
+    summed = reports.where(F.col("kind").isin(*spectra)).groupBy("kind", "last").sum("count")
+    for kind, times, ngrams in summed.collect():
+        spectra[kind][times] = ngrams
+    per_word, totals = np.zeros((len(spread), TOP_COUNT + 1), np.int64), np.zeros(len(spread), np.int64)
+    grouped = spread_bigrams.groupBy("middle", F.least("count", F.lit(TOP_COUNT)))
+    for middle, times, ngrams, total in grouped.agg(F.count("*"), F.sum("count")).collect():
+        at = np.searchsorted(spread, middle)
+        per_word[at, times] = ngrams
+        totals[at] += total
+    discount = spectrum_discounts(spectra[_BIGRAM_SPECTRUM] + per_word.sum(axis=0))
+    backoffs = per_word[:, 1:] @ discount[np.minimum(np.arange(TOP_COUNT), 2)] / totals
+    return CorpusStatistics(discount, spectrum_discounts(spectra[_TRIGRAM_SPECTRUM]), spread, totals, backoffs)
+
+
+def _build_tries(reports: DataFrame, shard_map: ShardMap, counts_folder: str) -> DataFrame:
+    """Write the tries, estimated with the statistics of the whole corpus, and list each one's `shard`."""
+    context_shards, (spread, first_shards, last_shards) = shard_map.context_shards, shard_map.spread
+    partial = reports.where(F.col("kind") == _SPREAD_BIGRAM)
+    # A context lies in one shard only, so no word before a bigram is counted twice.
+    bigrams = staged(partial.groupBy("middle", "last").agg(F.min("home").alias("home"), F.sum("count").alias("count")))
+    corpus = _corpus_statistics(reports, bigrams, spread)
+
+    def build(key: tuple[pa.Scalar, ...], given: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        shard, counted = key[0].as_py(), given.filter(given["middle"].is_valid())
+        middle, last, predecessors = (counted[name].to_numpy() for name in ("middle", "last", "count"))
+        unigrams = shard_map.vocabulary.chances()
+        pairs = bigram_keys(middle, last)
+        order = np.argsort(pairs)
+        if shard < context_shards:
+            own = read_trie(f"{counts_folder}/{shard}")
+            arrays = estimate(own["keys"], own["counts"], unigrams, corpus, predecessors[order])
+        else:
+            middles = spread[(first_shards <= shard - context_shards) & (shard - context_shards <= last_shards)]
+            arrays = estimate_spread_bigrams(middles, pairs[order], predecessors[order], unigrams, corpus)
+        write_trie(arrays, shard_map.path(shard))
+        return pa.table({"shard": [shard]})
+
+    # A shard of the second series is needed even without bigrams, for the backoff weights of its words.
+    second_series = context_shards + np.unique(ranges(first_shards, last_shards - first_shards + 1))
+    needs = [
+        partial.select("shard", "middle", "last").join(bigrams.drop("home"), ["middle", "last"]),
+        bigrams.withColumnRenamed("home", "shard"),
+        reports.where(F.col("kind") == _TRIGRAM_SPECTRUM).select("shard"),
+        reports.sparkSession.createDataFrame(pa.table({"shard": second_series})),
+    ]
+    given = reduce(lambda ours, theirs: ours.unionByName(theirs, allowMissingColumns=True), needs)
+    # Most of a shard's work is in its file, so Spark must not merge tasks by the size of these rows.
+    return given.repartition(context_shards, "shard").groupBy("shard").applyInArrow(build, "shard BIGINT")
+
+
 def _unigram_sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Per key: its `rows`, their `tokens`, the `known` ones, and `log_counts`, the sum of log10(count + 1).
 
@@ -220,13 +354,13 @@ def _unigram_sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
 def _context_gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Per key, `gain`: how much likelier, in log10, its tokens are in their contexts than alone."""
     shard_map = model.shard_map
-    built = np.zeros(model.train_tokens // shard_map.shard_tokens + 1, bool)
+    built = np.zeros(2 * shard_map.context_shards, bool)
     built[model.shards.toArrow()["shard"].to_numpy()] = True
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
             messages = []
-            for shard, keys, text_of_key in shard_map.deal(some["text"]):
+            for shard, keys, text_of_key in shard_map.deal(some["text"], with_bigrams=True):
                 if built[shard]:
                     opens_text = np.diff(text_of_key, prepend=-1) > 0
                     askers = some["key"].to_numpy()[text_of_key[opens_text]].tobytes()

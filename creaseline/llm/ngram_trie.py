@@ -7,13 +7,16 @@ For the trigram (first, middle, last) the trie has four levels, each with one by
     contexts   middle  -> first    the backoff weight of the context (first, middle)
     trigrams   context -> last     the probability of last after first and middle
 
-Everything that a trigram needs hangs below its middle word, so a shard is estimated and queried on its own.
+Everything that a trigram needs hangs below its middle word. But the contexts of a frequent middle word are spread over
+several shards, none of which sees all its bigrams. These lie in further tries, which give the gain of the bigram over
+the unigram, while the context's trie gives that of the trigram over the bigram.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,9 @@ from creaseline.llm.elias_fano import EliasFano, encode_monotone
 WORD_BITS = 21
 _WORD_MASK = 2**WORD_BITS - 1
 _CODES = 256
+_NONE = np.zeros(0, np.int64)
+# Discounts tell counts apart up to this one.
+TOP_COUNT = 5
 
 
 def trigram_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -37,33 +43,98 @@ def trigram_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return (keys >> WORD_BITS) & _WORD_MASK, keys >> 2 * WORD_BITS, keys & _WORD_MASK
 
 
-def estimate(keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray) -> dict[str, np.ndarray]:
-    """The trie's arrays for sorted, distinct trigrams, smoothed by interpolated modified Kneser-Ney."""
-    arrays, chances = _estimate_bigrams(keys, unigrams)
-    starts, successors = runs(keys >> WORD_BITS)
-    chances, backoffs = _interpolate(counts, starts, successors, chances)
-    contexts = keys[starts] >> WORD_BITS
-    arrays |= _encode_level("contexts", runs(contexts >> WORD_BITS)[1], contexts & _WORD_MASK, backoffs)
-    return arrays | _encode_level("trigrams", successors, keys & _WORD_MASK, chances)
+def bigram_keys(middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One integer per bigram, which sorts in the order of the trie."""
+    return (middle.astype(np.int64) << WORD_BITS) | last
 
 
-def _estimate_bigrams(keys: np.ndarray, unigrams: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The two upper levels, and the bigram probability of each trigram. A bigram counts once per word before it."""
-    pairs = (keys >> 2 * WORD_BITS << WORD_BITS) | (keys & _WORD_MASK)
-    pairs, pair_of, predecessors = np.unique(pairs, return_inverse=True, return_counts=True)
-    starts, successors = runs(pairs >> WORD_BITS)
-    chances, backoffs = _interpolate(predecessors, starts, successors, unigrams[pairs & _WORD_MASK])
-    arrays = _encode_level("middles", np.array([len(starts)]), pairs[starts] >> WORD_BITS, backoffs)
-    return arrays | _encode_level("bigrams", successors, pairs & _WORD_MASK, chances), chances[pair_of]
+def continuation_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The middle and last words of the bigrams that end these distinct trigrams, and how many words precede each."""
+    pairs, predecessors = np.unique(bigram_keys(*trigram_words(keys)[1:]), return_counts=True)
+    return pairs >> WORD_BITS, pairs & _WORD_MASK, predecessors
 
 
-def write_trie(arrays: Mapping[str, np.ndarray], uri: str) -> None:
-    """Write an uncompressed Arrow file. It appears in one step, so a task may be stopped or run twice."""
+@dataclass(frozen=True)
+class CorpusStatistics:
+    """What no shard can tell alone: the discounts, and the `totals` and `backoffs` of the sorted `spread` middles."""
+
+    bigram_discounts: np.ndarray
+    trigram_discounts: np.ndarray
+    spread: np.ndarray
+    totals: np.ndarray
+    backoffs: np.ndarray
+
+    def spread_chances(self, middle: np.ndarray, predecessors: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probabilities of bigrams of spread middles, from their continuation counts in the whole corpus."""
+        at = np.searchsorted(self.spread, middle)
+        kept = predecessors - self.bigram_discounts[np.minimum(predecessors, 3) - 1]
+        return kept / self.totals[at] + self.backoffs[at] * lower
+
+
+def estimate(
+    keys: np.ndarray,
+    counts: np.ndarray,
+    unigrams: np.ndarray,
+    corpus: CorpusStatistics | None = None,
+    spread_counts: np.ndarray = _NONE,
+) -> dict[str, np.ndarray]:
+    """The trie's arrays for sorted, distinct trigrams, smoothed by interpolated modified Kneser-Ney.
+
+    If the trigrams are only part of a `corpus`, `spread_counts` has the corpus' continuation counts for their bigrams
+    of spread middles, in the order of the trie.
+    """
+    corpus = corpus or CorpusStatistics(discounts(continuation_counts(keys)[2]), discounts(counts), _NONE, _NONE, _NONE)
+    first, middle, last = trigram_words(keys)
+    arrays, lower, spread = _estimate_bigrams(middle, last, unigrams, corpus, spread_counts)
+    starts, successors = runs(bigram_keys(middle, first))
+    chances, backoffs = _interpolate(counts, corpus.trigram_discounts, starts, successors, lower)
+    chances[spread] *= unigrams[last[spread]] / lower[spread]
+    arrays |= _encode_level("contexts", runs(middle[starts])[1], first[starts], backoffs)
+    return arrays | _encode_level("trigrams", successors, last, chances)
+
+
+def estimate_spread_bigrams(
+    middles: np.ndarray, pairs: np.ndarray, predecessors: np.ndarray, unigrams: np.ndarray, corpus: CorpusStatistics
+) -> dict[str, np.ndarray]:
+    """The arrays of a trie without contexts: these spread `middles`, and some of their bigrams as sorted keys."""
+    middle, last = pairs >> WORD_BITS, pairs & _WORD_MASK
+    successors = np.diff(np.searchsorted(middle, middles), append=len(middle))
+    backoffs = corpus.backoffs[np.searchsorted(corpus.spread, middles)]
+    return (
+        _encode_level("middles", np.array([len(middles)]), middles, backoffs)
+        | _encode_level("bigrams", successors, last, corpus.spread_chances(middle, predecessors, unigrams[last]))
+        | _encode_level("contexts", np.zeros_like(middles), _NONE, _NONE)
+        | _encode_level("trigrams", _NONE, _NONE, _NONE)
+    )
+
+
+def _estimate_bigrams(
+    middle: np.ndarray, last: np.ndarray, unigrams: np.ndarray, corpus: CorpusStatistics, spread_counts: np.ndarray
+) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """The two upper levels, and for each trigram its bigram's probability and whether that lies in another trie.
+
+    A bigram counts once per word before it.
+    """
+    pairs, pair_of, predecessors = np.unique(bigram_keys(middle, last), return_inverse=True, return_counts=True)
+    middle, last = pairs >> WORD_BITS, pairs & _WORD_MASK
+    starts, successors = runs(middle)
+    chances, backoffs = _interpolate(predecessors, corpus.bigram_discounts, starts, successors, unigrams[last])
+    spread = np.isin(middle[starts], corpus.spread)
+    elsewhere = np.repeat(spread, successors)
+    chances[elsewhere] = corpus.spread_chances(middle[elsewhere], spread_counts, unigrams[last[elsewhere]])
+    arrays = _encode_level("middles", np.array([len(starts)]), middle[starts], np.where(spread, 1, backoffs))
+    arrays |= _encode_level("bigrams", successors * ~spread, last[~elsewhere], chances[~elsewhere])
+    return arrays, chances[pair_of], elsewhere[pair_of]
+
+
+def write_trie(arrays: Mapping[str, np.ndarray], uri: str, compression: str | None = None) -> None:
+    """Write an Arrow file, by default uncompressed. It appears in one step, so a task may be stopped or run twice."""
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
     file_system, path = _locate(uri)
     batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
     attempt = f"{path}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(attempt) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
-        writer.write_batch(batch)
+    with file_system.open_output_stream(attempt) as sink, pa.ipc.new_file(sink, batch.schema, options=options) as file:
+        file.write_batch(batch)
     file_system.move(attempt, path)
 
 
@@ -116,14 +187,16 @@ class _Level:
 
     def value(self, nodes: np.ndarray) -> np.ndarray:
         """The log10 value of each node, and 0 for a missing one."""
-        return self.codebook[self.codes[nodes]] * (nodes >= 0)
+        return self.codebook[self.codes[nodes]] * (nodes >= 0) if len(self.codes) else np.zeros(len(nodes))
 
 
 def _encode_level(name: str, group_sizes: np.ndarray, words: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
     pointers = bounds_of(group_sizes)
-    labels = np.repeat(bounds_of(words[pointers[1:] - 1] + 1)[:-1], group_sizes) + words + 1
+    filled = group_sizes > 0
+    labels = np.repeat(bounds_of(words[pointers[1:][filled] - 1] + 1)[:-1], group_sizes[filled]) + words + 1
     logs = np.log10(values)
-    codes = np.rint((logs - logs.min()) * ((_CODES - 1) / (np.ptp(logs) or 1))).astype(np.uint8)
+    least, span = (logs.min(), np.ptp(logs)) if len(logs) else (0, 0)
+    codes = np.rint((logs - least) * ((_CODES - 1) / (span or 1))).astype(np.uint8)
     arrays = {"codes": codes, "codebook": np.bincount(codes, logs) / np.maximum(np.bincount(codes), 1)}
     for part, monotone in (("pointers", pointers), ("labels", np.append(0, labels))):
         arrays |= {f"{part}.{field}": array for field, array in encode_monotone(monotone).items()}
@@ -134,19 +207,29 @@ def _below(arrays: Mapping[str, np.ndarray], prefix: str) -> dict[str, np.ndarra
     return {name.removeprefix(prefix): array for name, array in arrays.items() if name.startswith(prefix)}
 
 
+def spectrum_of(counts: np.ndarray) -> np.ndarray:
+    """The counts of counts, from 0 to `TOP_COUNT` or more."""
+    return np.bincount(np.minimum(counts, TOP_COUNT), minlength=TOP_COUNT + 1)
+
+
 def discounts(counts: np.ndarray) -> np.ndarray:
+    """The discounts of an order whose n-grams have these counts."""
+    return spectrum_discounts(spectrum_of(counts))
+
+
+def spectrum_discounts(spectrum: np.ndarray) -> np.ndarray:
     """What to take off a count of 1, 2, and 3 or more (Chen and Goodman, 1999), kept short of nothing and of all."""
-    frequency = np.bincount(np.minimum(counts, 5), minlength=6)[1:5] + 1.0
+    frequency = spectrum[1:TOP_COUNT] + 1.0
     count = np.arange(1, 4)
     best = count - (count + 1) * frequency[0] / (frequency[0] + 2 * frequency[1]) * frequency[1:] / frequency[:-1]
     return np.clip(best, 0.5, count - 0.01)
 
 
 def _interpolate(
-    counts: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lower: np.ndarray
+    counts: np.ndarray, discount: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lower: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each n-gram, and the weight that each context leaves to the shorter one."""
-    taken = discounts(counts)[np.minimum(counts, 3) - 1]
+    taken = discount[np.minimum(counts, 3) - 1]
     totals = np.add.reduceat(counts, starts)
     backoffs = np.add.reduceat(taken, starts) / totals
     return (counts - taken) / np.repeat(totals, sizes) + np.repeat(backoffs, sizes) * lower, backoffs

@@ -116,6 +116,25 @@ def test_many_shards_and_few_word_ids_keep_the_base_exact_and_still_see_word_ord
     assert all(real.score > real.base_score + 5 > jumbled.score for real, jumbled in zip(found[:30], found[30:]))
 
 
+def assert_scores_of_the_whole_corpus(spark, training, texts, **options):
+    model = fit_language_model(documents(spark, list(enumerate(training))).repartition(3), **options)
+    found = score_texts(documents(spark, list(enumerate(texts))), model).collect()
+    seen = Counter(trigram for text in training for trigram in trigrams(text))
+    chance = interpolated(seen, interpolated(Counter(trigram[1:] for trigram in seen), add_one(training)[1]))
+    assert len(found) == len(texts)
+    for row in found:
+        ours = trigrams(row.text)
+        assert row.score == pytest.approx(sum(math.log10(chance(ngram)) for ngram in ours), abs=0.004 * len(ours))
+
+
+@pytest.mark.parametrize("shard_tokens", [300, 2000])
+def test_scores_do_not_depend_on_the_size_of_shards(spark, shard_tokens):
+    rng = random.Random(3)
+    texts = chained_texts(rng, 230)
+    shuffled = [" ".join(rng.sample(text.split(), 41)) for text in texts[:30]]
+    assert_scores_of_the_whole_corpus(spark, texts[:200], texts[170:] + shuffled, shard_tokens=shard_tokens)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
