@@ -5,8 +5,8 @@ by their context. To fit, each chunk of text sends its counts to the shards, the
 up, and a task per shard writes a trie to the shared folder. To score, chunks send their trigrams the same way; tasks
 map the one trie they need, and their answers are added up per document for the partition that asked.
 
-Rare words stand in trigrams as their hash class, and get their share of the class' probability by their own exact
-count. So a text's log probability is that under the unigram model plus what each context gains over it.
+Frequent words have ids that every task knows. All others travel as their 64-bit hash, and each trie numbers those that
+it holds. A text's log probability is that under the unigram model plus what each context gains over it.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from creaseline.llm.arrays import (
 from creaseline.llm.frames import attach, freeing_shuffles, staged, text_of
 from creaseline.llm.ngram_trie import (
     TOP_COUNT,
-    WORD_BITS,
+    TRIGRAM,
     CorpusStatistics,
     bigram_keys,
     continuation_counts,
@@ -48,6 +48,7 @@ from creaseline.llm.ngram_trie import (
     spectrum_discounts,
     spectrum_of,
     trigram_keys,
+    trigram_ranks,
     trigram_words,
     write_trie,
 )
@@ -59,9 +60,9 @@ from creaseline.sources.tables import read_table, write_table
 # Logarithms are summed as integers of this unit, so that a sum does not depend on the order of its parts.
 _LOG_UNIT = 2.0**-32
 _SETTINGS = "settings.json"
-_FORMAT = 2
+_FORMAT = 3
 # The kinds of rows in which a shard reports on its trigrams.
-_BIGRAM_SPECTRUM, _TRIGRAM_SPECTRUM, _SPREAD_BIGRAM = range(3)
+_BIGRAM_SPECTRUM, _TRIGRAM_SPECTRUM, _SPREAD_BIGRAM, _RARE_WORD = range(4)
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,8 @@ class ShardMap:
 
     Middle words fill the shards in the order of their ids, about `shard_tokens` tokens to each. A frequent word is
     cut into parts by the word before it. If these fall into several shards, the word is spread: its bigrams are then
-    cut in the same way by their last word, and fill a second series of shards.
+    cut in the same way by their last word, and fill a second series of shards. A class of rare words is cut between its
+    words, so none of them is spread.
     """
 
     vocabulary: Vocabulary
@@ -89,14 +91,14 @@ class ShardMap:
     @cached_property
     def spread(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sorted ids of the spread words, and the first and the last shard of each one's contexts."""
-        counts = self.vocabulary.counts
+        counts = self.vocabulary.counts[: self.vocabulary.first_rare_id]
         before, parts = bounds_of(counts)[:-1], self._parts(counts)
         first, last = before // self.shard_tokens, (before + (parts - 1) * (counts // parts)) // self.shard_tokens
         words = np.flatnonzero(first < last)
         return words, first[words], last[words]
 
     def bigram_shards(self, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The shard of each bigram of a spread word."""
+        """The shard of each bigram of a spread word. A rare last word is given as its hash."""
         return self.context_shards + self._shards(middle, last)
 
     def _parts(self, counts: np.ndarray) -> np.ndarray:
@@ -110,29 +112,36 @@ class ShardMap:
         tokens_before[split] += part * (counts[middle[split]] // parts[split])
         return tokens_before // self.shard_tokens
 
-    def deal(self, texts: pa.Array, *, with_bigrams: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each shard that these texts need: its number, its trigram keys in text order, and the text of each.
+    def deal(
+        self, texts: pa.Array, *, with_bigrams: bool = False
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each shard that these texts need: its number, trigram keys in text order, their hashes, and their texts.
 
+        In the keys, every rare word is `first_rare_id`, and the hashes name these words one after the other.
         `with_bigrams` adds the shards of the bigrams of spread words, which get keys whose first word is the end.
         """
-        tokens = tokenize(texts)
-        last = self.vocabulary.ids_of(signed_hashes(tokens.vocabulary))[tokens.codes]
+        tokens, rare_id = tokenize(texts), self.vocabulary.first_rare_id
+        hashes = signed_hashes(tokens.vocabulary)
+        classes = self.vocabulary.ids_of(hashes)
+        ids, names = np.minimum(classes, rare_id), np.where(classes < rare_id, classes, hashes)
         # The end of the text before also serves as the start of the next.
-        middle = np.roll(last, 1)
-        first = np.where(middle == END_ID, END_ID, np.roll(middle, 1))
+        last, middle, end = tokens.codes, np.roll(tokens.codes, 1), tokens.codes[-1]
+        first = np.where(middle == end, end, np.roll(middle, 1))
 
-        keys, text_of_key = trigram_keys(first, middle, last), owners_of(tokens.sizes)
-        shards = self._shards(middle, first)
+        codes, text_of_key = trigram_keys(first, middle, last), owners_of(tokens.sizes)
+        shards = self._shards(classes[middle], names[np.where(ids[middle] == rare_id, middle, first)])
         if with_bigrams:
-            at = np.flatnonzero(np.isin(middle, self.spread[0]))
-            shards = np.append(shards, self.bigram_shards(middle[at], last[at]))
-            keys = np.append(keys, trigram_keys(np.full(len(at), END_ID), middle[at], last[at]))
+            at = np.flatnonzero(np.isin(ids, self.spread[0])[middle])
+            shards = np.append(shards, self.bigram_shards(ids[middle[at]], names[last[at]]))
+            codes = np.append(codes, trigram_keys(end, middle[at], last[at]))
             text_of_key = np.append(text_of_key, text_of_key[at])
 
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        keys, text_of_key = keys[order], text_of_key[order]
         for start, size in zip(*runs(shards[order]), strict=True):
-            yield int(shards[order[start]]), keys[start : start + size], text_of_key[start : start + size]
+            at = order[start : start + size]
+            words = codes.take(at).view("<i4")
+            own = ids[words]
+            yield int(shards[at[0]]), own.view(TRIGRAM), hashes[words[own == rare_id]], text_of_key[at]
 
 
 @dataclass(frozen=True)
@@ -174,12 +183,11 @@ def fit_language_model(
     """Count all tokens and trigrams of all texts, and publish the model in `folder`, an absolute path or a URI.
 
     Without a folder, the model lies in scratch space and lasts for the session.
-    The `max_words` most frequent words stand for themselves in trigrams, and all others for one of `rare_classes`.
+    Every task holds the `max_words` most frequent words, and all others find their shard by one of `rare_classes`.
+    Like `shard_tokens`, these only lay out the work: up to quantisation, they change no score.
     Null texts are empty and count as one end. Repeated rows count each time. An empty table gives a model to which
     every token is unknown.
     """
-    if max_words + rare_classes >= 2**WORD_BITS:
-        raise ValueError(f"words and classes together must be fewer than {2**WORD_BITS}")
     texts = docs.select(text_of(text_column).alias("text"))
     spark = docs.sparkSession
     version = versions.next_version(spark, folder or scratch_folder(spark))
@@ -190,7 +198,7 @@ def fit_language_model(
     with short_lived_scratch(spark), freeing_shuffles(spark):
         counts_folder = scratch_folder(spark)
         reports = staged(_count_trigrams(texts, shard_map, counts_folder))
-        shards = write_table(_build_tries(reports, shard_map, counts_folder), version, "shards")
+        shards = write_table(_build_tries(reports, word_counts, shard_map, counts_folder), version, "shards")
     settings = {"format": _FORMAT, "max_words": max_words, "rare_classes": rare_classes, "shard_tokens": shard_tokens}
     files.write_text(spark, files.join(version, _SETTINGS), json.dumps(settings))
     versions.publish(spark, version)
@@ -226,22 +234,29 @@ def _count_trigrams(texts: DataFrame, shard_map: ShardMap, counts_folder: str) -
     """Write each shard's trigram counts to the folder, and report what has to be added up over the shards.
 
     A spectrum's row has the `count` of the n-grams that occur `last` times. A spread word's bigram has its continuation
-    `count` within the shard, and its own shard as `home`.
+    `count` within the shard, and its own shard as `home`. A rare `last` word is named for each `home` that needs its
+    count.
     """
+    rare_id = shard_map.vocabulary.first_rare_id
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
-            counted = {shard: np.unique(keys, return_counts=True) for shard, keys, _ in shard_map.deal(some)}
+            counted = {
+                shard: _add_trigrams(keys, hashes, np.ones(len(keys), np.int64), rare_id)
+                for shard, keys, hashes, _ in shard_map.deal(some)
+            }
             yield pa.record_batch({"shard": list(counted), "trigrams": [_pack(*part) for part in counted.values()]})
 
     def gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Workers are reused, and Arrow still holds the memory in which this one split texts.
         pa.default_memory_pool().release_unused()
         shard = key[0].as_py()
-        keys = counts = np.zeros(0, np.int64)
+        keys, hashes, counts = np.zeros(0, TRIGRAM), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for some in (batch["trigrams"][chunk] for batch in batches for chunk in chunks(batch["trigrams"], 2**24)):
-            keys, counts = _add_by_key(keys, counts, *_unpack(some))
-        write_trie({"keys": keys, "counts": counts}, f"{counts_folder}/{shard}", "zstd")
+            keys, hashes, counts = map(np.append, (keys, hashes, counts), _unpack(some))
+            keys, hashes, counts = _add_trigrams(keys, hashes, counts, rare_id)
+        rare = _number_rare_words(keys, hashes, rare_id)
+        write_trie({"keys": keys.view("<i4"), "counts": counts, "rare": rare}, f"{counts_folder}/{shard}", "zstd")
 
         def report(*columns: np.ndarray | int) -> pa.RecordBatch:
             filled = [np.array(column, np.int64) for column in np.broadcast_arrays(shard, *columns)]
@@ -251,8 +266,11 @@ def _count_trigrams(texts: DataFrame, shard_map: ShardMap, counts_folder: str) -
         spread = np.isin(middle, shard_map.spread[0])
         for kind, counted in ((_BIGRAM_SPECTRUM, predecessors[~spread]), (_TRIGRAM_SPECTRUM, counts)):
             yield report(kind, shard, END_ID, np.arange(TOP_COUNT + 1), spectrum_of(counted))
-        middle, last = middle[spread], last[spread]
-        yield report(_SPREAD_BIGRAM, shard_map.bigram_shards(middle, last), middle, last, predecessors[spread])
+        names, is_rare = np.append(np.arange(rare_id), rare), last >= rare_id
+        homes = shard_map.bigram_shards(middle[spread], names[last[spread]])
+        yield report(_SPREAD_BIGRAM, homes, middle[spread], names[last[spread]], predecessors[spread])
+        yield report(_RARE_WORD, homes[is_rare[spread]], END_ID, names[last[spread & is_rare]], 0)
+        yield report(_RARE_WORD, shard, END_ID, names[np.unique(last[is_rare])], 0)
 
     messages = texts.mapInArrow(send_counts, "shard BIGINT, trigrams BINARY")
     schema = "shard BIGINT, kind BIGINT, home BIGINT, middle BIGINT, last BIGINT, count BIGINT"
@@ -276,33 +294,42 @@ def _corpus_statistics(reports: DataFrame, spread_bigrams: DataFrame, spread: np
     return CorpusStatistics(discount, spectrum_discounts(spectra[_TRIGRAM_SPECTRUM]), spread, totals, backoffs)
 
 
-def _build_tries(reports: DataFrame, shard_map: ShardMap, counts_folder: str) -> DataFrame:
+def _build_tries(reports: DataFrame, word_counts: DataFrame, shard_map: ShardMap, counts_folder: str) -> DataFrame:
     """Write the tries, estimated with the statistics of the whole corpus, and list each one's `shard`."""
     context_shards, (spread, first_shards, last_shards) = shard_map.context_shards, shard_map.spread
     partial = reports.where(F.col("kind") == _SPREAD_BIGRAM)
     # A context lies in one shard only, so no word before a bigram is counted twice.
     bigrams = staged(partial.groupBy("middle", "last").agg(F.min("home").alias("home"), F.sum("count").alias("count")))
-    corpus = _corpus_statistics(reports, bigrams, spread)
+    corpus, vocabulary = _corpus_statistics(reports, bigrams, spread), shard_map.vocabulary
 
     def build(key: tuple[pa.Scalar, ...], given: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()
-        shard, counted = key[0].as_py(), given.filter(given["middle"].is_valid())
-        middle, last, predecessors = (counted[name].to_numpy() for name in ("middle", "last", "count"))
-        unigrams = shard_map.vocabulary.chances()
-        pairs = bigram_keys(middle, last)
+        shard, counted = key[0].as_py(), given.filter(given["count"].is_valid())
+        of_words, of_bigrams = counted.filter(counted["middle"].is_null()), counted.drop_null()
+        own = read_trie(f"{counts_folder}/{shard}") if shard < context_shards else None
+        rare = own["rare"] if own else np.unique(of_words["last"].to_numpy())
+        # Only a last word's own probability is ever needed.
+        rare_counts = np.zeros(len(rare), np.min_scalar_type(of_words["count"].to_numpy().max(initial=0)))
+        rare_counts[np.searchsorted(rare, of_words["last"].to_numpy())] = of_words["count"].to_numpy()
+        unigrams = vocabulary.chances(rare_counts)
+
+        middle, last, predecessors = (of_bigrams[name].to_numpy() for name in ("middle", "last", "count"))
+        is_id = (last >= 0) & (last < vocabulary.first_rare_id)
+        pairs = bigram_keys(middle, np.where(is_id, last, vocabulary.rare_ids(last, rare)))
         order = np.argsort(pairs)
-        if shard < context_shards:
-            own = read_trie(f"{counts_folder}/{shard}")
-            arrays = estimate(own["keys"], own["counts"], unigrams, corpus, predecessors[order])
+        if own:
+            arrays = estimate(own["keys"].view(TRIGRAM), own["counts"], unigrams, corpus, predecessors[order])
         else:
             middles = spread[(first_shards <= shard - context_shards) & (shard - context_shards <= last_shards)]
             arrays = estimate_spread_bigrams(middles, pairs[order], predecessors[order], unigrams, corpus)
-        write_trie(arrays, shard_map.path(shard))
+        write_trie(arrays | {"rare": rare, "rare_counts": rare_counts}, shard_map.path(shard))
         return pa.table({"shard": [shard]})
 
     # A shard of the second series is needed even without bigrams, for the backoff weights of its words.
     second_series = context_shards + np.unique(ranges(first_shards, last_shards - first_shards + 1))
+    rare_words = reports.where(F.col("kind") == _RARE_WORD).select(F.col("home").alias("shard"), "last")
     needs = [
+        rare_words.join(word_counts.withColumnRenamed("word", "last"), "last"),
         partial.select("shard", "middle", "last").join(bigrams.drop("home"), ["middle", "last"]),
         bigrams.withColumnRenamed("home", "shard"),
         reports.where(F.col("kind") == _TRIGRAM_SPECTRUM).select("shard"),
@@ -353,30 +380,32 @@ def _unigram_sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _context_gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Per key, `gain`: how much likelier, in log10, its tokens are in their contexts than alone."""
-    shard_map = model.shard_map
+    shard_map, vocabulary = model.shard_map, model.shard_map.vocabulary
     built = np.zeros(2 * shard_map.context_shards, bool)
     built[model.shards.toArrow()["shard"].to_numpy()] = True
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
             messages = []
-            for shard, keys, text_of_key in shard_map.deal(some["text"], with_bigrams=True):
+            for shard, keys, hashes, text_of_key in shard_map.deal(some["text"], with_bigrams=True):
                 if built[shard]:
                     opens_text = np.diff(text_of_key, prepend=-1) > 0
                     askers = some["key"].to_numpy()[text_of_key[opens_text]].tobytes()
-                    messages.append({"shard": shard, "askers": askers, "trigrams": _pack(keys, opens_text)})
+                    messages.append({"shard": shard, "askers": askers, "trigrams": _pack(keys, hashes, opens_text)})
             if messages:
                 yield pa.RecordBatch.from_pylist(messages)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigrams = shard_map.vocabulary.chances()
         for batch in batches:
             for group in (batch.slice(*run) for run in zip(*runs(batch["shard"].to_numpy()), strict=True)):
                 trie = read_trie(shard_map.path(group["shard"][0].as_py()))
+                unigrams = vocabulary.chances(trie["rare_counts"])
                 for some in (group[chunk] for chunk in chunks(group["trigrams"])):
-                    keys, opens_text = _unpack(some["trigrams"])
-                    order, gains = np.argsort(keys), np.empty(len(keys), np.int64)
-                    gains[order] = _fixed_point(log_gains(trie, keys[order], unigrams))
+                    keys, hashes, opens_text = _unpack(some["trigrams"])
+                    words = keys.view("<i4")
+                    words[words == vocabulary.first_rare_id] = vocabulary.rare_ids(hashes, trie["rare"])
+                    order, gains = np.argsort(trigram_ranks(keys)), np.empty(len(keys), np.int64)
+                    gains[order] = _fixed_point(log_gains(trie, keys.take(order), unigrams))
                     per_asker = np.add.reduceat(gains, np.flatnonzero(opens_text))
                     packed = binary_array(per_asker, raw_bytes(some["askers"])[1] // per_asker.itemsize)
                     yield some.select(["origin", "askers"]).append_column("gains", packed)
@@ -400,17 +429,39 @@ def _fixed_point(logs: np.ndarray) -> np.ndarray:
     return np.rint(logs / _LOG_UNIT).astype(np.int64)
 
 
-def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
+def _pack(keys: np.ndarray, hashes: np.ndarray, values: np.ndarray) -> bytes:
     """Trigrams with a number each. Bytes of equal significance are put together, since the high ones are mostly 0."""
     fields = np.stack([*trigram_words(keys), values]).astype("<u4")
-    return zstandard.compress(fields.view(np.uint8).reshape(4, -1, 4).transpose(0, 2, 1).tobytes(), 1)
-
-
-def _unpack(messages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    planes = (np.frombuffer(raw, np.uint8).reshape(4, 4, -1) for raw in map(zstandard.decompress, messages.to_pylist()))
-    fields = np.concatenate([np.ascontiguousarray(part.transpose(0, 2, 1)) for part in planes], axis=1)
-    first, middle, last, values = fields.view("<u4")[:, :, 0]
-    return trigram_keys(first, middle, last), values
+    planes = fields.view(np.uint8).reshape(4, -1, 4).transpose(0, 2, 1)
+    return np.append(len(hashes), hashes).astype("<i8").tobytes() + zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpack(messages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    hashes, fields = [], []
+    for message in messages.to_pylist():
+        hashes.append(np.frombuffer(message, "<i8", int.from_bytes(message[:8], "little"), 8))
+        planes = np.frombuffer(zstandard.decompress(message[8 + hashes[-1].nbytes :]), np.uint8).reshape(4, 4, -1)
+        fields.append(np.ascontiguousarray(planes.transpose(0, 2, 1)))
+    first, middle, last, values = np.concatenate(fields, axis=1).view("<u4")[:, :, 0]
+    return trigram_keys(first, middle, last), np.concatenate(hashes), values.copy()
+
+
+def _number_rare_words(keys: np.ndarray, hashes: np.ndarray, rare_id: int) -> np.ndarray:
+    """Return the sorted, distinct hashes, and number the rare words of the keys by them in place."""
+    words, (rare, places) = keys.view("<i4"), np.unique(hashes, return_inverse=True)
+    words[words == rare_id] = rare_id + places
+    return rare
+
+
+def _add_trigrams(keys: np.ndarray, hashes: np.ndarray, counts: np.ndarray, rare_id: int) -> tuple[np.ndarray, ...]:
+    """The distinct trigrams in order, their hashes, and the sum of each one's counts. The given keys are used up."""
+    rare = _number_rare_words(keys, hashes, rare_id)
+    ranks = trigram_ranks(keys)
+    order = np.argsort(ranks)
+    starts, _ = runs(ranks[order])
+    words = keys.take(order[starts]).view("<i4")
+    hashes = rare[words[words >= rare_id] - rare_id]
+    return np.minimum(words, rare_id, out=words).view(TRIGRAM), hashes, np.add.reduceat(counts[order], starts)
 
 
 def _add_by_key(keys: np.ndarray, sums: np.ndarray, more_keys: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, ...]:

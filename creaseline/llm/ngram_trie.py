@@ -25,7 +25,8 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from creaseline.llm.arrays import bounds_of, runs
 from creaseline.llm.elias_fano import EliasFano, encode_monotone
 
-WORD_BITS = 21
+TRIGRAM = np.dtype([("middle", "<i4"), ("first", "<i4"), ("last", "<i4")])
+WORD_BITS = 31
 _WORD_MASK = 2**WORD_BITS - 1
 _CODES = 256
 _NONE = np.zeros(0, np.int64)
@@ -34,13 +35,24 @@ TOP_COUNT = 5
 
 
 def trigram_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """One integer per trigram, which sorts in the order of the trie."""
-    return (middle.astype(np.int64) << 2 * WORD_BITS) | (first.astype(np.int64) << WORD_BITS) | last
+    """One record per trigram, which sorts in the order of the trie."""
+    keys = np.empty(len(last), TRIGRAM)
+    keys["first"], keys["middle"], keys["last"] = first, middle, last
+    return keys
 
 
 def trigram_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first, middle and last words of these keys."""
-    return (keys >> WORD_BITS) & _WORD_MASK, keys >> 2 * WORD_BITS, keys & _WORD_MASK
+    return keys["first"], keys["middle"], keys["last"]
+
+
+def trigram_ranks(keys: np.ndarray) -> np.ndarray:
+    """Integers that compare as these keys do among themselves, and sort much faster."""
+    first, middle, last = trigram_words(keys)
+    contexts, lasts = (middle - middle.min()).astype(np.int64) * (int(first.max()) + 1) + first, int(last.max()) + 1
+    if (int(contexts.max()) + 1) * lasts >= 2**63:
+        contexts = np.unique(contexts, return_inverse=True)[1]
+    return contexts * lasts + last
 
 
 def bigram_keys(middle: np.ndarray, last: np.ndarray) -> np.ndarray:

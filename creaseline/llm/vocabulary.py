@@ -33,6 +33,9 @@ class Vocabulary:
 
     Ids go to the end, then to the frequent words by falling count, then to `rare_classes` hash classes which share all
     other words. `hashes` is sorted, and `ids` runs beside it. `counts` and `types` give each id's tokens and words.
+
+    A class only tells in which shard a rare word's contexts lie. In n-grams, such a word goes by its hash, or by its
+    place in a sorted array of `rare` hashes, counted from `first_rare_id`.
     """
 
     hashes: np.ndarray
@@ -51,9 +54,14 @@ class Vocabulary:
         """All tokens, one more for every distinct token, and one for the unknown ones."""
         return int(self.counts.sum() + self.types.sum()) + 1
 
-    def chances(self) -> np.ndarray:
-        """Each id's add-one probability."""
-        return (self.counts + self.types) / self.normaliser
+    def chances(self, rare_counts: np.ndarray) -> np.ndarray:
+        """The add-one probabilities of the frequent words, of rare words with these counts, and of an unseen one."""
+        return np.concatenate([self.counts[: self.first_rare_id] + 1, rare_counts + 1.0, [1]]) / self.normaliser
+
+    def rare_ids(self, hashes: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """The ids of rare words by their place in `rare`. Those that it lacks get the id after its last."""
+        at = np.searchsorted(rare, hashes)
+        return self.first_rare_id + np.where(np.append(rare, 0)[at] == hashes, at, len(rare))
 
     def ids_of(self, hashes: np.ndarray) -> np.ndarray:
         """The ids of the words with these signed hashes."""

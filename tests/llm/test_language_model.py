@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from creaseline.llm.elias_fano import EliasFano, encode_monotone
 from creaseline.llm.language_model import LanguageModel, fit_language_model, score_texts
-from creaseline.llm.ngram_trie import discounts, estimate, log_gains, read_trie, trigram_keys, write_trie
+from creaseline.llm.ngram_trie import discounts, estimate, log_gains, read_trie, trigram_keys, trigram_ranks, write_trie
 from tests.llm.corpus import collected, documents, odd_rows, words
 
 
@@ -135,6 +135,21 @@ def test_scores_do_not_depend_on_the_size_of_shards(spark, shard_tokens):
     assert_scores_of_the_whole_corpus(spark, texts[:200], texts[170:] + shuffled, shard_tokens=shard_tokens)
 
 
+@pytest.mark.parametrize(("max_words", "shard_tokens"), [(0, 2**21), (10, 500)])
+def test_words_beyond_the_frequent_ones_keep_their_own_trigrams(spark, max_words, shard_tokens):
+    rng = random.Random(4)
+    texts = chained_texts(rng, 230)
+    unseen = [" ".join(rng.choice([word, word, "unseen"]) for word in text.split()) for text in texts[:30]]
+    options = {"max_words": max_words, "rare_classes": 3, "shard_tokens": shard_tokens}
+    assert_scores_of_the_whole_corpus(spark, texts[:200], texts[170:] + unseen, **options)
+
+
+def test_trigrams_of_large_ids_keep_their_order():
+    first, middle, last = np.random.default_rng(0).choice([0, 1, 2**21, 2**31 - 1], (3, 500))
+    order = np.argsort(trigram_ranks(trigram_keys(first, middle, last)), kind="stable")
+    assert np.array_equal(order, np.lexsort((last, first, middle)))
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
