@@ -15,9 +15,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.functions.joins import join_summary
 from creaseline.llm.arrays import binary_array, bounds_of, chunks, owners_of, ranges, raw_bytes
 from creaseline.llm.frames import staged, text_of
 from creaseline.llm.tokens import id_type_for, shared_encoder
@@ -27,6 +28,8 @@ _ENCODING_CHUNK_BYTES = 20 * 2**20
 # A queue is numbered in stretches, so that no task holds a whole source.
 _MIN_STRETCHES = 256
 _TOKENS_PER_STRETCH = 2**24
+# Every token of a small source can become a row of its own.
+_TURN_CHUNK_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -51,14 +54,7 @@ class RoundRobin:
 
     def cut(self, queue: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cut documents where a turn or a window ends. Per piece: its document, start, length and stream position."""
-        step = np.maximum(self.quanta[queue], 1)
-        first_turn = (first / step).astype(np.int64) - 1
-        turns = (size / step).astype(np.int64) + 4
-        doc, turn = owners_of(turns), ranges(first_turn, turns)
-        start = np.maximum(np.floor(turn * step[doc]).astype(np.int64) - first[doc], 0)
-        stop = np.minimum(np.floor((turn + 1) * step[doc]).astype(np.int64) - first[doc], size[doc])
-        doc, start, length = (values[stop > start] for values in (doc, start, stop - start))
-
+        doc, start, length = _cut_turns(first, size, self.quanta[queue], np.zeros(len(queue)))
         position = self.position(queue[doc], first[doc] + start)
         head = np.minimum(length, self.window - position % self.window)
         halves = ((doc, doc), (start, start + head), (head, length - head), (position, position + head))
@@ -87,7 +83,8 @@ def pack_mixture(
 
     A source's target share of each window is its share of all tokens, times its factor in `weights` (default 1).
     Without factors, all queues last to the end; when one runs dry, the others share its room. The `max_queues` largest
-    sources have a queue each. All smaller ones, and rows without a source, share one more.
+    sources and all that `weights` names have a queue each. The others take turns in one more, each with its own share
+    and deficit, however many they are. Rows without a source count as one source.
 
     A null or empty text is a document of the end id alone. A long text spans as many windows as it needs. Repeated
     rows are each packed, and null ids are carried along. An empty table gives no piece.
@@ -103,15 +100,24 @@ def pack_mixture(
         text_of(text_column).alias("text"),
     )
     encoded = staged(_encoded(named, definition, id_type, end_id))
-    sources, schedule = _schedule(encoded, window, weights or {}, max_queues)
-    queued = _queued(encoded, sources, max(_MIN_STRETCHES, int(schedule.totals.max()) // _TOKENS_PER_STRETCH))
+    sources, sharing, schedule = _schedule(encoded, window, weights or {}, max_queues)
+    stretches = max(_MIN_STRETCHES, int(schedule.totals.max()) // _TOKENS_PER_STRETCH)
+    own_queue = F.nullif(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0)) - 1
+    placed = encoded.withColumn("queue", F.coalesce(own_queue, F.lit(len(sources))))
+    if sharing > 1:
+        shared = F.col("queue") == len(sources)
+        turns = _taking_turns(placed.where(shared), schedule.quanta[-1] / schedule.totals[-1], id_type, stretches)
+        queued = _queued(placed.where(~shared), stretches).unionByName(turns)
+    else:
+        queued = _queued(placed, stretches)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[chunk] for batch in batches for chunk in chunks(batch["ids"])):
             queue, first, size = (some[name].to_numpy() for name in ("queue", "first", "size"))
             doc, start, length, position = schedule.cut(queue, first, size)
             ids = binary_array(raw_bytes(some["ids"])[0].view(id_type).astype("<u4"), bounds_of(length))
-            columns = [some["id"].take(doc), start, length, ids, size[doc], *np.divmod(position, window)]
+            start, doc_tokens = start + some["start"].to_numpy()[doc], some["doc_tokens"].take(doc)
+            columns = [some["id"].take(doc), start, length, ids, doc_tokens, *np.divmod(position, window)]
             yield pa.record_batch(columns, ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     schema = (
@@ -144,27 +150,88 @@ def _encoded(named: DataFrame, definition: str, id_type: str, end_id: int) -> Da
 
 def _schedule(
     encoded: DataFrame, window: int, weights: Mapping[str, float], max_queues: int
-) -> tuple[list[str], RoundRobin]:
-    """The sources with a queue of their own, and the schedule, whose last queue is the shared one."""
-    by_source = encoded.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("size").alias("tokens"))
-    largest = dict(sorted(by_source.orderBy(F.desc("tokens"), "source").take(max_queues)))
-    all_tokens = encoded.agg(F.sum("size")).first()[0] or 0
-    totals = np.array([*largest.values(), all_tokens - sum(largest.values())], np.int64)
-    demand = totals * np.array([*(weights.get(source, 1.0) for source in largest), 1.0])
-    return list(largest), RoundRobin(totals, window * (demand / (demand.sum() or 1)), window)
-
-
-def _queued(encoded: DataFrame, sources: list[str], stretches: int) -> DataFrame:
-    """The documents with their `queue`, and `first`: the number of tokens ahead of them in it."""
-    own_queue = F.nullif(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0)) - 1
-    placed = encoded.withColumns(
-        {"queue": F.coalesce(own_queue, F.lit(len(sources))), "stretch": F.pmod("draw", F.lit(stretches))}
+) -> tuple[list[str], int, RoundRobin]:
+    """The sources with a queue of their own, the number of others, and the schedule, whose last queue these share."""
+    by_source = encoded.groupBy("source").agg(F.sum("size").alias("tokens"))
+    largest = by_source.where(F.col("source").isNotNull()).orderBy(F.desc("tokens"), "source").take(max_queues)
+    weighted = by_source.where(F.col("source").isin(list(weights))).collect() if weights else []
+    own = dict(sorted(largest + weighted))
+    all_sources, all_tokens = by_source.agg(F.count("*"), F.sum("tokens")).first()
+    totals = np.array([*own.values(), (all_tokens or 0) - sum(own.values())], np.int64)
+    demand = totals * np.array([*(weights.get(source, 1.0) for source in own), 1.0])
+    return list(own), all_sources - len(own), RoundRobin(totals, window * (demand / (demand.sum() or 1)), window)
+
+
+def _queued(placed: DataFrame, stretches: int) -> DataFrame:
+    """Whole documents in a random order, with `first`: the number of tokens ahead of them in their queue."""
+    numbered = _numbered(placed, "queue", F.pmod("draw", F.lit(stretches)), ["draw"])
+    whole = (F.lit(0).cast("long").alias("start"), F.col("size").alias("doc_tokens"))
+    return numbered.select("id", "queue", "first", "size", "ids", *whole)
+
+
+def _taking_turns(placed: DataFrame, rate: float, id_type: str, stretches: int) -> DataFrame:
+    """Like `_queued` for sources that share a queue, each of which earns the share `rate` of its tokens a round.
+
+    Documents are cut where their source's turns end. The parts follow one another as they fall `due`, which is the
+    share of their source that goes before their middle, so no task needs a list of the sources.
+    """
+    # In an array, a null source equals itself in joins.
+    placed = placed.withColumn("source", F.array("source"))
+    totals = placed.groupBy("source").agg(F.sum("size").alias("total"))
+    numbered = _numbered(placed, "source", F.pmod("draw", F.lit(stretches)), ["draw"])
+    # Sources that send in every round, a window's worth at most, hand their fractions on, so that the round is full.
+    together = Window.partitionBy(F.when(F.col("total") * rate < 1, F.col("source"))).orderBy("source")
+    totals = totals.withColumn("before", F.sum("total").over(together) - F.col("total"))
+    # Without a phase, all sources of a few tokens would fall due in the same windows.
+    phase = F.pmod(F.xxhash64("source"), F.lit(2**20)) / 2**20
+    sourced = join_summary(numbered, totals, ["source"]).withColumn("phase", phase)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[chunk] for batch in batches for chunk in chunks(batch["ids"], _TURN_CHUNK_BYTES)):
+            first, size, total, before = (some[name].to_numpy() for name in ("first", "size", "total", "before"))
+            doc, start, length = _cut_turns(first, size, total * rate, before * rate)
+            yield pa.record_batch(
+                {
+                    **{name: some[name].take(doc) for name in ("id", "queue", "source")},
+                    "doc_tokens": size[doc],
+                    "start": start,
+                    "size": length,
+                    "ids": binary_array(raw_bytes(some["ids"])[0].view(id_type), bounds_of(length)),
+                    "due": (first[doc] + start + (length - 1) / 2 + some["phase"].to_numpy()[doc]) / total[doc],
+                }
+            )
+
+    schema = (
+        f"id {placed.schema['id'].dataType.simpleString()}, queue BIGINT, source ARRAY<STRING>, doc_tokens BIGINT, "
+        "start BIGINT, size BIGINT, ids BINARY, due DOUBLE"
     )
-    sizes = placed.groupBy("queue", "stretch").agg(F.sum("size").alias("size"))
-    ahead = F.sum("size").over(Window.partitionBy("queue").orderBy("stretch")) - F.col("size")
-    starts = sizes.select("queue", "stretch", ahead.alias("ahead"))
+    parts = staged(sourced.mapInArrow(cut, schema))
+    in_turn = _numbered(parts, "queue", F.floor(F.col("due") * stretches), ["due", "source"])
+    return in_turn.select("id", "queue", "first", "size", "ids", "start", "doc_tokens")
+
 
-    so_far = Window.partitionBy("queue", "stretch").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+def _numbered(rows: DataFrame, group: str, stretch: Column, order: list[str]) -> DataFrame:
+    """The rows with `first`: the number of tokens ahead of them in their group, by stretch and then by `order`."""
+    placed = rows.withColumn("stretch", stretch)
+    sizes = placed.groupBy(group, "stretch").agg(F.sum("size").alias("size"))
+    ahead = F.sum("size").over(Window.partitionBy(group).orderBy("stretch")) - F.col("size")
+    starts = sizes.select(group, "stretch", ahead.alias("ahead"))
+
+    so_far = Window.partitionBy(group, "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     numbered = placed.withColumn("within", F.sum("size").over(so_far) - F.col("size"))
     first = (F.col("ahead") + F.col("within")).alias("first")
-    return numbered.join(starts, ["queue", "stretch"]).select("id", "queue", first, "size", "ids")
+    return numbered.join(starts, [group, "stretch"]).select(*rows.columns, first)
+
+
+def _cut_turns(first: np.ndarray, size: np.ndarray, quantum: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut documents where a turn ends. Per part: its document, start and length.
+
+    A turn may also use the fraction of a token that is left by senders that together earn `before` a round.
+    """
+    step = np.maximum(quantum, 1)
+    first_turn = (first / step).astype(np.int64) - 1
+    turns = (size / step).astype(np.int64) + 4
+    doc, turn = owners_of(turns), ranges(first_turn, turns)
+    start, stop = (np.floor(at * step[doc] + at * before[doc] % 1).astype(np.int64) for at in (turn, turn + 1))
+    start, stop = np.maximum(start - first[doc], 0), np.minimum(stop - first[doc], size[doc])
+    return tuple(values[stop > start] for values in (doc, start, stop - start))

@@ -98,6 +98,27 @@ def test_a_weighted_source_gets_its_larger_share_until_it_runs_dry(spark):
     assert counts.code[-20:].sum() == 0 and (counts[:-1].sum(axis=1) == 128).all()
 
 
+def many_sources():
+    rng = random.Random(2)
+    return [(number, prose(rng, 100 - number % 80), None, f"site{number % 80}") for number in range(160)]
+
+
+def test_sources_that_share_a_queue_each_keep_their_share(spark):
+    rows = many_sources()
+    counts = tokens_by_window_and_source(pack_mixture(documents(spark, rows), default_tokenizer_file()), rows)
+    target = 1024 * counts.sum() / counts.sum().sum()
+    assert (counts[:-1] - target).cumsum()[[f"site{number}" for number in range(64, 80)]].abs().max().max() <= 3
+
+
+def test_the_weight_of_the_smallest_of_many_sources_counts(spark):
+    rows = many_sources()
+    pieces = pack_mixture(documents(spark, rows), default_tokenizer_file(), weights={"site79": 4, "absent": 2})
+    counts = tokens_by_window_and_source(pieces, rows)
+    share = 4 * counts.site79.sum() / (counts.sum().sum() + 3 * counts.site79.sum())
+    assert (counts.site79[:4] - 1024 * share).abs().max() <= 3
+    assert counts.site79[len(counts) // 2 :].sum() == 0
+
+
 def test_windows_hold_every_token_once_with_odd_rows(spark):
     rows = mixed_rows()[:40] + odd_rows(1000)
     pieces = pack_mixture(documents(spark, rows, clashing=True), default_tokenizer_file(), max_queues=2)
