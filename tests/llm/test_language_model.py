@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from creaseline.llm import language_model
 from creaseline.llm.elias_fano import EliasFano, encode_monotone
 from creaseline.llm.language_model import LanguageModel, fit_language_model, score_texts
 from creaseline.llm.ngram_trie import discounts, estimate, log_gains, read_trie, trigram_keys, trigram_ranks, write_trie
@@ -144,6 +145,19 @@ def test_words_beyond_the_frequent_ones_keep_their_own_trigrams(spark, max_words
     assert_scores_of_the_whole_corpus(spark, texts[:200], texts[170:] + unseen, **options)
 
 
+def test_the_trigrams_of_only_a_part_of_the_texts_are_shuffled_at_a_time(spark, monkeypatch):
+    context_gains, asked = language_model._context_gains, []
+
+    def noting_size(texts, model):
+        asked.append(texts.count())
+        return context_gains(texts, model)
+
+    monkeypatch.setattr(language_model, "_context_gains", noting_size)
+    texts = chained_texts(random.Random(5), 230)
+    assert_scores_of_the_whole_corpus(spark, texts[:200], texts)
+    assert sum(asked) == len(texts) and max(asked) < 0.6 * len(texts)
+
+
 def test_trigrams_of_large_ids_keep_their_order():
     first, middle, last = np.random.default_rng(0).choice([0, 1, 2**21, 2**31 - 1], (3, 500))
     order = np.argsort(trigram_ranks(trigram_keys(first, middle, last)), kind="stable")
