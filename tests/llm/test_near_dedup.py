@@ -1,13 +1,16 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from creaseline.llm import near_dedup
 from creaseline.llm.alignment import banded_distance, within_edits
 from creaseline.llm.components import connected_components
 from creaseline.llm.near_dedup import OrderMinHash, drop_near_duplicates, mark_near_duplicates
+from creaseline.llm.rarity import rarest_words
 from tests.llm.corpus import collected, documents, odd_rows, words
 
 
@@ -115,6 +118,31 @@ def test_classes_equal_brute_force_among_thousands_of_texts_that_share_a_passage
     assert sorted(found) == list(enumerate(expected.tolist()))
 
 
+def test_a_pair_leaves_the_join_once_however_many_rare_words_it_shares(spark, monkeypatch):
+    # Made-up texts of numbered words, all similar, and each in a class of its own.
+    passage = " ".join(f"word{number}" for number in range(100))
+    rows = [(number, number, 101, f"{passage} own{number}") for number in range(12)]
+    texts = spark.createDataFrame(rows, "text_id BIGINT, class BIGINT, words BIGINT, text STRING")
+    monkeypatch.setattr(near_dedup, "_distinct_pairs", lambda joined: joined.select("a.text_id", "b.text_id"))
+    found = near_dedup._pairs_by_rare_words(texts, 0.8).collect()
+    assert sorted(tuple(sorted(pair)) for pair in found) == list(combinations(range(12), 2))
+
+
+@pytest.mark.parametrize("slots", [64, 2**16])
+def test_similar_sets_meet_in_a_prefix_word_however_few_the_slots(spark, slots):
+    rng = random.Random(slots)
+    pools = [[rng.getrandbits(64) - 2**63 for _ in range(size)] for size in (1, 5, 10, 40) * 5]
+    sets = [rng.sample(pool, rng.randint(len(pool) * 3 // 4, len(pool))) for pool in pools for _ in range(6)]
+    rows = [(number, number // 2 - 30, words) for number, words in enumerate(sets)]
+    prefixes = defaultdict(dict)
+    for row in rarest_words(spark.createDataFrame(rows, "id INT, class BIGINT, set ARRAY<LONG>"), 0.8, slots).collect():
+        prefixes[row.id][row.word] = row.left
+    for (a, a_class, ours), (b, b_class, theirs) in combinations(rows, 2):
+        shared = len({*ours} & {*theirs})
+        if a_class != b_class and 5 * shared >= 4 * max(len(ours), len(theirs), 1):
+            assert any(min(left, prefixes[b].get(word, 0)) >= shared for word, left in prefixes[a].items())
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     rows = odd_rows(10)
     long_text = rows[3][1].split()
