@@ -9,6 +9,7 @@ import pytest
 from creaseline.llm import near_dedup
 from creaseline.llm.alignment import banded_distance, within_edits
 from creaseline.llm.components import connected_components
+from creaseline.llm.frames import staged
 from creaseline.llm.near_dedup import OrderMinHash, drop_near_duplicates, mark_near_duplicates
 from creaseline.llm.rarity import rarest_words
 from tests.llm.corpus import collected, documents, odd_rows, words
@@ -118,6 +119,17 @@ def test_classes_equal_brute_force_among_thousands_of_texts_that_share_a_passage
     assert sorted(found) == list(enumerate(expected.tolist()))
 
 
+def test_a_large_class_makes_no_rows_for_words_that_lead_to_no_other_class(spark, monkeypatch):
+    # Made-up texts of numbered words: 500 near copies in one class, and two similar texts in classes of their own.
+    crowd, pair = (" ".join(f"{name}{number}" for number in range(100)) for name in ("crowd", "pair"))
+    rows = [(number, 0, 101, f"{crowd} own{number}") for number in range(500)]
+    rows += [(number, number, 101, f"{pair} own{number}") for number in (500, 501)]
+    texts, tables = spark.createDataFrame(rows, "text_id BIGINT, class BIGINT, words BIGINT, text STRING"), []
+    monkeypatch.setattr(near_dedup, "staged", lambda rows: tables.append(staged(rows)) or tables[-1])
+    assert near_dedup._pairs_by_rare_words(texts, 0.8).collect() == [(501, 500)]
+    assert {table.count() for table in tables if "word" in table.columns} == {2 * 20}
+
+
 def test_a_pair_leaves_the_join_once_however_many_rare_words_it_shares(spark, monkeypatch):
     # Made-up texts of numbered words, all similar, and each in a class of its own.
     passage = " ".join(f"word{number}" for number in range(100))
