@@ -165,9 +165,7 @@ def compact_store(spark: SparkSession, store: str, output: str | None = None) ->
 
         def rewrite(name: str) -> DataFrame:
             stored = PartitionedTable.open(spark, paths[name])
-            # Ordered by their place in the scan as well, countless copies of a ball still spread over tasks.
-            order = [*STORE_ORDER[name], F.monotonically_increasing_id()]
-            written = write_store_table(stored.rows, version, name, columns=stored.columns, order=order)
+            written = write_store_table(stored.rows, version, name, columns=stored.columns, order=STORE_ORDER[name])
             counts = F.count("*").alias("row_count"), F.count_distinct("match_id").alias("matches")
             return written.agg(F.lit(name).alias("table_name"), *counts)
 

@@ -1,6 +1,7 @@
 """Merging into the store, and compacting it. All file contents are made up for the tests."""
 
 import re
+from collections import Counter
 from datetime import date, datetime, timezone
 from pathlib import Path
 from urllib.parse import unquote
@@ -12,7 +13,7 @@ from pyspark.errors import AnalysisException
 from creaseline import Scorebook
 from creaseline.jobs import merge, store
 from creaseline.queries import analyses, jobs
-from creaseline.sources import tables
+from creaseline.sources import partitions, tables
 from creaseline.sources.tables import find_table, read_table, table_path
 from tests.csv_input import csv_input
 from tests.support import (
@@ -180,6 +181,23 @@ def test_compaction_spreads_the_copies_of_one_ball_over_files(spark, tmp_path):
     assert sum(sizes) == 4000 and max(sizes) < 1500
 
 
+@pytest.mark.parametrize("blocks", [1, 40])
+def test_compaction_sorts_a_bounded_number_of_balls_in_each_task(spark, tmp_path, monkeypatch, blocks):
+    monkeypatch.setattr(partitions, "ROWS_PER_SORT", 200, raising=False)
+    places = [(number % blocks * 1024 + number % 7, number % 19) for number in range(4000)]
+    balls = [ball() | {"match_id": match_id, "over_number": over} for match_id, over in places]
+    target = write_tables(tmp_path, cricket_matches=[match(1)], deliveries=balls)
+    store.compact_store(spark, target)
+
+    parts = Path(table_path(spark, target, "deliveries")).rglob("part-*")
+    written, per_task = [], Counter()
+    for part in sorted(parts, key=lambda part: (int(part.parent.name.split("=")[1]), part.name)):
+        rows = pq.ParquetFile(part).read().to_pylist()
+        written += [(row["match_id"], row["over_number"]) for row in rows]
+        per_task[part.name.split("-")[1]] += len(rows)
+    assert written == sorted(places) and max(per_task.values()) <= 800
+
+
 def test_scorers_files_fill_all_columns_of_the_store(spark, tmp_path):
     texts = [
         ("m.csv", "id,venue\n8,Withdrawn"),
