@@ -140,6 +140,35 @@ def test_a_pair_leaves_the_join_once_however_many_rare_words_it_shares(spark, mo
     assert sorted(tuple(sorted(pair)) for pair in found) == list(combinations(range(12), 2))
 
 
+def test_texts_that_pass_every_filter_with_each_other_are_not_sent_once_per_pair(spark, monkeypatch):
+    # Made-up texts: one passage, then the same 80 words in an order of their own. Only ten have a near copy.
+    rng = random.Random(4)
+    texts = [[*range(200), *rng.sample(range(200, 280), 80)] for _ in range(200)]
+    texts += [text[:-1] for text in texts[:10]]
+    rows = [(doc_id, " ".join(f"word{number}" for number in text)) for doc_id, text in enumerate(texts)]
+    aligned, sent = near_dedup._aligned, []
+    monkeypatch.setattr(near_dedup, "_aligned", lambda pairs, least: sent.append(pairs) or aligned(pairs, least))
+    found = mark_near_duplicates(documents(spark, rows)).select("doc_id", "class_id").collect()
+    assert sorted(found) == [(doc_id, doc_id % 200) for doc_id in range(210)]
+    assert sum(pairs.count() for pairs in sent) < 25 * len(texts)
+
+
+def test_tiles_hold_each_text_once_and_lose_no_link(spark):
+    # Made-up texts of numbered words, in three groups of near copies. All their pairs are asked for.
+    texts = [" ".join([*(f"word{number % 3}_{at}" for at in range(60)), f"own{number}"]) for number in range(150)]
+    sketches = OrderMinHash().describe(pa.array(texts))["sketches"]
+    columns = {"text_id": range(150), "class": range(150), "words": [61] * 150, "sketches": sketches, "text": texts}
+    described, asked = spark.createDataFrame(pa.table(columns)), list(combinations(range(150), 2))
+    pairs = spark.createDataFrame(pa.table(dict(zip(["a_text_id", "b_text_id"], zip(*asked)))))
+
+    tiles = near_dedup._tiles(pairs, described).collect()
+    assert sorted((row.text_id, partner) for row in tiles for partner in row.partners) == asked
+    assert len({row.tile for row in tiles}) > 1 and len(tiles) < len(asked) / 10
+    links = staged(near_dedup._aligned_in_tiles(pairs, described, OrderMinHash(), 0.8))
+    assert links.count() < len(tiles)
+    assert sorted(connected_components(links).collect()) == [(number, number % 3) for number in range(3, 150)]
+
+
 @pytest.mark.parametrize("slots", [64, 2**16])
 def test_similar_sets_meet_in_a_prefix_word_however_few_the_slots(spark, slots):
     rng = random.Random(slots)
