@@ -74,3 +74,10 @@ def test_a_line_meets_its_longest_partner_at_every_size(spark, threshold):
     found = remove_duplicate_lines(documents(spark, rows), threshold=threshold).collect()
     assert {row.doc_id: row.text for row in found} == by_all_pairs(rows, threshold)
     assert {row.n_removed for row in found} == {1}
+
+
+def test_a_text_is_split_once_to_shorten_and_count_it(spark):
+    result = remove_duplicate_lines(documents(spark, [(1, "a b\nc"), (2, "b a\nd")]), rarity_bits=8)
+    found = result.select("doc_id", "text", "n_lines", "n_removed").collect()
+    assert sorted(found) == [(1, "a b\nc", 2, 0), (2, "d", 2, 1)]
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
