@@ -81,3 +81,19 @@ def test_a_text_is_split_once_to_shorten_and_count_it(spark):
     found = result.select("doc_id", "text", "n_lines", "n_removed").collect()
     assert sorted(found) == [(1, "a b\nc", 2, 0), (2, "d", 2, 1)]
     assert result._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_words_are_counted_and_ranked_from_one_pass_that_is_not_kept(spark):
+    context, rows = spark.sparkContext, [(1, "a b c d e\nx"), (2, "a b c d e f\ny")]
+    reads, kept_before = context.accumulator(0), set(context._jsc.getPersistentRDDs())
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    docs = spark.createDataFrame(context.parallelize(rows, 1).map(counted), "doc_id BIGINT, text STRING")
+    result = remove_duplicate_lines(docs, rarity_bits=8)
+    # The second pass fetches the lines to verify.
+    assert reads.value == 2 * len(rows)
+    assert set(context._jsc.getPersistentRDDs()) <= kept_before
+    assert sorted(result.select("doc_id", "text").collect()) == [rows[0], (2, "y")]
