@@ -16,7 +16,7 @@ from creaseline.operators.quality import data_quality_report
 from creaseline.scorebook import Scorebook
 from creaseline.sources import files
 from creaseline.sources.changes import record_changes
-from creaseline.sources.partitions import PartitionedTable
+from creaseline.sources.partitions import PLACEMENT, PartitionedTable, dealt_together
 from creaseline.sources.raw import (
     default_lookup,
     find_input,
@@ -91,9 +91,10 @@ def rebuild_store(
         in_parallel(spark, lambda name: write_table(kept[name], version, name), LOOKUPS)
         matches = write_store_table(clean_matches(match_lines, aliases, date_format=date_format), version, MATCHES)
         require_unique_matches(matches)
-        ball_lines = ball_lines.observe(counted, F.count("*").alias("lines"))
-        balls = clean_deliveries(ball_lines, aliases, derive_extras=derive_extras)
-        deliveries = write_store_table(enrich_deliveries(balls, matches), version, DELIVERIES)
+        counted_lines = ball_lines.observe(counted, F.count("*").alias("lines"))
+        balls = clean_deliveries(counted_lines, aliases, derive_extras=derive_extras)
+        enriched = enrich_deliveries(*dealt_together(balls, matches, ball_lines), within=PLACEMENT)
+        deliveries = write_store_table(enriched, version, DELIVERIES)
         book = Scorebook.of(cricket_matches=matches, deliveries=deliveries)
         report = write_table(data_quality_report(book), version, QUALITY_REPORT)
     return _load_summary(report, lines_read=match_lines.count() + counted.get["lines"])

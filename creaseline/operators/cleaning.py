@@ -156,14 +156,18 @@ def clean_deliveries(lines: DataFrame, aliases: DataFrame, *, derive_extras: boo
     return with_standard_players(with_standard_teams(balls, aliases, BALL_TEAM_COLUMNS), PLAYER_COLUMNS)
 
 
-def match_context(matches: DataFrame) -> DataFrame:
-    """Each match's id, and the columns that its balls carry a copy of."""
-    return matches.select("match_id", *MATCH_CONTEXT, F.col("winner").alias("match_winner"))
+def match_context(matches: DataFrame, keys: Sequence[str] = ("match_id",)) -> DataFrame:
+    """Each match's keys, and the columns that its balls carry a copy of."""
+    return matches.select(*keys, *MATCH_CONTEXT, F.col("winner").alias("match_winner"))
 
 
-def enrich_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Attach its match's season, venue, teams, toss and winner to every ball. `matches` has one row per match."""
-    context = match_context(matches)
-    added = context.columns[1:]
+def enrich_deliveries(balls: DataFrame, matches: DataFrame, *, within: Sequence[str] = ()) -> DataFrame:
+    """Attach its match's season, venue, teams, toss and winner to every ball.
+
+    `matches` has one row per match, or one per match and value of the columns `within`, which both tables have.
+    """
+    keys = [*within, "match_id"]
+    context = match_context(matches, keys)
+    added = context.columns[len(keys) :]
     own = balls.drop(*added)
-    return own.join(context, "match_id", "left").select(*own.columns, *added).fillna({"match_winner": NO_RESULT})
+    return own.join(context, keys, "left").select(*own.columns, *added).fillna({"match_winner": NO_RESULT})

@@ -15,7 +15,7 @@ from creaseline.operators import cleaning, dot_streaks, matchups, scorer_files,
 from creaseline.plans.catalog import ANALYSES
 from creaseline.plans.statements import sql_statements
 from creaseline.queries import analyses
-from creaseline.sources import files
+from creaseline.sources import files, partitions
 from creaseline.sources.raw import read_lookup, read_raw_deliveries
 from creaseline.sources.scratch import materialize, shared_folder, short_lived_scratch
 from creaseline.sources.tables import read_table
@@ -113,6 +113,22 @@ def test_a_hot_team_is_split_across_tasks_when_nothing_is_broadcast(spark, force
         assert "skew=true" in plan_of(upsets)
 
 
+def test_balls_meet_their_matches_in_one_shuffle_that_splits_a_hot_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_SORT", 5000)
+    balls = spark.range(30_000).selectExpr("id AS line_id", "if(id % 2 = 0, 7, id % 9 * 1024 - 2048) AS match_id")
+    details = (f"concat('{name} ', id) AS {name}" for name in (*cleaning.MATCH_CONTEXT, "winner"))
+    matches = spark.range(-2048, 5000).selectExpr("id AS match_id", *details)
+    with session_settings(spark, NOTHING_FITS_A_BROADCAST):
+        dealt = partitions.dealt_together(balls, matches, balls)
+        enriched = cleaning.enrich_deliveries(*dealt, within=partitions.PLACEMENT)
+        assert plan_of(enriched, "simple").count("Exchange") == 2
+        written = partitions.write_partitioned(enriched, str(tmp_path / "balls"))
+    expected = cleaning.enrich_deliveries(balls, matches)
+    assert written.dtypes == expected.dtypes and sorted(written.collect()) == sorted(expected.collect())
+    parts = {folder.name: len(list(folder.glob("part-*"))) for folder in (tmp_path / "balls").glob("match_block=*")}
+    assert parts.pop("match_block=0") == 4 and list(parts.values()) == [1] * 8
+
+
 def test_the_loads_generate_no_method_too_long_for_the_jvm_to_compile(spark, tiny):
     balls = cleaning.clean_deliveries(read_raw_deliveries(spark, tiny), read_lookup(spark, tiny, "team_aliases"))
     loads = [
