@@ -1,4 +1,6 @@
 import random
+import string
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -89,3 +91,17 @@ def test_an_empty_table_gives_a_model_that_knows_nothing(spark):
     assert identify_languages(documents(spark, []), nothing).collect() == []
     found = identify_languages(documents(spark, [(1, "some words")]), nothing)
     assert found.select("lang_pred", "score", "rejected").collect() == [("und", 0.0, False)]
+
+
+def test_the_fit_takes_little_memory_when_nearly_all_words_differ(spark):
+    rng = random.Random(7)
+    # Runs of random letters, made up for the test.
+    texts = ["".join(rng.choices(string.ascii_lowercase + "   ", k=600)) for _ in range(4000)]
+    docs = documents(spark, [(number, text, rng.choice(["north", "south"])) for number, text in enumerate(texts)])
+    tracemalloc.start()
+    try:
+        fitted = fit_language_identifier(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.languages == ("north", "south") and peak < 100 * 2**20

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
@@ -194,3 +195,16 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert mark_near_duplicates(documents(spark, [], clashing=True)).collect() == []
+
+
+def test_ranking_words_collects_a_few_bytes_a_slot(spark):
+    slots, rows = 2**20, [(1, 1, [5, 6]), (2, 2, [5, 6]), (3, 3, [6])]
+    sets = spark.createDataFrame(rows, "id INT, class BIGINT, set ARRAY<LONG>")
+    tracemalloc.start()
+    try:
+        prefixes = rarest_words(sets, 0.8, slots)
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak - held < 12 * slots
+    assert sorted(prefixes.select("id", "word").collect()) == [(1, 5), (2, 5)]

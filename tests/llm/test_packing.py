@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from creaseline.llm.packing import RoundRobin, assemble_windows, pack_mixture
 from creaseline.llm.queries import default_tokenizer_file
-from creaseline.llm.tokens import TextEncoder
+from creaseline.llm.tokens import TextEncoder, id_type_for
 from tests.llm.corpus import documents, odd_rows, prose
 
 TRICKY_PARTS = [*" \n\t\r\x1c\x85\xa0 　", "  ", *"aZé1.'語😀", "'s", "ll", " the", "<|endoftext|>"]
@@ -141,3 +141,14 @@ def test_windows_hold_every_token_once_with_odd_rows(spark):
 
 def test_an_empty_table_has_no_piece(spark):
     assert pack_mixture(documents(spark, []), default_tokenizer_file()).collect() == []
+
+
+@pytest.mark.parametrize("listed", [False, True], ids=["ids by token", "tokens in a list"])
+@pytest.mark.parametrize(("added", "expected"), [([], "<u2"), (["w0", "<a>"], "<u2"), (["<a>", "<b>"], "<u4")])
+def test_the_id_type_is_found_without_building_the_tokenizer(monkeypatch, listed, added, expected):
+    ids = {f"w{number}": number for number in range(2**16 - 1)}
+    tokenizer = Tokenizer(models.Unigram([(word, -1.0) for word in ids]) if listed else models.WordLevel(ids, "w0"))
+    tokenizer.add_tokens(added)
+    monkeypatch.delattr("creaseline.llm.tokens.Tokenizer")
+    assert id_type_for(tokenizer.to_str(), 0) == expected
+    assert id_type_for(tokenizer.to_str(), 2**16) == "<u4"
