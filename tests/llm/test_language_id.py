@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from creaseline.llm.language_id import fit_language_identifier, identify_languages
+from creaseline.llm.language_id import LanguageIdentifier, fit_language_identifier, identify_languages
 from tests.llm.corpus import SYLLABLES, collected, documents, odd_rows, prose, words
 
 
@@ -105,3 +105,27 @@ def test_the_fit_takes_little_memory_when_nearly_all_words_differ(spark):
     finally:
         tracemalloc.stop()
     assert fitted.languages == ("north", "south") and peak < 100 * 2**20
+
+
+def test_predicting_takes_little_memory_when_nearly_all_words_differ(model):
+    rng = random.Random(8)
+    # Runs of random letters, made up for the test.
+    texts = pa.array("".join(rng.choices(string.ascii_lowercase + "   ", k=20_000)) for _ in range(100))
+    tracemalloc.start()
+    try:
+        found = model.predict(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * 2**20
+    alone = [model.predict(texts[at : at + 1]) for at in range(len(texts))]
+    assert all(values.tolist() == [one[name][0] for one in alone] for name, values in found.items())
+
+
+def test_each_of_many_languages_gets_its_own_evidence():
+    evidence, known = np.random.default_rng(9).random((40, 2**18), np.float32), np.arange(2**18) % 2 == 0
+    texts = pa.array(["", *(text for _, text, _ in labelled(9, 5, 30))])
+    logits, *rest = LanguageIdentifier(tuple(map(str, range(40))), evidence, known).read(texts)
+    for number, row in enumerate(evidence):
+        own, *same = LanguageIdentifier(("one",), row[None], known).read(texts)
+        assert np.array_equal(own[:, 0], logits[:, number]) and np.array_equal(same, rest)

@@ -208,3 +208,14 @@ def test_ranking_words_collects_a_few_bytes_a_slot(spark):
         tracemalloc.stop()
     assert peak - held < 12 * slots
     assert sorted(prefixes.select("id", "word").collect()) == [(1, 5), (2, 5)]
+
+
+def test_a_large_batch_is_sketched_in_small_parts(spark):
+    class Frugal(OrderMinHash):
+        def describe(self, texts):
+            assert texts.nbytes < 2 * 2**20
+            return super().describe(texts)
+
+    docs = spark.range(100, numPartitions=1).selectExpr("id doc_id", "repeat(' the', 10000) text")
+    found = mark_near_duplicates(docs, sketching=Frugal())
+    assert found.select("class_id", "class_size").collect() == [(0, 100)] * 100

@@ -152,3 +152,14 @@ def test_the_id_type_is_found_without_building_the_tokenizer(monkeypatch, listed
     monkeypatch.delattr("creaseline.llm.tokens.Tokenizer")
     assert id_type_for(tokenizer.to_str(), 0) == expected
     assert id_type_for(tokenizer.to_str(), 2**16) == "<u4"
+
+
+def test_a_large_batch_is_encoded_in_small_parts(spark, monkeypatch):
+    class Frugal(TextEncoder):
+        def encode(self, texts):
+            assert texts.nbytes < 5 * 2**20
+            return super().encode(texts)
+
+    monkeypatch.setattr("creaseline.llm.packing.shared_encoder", Frugal)
+    docs = spark.range(100, numPartitions=1).selectExpr("id doc_id", "repeat(' the', 20000) text", "'web' source")
+    assert pack_mixture(docs, default_tokenizer_file()).groupBy().sum("length").first()[0] == 100 * 20_001
